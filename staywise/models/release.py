@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.columns import NUMERIC, SCORE_COLUMNS
+from staywise.functions.logic import all_present
 from staywise.models.families import NODES_TABLE, family, score_columns, with_scores
 from staywise.models.training import Model
 from staywise.operators.encoding import INPUTS, Encoder, load_features
@@ -56,8 +57,7 @@ class Release:
 
     def scorable(self, cleaned: DataFrame) -> DataFrame:
         """The cleaned rows that will get scores."""
-        numeric = self.encoder.names(NUMERIC)
-        return cleaned.dropna(subset=numeric) if numeric else cleaned
+        return cleaned.where(all_present(self.encoder.names(NUMERIC)))
 
 
 def saved_importance(store: Store) -> DataFrame:

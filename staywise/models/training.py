@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.columns import FOLD, KEY, LABEL, LEFT, STAYED
+from staywise.functions.logic import all_present
 from staywise.sources.storage import checkpointed
 
 TOKEN = "_token"
@@ -59,7 +60,7 @@ class TrainingSet:
     def of(cls, encoded: DataFrame, features: Sequence[str]) -> Self:
         """Take the complete rows of an encoded table. Without a ``fold``, all are in fold 0."""
         fold = F.col(FOLD) if FOLD in encoded.columns else F.lit(0)
-        complete = encoded.dropna(subset=list(features))
+        complete = encoded.where(all_present(features))
         rows = checkpointed(
             complete.select(F.xxhash64(KEY).alias(TOKEN), fold.alias(FOLD), LABEL, *features)
         )

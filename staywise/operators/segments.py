@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.columns import KEY, LABEL, STAYED, feature_names
+from staywise.functions.logic import all_present
 from staywise.functions.numbers import round_half_even
 from staywise.operators import metrics
 from staywise.operators.encoding import category_counts
@@ -95,7 +96,7 @@ def call_list(scored: DataFrame, group: str, score: str, length: int) -> DataFra
     Spark cuts every task's rows down to its own best before the shuffle, so a group with a large
     share of the customers sends no more than a small one.
     """
-    current = scored.where(F.col(LABEL) == STAYED).dropna(subset=[group, score])
+    current = scored.where((F.col(LABEL) == STAYED) & all_present([group, score]))
     position = F.row_number().over(Window.partitionBy(group).orderBy(score, KEY))
     return current.select(
         group, position.alias("position"), KEY, (1 - F.col(score)).alias("leave_probability")

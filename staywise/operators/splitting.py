@@ -8,14 +8,13 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.columns import FOLD, KEY, LABEL, SPLIT, TEST, TRAIN
+from staywise.functions.logic import any_of
 
 TEST_SHARE = 0.2
 N_FOLDS = 5
@@ -68,7 +67,7 @@ def find_cutoffs(accounts: DataFrame, test_share: float, seed: int) -> list[Cuto
             else:
                 places[label] -= size
         tickets = tickets.where(
-            _any_of(
+            any_of(
                 (F.col(LABEL) == label) & F.col("ticket").startswith(prefix)
                 for label, prefix in prefixes.items()
             )
@@ -99,7 +98,7 @@ def apply_split(accounts: DataFrame, cutoffs: Iterable[Cutoff]) -> DataFrame:
         place = F.array(_ticket(cutoff.seed), F.col(KEY).cast("string"))
         return (F.col(LABEL) == cutoff.label) & (place <= F.lit([cutoff.ticket, cutoff.key]))
 
-    return accounts.withColumn(SPLIT, F.when(_any_of(map(within, cutoffs)), TRAIN).otherwise(TEST))
+    return accounts.withColumn(SPLIT, F.when(any_of(map(within, cutoffs)), TRAIN).otherwise(TEST))
 
 
 def stable_split(accounts: DataFrame, test_share: float = TEST_SHARE, seed: int = 0) -> DataFrame:
@@ -143,7 +142,3 @@ def balanced_weights(train: DataFrame) -> DataFrame:
 
 def _ticket(seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(KEY).cast("string")))
-
-
-def _any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))

@@ -79,10 +79,7 @@ def resume_from_saved_stages(
 
 def resume_preparation(spark: SparkSession, out_dir: str) -> DataFrame:
     """Finish a preparation that stopped after cleaning, and read both saved splits back."""
-    out = Store(spark, out_dir)
-    stages.encode(out)
-    saved = out.read_finished("encoded")
-    return saved.select(*inputs.ROW_COLUMNS, *feature_names(saved))
+    return stages.encode(Store(spark, out_dir))
 
 
 def transform_later_batch(

@@ -4,14 +4,12 @@ Spark's CSV reader takes one header for all files and repairs bad quotes silentl
 hear which line was wrong and why, so the lines are taken apart with column expressions instead.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staywise.columns import CATEGORICAL, KEY, LABEL, NUMERIC, REASON, REQUIRED
+from staywise.functions.logic import any_of
 from staywise.functions.text import csv_fields, lower_case, parse
 from staywise.sources.schemas import SCHEMAS
 
@@ -44,7 +42,8 @@ def parse_lines(files: DataFrame, schema: str = SCHEMAS["accounts"]) -> DataFram
         F.struct(*(parse(F.col("texts")[name], kind).alias(name) for name, kind in types.items())),
     )
     unfit = (F.col("texts")[name].isNotNull() & F.col("record")[name].isNull() for name in types)
-    lines = lines.withColumn(REASON, _layout_fault().when(reduce(or_, unfit), "bad_value"))
+    bad_value = F.col("is_data") & any_of(unfit)
+    lines = lines.withColumn(REASON, _layout_fault().when(bad_value, "bad_value"))
 
     rejected = F.col(REASON).isNotNull()
     return lines.select(
