@@ -40,11 +40,12 @@ def feature_kinds(table: DataFrame) -> dict[str, str]:
     """Map each feature of a cleaned table to its kind, in column order.
 
     Text is categorical; numbers and booleans are numeric. Columns of other types, such as
-    timestamps, describe the row rather than the customer and are not features.
+    timestamps, describe the row rather than the customer and are not features. Nor are working
+    columns, whose names start with an underscore.
     """
     kinds = {}
     for field in table.schema:
-        if field.name in _NOT_FEATURES:
+        if field.name in _NOT_FEATURES or field.name.startswith("_"):
             continue
         if isinstance(field.dataType, StringType):
             kinds[field.name] = CATEGORICAL

@@ -7,11 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staywise.functions import sql
 
-def doubles(names: Sequence[str], within: Column | None = None) -> Column:
+
+def doubles(names: Sequence[str], within: str | None = None) -> Column:
     """A struct of the named columns as doubles, or of those fields of the struct ``within``."""
-    columns = (F.col(name) if within is None else within[name] for name in names)
-    return F.struct(*(column.cast("double").alias(name) for name, column in zip(names, columns)))
+    fields = (f"{sql.as_double(name, within)} AS {sql.column(name)}" for name in names)
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def as_matrix(structs: pa.StructArray) -> np.ndarray:

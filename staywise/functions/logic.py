@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staywise.functions import sql
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether one of the conditions holds; false if there are none."""
@@ -19,4 +21,4 @@ def all_present(columns: Iterable[str]) -> Column:
     ``dropna`` says the same in one predicate, of which the optimizer derives a variant for every
     subset of the columns that is later renamed. With 18 features that takes longer than the job.
     """
-    return reduce(and_, map(F.isnotnull, columns), F.lit(True))
+    return F.expr(" AND ".join(f"{sql.column(name)} IS NOT NULL" for name in columns) or "true")

@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staywise.functions import sql
+
 # The text that each type accepts. Possessive quantifiers keep matching linear in the text's length.
 _INTEGER = r"\A-?+[0-9]++\z"
 _PATTERNS = {
@@ -18,11 +20,12 @@ _PATTERNS = {
 _CSV_FIELD = r',(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 
 
-def parse(text: Column, type_name: str) -> Column:
-    """``text`` as a value of the named SQL type, or null if it is not fit for that type."""
+def parsed(text: str, type_name: str) -> str:
+    """SQL for the expression ``text`` as a value of the named type; null if it is not fit."""
     if type_name == "string":
         return text
-    return F.when(text.rlike(_PATTERNS[type_name]), text.try_cast(type_name))
+    fits = f"{text} RLIKE {sql.text(_PATTERNS[type_name])}"
+    return f"CASE WHEN {fits} THEN try_cast({text} AS {type_name}) END"
 
 
 def csv_fields(line: Column) -> Column:

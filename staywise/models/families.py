@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from staywise.columns import SCORE_COLUMNS
 from staywise.models import boosting, forest, logistic, svm
@@ -90,7 +90,7 @@ def score_columns(models: Mapping[str, Model]) -> dict[str, str]:
 
 
 def with_scores(
-    rows: DataFrame, models: Mapping[str, Model], inputs: Column | None = None
+    rows: DataFrame, models: Mapping[str, Model], inputs: str | None = None
 ) -> DataFrame:
     """Add a score column per model type, from encoded columns or the struct ``inputs``."""
     names = score_columns(models)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.columns import LABEL
+from staywise.functions import sql
 from staywise.sources.storage import small_frame
 
 INTERCEPT = "intercept"
@@ -37,13 +38,15 @@ class LinearModel:
         terms = [*zip(self.features, self.coefficients), (INTERCEPT, self.intercept)]
         return small_frame(spark, terms, WEIGHTS_SCHEMA)
 
-    def margin(self, inputs: Column | None = None) -> Column:
+    def margin(self, inputs: str | None = None) -> Column:
         """The intercept plus each coefficient times its feature."""
-        values = (F.col(name) if inputs is None else inputs[name] for name in self.features)
-        products = (value * coefficient for value, coefficient in zip(values, self.coefficients))
-        return sum(products, F.lit(self.intercept))
+        products = (
+            f"{sql.column(name, inputs)} * {sql.number(coefficient)}"
+            for name, coefficient in zip(self.features, self.coefficients)
+        )
+        return F.expr(" + ".join([sql.number(self.intercept), *products]))
 
-    def score(self, inputs: Column | None = None) -> Column:
+    def score(self, inputs: str | None = None) -> Column:
         """The margin: it ranks customers, but is no probability."""
         return self.margin(inputs)
 
@@ -61,7 +64,7 @@ class LinearModel:
 class LogisticModel(LinearModel):
     """A linear model whose margin is the log-odds of staying."""
 
-    def score(self, inputs: Column | None = None) -> Column:
+    def score(self, inputs: str | None = None) -> Column:
         """The probability of staying."""
         return 1 / (1 + F.exp(-self.margin(inputs)))
 

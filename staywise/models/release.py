@@ -52,7 +52,7 @@ class Release:
 
     def score(self, cleaned: DataFrame) -> DataFrame:
         """Add every model's score to cleaned rows; they are null where a numeric input is."""
-        scored = with_scores(self.encoder.with_inputs(cleaned), self.models, F.col(INPUTS))
+        scored = with_scores(self.encoder.with_inputs(cleaned), self.models, INPUTS)
         return scored.select(*cleaned.columns, *self.score_columns.values())
 
     def scorable(self, cleaned: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from staywise.models.families import family
 from staywise.models.training import TOKEN, GridFit, TrainingSet
 from staywise.operators import metrics
 from staywise.operators.encoding import Encoder
-from staywise.operators.ranking import bucket_edges
+from staywise.operators.ranking import any_element, bucket_edges
 from staywise.operators.splitting import N_FOLDS
 from staywise.sources.storage import Store, cached, checkpointed, small_frame
 
@@ -174,10 +174,10 @@ def held_out_scores(
     task = F.col(FOLD) * per_fold + F.pmod(TOKEN, F.lit(per_fold)).cast("int")
     predictions = (
         held.rows.repartitionById(len(fits) * per_fold, task)
-        .select(TOKEN, FOLD, LABEL, doubles(held.features).alias("x"))
+        .select(FOLD, LABEL, doubles(held.features).alias("x"))
         .mapInArrow(
             partial(_predict, [fit.predict for fit in fits]),
-            f"{TOKEN} bigint, {FOLD} int, {LABEL} int, scores array<double>",
+            f"{FOLD} int, {LABEL} int, scores array<double>",
         )
     )
     with cached(predictions):
@@ -200,7 +200,5 @@ def _measure(predictions: DataFrame, scoring: str) -> DataFrame:
         return metrics.accuracy(scores, by).select(*by, "accuracy")
     if scoring == "neg_log_loss":
         return metrics.log_likelihood(scores, by)
-    # One score from each row shows well enough how all of them are spread.
-    any_score = F.get("scores", F.pmod(F.hash(TOKEN), F.size("scores"))).alias("score")
-    edges = bucket_edges(predictions.select(any_score), "score")
+    edges = bucket_edges(predictions, any_element("scores"))
     return metrics.gini(scores, by, edges).select(*by, "auc")

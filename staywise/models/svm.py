@@ -35,7 +35,7 @@ class KernelSvm:
     coefficients: np.ndarray
     intercept: float
 
-    def score(self, inputs: Column | None = None) -> Column:
+    def score(self, inputs: str | None = None) -> Column:
         """The margin; null if any feature is."""
         weighted = partial(_weighted_waves, self.frequencies, self.coefficients)
         return number_per_row(weighted, doubles(self.features, inputs)) + self.intercept

@@ -23,7 +23,7 @@ class Model(Protocol):
 
     features: Sequence[str]
 
-    def score(self, inputs: Column | None = None) -> Column:
+    def score(self, inputs: str | None = None) -> Column:
         """Score the encoded features, found in the struct ``inputs`` or else as columns.
 
         Higher means more likely to stay. The score is null if any feature is.

@@ -80,7 +80,7 @@ class Forest(TreeEnsemble):
 
     model_type = "RF"
 
-    def score(self, inputs: Column | None = None) -> Column:
+    def score(self, inputs: str | None = None) -> Column:
         """The probability of staying: the mean of the leaves reached."""
         return number_per_row(partial(_mean_leaf, self.nodes), doubles(self.features, inputs))
 
@@ -90,11 +90,11 @@ class BoostedTrees(TreeEnsemble):
 
     model_type = "XGB"
 
-    def score(self, inputs: Column | None = None) -> Column:
+    def score(self, inputs: str | None = None) -> Column:
         """The probability of staying after all the trees."""
         return number_per_row(partial(_probability, self.nodes), doubles(self.features, inputs))
 
-    def running_margins(self, inputs: Column | None = None) -> Column:
+    def running_margins(self, inputs: str | None = None) -> Column:
         """For complete rows, an array of the log-odds after each tree."""
         return array_per_row(partial(_running_sums, self.nodes), doubles(self.features, inputs))
 

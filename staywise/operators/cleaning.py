@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywise.columns import LABEL, LEFT, REASON, REQUIRED, STAYED, require_columns
 from staywise.functions.numbers import finite
-from staywise.functions.text import parse
+from staywise.functions.text import parsed
 
 ZERO_TENURE = "zero_tenure"
 BAD_TOTAL = "bad_total"
@@ -54,8 +54,8 @@ def convert_values(rows: DataFrame) -> DataFrame:
     )
     if LABEL not in rows.columns:
         return rows
-    others = [name for name in rows.columns if name != LABEL]
-    return rows.select(*others, encode_label(F.col(LABEL)).alias(LABEL))
+    answers = rows.withColumnRenamed(LABEL, "_answer")
+    return answers.withColumn(LABEL, encode_label(F.col("_answer"))).drop("_answer")
 
 
 def encode_label(has_left: Column) -> Column:
@@ -71,6 +71,6 @@ def _conform(raw: DataFrame, labelled: bool) -> DataFrame:
 
 
 def _fault() -> Column:
-    total = F.col("totalcharges").cast("string")
-    unreadable = total.isNotNull() & parse(total, "double").isNull()
+    number = parsed("string(totalcharges)", "double")
+    unreadable = F.expr(f"totalcharges IS NOT NULL AND {number} IS NULL")
     return F.when(F.col("tenure") == 0, ZERO_TENURE).when(unreadable, BAD_TOTAL)

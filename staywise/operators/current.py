@@ -4,38 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.columns import KEY, SNAPSHOT
+from staywise.sources.storage import Store
 from staywise.sources.versioned import VersionedTable
 
 _RECENCY = ("taken_at", SNAPSHOT)
 _STARTED = "started"
 
 
-def starting_scores(scores: DataFrame) -> DataFrame:
-    """First rows for the table from (key, scores...). Any snapshot will replace them."""
-    return scores.withColumns(
-        {
-            "taken_at": F.lit(None).cast("timestamp"),
-            SNAPSHOT: F.lit(None).cast("bigint"),
-            _STARTED: F.lit(True),
-        }
+def score_table(out: Store) -> VersionedTable:
+    """The table ``current_scores`` in ``out``."""
+    return VersionedTable(out.folder("current_scores"), latest_per_customer)
+
+
+def starting_scores(scored: DataFrame, score: str) -> DataFrame:
+    """The table's first rows, from scored customers. Any snapshot will replace them."""
+    return scored.select(
+        KEY,
+        F.lit(None).cast("timestamp").alias("taken_at"),
+        F.lit(None).cast("bigint").alias(SNAPSHOT),
+        score,
+        F.lit(True).alias(_STARTED),
     )
 
 
-def upsert_scores(table: VersionedTable, delivery: DataFrame) -> None:
-    """Merge scored snapshots (key, taken_at, snapshot_id, scores...) into ``table``.
+def delivered_scores(scored: DataFrame, score: str) -> DataFrame:
+    """Rows to merge into the table, from those scored snapshots that name a customer."""
+    rows = scored.where(F.isnotnull(KEY)).select(KEY, *_RECENCY, score)
+    return rows.withColumn(_STARTED, F.lit(False))
+
+
+def latest_per_customer(rows: DataFrame) -> DataFrame:
+    """The row with the latest ``taken_at``, null being the oldest, and then the highest snapshot.
 
-    The latest ``taken_at`` wins, null being the oldest, and then the highest snapshot. That is a
-    maximum, so late, repeated and reordered deliveries all lead to the same table, and a customer
-    with very many snapshots is reduced to one per task before the shuffle.
+    That is a maximum, so late, repeated and reordered deliveries all lead to the same table, and a
+    customer with very many snapshots is reduced to one per task before the shuffle.
     """
-    scores = [name for name in delivery.columns if name not in (KEY, *_RECENCY)]
-    rows = delivery.where(F.col(KEY).isNotNull()).withColumn(_STARTED, F.lit(False))
-    if table.version() > 0:
-        rows = rows.unionByName(table.read())
+    scores = [name for name in rows.columns if name not in (KEY, *_RECENCY, _STARTED)]
     merged = rows.groupBy(KEY).agg(
         F.max(F.struct(*_RECENCY, *scores)).alias("latest"), F.bool_or(_STARTED).alias(_STARTED)
     )
-    table.publish(merged.select(KEY, "latest.*", _STARTED))
+    return merged.select(KEY, "latest.*", _STARTED)
 
 
 def with_origin(current: DataFrame) -> DataFrame:

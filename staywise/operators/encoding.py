@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Row
@@ -19,6 +20,7 @@ from staywise.columns import (
     feature_names,
     require_columns,
 )
+from staywise.functions import sql
 from staywise.functions.numbers import percent
 from staywise.operators.joins import lookup, row_bytes
 from staywise.operators.reshaping import stack, stack_categories
@@ -92,20 +94,18 @@ def compare_codes(saved: DataFrame, current: DataFrame) -> DataFrame:
 def fit_scaler(train: DataFrame) -> DataFrame:
     """The count ``n``, ``mean`` and ``scale`` of every numeric feature's non-null values."""
     names = feature_names(train, NUMERIC)
-    moments = train.agg(*(_moments(name).alias(name) for name in names))
-    stacked = stack(moments, {name: F.col(name) for name in names}, "feature", "moments")
-    return stacked.select("feature", "moments.*")
+    moments = train.agg(*map(_moments, names))
+    return stack(moments, names, "feature", "moments").select("feature", "moments.*")
 
 
 def _moments(name: str) -> Column:
     """The scale is the population deviation, unlike MLlib's, and 1 for a constant column."""
-    value = F.col(name).cast("double")
-    constant = F.min(value) == F.max(value)
-    return F.struct(
-        F.count(value).alias("n"),
-        F.when(constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
-        F.when(constant, 1.0).otherwise(F.stddev_pop(value)).alias("scale"),
-    )
+    x = sql.as_double(name)
+    return F.expr(f"""struct(
+        count({x}) AS n,
+        if(min({x}) = max({x}), min({x}), avg({x})) AS mean,
+        if(min({x}) = max({x}), 1D, stddev_pop({x})) AS scale
+    ) AS {sql.column(name)}""")
 
 
 class Feature(NamedTuple):
@@ -117,8 +117,16 @@ class Feature(NamedTuple):
     spread: float | None
 
     def scaled(self) -> Column:
-        """A numeric feature's standardised value."""
-        return F.try_divide(F.col(self.name).cast("double") - self.center, F.lit(self.spread))
+        """A numeric feature's standardised value, under the feature's name."""
+        centered = f"{sql.as_double(self.name)} - {sql.number(self.center)}"
+        return self._named(f"try_divide({centered}, {sql.number(self.spread)})")
+
+    def coded(self) -> Column:
+        """A categorical feature's looked-up code or else its fallback, under the feature's name."""
+        return self._named(f"coalesce({_code(self.name)}, {sql.number(self.center)})")
+
+    def _named(self, expression: str) -> Column:
+        return F.expr(f"{expression} AS {sql.column(self.name)}")
 
 
 @dataclass(frozen=True)
@@ -183,61 +191,70 @@ class Encoder:
         unknown ones. A null number stays null.
         """
         require_columns(cleaned, self.names())
-        rows, codes = self._look_up_codes(cleaned)
-        inputs = [
-            F.coalesce(codes[feature.name], F.lit(feature.center)).alias(feature.name)
-            if feature.kind == CATEGORICAL
-            else feature.scaled().alias(feature.name)
-            for feature in self.features
-        ]
-        unseen = (F.col(name).isNotNull() & code.isNull() for name, code in codes.items())
-        n_unseen = sum((flag.cast("int") for flag in unseen), F.lit(0))
-        return rows.select(
-            *cleaned.columns, F.struct(*inputs).alias(INPUTS), n_unseen.alias("n_unseen")
-        )
+        values = (one.coded() if one.kind == CATEGORICAL else one.scaled() for one in self.features)
+        unseen = [f"int({_uncoded(name)} IS NOT NULL)" for name in self.names(CATEGORICAL)]
+        added = {INPUTS: F.struct(*values), "n_unseen": F.expr(" + ".join(unseen) or "0")}
+        rows = self._with_codes(cleaned).withColumns(added)
+        return rows.selectExpr(*map(sql.column, [*cleaned.columns, *added]))
 
     def assemble(self, cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep``, the input vector ``features``, and whether it is ``complete``."""
-        vector = F.array(*(F.col(INPUTS)[name] for name in self.names())).cast("array<double>")
+        vector = F.array(f"{INPUTS}.*").cast("array<double>")
         vectors = self.with_inputs(cleaned).select(*keep, vector.alias("features"))
         return vectors.withColumn("complete", F.forall("features", lambda value: value.isNotNull()))
 
     def unseen_categories(self, cleaned: DataFrame) -> DataFrame:
         """The category values without a code: their rows, customers and share of all rows."""
         names = self.names(CATEGORICAL)
-        value = ["feature", "category"]
         rows = checkpointed(cleaned.select(KEY, *names))
-        coded, codes = self._look_up_codes(rows)
-        unknown = (F.when(codes[name].isNull(), F.col(name)).alias(name) for name in names)
+        unknown = (f"{_uncoded(name)} AS {sql.column(name)}" for name in names)
         return (
-            stack_categories(coded.select(KEY, *unknown), keep=[KEY])
-            .groupBy(value)
+            stack_categories(self._with_codes(rows).selectExpr(KEY, *unknown), keep=[KEY])
+            .groupBy("feature", "category")
             .agg(F.count("*").alias("n_rows"), F.count_distinct(KEY).alias("n_customers"))
             .withColumn("share_pct", percent(F.col("n_rows"), F.lit(rows.count())))
         )
 
-    def _look_up_codes(self, cleaned: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-        """Each categorical feature's code, or null, by a method that suits its number of codes."""
-        names = self.names(CATEGORICAL)
-        codes = self.codes.where(F.col("feature").isin(names)).select("feature", "category", "code")
+    def _with_codes(self, cleaned: DataFrame) -> DataFrame:
+        """Add each categorical feature's code, or null, by a method that suits their number."""
+        rows = cleaned
+        for name, size in self._joined_bytes.items():
+            table = self.codes.where(F.col("feature") == name).selectExpr(
+                f"category AS {sql.column(name)}", f"code AS {_code(name)}"
+            )
+            rows = lookup(rows, table, name, table_bytes=size, keys_from=cleaned)
+        inline = (
+            f"try_element_at({mapping}, {sql.column(name)}) AS {_code(name)}"
+            for name, mapping in self._literal_maps.items()
+        )
+        return rows.selectExpr("*", *inline)
+
+    @cached_property
+    def _joined_bytes(self) -> dict[str, int]:
+        """The size of the codes of each feature that has too many for a literal map."""
+        codes = self._codes_of(self.names(CATEGORICAL))
         sizes = codes.groupBy("feature").agg(F.count("*"), F.sum(row_bytes(codes))).collect()
-        joined = {
-            name: size for name, count, size in sizes if count > _INLINE_CODES or size > _INLINE_BYTES
+        return {
+            name: size
+            for name, count, size in sorted(sizes)
+            if count > _INLINE_CODES or size > _INLINE_BYTES
         }
-        inline = codes.where(~F.col("feature").isin(list(joined))).collect()
-
-        rows, found = cleaned, {}
-        for name in names:
-            if name in joined:
-                table = codes.where(F.col("feature") == name).drop("feature")
-                table = table.toDF(name, f"_code_{name}")
-                rows = lookup(rows, table, name, table_bytes=joined[name], keys_from=cleaned)
-                found[name] = F.col(f"_code_{name}")
-            else:
-                entries = [F.lit(item) for row in inline if row.feature == name for item in row[1:]]
-                mapping = F.create_map(*entries).cast("map<string,double>")
-                found[name] = F.try_element_at(mapping, F.col(name))
-        return rows, found
+
+    @cached_property
+    def _literal_maps(self) -> dict[str, str]:
+        """The codes of each other categorical feature, as a map in SQL."""
+        entries = {name: [] for name in self.names(CATEGORICAL) if name not in self._joined_bytes}
+        for name, category, code in self._codes_of(list(entries)).collect():
+            entries[name] += [sql.text(category), sql.number(code)]
+        return {
+            name: f"CAST(map({', '.join(items)}) AS map<string, double>)"
+            for name, items in entries.items()
+        }
+
+    def _codes_of(self, names: Sequence[str]) -> DataFrame:
+        listed = F.expr(f"array({', '.join(map(sql.text, names))})").cast("array<string>")
+        own = self.codes.where(F.array_contains(listed, F.col("feature")))
+        return own.select("feature", "category", "code")
 
 
 def load_features(store: Store) -> list[Feature]:
@@ -246,9 +263,18 @@ def load_features(store: Store) -> list[Feature]:
     return [Feature(*fields) for _, *fields in sorted(rows.collect())]
 
 
+def _code(name: str) -> str:
+    """The working column that holds a feature's looked-up code."""
+    return sql.column(f"_code_{name}")
+
+
+def _uncoded(name: str) -> str:
+    """A feature's value if it has no code, else null."""
+    return f"if({_code(name)} IS NULL, {sql.column(name)}, NULL)"
+
+
 def _statistics(train: DataFrame) -> list[Column]:
-    numeric = feature_names(train, NUMERIC)
-    return [F.avg(LABEL).alias(LABEL), *(_moments(name).alias(name) for name in numeric)]
+    return [F.avg(LABEL).alias(LABEL), *map(_moments, feature_names(train, NUMERIC))]
 
 
 def _features(train: DataFrame, statistics: Row) -> list[Feature]:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staywise.functions import sql
+
 BROADCAST_BYTES = 32 * 2**20
 
 # A key with this share of the rows is salted, so at most 500 are. Adaptive execution evens out
@@ -13,9 +15,9 @@ _SALT = "_salt"
 
 def row_bytes(table: DataFrame) -> Column:
     """The memory that a row of a flat ``table`` takes: a word per column, plus its text."""
-    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    texts = [sql.column(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    lengths = (f"coalesce(octet_length({text}), 0)" for text in texts)
+    return F.expr(" + ".join([f"{8 * (len(table.columns) + 1)}L", *lengths]))
 
 
 def lookup(

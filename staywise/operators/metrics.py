@@ -29,7 +29,7 @@ def stack_scores(
     scored: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Turn a score column per model type into rows of ``model_type`` and ``score``."""
-    scores = {model_type: F.col(name) for model_type, name in columns.items()}
+    scores = [F.col(name).alias(model_type) for model_type, name in columns.items()]
     return stack(scored, scores, "model_type", "score", keep=[*keep, LABEL])
 
 
@@ -49,7 +49,7 @@ def gini(scores: DataFrame, by: Sequence[str], edges: Sequence[float] | None = N
     if edges is None:
         edges = bucket_edges(scores, "score")
     ties = with_bucket(count_ties(scores, by), "score", edges)
-    return gini_of_ranges(merge_ranges(ties, [*by, BUCKET], "score"), by, BUCKET)
+    return gini_of_ranges(merge_ranges(ties, [BUCKET, *by], "score"), by, BUCKET)
 
 
 def count_ties(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -129,9 +129,11 @@ def gains_curve(
     return accumulate_gains(histogram, by, bucket_edges(scores, "score"))
 
 
-def published_histogram(scored: DataFrame, columns: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
+def published_histogram(
+    scored: DataFrame, columns: Iterable[str], by: Sequence[str] = ()
+) -> DataFrame:
     """The :func:`score_histogram` to three decimals of each score column, named in ``pred_col``."""
-    scores = stack(scored, {name: F.col(name) for name in columns}, "pred_col", "score", [*by, LABEL])
+    scores = stack(scored, list(columns), "pred_col", "score", keep=[*by, LABEL])
     return score_histogram(scores, ["pred_col", *by], _PUBLISHED_DIGITS)
 
 
@@ -158,10 +160,10 @@ def calibration_by_decile(scored: DataFrame, columns: Mapping[str, str]) -> Data
         LABEL, *(nan_as_null(F.col(name)).alias(name) for name in columns.values())
     )
     bins = quantile_bins(labelled, list(columns.values()), 10)
-    placed = {
-        model_type: F.struct(F.col(name).alias("score"), (bins[name] + 1).alias("decile"))
+    placed = [
+        F.struct(F.col(name).alias("score"), (bins[name] + 1).alias("decile")).alias(model_type)
         for model_type, name in columns.items()
-    }
+    ]
     return (
         stack(labelled, placed, "model_type", "placed", keep=[LABEL])
         .select("model_type", LABEL, "placed.*")

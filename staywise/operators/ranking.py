@@ -7,7 +7,7 @@ tasks: any edges give the same result.
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -16,7 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staywise.functions.numbers import whole_quotient
+from staywise.functions import sql
+from staywise.functions.numbers import finite, whole_quotient
 from staywise.operators.joins import shuffle_partitions
 from staywise.operators.reshaping import stack_numbers
 from staywise.sources.storage import checkpointed, small_frame
@@ -27,11 +28,28 @@ _BUCKETS_PER_TASK = 4
 _MAX_BUCKETS = 20_000
 
 
-def bucket_edges(table: DataFrame, column: str) -> list[float]:
-    """Edges that cut ``column`` into a few buckets per shuffle task."""
+def sketch(value: Column | str, shares: Iterable[float], accuracy: int) -> Column:
+    """Aggregate: an array of quantiles whose ranks are off by at most 1 / ``accuracy`` of all."""
+    listed = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
+    return F.percentile_approx(value, listed, accuracy)
+
+
+def bucket_edges(table: DataFrame, value: Column | str) -> list[float]:
+    """Edges that cut ``value`` into a few buckets per shuffle task."""
     count = min(_BUCKETS_PER_TASK * shuffle_partitions(table), _MAX_BUCKETS)
-    edges = table.approxQuantile(column, [at / count for at in range(1, count)], 0.25 / count)
-    return sorted({edge for edge in edges if math.isfinite(edge)})
+    values = table.select(value).toDF("x").select(finite(F.col("x")).alias("x"))
+    (edges,) = values.agg(sketch("x", (at / count for at in range(1, count)), 4 * count)).first()
+    return sorted(set(edges or ()))
+
+
+def any_element(values: Column | str) -> Column:
+    """An arbitrary element of each row's array: enough to see how all of them are spread."""
+    return F.get(values, F.pmod(F.hash(F.monotonically_increasing_id()), F.size(values)))
+
+
+def any_column(columns: Sequence[str]) -> Column:
+    """:func:`any_element` of each row's numeric ``columns``."""
+    return any_element(F.expr(f"array({', '.join(map(sql.as_double, columns))})"))
 
 
 def with_bucket(table: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:
@@ -68,7 +86,7 @@ def running_totals(
             *(F.sum(name).over(Window.partitionBy(*by)).alias(f"total_{name}") for name in sums),
         )
 
-    cell = [*by, BUCKET]
+    cell = [BUCKET, *by]
     bucketed = with_bucket(counts, order, edges)
     totals = bucketed.groupBy(cell).agg(*(F.sum(name).alias(name) for name in sums))
     starts = running_totals(totals, by, BUCKET, sums, None).select(
@@ -122,8 +140,8 @@ def exact_quantiles(table: DataFrame, columns: Sequence[str], parts: int) -> dic
     Counting the buckets shows which of them hold a cut, and only the values in those are shuffled.
     At most two buckets per cut are broadcast, and at most two values per cut come back.
     """
-    values = stack_numbers(table, columns)
-    values = with_bucket(values, "value", bucket_edges(values, "value"))
+    values = stack_numbers(table, columns).where(F.isnotnull("value"))
+    values = with_bucket(values, "value", bucket_edges(table, any_column(columns)))
 
     def borders(cut: Column) -> Column:
         position = whole_quotient(cut * (F.col("n") - 1), parts)
@@ -163,13 +181,17 @@ def quantile_bins(table: DataFrame, columns: Sequence[str], parts: int) -> dict[
     where ``ntile`` would tear the ties apart.
     """
     quantiles = exact_quantiles(table, columns, parts)
-    bins = {}
-    for name in columns:
-        value = F.col(name).cast("double")
-        cuts = range(1, parts) if name in quantiles else ()
-        above = ((value > quantiles[name].run_at(cut).value).cast("int") for cut in cuts)
-        bins[name] = sum(above, F.when(value.isNotNull(), 0))
-    return bins
+    cuts = {name: [] for name in columns}
+    for name, found in quantiles.items():
+        cuts[name] = [found.run_at(cut).value for cut in range(1, parts)]
+    return {name: cuts_below(name, cuts[name]) for name in columns}
+
+
+def cuts_below(name: str, cuts: Iterable[float]) -> Column:
+    """How many of a few ``cuts`` lie below a column's value; null for a null value."""
+    value = sql.as_double(name)
+    passed = (f"int({value} > {sql.number(cut)})" for cut in cuts)
+    return F.expr(" + ".join([f"if({value} IS NULL, NULL, 0)", *passed]))
 
 
 def with_position(table: DataFrame, order: Sequence[str | Column]) -> DataFrame:

@@ -1,35 +1,36 @@
 """Turning columns into rows, so that one aggregation serves all features or all models."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.columns import CATEGORICAL, feature_names
+from staywise.functions import sql
 
 
 def stack(
-    table: DataFrame, values: Mapping[str, Column], name: str, value: str, keep: Sequence[str] = ()
+    table: DataFrame,
+    columns: Sequence[str | Column],
+    name: str,
+    value: str,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per row of ``table`` and entry of ``values``, in the columns ``name``, ``value``."""
-    if not values:
+    """``DataFrame.unpivot``, except that no ``columns`` give no rows instead of an error."""
+    if not columns:
         placeholders = F.lit(None).cast("string").alias(name), F.lit(None).alias(value)
         return table.select(*keep, *placeholders).where(F.lit(False))
-    # Working names keep an entry apart from a kept column that is called the same.
-    working = {label: f"_stacked_{at}" for at, label in enumerate(values)}
-    wide = table.select(*keep, *(values[label].alias(column) for label, column in working.items()))
-    pairs = [item for label, column in working.items() for item in (F.lit(label), F.col(column))]
-    return wide.select(*keep, F.stack(F.lit(len(values)), *pairs).alias(name, value))
+    return table.unpivot(list(keep), list(columns), name, value)
 
 
 def stack_numbers(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The non-null values of numeric columns as rows of ``feature`` and a double ``value``."""
-    values = {name: F.col(name).cast("double") for name in columns}
-    return stack(table, values, "feature", "value", keep).where(F.col("value").isNotNull())
+    """The values of numeric columns, nulls too, as rows of ``feature`` and a double ``value``."""
+    values = [F.expr(f"{sql.as_double(name)} AS {sql.column(name)}") for name in columns]
+    return stack(table, values, "feature", "value", keep)
 
 
 def stack_categories(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The non-null values of all categorical features as rows of ``feature`` and ``category``."""
-    values = {name: F.col(name) for name in feature_names(table, CATEGORICAL) if name not in keep}
-    rows = stack(table, values, "feature", "category", keep)
-    return rows.withColumn("category", F.col("category").cast("string")).dropna(subset="category")
+    names = [name for name in feature_names(table, CATEGORICAL) if name not in keep]
+    rows = stack(table, names, "feature", "category", keep).where("category IS NOT NULL")
+    return rows.withColumn("category", F.expr("string(category)"))

@@ -26,7 +26,8 @@ def churn_by_category(train: DataFrame) -> DataFrame:
 
 def churn_by_decile(split: DataFrame, features: Sequence[str]) -> DataFrame:
     """Training rows and their churn rate per feature and decile. Deciles are cut on all rows."""
-    deciles = {name: number + 1 for name, number in quantile_bins(split, features, 10).items()}
+    bins = quantile_bins(split, features, 10)
+    deciles = [(number + 1).alias(name) for name, number in bins.items()]
     return (
         stack(training_rows(split), deciles, "feature", "decile", keep=[LABEL])
         .where(F.col("decile").isNotNull())

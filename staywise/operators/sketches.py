@@ -1,129 +1,120 @@
 """Estimates with a guaranteed error, for tables too large to rank. No rows are shuffled.
 
-One scan builds quantile sketches, and a second counts the rows exactly between the sketched edges.
-Only the edges are broadcast: a fixed number for each feature, or for each model and split.
+One scan builds quantile sketches. Where exact counts between their edges are needed, a second scan
+takes them. There is a fixed number of edges for each feature, or for each model and split.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywise.columns import LABEL, LEFT, SPLIT, TRAIN
+from staywise.columns import LABEL, LEFT
+from staywise.functions import sql
 from staywise.functions.numbers import percent
 from staywise.operators import metrics
-from staywise.operators.ranking import running_totals
-from staywise.operators.reshaping import stack, stack_numbers
-from staywise.sources.storage import checkpointed
+from staywise.operators.ranking import BUCKET, cuts_below, running_totals, sketch, with_bucket
+from staywise.operators.reshaping import stack
+from staywise.operators.splitting import training_rows
+from staywise.sources.storage import checkpointed, small_frame
 
 # A sketched quantile's rank is off by at most 1 / _ACCURACY of the rows.
 _ACCURACY = 10_000
-_GINI_RANGES = 1_000
-_GAINS_RANGES = 2_000
+_STAND_INS = 2_000
 
 
 def approx_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact count and extremes, and quartiles to within 0.01 percent in rank."""
 
-    def summary(value: Column) -> Column:
-        quartiles = _sketch(value, 4)
-        return F.struct(
-            F.count(value).alias("n"),
-            F.min(value).alias("min_value"),
-            *(quartiles[at].alias(name) for at, name in enumerate(["p25", "p50", "p75"])),
-            F.max(value).alias("max_value"),
-        )
+    def summary(name: str) -> Column:
+        x = sql.as_double(name)
+        quartiles = f"percentile_approx({x}, array(0.25D, 0.5D, 0.75D), {_ACCURACY})"
+        return F.expr(f"""struct(
+            count({x}) AS n, min({x}) AS min_value,
+            {quartiles}[0] AS p25, {quartiles}[1] AS p50, {quartiles}[2] AS p75,
+            max({x}) AS max_value
+        ) AS {sql.column(name)}""")
 
-    wide = table.agg(*(summary(F.col(name).cast("double")).alias(name) for name in columns))
-    stacked = stack(wide, {name: F.col(name) for name in columns}, "feature", "summary")
-    return stacked.select("feature", "summary.*")
+    summaries = table.agg(*map(summary, columns))
+    return stack(summaries, columns, "feature", "summary").select("feature", "summary.*")
 
 
 def approx_churn_by_decile(split: DataFrame, features: Sequence[str]) -> DataFrame:
     """Sketched decile edges of all rows, and the exact churn of the training rows between them."""
-    values = stack_numbers(split, features, keep=[LABEL, SPLIT])
-    # A sketch depends on the order of its rows, so both uses must read the same stored edges.
-    edges = checkpointed(values.groupBy("feature").agg(_sketch(F.col("value"), 10).alias("edges")))
-    train = values.where(F.col(SPLIT) == TRAIN).join(F.broadcast(edges), "feature")
+    found = split.agg(*(_upper_edges(F.expr(sql.as_double(name)), 10) for name in features)).first()
+    edges = {name: own or [] for name, own in zip(features, found)}
+    placed = [(cuts_below(name, own) + 1).alias(name) for name, own in edges.items()]
     rates = (
-        _with_edges_below(train, "value", 10)
-        .groupBy("feature", "below")
+        stack(training_rows(split), placed, "feature", "decile", keep=[LABEL])
+        .groupBy("feature", "decile")
         .agg(F.count("*").alias("n_train"), metrics.churn_rate_pct().alias("churn_rate_pct"))
     )
-    deciles = edges.select("feature", F.posexplode("edges").alias("below", "upper_edge"))
-    return deciles.join(rates, ["feature", "below"], "left").select(
-        "feature",
-        (F.col("below") + 1).alias("decile"),
-        "upper_edge",
-        F.coalesce("n_train", F.lit(0)).alias("n_train"),
-        "churn_rate_pct",
+    deciles = small_frame(
+        split.sparkSession,
+        [(name, *decile) for name, own in edges.items() for decile in enumerate(own, start=1)],
+        "feature string, decile int, upper_edge double",
     )
+    return deciles.join(rates, ["feature", "decile"], "left").fillna({"n_train": 0})
 
 
 def approx_gini(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """:func:`staywise.operators.metrics.gini` to within 0.0012, for a few large groups.
+    """Exact ``n`` and ``n_left``, and ``gini`` to within 0.0014, of a few groups in one scan.
 
-    Only pairs within one range between two edges are misjudged, as ties. The edges are quantiles
-    of the leavers' scores, so no such range holds over 0.12 percent of the leavers, and hence of
-    the pairs, however the scores are spread and however rare leavers are.
+    Each class is stood in for by 2,000 evenly spaced quantiles of its scores. That moves the share
+    of the class below any score by at most 0.00035, however the scores are spread or tied, and the
+    Gini by at most twice as much for each class.
     """
-    leavers = F.when(metrics.is_usable() & (F.col(LABEL) == LEFT), F.col("score"))
-    ranges = _scores_as_ranges(scores, by, leavers, _GINI_RANGES)
-    return metrics.gini_of_ranges(metrics.count_ties(ranges, by), by, "score")
+    usable = F.when(metrics.is_usable(), F.col("score"))
+    shares = ((at + 0.5) / _STAND_INS for at in range(_STAND_INS))
+    classes = checkpointed(
+        scores.groupBy(*by, LABEL).agg(
+            F.count(usable).alias("size"), sketch(usable, shares, _ACCURACY).alias("quantiles")
+        )
+    )
+    group = Window.partitionBy(*by)
+    leavers = F.when(F.col(LABEL) == LEFT, F.col("size")).otherwise(0)
+    sizes = F.struct(F.sum("size").over(group).alias("n"), F.sum(leavers).over(group).alias("left"))
+    stand_ins = classes.withColumn("sizes", sizes).withColumn("score", F.explode_outer("quantiles"))
+    keys = [*by, "sizes"]
+    ginis = metrics.gini_of_ranges(metrics.count_ties(stand_ins, keys), keys, "score")
+    return ginis.select(*by, "sizes.n", F.col("sizes.left").alias("n_left"), "gini")
 
 
 def approx_gains_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """The share of leavers reached at each whole percent of rows, for a few large groups.
 
-    The curve is exact at the ends of each score range and a straight line within it. No range of
-    differing scores holds over 0.07 percent of the rows.
+    Each value lies on the exact curve, at most 0.01 percent of the rows away from its own place.
     """
     usable = scores.where(metrics.is_usable())
-    ranges = _scores_as_ranges(usable, by, F.col("score"), _GAINS_RANGES)
-    ranges = running_totals(metrics.score_histogram(ranges, by), by, "score", ["record", "bad"], None)
+    sketches = usable.groupBy(*by).agg(_upper_edges("score", 100).alias("edges"))
+    points = checkpointed(sketches.select(*by, F.posexplode("edges").alias("place", "score")))
+    # Each sketched score gets a bucket to itself, so the rows below it and on it are both known.
+    marks = {score for (score,) in points.select("score").collect()}
+    edges = sorted(marks | {math.nextafter(score, math.inf) for score in marks})
+    histogram = (
+        with_bucket(usable, "score", edges)
+        .groupBy(*by, BUCKET)
+        .agg(
+            F.min("score").alias("score"),
+            F.count("*").alias("record"),
+            F.count_if(F.col(LABEL) == LEFT).alias("bad"),
+        )
+    )
+    totals = running_totals(histogram, by, "score", ["record", "bad"], edges=None)
 
-    n, through, size = F.col("total_record"), F.col("cum_record"), F.col("record")
     # Rows are counted in hundredths, which keeps the comparison in whole numbers.
-    unreached = 100 * through - F.col("total_pct") * n
-    reached = F.col("cum_bad") - F.col("bad") * (unreached / (100 * size))
-    return (
-        ranges.withColumn("total_pct", F.explode(F.sequence(F.lit(1), F.lit(100))))
-        .where((unreached >= 0) & (unreached < 100 * size))
-        .select(
-            *by,
-            "total_pct",
-            n.alias("n"),
-            F.coalesce(percent(reached, F.col("total_bad")), F.lit(0.0)).alias("cum_bad_pct"),
-        )
+    total_pct, n, tied = F.col("place") + 1, F.col("total_record"), 100 * F.col("record")
+    unreached = F.least(F.greatest(100 * F.col("cum_record") - total_pct * n, F.lit(0)), tied)
+    reached = F.col("cum_bad") - F.col("bad") * (unreached / tied)
+    return points.join(totals, [*by, "score"]).select(
+        *by,
+        total_pct.alias("total_pct"),
+        n.alias("n"),
+        F.coalesce(percent(reached, F.col("total_bad")), F.lit(0.0)).alias("cum_bad_pct"),
     )
 
 
-def _sketch(value: Column, parts: int) -> Column:
+def _upper_edges(value: Column | str, parts: int) -> Column:
     """Aggregate: the upper edges of ``parts`` equal parts. The last is the exact maximum."""
-    shares = ", ".join(f"{part / parts!r}D" for part in range(1, parts + 1))
-    return F.percentile_approx(value, F.expr(f"array({shares})"), _ACCURACY)
-
-
-def _scores_as_ranges(
-    scores: DataFrame, by: Sequence[str], sketched: Column, parts: int
-) -> DataFrame:
-    """Replace each score by the number of its range: odd on an edge, even between two.
-
-    A score that many rows share becomes an edge, and so is never mixed with other scores.
-    """
-    edges = scores.groupBy(*by).agg(_sketch(sketched, parts).alias("edges"))
-    placed = _with_edges_below(scores.join(F.broadcast(edges), list(by)), "score", parts)
-    on_edge = F.get("edges", "below").eqNullSafe(F.col("score"))
-    number = F.when(metrics.is_usable(), 2.0 * F.col("below") + on_edge.cast("int"))
-    return placed.select(*by, LABEL, number.alias("score"))
-
-
-def _with_edges_below(rows: DataFrame, column: str, n_edges: int) -> DataFrame:
-    """Add ``below``, the number of the row's sorted ``edges`` under its value, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(n_edges.bit_length()))])
-
-    def advance(below: Column, step: Column) -> Column:
-        passed = F.get("edges", below + step - 1) < F.col(column)
-        return F.when(passed, below + step).otherwise(below)
-
-    return rows.withColumn("below", F.aggregate(steps, F.lit(0), advance))
+    return sketch(value, (part / parts for part in range(1, parts + 1)), _ACCURACY)

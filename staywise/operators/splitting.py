@@ -1,7 +1,8 @@
 """Repeatable training splits, validation folds and class weights.
 
 Every customer holds a ticket, the MD5 of the seed and their key. Ticket order is a random order
-that no partitioning or row order can change, and ticket prefixes cut it into even buckets.
+that no partitioning or row order can change. The ticket's leading bits, called the draw, cut that
+order into even buckets, and as a stored number they spare later scans the hashing.
 """
 
 import math
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from staywise.columns import FOLD, KEY, LABEL, SPLIT, TEST, TRAIN
 from staywise.functions.logic import any_of
+from staywise.sources.storage import staged
 
 TEST_SHARE = 0.2
 N_FOLDS = 5
 
-_TICKET_DIGITS = 32
-_DIGITS_PER_STEP = 3
+_DRAW = "_draw"
+_DRAW_BITS = 60
+_BITS_PER_STEP = 12
 _SORTABLE_ROWS = 5_000
 _FOLD_BUCKET_DIGITS = 4
 
@@ -30,6 +33,7 @@ class Cutoff(NamedTuple):
 
     label: int
     seed: int
+    draw: int
     ticket: str
     key: str
 
@@ -37,44 +41,53 @@ class Cutoff(NamedTuple):
 def stratified_split(
     accounts: DataFrame, test_share: float = TEST_SHARE, seed: int = 0
 ) -> DataFrame:
-    """Add ``train_test`` to valid accounts, so that both sides keep the class shares exactly."""
-    return apply_split(accounts, find_cutoffs(accounts, test_share, seed))
+    """Add ``train_test`` to valid accounts, so that both sides keep the class shares exactly.
+
+    The accounts are staged on the way, so the result is cheap to scan again and again.
+    """
+    drawn = staged(with_draws(accounts, seed))
+    return apply_split(drawn, find_cutoffs(drawn, test_share, seed))
+
+
+def with_draws(accounts: DataFrame, seed: int) -> DataFrame:
+    """Add the draw, which :func:`find_cutoffs` and :func:`apply_split` need."""
+    digits = F.substring(_ticket(seed), 1, _DRAW_BITS // 4)
+    return accounts.withColumn(_DRAW, F.conv(digits, 16, 10).cast("bigint"))
 
 
-def find_cutoffs(accounts: DataFrame, test_share: float, seed: int) -> list[Cutoff]:
+def find_cutoffs(drawn: DataFrame, test_share: float, seed: int) -> list[Cutoff]:
     """Find each class's last training row without sorting or shuffling the table.
 
-    Counting rows by ticket prefix shows which bucket holds that row. The bucket is cut again, 4096
-    ways each time, until it is small enough to sort: three scans serve 10**14 customers.
+    Counting rows by their draw's leading bits shows which bucket holds that row. The bucket is cut
+    again, 4096 ways each time, until it is small enough to sort: three counts serve 10**14 rows.
     """
-    key = F.col(KEY).cast("string")
-    tickets = accounts.select(LABEL, _ticket(seed).alias("ticket"), key.alias("key"))
-    places = None
-    for digits in range(_DIGITS_PER_STEP, _TICKET_DIGITS, _DIGITS_PER_STEP):
-        buckets = sorted(tickets.groupBy(LABEL, F.substring("ticket", 1, digits)).count().collect())
+    near, places = drawn, None
+    for shift in range(_DRAW_BITS - _BITS_PER_STEP, -1, -_BITS_PER_STEP):
+        buckets = sorted(near.groupBy(LABEL, F.shiftright(_DRAW, shift)).count().collect())
         if places is None:
             class_sizes = Counter()
             for label, _, size in buckets:
                 class_sizes[label] += size
             places = training_quotas(class_sizes, test_share)
 
-        prefixes, largest = {}, 0
-        for label, prefix, size in buckets:
-            if label in prefixes or places[label] == 0:
+        chosen, largest = {}, 0
+        for label, bucket, size in buckets:
+            if label in chosen or places[label] == 0:
                 continue
             if places[label] <= size:
-                prefixes[label], largest = prefix, max(largest, size)
+                chosen[label], largest = bucket, max(largest, size)
             else:
                 places[label] -= size
-        tickets = tickets.where(
+        near = drawn.where(
             any_of(
-                (F.col(LABEL) == label) & F.col("ticket").startswith(prefix)
-                for label, prefix in prefixes.items()
+                F.expr(f"{LABEL} = {label} AND shiftright({_DRAW}, {shift}) = {bucket}")
+                for label, bucket in chosen.items()
             )
         )
         if largest <= _SORTABLE_ROWS:
-            found = sorted(Cutoff(label, seed, *place) for label, *place in tickets.collect())
-            return [[c for c in found if c.label == label][places[label] - 1] for label in prefixes]
+            rows = near.select(LABEL, _DRAW, _ticket(seed), F.col(KEY).cast("string")).collect()
+            found = sorted(Cutoff(label, seed, *place) for label, *place in rows)
+            return [[c for c in found if c.label == label][places[label] - 1] for label in chosen]
     raise ValueError(f"{KEY} is not unique; validate the accounts before splitting them")
 
 
@@ -85,26 +98,28 @@ def training_quotas(class_sizes: Mapping[int, int], test_share: float) -> dict[i
     total = sum(class_sizes.values())
     n_train = total - math.ceil(total * Fraction(str(test_share)))
     quotas = {label: size * n_train // total for label, size in class_sizes.items()}
-    by_remainder = sorted(quotas, key=lambda label: (-(class_sizes[label] * n_train % total), label))
+    by_remainder = sorted(quotas, key=lambda one: (-(class_sizes[one] * n_train % total), one))
     for label in by_remainder[: n_train - sum(quotas.values())]:
         quotas[label] += 1
     return quotas
 
 
-def apply_split(accounts: DataFrame, cutoffs: Iterable[Cutoff]) -> DataFrame:
-    """Add ``train_test``: a row trains if it is not behind its class's cutoff."""
+def apply_split(drawn: DataFrame, cutoffs: Iterable[Cutoff]) -> DataFrame:
+    """Replace the draw with ``train_test``: a row trains if it is not behind its class's cutoff."""
 
     def within(cutoff: Cutoff) -> Column:
         place = F.array(_ticket(cutoff.seed), F.col(KEY).cast("string"))
-        return (F.col(LABEL) == cutoff.label) & (place <= F.lit([cutoff.ticket, cutoff.key]))
+        ahead = F.when(F.col(_DRAW) == cutoff.draw, place <= F.lit([cutoff.ticket, cutoff.key]))
+        return (F.col(LABEL) == cutoff.label) & ahead.otherwise(F.col(_DRAW) < cutoff.draw)
 
-    return accounts.withColumn(SPLIT, F.when(any_of(map(within, cutoffs)), TRAIN).otherwise(TEST))
+    side = F.when(any_of(map(within, cutoffs)), TRAIN).otherwise(TEST)
+    return drawn.withColumn(SPLIT, side).drop(_DRAW)
 
 
 def stable_split(accounts: DataFrame, test_share: float = TEST_SHARE, seed: int = 0) -> DataFrame:
     """Add ``train_test`` by ticket alone: the shares are approximate, but nobody ever moves."""
-    draw = F.conv(F.substring(_ticket(seed), 1, 8), 16, 10).cast("bigint") / 16**8
-    return accounts.withColumn(SPLIT, F.when(draw < 1 - test_share, TRAIN).otherwise(TEST))
+    side = F.when(F.col(_DRAW) < int((1 - test_share) * 2**_DRAW_BITS), TRAIN).otherwise(TEST)
+    return with_draws(accounts, seed).withColumn(SPLIT, side).drop(_DRAW)
 
 
 def training_rows(split: DataFrame) -> DataFrame:
@@ -141,4 +156,4 @@ def balanced_weights(train: DataFrame) -> DataFrame:
 
 
 def _ticket(seed: int) -> Column:
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(KEY).cast("string")))
+    return F.expr(f"md5('{seed:d}:' || string({KEY}))")

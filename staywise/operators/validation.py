@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.columns import KEY, LABEL, REASON
+from staywise.functions import sql
 from staywise.operators.joins import lookup
 
-_COPIES = "n_copies"
+_COPIES = "_copies"
 _COPIES_PER_TASK = 100_000
 
 
@@ -16,10 +17,10 @@ def judge_customers(cleaned: DataFrame) -> DataFrame:
     A key's rows are all equal exactly if the least equals the greatest. Both are found by partial
     aggregation, so a key with very many rows sends only two of them per task into the shuffle.
     """
-    values = F.struct(*(name for name in cleaned.columns if name != KEY))
+    values = ", ".join(sql.column(name) for name in cleaned.columns if name != KEY)
     extremes = (
-        cleaned.where(F.col(KEY).isNotNull())
-        .select(KEY, values.alias("row"))
+        cleaned.where(F.isnotnull(KEY))
+        .selectExpr(KEY, f"struct({values}) AS row")
         .groupBy(KEY)
         .agg(F.min("row").alias("least"), F.max("row").alias("most"), F.count("*").alias(_COPIES))
     )
@@ -45,7 +46,7 @@ def invalid_rows(cleaned: DataFrame, customers: DataFrame) -> DataFrame:
     has_reason = F.col(REASON).isNotNull()
     unfit_keys = customers.where(has_reason).select(KEY, REASON)
     unfit = lookup(cleaned.where(F.col(KEY).isNotNull()), unfit_keys, KEY).where(has_reason)
-    return keyless.unionByName(unfit).unionByName(_repeats(customers))
+    return keyless.unionByName(unfit).union(_repeats(customers).select(keyless.columns))
 
 
 def _repeats(customers: DataFrame) -> DataFrame:

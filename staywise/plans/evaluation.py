@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staywise.columns import DECILE_FEATURES, LABEL, SPLIT, TEST
 from staywise.functions.numbers import round_half_even
 from staywise.models.release import Release, saved_importance
-from staywise.operators import encoding, metrics, segments
+from staywise.operators import encoding, metrics, ranking, segments
 from staywise.operators.encoding import INPUTS
 from staywise.operators.splitting import training_rows
 from staywise.plans import inputs, stages
@@ -66,14 +66,15 @@ def boosting_round_gini(
     model = release.models["XGB"]
     split = inputs.read_split(spark, data_dir, release.encoder.names())
     test = release.encoder.with_inputs(release.scorable(split.where(F.col(SPLIT) == TEST)))
-    margins = checkpointed(test.select(LABEL, model.running_margins(F.col(INPUTS)).alias("margins")))
+    margins = checkpointed(test.select(LABEL, model.running_margins(INPUTS).alias("margins")))
 
     # Rounding lets sums that differ only by their order of addition tie.
     scores = margins.select(LABEL, F.posexplode("margins").alias("step", "score")).withColumn(
         "score", round_half_even(F.col("score"), 9)
     )
     trees = small_frame(spark, enumerate(model.tree_numbers), "step int, tree_no int")
-    ginis = trees.join(metrics.gini(scores, ["step"]), "step", "left")
+    edges = ranking.bucket_edges(margins, ranking.any_element("margins"))
+    ginis = trees.join(metrics.gini(scores, ["step"], edges), "step", "left")
     return ginis.select("tree_no", "n", "gini").fillna({"n": 0})
 
 

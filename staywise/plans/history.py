@@ -40,9 +40,7 @@ def gini_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's training and test Gini to within 0.002, without shuffling the log."""
-    by = [SPLIT, "model_type"]
-    ginis = sketches.approx_gini(_logged_scores(spark, data_dir), by)
-    return ginis.select(*by, "n", "n_left", "gini")
+    return sketches.approx_gini(_logged_scores(spark, data_dir), [SPLIT, "model_type"])
 
 
 def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

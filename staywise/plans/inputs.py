@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staywise.columns import KEY, LABEL, SNAPSHOT, SPLIT, feature_names
+from staywise.columns import KEY, LABEL, SNAPSHOT, SPLIT
 from staywise.operators.cleaning import clean
 from staywise.operators.encoding import Encoder
 from staywise.operators.splitting import stratified_split, training_rows
 from staywise.operators.validation import judge_customers, valid_accounts
-from staywise.sources.storage import Store, staged
+from staywise.sources.storage import Store
 
 ROW_COLUMNS = (KEY, SPLIT, LABEL)
 
@@ -19,14 +19,14 @@ def read_valid_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_accounts(judge_customers(clean(Store(spark, data_dir).read("accounts"))))
 
 
-def read_split(spark: SparkSession, data_dir: str, features: Sequence[str] | None = None) -> DataFrame:
-    """The valid accounts with ``train_test``, and with all features or only the given ones.
-
-    Validation shuffles the table, so its result is staged before anything scans it repeatedly.
-    """
+def read_split(
+    spark: SparkSession, data_dir: str, features: Sequence[str] | None = None
+) -> DataFrame:
+    """The valid accounts with ``train_test``, and with all features or only the given ones."""
     accounts = read_valid_accounts(spark, data_dir)
-    kept = feature_names(accounts) if features is None else features
-    return stratified_split(staged(accounts.select(KEY, *kept, LABEL)))
+    if features is not None:
+        accounts = accounts.select(KEY, *features, LABEL)
+    return stratified_split(accounts)
 
 
 def read_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """Jobs that describe the features and the customer segments, without any model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staywise.columns import CATEGORICAL, DECILE_FEATURES, KEY, LABEL, NUMERIC, SPLIT, feature_names
 from staywise.operators import metrics, profiling, ranking, segments, sketches
 from staywise.operators.cleaning import clean
 from staywise.operators.encoding import Encoder
-from staywise.operators.reshaping import stack
+from staywise.operators.reshaping import stack_numbers
 from staywise.operators.splitting import training_rows
 from staywise.plans import inputs
 from staywise.sources.storage import Store, checkpointed
@@ -43,9 +42,10 @@ def single_feature_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric = feature_names(split, NUMERIC)
     encoder = Encoder.fit(training_rows(split).select(LABEL, *feature_names(split, CATEGORICAL)))
     coded = checkpointed(encoder.encode(split, keep=[SPLIT, LABEL, *numeric]))
-    values = {name: F.col(name).cast("double") for name in feature_names(coded)}
-    scores = stack(coded, values, "feature", "score", keep=[SPLIT, LABEL])
-    return metrics.gini(scores, ["feature", SPLIT]).select("feature", SPLIT, "n", "gini")
+    features = feature_names(coded)
+    scores = stack_numbers(coded, features, keep=[SPLIT, LABEL]).withColumnRenamed("value", "score")
+    edges = ranking.bucket_edges(coded, ranking.any_column(features))
+    return metrics.gini(scores, ["feature", SPLIT], edges).select("feature", SPLIT, "n", "gini")
 
 
 def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from staywise.operators import cleaning, current, segments
 from staywise.operators.encoding import Encoder
 from staywise.plans import inputs
 from staywise.sources.storage import Store
-from staywise.sources.versioned import VersionedTable
 
 SERVED_MODEL = "Logistic"
 SERVED_SCORE = SCORE_COLUMNS[SERVED_MODEL]
@@ -76,9 +75,9 @@ def upsert_current_scores(
 ) -> DataFrame:
     """Start a table of current scores from the customers, and merge the feed in as it arrived."""
     release = Release.load(Store(spark, release_dir or data_dir), [SERVED_MODEL])
-    table = VersionedTable(Store.for_output(spark, out_dir).folder("current_scores"))
+    table = current.score_table(Store.for_output(spark, out_dir))
     known = release.score(inputs.read_valid_accounts(spark, data_dir))
-    table.publish(current.starting_scores(known.select(KEY, SERVED_SCORE)))
+    table.publish(current.starting_scores(known, SERVED_SCORE))
 
     snapshots = inputs.read_snapshots(spark, data_dir)
     arrival = F.unix_micros("received_at")
@@ -87,7 +86,8 @@ def upsert_current_scores(
     scored = release.score(snapshots)
     for start, end in pairwise(bounds):
         delivery = scored.where(arrival.between(start, end - 1))
-        current.upsert_scores(table, delivery.select(KEY, "taken_at", SNAPSHOT, SERVED_SCORE))
+        table.upsert(current.delivered_scores(delivery, SERVED_SCORE))
+    table.compact()
     return current.with_origin(table.read()).select(KEY, SNAPSHOT, SERVED_SCORE, "origin")
 
 

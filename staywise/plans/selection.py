@@ -31,10 +31,10 @@ def prune_trivial_features(
     out = Store.for_output(spark, out_dir)
     pruned = stages.prune(out, inputs.read_encoded(spark, data_dir), kept)
 
-    values = {
-        name: F.struct(F.lit(position).alias("position"), F.col(name).alias("encoded"))
+    values = [
+        F.struct(F.lit(position).alias("position"), F.col(name).alias("encoded")).alias(name)
         for position, name in enumerate(kept, start=1)
-    }
+    ]
     stacked = stack(pruned, values, "feature", "value", keep=inputs.ROW_COLUMNS)
     return stacked.select(*inputs.ROW_COLUMNS, "feature", "value.*")
 

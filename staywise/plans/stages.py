@@ -39,7 +39,7 @@ from staywise.settings import DEFAULTS, Settings
 from staywise.sources import exports
 from staywise.sources.storage import Store, cached, checkpointed
 
-_CUTOFFS_SCHEMA = "label int, seed bigint, ticket string, key string"
+_CUTOFFS_SCHEMA = "label int, seed bigint, draw bigint, ticket string, key string"
 
 
 def load_exports(store: Store, files: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def clean(store: Store, raw: DataFrame | None = None) -> DataFrame:
 def encode(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Validate and split the cleaned table, fit the transform to the training rows and apply it."""
     cleaned = store.read_finished("cleaned")
-    customers = store.write("customers", validation.judge_customers(cleaned))
+    judged = validation.judge_customers(cleaned)
+    customers = store.write("customers", splitting.with_draws(judged, settings.split_seed))
     store.write("invalid_rows", validation.invalid_rows(cleaned, customers))
 
     valid = validation.valid_accounts(customers)
@@ -78,7 +79,9 @@ def encode(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     return encoded
 
 
-def select(store: Store, settings: Settings = DEFAULTS, encoded: DataFrame | None = None) -> DataFrame:
+def select(
+    store: Store, settings: Settings = DEFAULTS, encoded: DataFrame | None = None
+) -> DataFrame:
     """Rank the features of ``encoded``, or else of the stored table, and drop the trivial ones."""
     if encoded is None:
         encoded = store.read_finished("encoded")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staywise.columns import CATEGORICAL, KEY, LABEL, NUMERIC, REASON, REQUIRED
-from staywise.functions.logic import any_of
-from staywise.functions.text import csv_fields, lower_case, parse
+from staywise.functions import sql
+from staywise.functions.text import csv_fields, lower_case, parsed
 from staywise.sources.schemas import SCHEMAS
 
 _LINES_PER_CHUNK = 256
@@ -30,19 +30,19 @@ def parse_lines(files: DataFrame, schema: str = SCHEMAS["accounts"]) -> DataFram
     ``reason`` and its ``line_text``. An accepted header has neither.
     """
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in types))
+    names = F.lit(list(types))
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
     lines = _lines(_with_header(files).withColumn("places", places))
 
-    texts = (F.get("fields", F.col("places")[at]) for at in range(len(types)))
-    lines = lines.withColumn(
-        "texts",
-        F.struct(*(F.when(text != "", text).alias(name) for name, text in zip(types, texts))),
-    ).withColumn(
-        "record",
-        F.struct(*(parse(F.col("texts")[name], kind).alias(name) for name, kind in types.items())),
-    )
-    unfit = (F.col("texts")[name].isNotNull() & F.col("record")[name].isNull() for name in types)
-    bad_value = F.col("is_data") & any_of(unfit)
+    texts = {name: f"nullif(get(fields, places[{at}]), '')" for at, name in enumerate(types)}
+    values = (f"{parsed(texts[name], kind)} AS {sql.column(name)}" for name, kind in types.items())
+    unfit = [
+        f"({sql.column(name, 'record')} IS NULL AND {texts[name]} IS NOT NULL)"
+        for name, kind in types.items()
+        if kind != "string"
+    ]
+    bad_value = F.col("is_data") & F.expr(" OR ".join(unfit) or "false")
+    lines = lines.withColumn("record", F.expr(f"struct({', '.join(values)})"))
     lines = lines.withColumn(REASON, _layout_fault().when(bad_value, "bad_value"))
 
     rejected = F.col(REASON).isNotNull()
@@ -84,10 +84,11 @@ def infer_schema(files: DataFrame) -> DataFrame:
         "is_data", F.inline(F.when(_layout_fault().isNull(), F.arrays_zip("header", "fields")))
     )
     value = F.when(F.col("is_data") & (F.col("fields") != ""), F.col("fields"))
-    counts = cells.groupBy(F.col("header").alias("column_name")).agg(
+    cells = cells.withColumns({"column_name": F.col("header"), "value": value})
+    counts = cells.groupBy("column_name").agg(
         F.count_if(~F.col("is_data")).alias("n_files"),
-        F.count(value).alias("n_values"),
-        *(F.count(parse(value, kind)).alias(name) for kind, name in _FIT_COUNTS.items()),
+        F.count("value").alias("n_values"),
+        *(F.expr(f"count({parsed('value', kind)}) AS {n}") for kind, n in _FIT_COUNTS.items()),
     )
 
     n_values = F.col("n_values")

@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staywise.functions import sql
 from staywise.sources.schemas import SCHEMAS
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -46,9 +48,9 @@ class Store:
         """The store in a subfolder."""
         return type(self)(self.spark, f"{self.root}/{name}")
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table, whoever wrote it."""
-        return self.spark.read.parquet(self._path(name))
+    def read(self, *names: str) -> DataFrame:
+        """Read a table, whoever wrote it, or several that have the same columns as one."""
+        return self.spark.read.parquet(*map(self._path, names))
 
     def read_finished(self, name: str) -> DataFrame:
         """Read a table that Spark wrote, refusing one that a stopped job left half-written."""
@@ -58,11 +60,15 @@ class Store:
 
     def finished(self, pattern: str) -> list[str]:
         """Base names of the completely written tables whose name matches a glob pattern."""
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._path(pattern)}/_SUCCESS")
-        files = marker.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        marker, files = self._locate(f"{self._path(pattern)}/_SUCCESS")
         tables = [found.getPath().getParent() for found in files.globStatus(marker) or ()]
         return sorted(table.getName().removesuffix(".parquet") for table in tables)
 
+    def size(self, name: str) -> int:
+        """The bytes that a table takes in storage."""
+        path, files = self._locate(self._path(name))
+        return files.getContentSummary(path).getLength()
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read an input table by its declared schema, as a stream of the files added to it."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
@@ -75,7 +81,8 @@ class Store:
         """Replace a table and return it as read back from storage."""
         writer = table.write.option("partitionOverwriteMode", "static")
         writer.parquet(self._path(name), mode="overwrite", partitionBy=partition_by)
-        return self.spark.read.schema(table.schema).parquet(self._path(name)).select(table.columns)
+        stored = self.spark.read.schema(table.schema).parquet(self._path(name))
+        return stored.selectExpr(*map(sql.column, table.columns))
 
     def append_batch(self, name: str, batch_id: int, rows: DataFrame) -> None:
         """Add a stream's batch to a table. A replayed batch replaces its own rows."""
@@ -104,6 +111,11 @@ class Store:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """A Hadoop path and its file system, for which PySpark has no API of its own."""
+        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return located, located.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files that share one header, inferring the types unless ``schema`` gives them.

@@ -1,34 +1,64 @@
 """A stored table that is updated while others read it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from staywise.sources.storage import Store, UnfinishedTableError
 
+_MAX_CHANGE_SETS = 100
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Numbered copies of a table, of which the highest finished one is current.
+    """Numbered versions, each either the whole table or changes to the version before it.
 
-    An update never touches a finished version, so a stop in the middle of it leaves the previous
-    table readable. One job at a time may write. Old versions are left for the storage's own
-    retention rules to expire.
+    ``merge`` reduces any mixture of rows to one per key, whatever their order and however often
+    each occurs. An update never touches a finished version, so a stop in the middle of it leaves
+    the previous table readable. One job at a time may write. Versions before the last whole one
+    are not read again, and are left for the storage's own retention rules to expire.
     """
 
     store: Store
-
-    def version(self) -> int:
-        """The current version's number; 0 before the first is published."""
-        return max((int(name.removeprefix("v")) for name in self.store.finished("v*")), default=0)
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct()
 
     def read(self) -> DataFrame:
-        """The current version."""
-        version = self.version()
-        if version == 0:
+        """The current table."""
+        parts = self._current_parts()
+        if not parts:
             raise UnfinishedTableError(f"nothing has been published in {self.store.root}")
-        return self.store.read(f"v{version}")
+        rows = self.store.read(*parts)
+        return rows if len(parts) == 1 else self.merge(rows)
 
     def publish(self, table: DataFrame) -> None:
-        """Make ``table`` the current version. It may be derived from the previous one."""
-        self.store.write(f"v{self.version() + 1}", table)
+        """Replace the whole table. The new one may be derived from the previous one."""
+        self.store.write(self._next_name("whole"), table)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge ``rows`` into the table, at a cost that follows their size and not the table's.
+
+        Only the changes are written, until they are very many or as large as the table itself.
+        """
+        if not self._current_parts():
+            self.publish(self.merge(rows))
+            return
+        self.store.write(self._next_name("changes"), self.merge(rows))
+        whole, *changes = map(self.store.size, self._current_parts())
+        if sum(changes) >= whole or len(changes) >= _MAX_CHANGE_SETS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Store the current table whole, so that reading it is a plain scan."""
+        if len(self._current_parts()) > 1:
+            self.publish(self.read())
+
+    def _current_parts(self) -> list[str]:
+        """The last whole version and the changes since."""
+        names = self.store.finished("v*")
+        last_whole = max((name for name in names if name.endswith("whole")), default="")
+        return [name for name in names if name >= last_whole]
+
+    def _next_name(self, kind: str) -> str:
+        numbers = (int(name[1:].partition("-")[0]) for name in self.store.finished("v*"))
+        return f"v{max(numbers, default=0) + 1:09d}-{kind}"

@@ -16,7 +16,7 @@ from staywise.plans.scoring import SERVED_MODEL, SERVED_SCORE
 from staywise.sources import exports
 from staywise.sources.storage import Store, cached
 from staywise.sources.versioned import VersionedTable
-from staywise.streaming.runner import catch_up, keep_published
+from staywise.streaming.runner import catch_up, first_deliveries, keep_published
 
 
 def stream_load_exports(
@@ -59,7 +59,7 @@ def stream_score_feed(
             scores = scored.select(SNAPSHOT, KEY, *release.score_columns.values())
             out.append_batch("scores", batch_id, scores)
 
-    catch_up(feed.dropDuplicates([SNAPSHOT]), out, score)
+    catch_up(first_deliveries(feed, SNAPSHOT), out, score)
     return out.read_batches("scores")
 
 
@@ -74,11 +74,10 @@ def stream_current_scores(
     release = Release.load(Store(spark, release_dir or data_dir), [SERVED_MODEL])
     feed = Store(spark, data_dir).stream("account_feed", files_per_batch)
     out = Store.for_output(spark, out_dir)
-    table = VersionedTable(out.folder("current_scores"))
+    table = current.score_table(out)
 
     def merge(batch: DataFrame, _: int) -> None:
-        scored = release.score(batch).select(KEY, "taken_at", SNAPSHOT, SERVED_SCORE)
-        current.upsert_scores(table, scored)
+        table.upsert(current.delivered_scores(release.score(batch), SERVED_SCORE))
 
     catch_up(cleaning.clean(feed, labelled=False), out, merge)
     return table.read().select(KEY, SNAPSHOT, SERVED_SCORE)
@@ -94,7 +93,11 @@ def stream_category_rates(
     accounts = cleaning.clean(Store(spark, data_dir).stream("accounts", files_per_batch))
     counts = encoding.category_counts(accounts.where(F.col(LABEL).isNotNull()))
     rates = counts.withColumn("churn_rate_pct", percent(F.col("n_left"), F.col("n")))
-    return keep_published(rates, Store.for_output(spark, out_dir), "category_rates")
+    out = Store.for_output(spark, out_dir)
+    # The values grow with the customers, so a batch stores only those that it changed.
+    table = VersionedTable(out.folder("category_rates"), _latest_rates)
+    catch_up(rates, out, lambda changed, _: table.upsert(changed), output_mode="update")
+    return table.read()
 
 
 def stream_daily_feed_profile(
@@ -108,12 +111,9 @@ def stream_daily_feed_profile(
     features = encoding.load_features(Store(spark, release_dir or data_dir))
     numeric = [feature for feature in features if feature.kind == NUMERIC]
     feed = Store(spark, data_dir).stream("account_feed", files_per_batch)
-    snapshots = (
-        cleaning.clean(feed, labelled=False)
-        .select(SNAPSHOT, "taken_at", *(feature.name for feature in numeric))
-        .dropDuplicates([SNAPSHOT])
-    )
-    days = profiling.daily_input_profile(snapshots, numeric)
+    cleaned = cleaning.clean(feed, labelled=False)
+    snapshots = cleaned.select(SNAPSHOT, "taken_at", *(feature.name for feature in numeric))
+    days = profiling.daily_input_profile(first_deliveries(snapshots, SNAPSHOT), numeric)
     return keep_published(days, Store.for_output(spark, out_dir), "daily_profile")
 
 
@@ -131,3 +131,10 @@ def stream_gains_curves(
         "gains_curves",
         derive=lambda counts: metrics.accumulate_gains(counts, ["pred_col", SPLIT], edges=None),
     )
+
+
+def _latest_rates(rates: DataFrame) -> DataFrame:
+    """Counts only grow, so a category value's latest figures are those with the highest ``n``."""
+    latest = F.max(F.struct("n", "n_left", "code", "churn_rate_pct")).alias("latest")
+    value = ["feature", "category"]
+    return rates.groupBy(value).agg(latest).select(*value, "latest.*")

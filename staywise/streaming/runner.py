@@ -1,14 +1,38 @@
 """Running a stream through everything that has arrived, with its progress saved."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staywise.sources.storage import Store
 from staywise.sources.versioned import VersionedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The state of these jobs never expires, since copies and late rows may come at any time. Unless the
+# session chooses otherwise, it is therefore kept in RocksDB rather than on the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per value of the numeric ``key``, however far apart its copies arrive.
+
+    On a stream ``dropDuplicates`` sends every copy to the one task that owns the key. Dropping the
+    copies within each Arrow batch first keeps a row that is delivered very often from flooding it.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(first)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
 def catch_up(
@@ -20,9 +44,7 @@ def catch_up(
     """Process the files that earlier runs into ``out`` have not, and return when none is left.
 
     After a stop, Spark hands the unfinished batch to ``store_batch`` again under the same number,
-    so storing a batch twice must change nothing. The state of these jobs never expires, since
-    copies and late rows may come at any time; unless the session chooses a state store, it is
-    therefore kept in RocksDB rather than on the executors' heaps.
+    so storing a batch twice must change nothing.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -31,13 +53,14 @@ def catch_up(
         .trigger(availableNow=True)
     )
     conf = stream.sparkSession.conf
-    chosen = conf.get(_STATE_STORE, None)
-    conf.set(_STATE_STORE, chosen or _ROCKS_DB)
+    unchosen = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
     try:
+        for name in unchosen:
+            conf.set(name, _STATE_SETTINGS[name])
         query = writer.start()
     finally:
-        if chosen is None:
-            conf.unset(_STATE_STORE)
+        for name in unchosen:
+            conf.unset(name)
     try:
         query.awaitTermination()
     finally:
