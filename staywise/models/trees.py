@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.arrays import array_per_row, doubles, number_per_row, sigmoid
+from staywise.operators.importance import forest_importance
 
 LEAF = -1
 
@@ -84,6 +85,10 @@ class Forest(TreeEnsemble):
         """The probability of staying: the mean of the leaves reached."""
         return number_per_row(partial(_mean_leaf, self.nodes), doubles(self.features, inputs))
 
+    def importance(self, spark: SparkSession) -> DataFrame:
+        """Each feature's ``importance``: its mean share of a tree's decrease in impurity."""
+        return forest_importance(self.to_table(spark), self.features)
+
 
 class BoostedTrees(TreeEnsemble):
     """Trees whose leaves hold steps in the log-odds of staying."""

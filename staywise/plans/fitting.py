@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.columns import LABEL, SPLIT, TEST, feature_names
+from staywise import ml
+from staywise.columns import KEY, LABEL, SNAPSHOT, SPLIT, TEST, feature_names
 from staywise.models import families, logistic, svm
 from staywise.models.linear import LinearModel
 from staywise.models.release import Release
@@ -64,7 +66,8 @@ def train_save_and_score(
     """Fit and store a transform and a logistic model, then score the feed with what is loaded."""
     train = inputs.read_training_rows(spark, data_dir)
     encoder = Encoder.fit(train)
-    model = families.fit_model(_training_set(encoder.encode(train, inputs.ROW_COLUMNS)), "Logistic", {})
+    training = _training_set(encoder.encode(train, inputs.ROW_COLUMNS))
+    model = families.fit_model(training, "Logistic", {})
 
     out = Store.for_output(spark, out_dir)
     saved = out.folder(f"{DEFAULTS.version}_Logistic_release")
@@ -73,6 +76,24 @@ def train_save_and_score(
     return score_feed(out, feed, Release.load(saved, ["Logistic"]))
 
 
+def screened_model_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_type: str = "Logistic"
+) -> DataFrame:
+    """Save cleaning, encoding, pruning and a model as one ``PipelineModel``; score the feed with it.
+
+    The features are screened by a forest of the default size. Any Spark application that can
+    import this package can load the saved stages and apply them to raw rows.
+    """
+    stages = [ml.FeatureEncoder(), ml.FeatureScreen(forest={}), ml.ChurnClassifier(model_type)]
+    fitted = Pipeline(stages=stages).fit(inputs.read_training_rows(spark, data_dir))
+    path = Store.for_output(spark, out_dir).folder(f"{DEFAULTS.search_name(model_type)}_stages").root
+    PipelineModel([ml.AccountCleaner(), *fitted.stages]).write().overwrite().save(path)
+
+    scored = PipelineModel.load(path).transform(Store(spark, data_dir).read("account_feed"))
+    score = families.family(model_type).score_column
+    return inputs.once_per_snapshot(scored.select(SNAPSHOT, KEY, score))
+
+
 def _training_set(encoded: DataFrame) -> TrainingSet:
     return TrainingSet.of(training_rows(encoded), feature_names(encoded))
 

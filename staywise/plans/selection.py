@@ -57,7 +57,6 @@ def final_forest_importance(
     saved = stages.model_store(Store.for_output(spark, out_dir), DEFAULTS, "RF")
     families.save_model(saved, "RF", families.fit_model(training, "RF", {}))
 
-    forest = families.load_model(saved, "RF")
-    found = importance.forest_importance(forest.to_table(spark), forest.features)
+    found = families.load_model(saved, "RF").importance(spark)
     n = F.lit(training.size()).cast("bigint").alias("n")
     return importance.rank_importance(found).select("feature", "importance", "position", n)

@@ -93,7 +93,7 @@ def select(
     forest = families.fit_model(training, "RF", settings.screening_forest)
     scores = checkpointed(training.rows.select(LABEL, forest.score().alias("score")))
     fit = metrics.accuracy(scores, by=[]).first()
-    found = importance.forest_importance(forest.to_table(store.spark), features)
+    found = forest.importance(store.spark)
     ranked = importance.rank_importance(found, settings.trivial_beyond).withColumns(
         {"n": F.lit(fit.n).cast("bigint"), "train_accuracy": F.lit(fit.accuracy)}
     )
@@ -181,7 +181,7 @@ def evaluate(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     release.save(store.folder("release"))
 
     if "RF" in models:
-        weights = importance.forest_importance(models["RF"].to_table(store.spark), features)
+        weights = models["RF"].importance(store.spark)
     else:
         weights = store.read_finished("importance").where(~F.col("trivial"))
     cutoffs = [splitting.Cutoff(*row) for row in store.read_finished("split_cutoffs").collect()]

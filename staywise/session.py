@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many steps, whose generated code need then be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

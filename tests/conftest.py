@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from staywise.session import build_session
 from staywise.sources.storage import Store
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Jobs this short are over before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -36,6 +39,12 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The tables of :mod:`tests.awkward`."""
+    return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.make_tables())
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

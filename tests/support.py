@@ -1,7 +1,8 @@
 """Comparing results, and slow but plainly right ways to compute them."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -44,6 +45,12 @@ def pairwise_gini(scores: Sequence[float], labels: Sequence[int]) -> float | Non
     return float(np.mean(stayers[:, None] > leavers) - np.mean(stayers[:, None] < leavers))
 
 
+def run_together(tasks: Mapping[Hashable, Callable[[], object]]) -> dict[Hashable, Future]:
+    """Run small jobs side by side, since each alone leaves most cores idle while it is planned."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(task) for name, task in tasks.items()}
+
+
 def physical_plan(table: DataFrame) -> str:
     """The text of the plan that Spark would start with."""
     return table._jdf.queryExecution().executedPlan().toString()
