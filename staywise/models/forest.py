@@ -122,6 +122,11 @@ def fit_grid(
     ]
 
 
+def bootstrap_counts(tokens: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
+    """How often each row is in a tree's bootstrap sample."""
+    return _BOOTSTRAP_COUNT.take(growing.row_draws(tokens, growing.random_bits(seed, tree_no)))
+
+
 def _grow(
     training: TrainingSet, forests: Sequence[tuple[Folds, ForestSettings]]
 ) -> list[np.ndarray]:

@@ -16,6 +16,8 @@ from staywise.operators.encoding import INPUTS, Encoder, load_features
 from staywise.operators.importance import forest_importance
 from staywise.sources.storage import Store
 
+_MODEL_LIST = "saved_models"
+
 
 @dataclass(frozen=True)
 class Release:
@@ -25,8 +27,15 @@ class Release:
     models: Mapping[str, Model]
 
     @classmethod
-    def load(cls, store: Store, model_types: Sequence[str] = tuple(SCORE_COLUMNS)) -> Self:
-        """Read the transform and the named models; other models' tables need not exist."""
+    def load(cls, store: Store, model_types: Sequence[str] | None = None) -> Self:
+        """Read the transform and the named models; other models' tables need not exist.
+
+        By default these are the models that the release lists, or else the three usual ones.
+        """
+        if model_types is None and store.finished(_MODEL_LIST):
+            model_types = [kind for _, kind in sorted(store.read(_MODEL_LIST).collect())]
+        elif model_types is None:
+            model_types = list(SCORE_COLUMNS)
         encoder = Encoder.load(store)
         families = {model_type: family(model_type) for model_type in model_types}
         tables = {name: store.read(name) for name in {one.table for one in families.values()}}
@@ -44,6 +53,7 @@ class Release:
             tables.setdefault(family(model_type).table, []).append(model.to_table(store.spark))
         for name, parts in tables.items():
             store.write(name, reduce(DataFrame.unionByName, parts).coalesce(1))
+        store.write_rows(_MODEL_LIST, enumerate(self.models, start=1), "slot int, model_type string")
 
     @property
     def score_columns(self) -> dict[str, str]:

@@ -6,9 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from staywise.models.training import TrainingSet
 from staywise.session import build_session
 from staywise.sources.storage import Store
-from tests import awkward
+from tests import awkward, planted
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.make_tables())
 
 
+@pytest.fixture(scope="session")
+def training(spark: SparkSession) -> TrainingSet:
+    """The complete rows of :mod:`tests.planted`."""
+    return TrainingSet.of(planted.encoded_table(spark), planted.FEATURES)
+
+
+@pytest.fixture(scope="session")
+def rows(training: TrainingSet) -> planted.Rows:
+    return planted.in_memory(training)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
