@@ -23,7 +23,7 @@ from staywise.columns import FOLD, LABEL
 from staywise.functions.arrays import as_matrix, doubles
 from staywise.models.training import TOKEN, TrainingSet
 
-BLOCK_ROWS = 30_000
+BLOCK_ROWS = 100_000
 SHARD_ROWS = 2_000_000
 
 # Limits on partial sums: what a task holds, how many one group adds up, what one Arrow batch
@@ -40,7 +40,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class Block(NamedTuple):
-    """Some thousand rows. ``inputs`` is features by rows; ``memo`` holds an array per job."""
+    """Up to ``BLOCK_ROWS`` rows. ``inputs`` is features by rows; ``memo`` holds an array per job."""
 
     inputs: np.ndarray
     label: np.ndarray
@@ -48,6 +48,10 @@ class Block(NamedTuple):
     token: np.ndarray
     memo: Mapping[int, np.ndarray]
 
+    def in_folds(self, folds: Iterable[int]) -> np.ndarray:
+        """Which rows are in one of ``folds``; for so few values ``np.isin`` is much slower."""
+        return np.logical_or.reduce([self.fold == fold for fold in folds])
+
 
 class Blocks:
     """The packed rows of a training set, cached for the length of a ``with`` block.
@@ -90,13 +94,13 @@ class Blocks:
         remember = partial(_remember, dict(jobs), self._lanes, compute)
         self._current = self._packed.mapInArrow(remember, _BLOCKS).persist()
 
-    def reduce[J](
+    def reduce[J, R](
         self,
         jobs: Mapping[int, J],
         measure: Callable[[Block, J], np.ndarray],
-        finish: Callable[[J, np.ndarray], np.ndarray],
+        finish: Callable[[J, np.ndarray], R],
         job_bytes: int,
-    ) -> dict[int, np.ndarray]:
+    ) -> dict[int, R]:
         """For each job, ``finish`` of the sum of ``measure`` over all blocks.
 
         ``job_bytes`` bounds the size of one sum. Jobs whose sums do not fit in a task together
@@ -109,7 +113,7 @@ class Blocks:
 
     def _scan(
         self, jobs: Mapping[int, Any], measure: Callable, finish: Callable, job_bytes: int
-    ) -> dict[int, np.ndarray]:
+    ) -> dict[int, Any]:
         """Add up the tasks' sums in a tree of shuffles, and finish each job where its sum ends."""
         width = self._shards
         emit = partial(_emit, jobs, finish, max(1, BATCH_BYTES // job_bytes))

@@ -4,6 +4,7 @@ MLlib's boosted trees are first-order and have neither the leaf penalties nor a
 Here each scan of the rows grows one level of the current tree of every model in a search.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from itertools import batched
@@ -12,8 +13,16 @@ from typing import NamedTuple
 import numpy as np
 
 from staywise.functions.arrays import sigmoid
-from staywise.models import growing
 from staywise.models.blocks import Block, Blocks
+from staywise.models.growing import (
+    Binning,
+    check_size,
+    grow_level,
+    random_bits,
+    roots,
+    row_draws,
+    to_bins,
+)
 from staywise.models.training import Folds, GridFit, TrainingSet
 from staywise.models.trees import BoostedTrees, add_leaves, leaves_reached
 
@@ -23,6 +32,10 @@ _SCANS_PER_MEMO = 24
 # Derivatives are rounded to multiples of this, which makes their sums exact in any order.
 _GRAIN = 2.0**-20
 
+# Features whose bins fit in one byte together, with the number of bins of each. One histogram of
+# their combinations costs no more than that of a single feature.
+_Bundle = dict[int, int]
+
 
 class BoostingSettings(NamedTuple):
     """``gamma`` is the gain that a split must exceed, and ``min_child_weight`` the least sum of
@@ -94,15 +107,16 @@ def _boost(
 ) -> list[np.ndarray]:
     """Boost several models side by side, each at its own pace, and return the nodes of each."""
     for folds, settings in models:
-        growing.check_size(settings.n_estimators, settings.max_depth)
+        check_size(settings.n_estimators, settings.max_depth)
         training.class_sizes(folds)
-    no_trees = growing.roots([])
-    steps = {job: _Step(job, *one, no_trees, growing.roots([1])) for job, one in enumerate(models)}
+    no_trees = roots([])
+    steps = {job: _Step(job, *one, no_trees, roots([1])) for job, one in enumerate(models)}
     finished = [no_trees] * len(models)
 
-    binning = growing.Binning.fit(training)
-    measure = partial(_sum_derivatives, binning.n_bins)
-    with Blocks(training, len(models), partial(growing.to_bins, binning.cuts)) as blocks:
+    binning = Binning.fit(training)
+    bundles = _bundles(np.isfinite(binning.cuts).sum(axis=1) + 1)
+    measure = partial(_sum_derivatives, bundles, binning.cuts.shape)
+    with Blocks(training, len(models), partial(_to_bundled_bins, binning.cuts, bundles)) as blocks:
         scans = 0
         while steps:
             n_open = max(len(step.open_at()) for step in steps.values())
@@ -115,7 +129,7 @@ def _boost(
                 finished[job] = np.concatenate([finished[job], tree], dtype=tree.dtype)
                 if (tree_no := int(tree["tree_no"][0])) < step.settings.n_estimators:
                     recent = finished[job][-len(step.recent) - len(tree) :]
-                    steps[job] = step._replace(recent=recent, tree=growing.roots([tree_no + 1]))
+                    steps[job] = step._replace(recent=recent, tree=roots([tree_no + 1]))
 
             scans += 1
             if scans % _SCANS_PER_MEMO == 0:
@@ -128,36 +142,59 @@ def _depth(tree: np.ndarray) -> int:
     return int(tree["node_no"][-1]).bit_length() - 1
 
 
-def _margins(block: Block, nodes: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
-    return add_leaves(np.full(len(block.label), start, dtype=np.float32), nodes, block.inputs)
+def _bundles(n_bins: np.ndarray) -> list[_Bundle]:
+    """Put each feature, those with most bins first, into the first bundle that has room."""
+    bundles: list[_Bundle] = [{} for _ in n_bins]
+    for feature in np.argsort(-n_bins).tolist():
+        size = int(n_bins[feature])
+        next(one for one in bundles if math.prod(one.values()) * size <= 256)[feature] = size
+    return [bundle for bundle in bundles if bundle]
 
 
-def _sum_derivatives(n_bins: int, block: Block, step: _Step) -> np.ndarray:
-    """A block's sums over the tree's sample by open node, feature, derivative and bin."""
-    tree_bits = growing.random_bits(step.settings.seed, step.tree["tree_no"][0])
-    sampled = growing.row_draws(block.token, tree_bits) < round(step.settings.subsample * 2**16)
-    leaves = np.broadcast_to(leaves_reached(step.tree, block.inputs), sampled.shape)
-    open_at = step.open_at()
-    rows = np.flatnonzero(sampled & np.isin(block.fold, step.folds) & (leaves >= int(open_at[0])))
+def _to_bundled_bins(cuts: np.ndarray, bundles: Sequence[_Bundle], inputs: np.ndarray) -> np.ndarray:
+    """A row of bins per feature, followed by a row of their combinations per bundle."""
+    bins = to_bins(cuts, inputs)
+    joint = [np.ravel_multi_index(bins[list(one)], list(one.values())) for one in bundles]
+    return np.vstack([bins, np.array(joint, dtype=np.uint8)])
+
 
-    stays = sigmoid(_margins(block, step.recent, block.memo.get(step.job, 0.0)).take(rows))
+def _margins(block: Block, nodes: np.ndarray) -> np.ndarray:
+    return add_leaves(np.zeros(len(block.label), dtype=np.float32), nodes, block.inputs)
+
+
+def _sum_derivatives(
+    bundles: Sequence[_Bundle], cuts_shape: tuple[int, int], block: Block, step: _Step
+) -> np.ndarray:
+    """A block's sums over the tree's sample by open node, feature, derivative and bin."""
+    tree_bits = random_bits(step.settings.seed, step.tree["tree_no"][0])
+    sampled = row_draws(block.token, tree_bits) < round(step.settings.subsample * 2**16)
+    leaves = np.full(len(sampled), leaves_reached(step.tree, block.inputs))
+    first_open, n_open = int(step.open_at()[0]), len(step.open_at())
+    (rows,) = (sampled & block.in_folds(step.folds) & (leaves >= first_open)).nonzero()
+
+    known = block.memo.get(step.job)
+    margins = np.zeros(len(rows), dtype=np.float32) if known is None else known.take(rows)
+    stays = sigmoid(add_leaves(margins, step.recent, block.inputs, rows))
     derivatives = np.array([stays - block.label.take(rows), stays * (1 - stays)])
     derivatives = (np.rint(derivatives / _GRAIN) * _GRAIN).astype(float)
 
-    cells = (leaves.take(rows) - open_at[0]) * n_bins
-    sums = np.empty((len(open_at), len(block.inputs), 2, n_bins))
-    for feature, bins in enumerate(block.inputs):
-        cell = cells + bins.take(rows)
-        for order, weights in enumerate(derivatives):
-            summed = np.bincount(cell, weights, minlength=len(open_at) * n_bins)
-            sums[:, feature, order] = summed.reshape(-1, n_bins)
-    return sums
+    n_features, n_bins = cuts_shape
+    first_cell = (leaves.take(rows).astype(np.intp) - first_open) * 256
+    sums = np.zeros((2, n_open, n_features, n_bins))
+    for bundle, joint in zip(bundles, block.inputs[n_features:]):
+        cells = first_cell + joint.take(rows)
+        table = np.array([np.bincount(cells, weights, n_open * 256) for weights in derivatives])
+        table = table.reshape(2, n_open, 256)[..., : math.prod(bundle.values())]
+        for feature, size in bundle.items():
+            table = table.reshape(2, n_open, size, -1)
+            sums[:, :, feature, :size], table = table.sum(axis=3), table.sum(axis=2)
+    return sums.transpose(1, 2, 0, 3)
 
 
 def _split(step: _Step, sums: np.ndarray) -> np.ndarray:
     every_feature = np.broadcast_to(np.arange(sums.shape[1]), sums.shape[:2])
     criterion = _PenalisedLoss(step.settings)
-    return growing.grow_level(step.tree, step.open_at(), every_feature, sums, criterion)
+    return grow_level(step.tree, step.open_at(), every_feature, sums, criterion)
 
 
 def _predict(models: Sequence[np.ndarray], inputs: np.ndarray) -> np.ndarray:

@@ -6,20 +6,29 @@ count per row and tree. Here the counts are recomputed from the row's token.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
-from staywise.models import growing
 from staywise.models.blocks import Block, Blocks
+from staywise.models.growing import (
+    Binning,
+    check_size,
+    grow_level,
+    random_bits,
+    roots,
+    row_draws,
+    to_bins,
+)
 from staywise.models.training import Folds, GridFit, TrainingSet
-from staywise.models.trees import Forest, leaves_reached, tree_spans
+from staywise.models.trees import LEAF, Forest, leaves_reached, tree_spans
 
-# Trees are grown in groves of about this many leaves, which are the unit of work and of shuffling.
-_GROVE_LEAVES = 1024
+# The trees that make up one unit of work and of shuffling have about this many leaves in all.
+_JOB_LEAVES = 2048
 
 # How often a row is in a bootstrap sample, by its uniform draw: the Poisson distribution, mean 1.
 _BOOTSTRAP_COUNT = np.searchsorted(
@@ -28,6 +37,13 @@ _BOOTSTRAP_COUNT = np.searchsorted(
 ).astype(np.uint8)
 
 
+# The tests that lead to a node, each as its feature, its cut and whether the rows lie above that.
+_Path = tuple[tuple[int, int, bool], ...]
+
+# A histogram that a node asks for: the seed and number of its tree, its path, and a feature.
+_Request = tuple[tuple[int, int], _Path, int]
+
+
 class ForestSettings(NamedTuple):
     """``max_features`` are tried per split; by default the square root of their number."""
 
@@ -83,11 +99,26 @@ class _Grove(NamedTuple):
         return min(self.criterion.settings.max_features or math.isqrt(n_features), n_features)
 
     def tried(self, n_features: int) -> np.ndarray:
-        """Each node's own random choice of features."""
-        place = self.nodes["tree_no"][:, None], self.nodes["node_no"][:, None]
-        lots = growing.random_bits(self.criterion.settings.seed, *place, np.arange(n_features))
+        """Each open node's own random choice of features."""
+        nodes = self.nodes[self.open_at(), None]
+        place = self.criterion.settings.seed, nodes["tree_no"], nodes["node_no"]
+        lots = random_bits(*place, np.arange(n_features))
         return lots.argsort(axis=1)[:, : self.n_tried(n_features)]
 
+    def requests(self, n_features: int) -> list[_Request]:
+        """What the next scan must count, by open node and tried feature."""
+        paths: dict[tuple[int, int], _Path] = {}
+        for tree, node, feature, cut, *_ in self.nodes[self.nodes["feature"] != LEAF].tolist():
+            path = paths.get((tree, node), ())
+            for above in (False, True):
+                paths[tree, 2 * node + above] = (*path, (feature, int(cut), above))
+        places = self.nodes[["tree_no", "node_no"]][self.open_at()].tolist()
+        return [
+            ((self.criterion.settings.seed, tree), paths.get((tree, node), ()), feature)
+            for (tree, node), features in zip(places, self.tried(n_features).tolist())
+            for feature in features
+        ]
+
 
 def fit(training: TrainingSet, settings: ForestSettings) -> Forest:
     """Fit one forest to all the rows."""
@@ -105,7 +136,7 @@ def fit_grid(
     """
     lines: dict[ForestSettings, list[ForestSettings]] = {}
     for settings in dict.fromkeys(grid):
-        growing.check_size(settings.n_estimators, settings.max_depth)
+        check_size(settings.n_estimators, settings.max_depth)
         lines.setdefault(settings._replace(n_estimators=0, max_depth=0), []).append(settings)
     shapes = [[(one.n_estimators, one.max_depth) for one in line] for line in lines.values()]
     largest = [
@@ -124,67 +155,90 @@ def fit_grid(
 
 def bootstrap_counts(tokens: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
     """How often each row is in a tree's bootstrap sample."""
-    return _BOOTSTRAP_COUNT.take(growing.row_draws(tokens, growing.random_bits(seed, tree_no)))
+    return _BOOTSTRAP_COUNT.take(row_draws(tokens, random_bits(seed, tree_no)))
 
 
 def _grow(
     training: TrainingSet, forests: Sequence[tuple[Folds, ForestSettings]]
 ) -> list[np.ndarray]:
     """Grow several forests side by side, and return the nodes of each."""
-    groves, jobs_of_forest = [], []
-    for folds, settings in forests:
-        growing.check_size(settings.n_estimators, settings.max_depth)
+    for _, settings in forests:
+        check_size(settings.n_estimators, settings.max_depth)
+    per_job = max(1, _JOB_LEAVES // sum(2**settings.max_depth for _, settings in forests))
+
+    def sown(folds: Folds, settings: ForestSettings, start: int) -> _Grove:
         criterion = _GiniImpurity(settings, training.class_weights(folds, settings.class_weight))
-        per_grove = max(1, _GROVE_LEAVES >> settings.max_depth)
-        first = len(groves)
-        for numbers in batched(range(1, settings.n_estimators + 1), per_grove):
-            groves.append(_Grove(folds, criterion, growing.roots(numbers)))
-        jobs_of_forest.append(slice(first, len(groves)))
+        numbers = range(1, settings.n_estimators + 1)[start : start + per_job]
+        return _Grove(folds, criterion, roots(numbers))
+
+    # A job has the trees with the same numbers from every forest, since these have much in common.
+    starts = range(0, max(settings.n_estimators for _, settings in forests), per_job)
+    jobs = [[sown(*forest, start) for forest in forests] for start in starts]
 
-    binning = growing.Binning.fit(training)
+    binning = Binning.fit(training)
     n_features, n_bins = binning.cuts.shape
-    with Blocks(training, len(groves), partial(growing.to_bins, binning.cuts)) as blocks:
-        while jobs := {job: grove for job, grove in enumerate(groves) if len(grove.open_at())}:
-            cells = max(len(grove.open_at()) * grove.n_tried(n_features) for grove in jobs.values())
-            grown = blocks.reduce(
-                jobs, partial(_count, n_bins), partial(_split, n_features), cells * 2 * n_bins * 4
-            )
-            for job, nodes in grown.items():
-                groves[job] = groves[job]._replace(nodes=nodes, depth=groves[job].depth + 1)
+    count, split = partial(_count, n_bins), partial(_split, n_features)
+    with Blocks(training, len(jobs), partial(to_bins, binning.cuts)) as blocks:
+        while any(sizes := [sum(_n_requests(groves, n_features)) for groves in jobs]):
+            growing = {at: groves for at, groves in enumerate(jobs) if sizes[at]}
+            for at, grown in blocks.reduce(growing, count, split, max(sizes) * n_bins * 8).items():
+                jobs[at] = [
+                    grove._replace(nodes=nodes, depth=grove.depth + 1)
+                    for grove, nodes in zip(jobs[at], grown)
+                ]
     return [
-        binning.with_thresholds(np.concatenate([grove.nodes for grove in groves[own]]))
-        for own in jobs_of_forest
+        binning.with_thresholds(np.concatenate([grove.nodes for grove in forest]))
+        for forest in zip(*jobs)
     ]
 
 
-def _count(n_bins: int, block: Block, grove: _Grove) -> np.ndarray:
-    """A block's bootstrap counts by open node, tried feature, class and bin."""
-    fitted = np.isin(block.fold, grove.folds)
-    bins, tokens = block.inputs.compress(fitted, axis=1), block.token[fitted]
-    class_cell = block.label[fitted].astype(np.intp) * n_bins
-    n_features, n_rows = bins.shape
-    feature_starts = grove.tried(n_features).T * n_rows
-    tree_bits = growing.random_bits(grove.criterion.settings.seed, grove.nodes["tree_no"])
-
-    counts = np.zeros((len(grove.nodes), len(feature_starts), 2, n_bins), dtype=np.int32)
-    for span in tree_spans(grove.nodes):
-        tree = grove.nodes[span]
-        copies = _BOOTSTRAP_COUNT.take(growing.row_draws(tokens, tree_bits[span.start]))
-        rows = np.flatnonzero(copies > 0)
-        weights = copies.take(rows).astype(float)
-        leaves = np.broadcast_to(leaves_reached(tree, bins), n_rows).take(rows).astype(np.intp)
-        cells = leaves * (2 * n_bins) + class_cell.take(rows)
-        for slot, starts in enumerate(feature_starts[:, span]):
-            cell = cells + bins.take(starts.take(leaves) + rows)
-            summed = np.bincount(cell, weights, minlength=len(tree) * 2 * n_bins)
-            counts[span, slot] = summed.reshape(-1, 2, n_bins)
-    return counts[grove.open_at()]
-
-
-def _split(n_features: int, grove: _Grove, counts: np.ndarray) -> np.ndarray:
-    open_at = grove.open_at()
-    tried = grove.tried(n_features)[open_at]
-    return growing.grow_level(grove.nodes, open_at, tried, counts, grove.criterion)
+def _n_requests(groves: Sequence[_Grove], n_features: int) -> list[int]:
+    return [len(grove.open_at()) * grove.n_tried(n_features) for grove in groves]
+
+
+def _count(n_bins: int, block: Block, groves: Sequence[_Grove]) -> np.ndarray:
+    """A block's bootstrap counts by class and bin, for every request of the groves in turn.
+
+    Forests on overlapping folds, or that try more and fewer features, often split alike. Counting
+    by fold lets them share such a node's histograms.
+    """
+    asked = [grove.requests(len(block.inputs)) for grove in groves]
+    shape = 1 + max(int(block.fold.max()), *(max(grove.folds) for grove in groves)), 2, n_bins
+    found = _histograms(block, set().union(*asked), shape)
+    counts = [
+        np.reshape([found[request] for request in own], (-1, *shape))[:, grove.folds].sum(axis=1)
+        for grove, own in zip(groves, asked)
+    ]
+    return np.concatenate(counts).astype(np.int32)
+
+
+def _histograms(
+    block: Block, requests: Iterable[_Request], shape: tuple[int, int, int]
+) -> dict[_Request, np.ndarray]:
+    """Each request's bootstrap counts, flat in the ``shape`` of folds, classes and bins."""
+    cells, n_cells = block.inputs + (block.fold * 2 + block.label) * shape[-1], math.prod(shape)
+    found = {}
+    for tree, of_tree in groupby(sorted(requests), itemgetter(0)):
+        copies = bootstrap_counts(block.token, *tree)
+        for path, of_node in groupby(of_tree, itemgetter(1)):
+            here = copies > 0
+            for feature, cut, above in path:
+                here &= block.inputs[feature] > cut if above else block.inputs[feature] <= cut
+            (rows,) = here.nonzero()
+            weights = copies.take(rows).astype(float)
+            for request in of_node:
+                found[request] = np.bincount(cells[request[-1]].take(rows), weights, n_cells)
+    return found
+
+
+def _split(n_features: int, groves: Sequence[_Grove], counts: np.ndarray) -> list[np.ndarray]:
+    """Each grove's nodes, a level deeper."""
+    grown = []
+    for grove, own in zip(groves, np.split(counts, np.cumsum(_n_requests(groves, n_features)))):
+        tried = grove.tried(n_features)
+        histograms = own.reshape(*tried.shape, *counts.shape[1:])
+        grown.append(grow_level(grove.nodes, grove.open_at(), tried, histograms, grove.criterion))
+    return grown
 
 
 def _predict_lines(

@@ -105,7 +105,8 @@ def grow_level(
     whole = left[:, :, :1, -1:]
     right = whole - left
     with np.errstate(divide="ignore", invalid="ignore"):
-        surplus = criterion.surplus(left, right, whole).reshape(len(open_at), -1)
+        surplus = criterion.surplus(left, right, whole)
+    surplus = surplus.reshape(len(open_at), math.prod(surplus.shape[1:]))
     splitting = np.flatnonzero(surplus.max(axis=1) > 0)
     slot, cut = np.divmod(surplus.argmax(axis=1)[splitting], histograms.shape[-1])
 

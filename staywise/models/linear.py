@@ -24,6 +24,11 @@ class LinearModel:
     coefficients: Sequence[float]
     intercept: float
 
+    @classmethod
+    def at(cls, features: Sequence[str], point: np.ndarray) -> Self:
+        """The model with these coefficients, of which the last is the intercept."""
+        return cls(tuple(features), tuple(point[:-1].tolist()), float(point[-1]))
+
     @classmethod
     def from_table(cls, weights: DataFrame, features: Sequence[str]) -> Self:
         """Read a model whose terms must be the intercept and exactly the given features."""

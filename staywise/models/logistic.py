@@ -1,26 +1,21 @@
-"""L2-regularised logistic regression by Newton's method.
+"""L2-regularised logistic regression.
 
 The objective is half the squared coefficients, the intercept excepted, plus ``C`` times the
-weighted log loss. Target codes vary far less than scaled numbers, which slows gradient methods to
-about a hundred scans per fit. Newton's method is unaffected and needs fewer than ten, and those
-scans serve every candidate and fold of a search at once.
+weighted log loss. Fewer than ten scans of the rows serve every candidate and fold of a search.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
 from staywise.functions.arrays import sigmoid
-from staywise.models.blocks import Block, Blocks
 from staywise.models.linear import LogisticModel, margins
+from staywise.models.newton import Descent, Problem, descend
 from staywise.models.training import Folds, GridFit, TrainingSet
 
-# Relative changes of the objective below this are floating-point error.
-_PRECISION = 1e-13
-
 
 class LogisticSettings(NamedTuple):
     """A fit ends after ``max_iter`` steps, or when the objective is within ``tol`` of its minimum,
@@ -32,43 +27,10 @@ class LogisticSettings(NamedTuple):
     tol: float = 1e-12
 
 
-class _Problem(NamedTuple):
-    """What is minimised. ``costs`` is ``C`` times the weight of a leaver and of a stayer."""
-
-    folds: Folds
-    costs: tuple[float, float]
-
-
-@dataclass
-class _Descent:
-    """The path towards one problem's minimum. Looser settings just stop earlier on it."""
-
-    trial: np.ndarray
-    objective: float = np.inf
-    points: list[np.ndarray] = field(default_factory=list)
-    gaps: list[float] = field(default_factory=list)
-
-    def advance(self, objective: float, step: np.ndarray, gap: float) -> None:
-        """Accept the trial point and step on, or go halfway back if the last step overshot."""
-        if objective > self.objective * (1 + _PRECISION):
-            self.trial = (self.points[-1] + self.trial) / 2
-            return
-        self.points.append(self.trial)
-        self.gaps.append(gap / objective)
-        self.trial, self.objective = self.trial - step, objective
-
-    def result(self, settings: LogisticSettings) -> np.ndarray | None:
-        """The point at which a fit with these settings stops, once the path has come that far."""
-        for steps, (point, gap) in enumerate(zip(self.points, self.gaps)):
-            if gap <= max(settings.tol, _PRECISION) or steps >= settings.max_iter:
-                return point
-        return None
-
-
 def fit(training: TrainingSet, settings: LogisticSettings) -> LogisticModel:
     """Fit one model to all the rows."""
     ((point,),) = _minimise(training, [settings], [training.folds])
-    return LogisticModel(training.features, tuple(point[:-1].tolist()), float(point[-1]))
+    return LogisticModel.at(training.features, point)
 
 
 def fit_grid(
@@ -85,57 +47,30 @@ def fit_grid(
 def _minimise(
     training: TrainingSet, grid: Sequence[LogisticSettings], subsets: Sequence[Folds]
 ) -> list[list[np.ndarray]]:
-    """The coefficients, with the intercept last, per subset and candidate."""
+    """The coefficients per subset and candidate.
+
+    Candidates that differ only in their limits share a descent, and stop at different points of it.
+    """
     if any(settings.C <= 0 for settings in grid):
         raise ValueError("C must be positive")
-    problem_of = {
-        (folds, settings): _Problem(
-            folds, tuple(settings.C * training.class_weights(folds, settings.class_weight))
-        )
+
+    def problem(folds: Folds, settings: LogisticSettings) -> Problem:
+        weights = training.class_weights(folds, settings.class_weight)
+        return Problem(folds, tuple(settings.C * weights))
+
+    limits: dict[Problem, list[tuple[float, int]]] = {}
+    for folds, settings in product(subsets, grid):
+        limits.setdefault(problem(folds, settings), []).append((settings.tol, settings.max_iter))
+    descents = {one: Descent(one, np.zeros(len(training.features) + 1)) for one in limits}
+
+    def is_done(descent: Descent) -> bool:
+        return all(descent.result(*own) for own in limits[descent.problem])
+
+    descend(training, list(descents.values()), is_done)
+    return [
+        [descents[problem(folds, one)].result(one.tol, one.max_iter).coefficients for one in grid]
         for folds in subsets
-        for settings in grid
-    }
-    n_terms = len(training.features) + 1
-    descents = {problem: _Descent(np.zeros(n_terms)) for problem in problem_of.values()}
-
-    def unfinished() -> dict[int, tuple[_Problem, np.ndarray]]:
-        waiting = {p for (_, wish), p in problem_of.items() if descents[p].result(wish) is None}
-        return {job: (p, descents[p].trial) for job, p in enumerate(descents) if p in waiting}
-
-    with Blocks(training, len(descents), _with_constant) as blocks:
-        while jobs := unfinished():
-            steps = blocks.reduce(jobs, _loss_derivatives, _newton_step, 8 * (n_terms + 1) ** 2)
-            for job, found in steps.items():
-                if not np.isfinite(found).all():
-                    raise ValueError("the features are too large for a logistic fit")
-                descents[jobs[job][0]].advance(objective=found[0], step=found[2:], gap=found[1])
-    return [[descents[problem_of[folds, one]].result(one) for one in grid] for folds in subsets]
-
-
-def _with_constant(inputs: np.ndarray) -> np.ndarray:
-    return np.vstack([inputs, np.ones(inputs.shape[1])])
-
-
-def _loss_derivatives(block: Block, job: tuple[_Problem, np.ndarray]) -> np.ndarray:
-    """A block's weighted loss at the trial point, its gradient and its Hessian, in one vector."""
-    problem, point = job
-    costs = np.take(problem.costs, block.label) * np.isin(block.fold, problem.folds)
-    margin = point @ block.inputs
-    stays = sigmoid(margin)
-    loss = costs @ np.logaddexp(0, np.where(block.label, -margin, margin))
-    gradient = block.inputs @ (costs * (stays - block.label))
-    hessian = (block.inputs * (costs * stays * (1 - stays))) @ block.inputs.T
-    return np.concatenate([[loss], gradient, hessian.ravel()])
-
-
-def _newton_step(job: tuple[_Problem, np.ndarray], sums: np.ndarray) -> np.ndarray:
-    """The objective, the decrease that a Newton step promises, and that step, in one vector."""
-    _, point = job
-    (loss,), gradient, hessian = np.split(sums, [1, 1 + len(point)])
-    penalised = np.append(np.ones(len(point) - 1), 0.0)
-    gradient = gradient + penalised * point
-    step = np.linalg.solve(hessian.reshape(len(point), -1) + np.diag(penalised), gradient)
-    return np.concatenate([[loss + penalised @ point**2 / 2, gradient @ step / 2], step])
+    ]
 
 
 def _probabilities(points: np.ndarray, inputs: np.ndarray) -> np.ndarray:

@@ -1,29 +1,36 @@
-"""Support vector machines, fitted by MLlib. Their margins rank customers but are no probabilities."""
+"""Support vector machines. Their margins rank customers but are no probabilities.
 
-from collections.abc import Sequence
+The knee of the hinge loss is rounded off so that Newton's method applies, and then sharpened until
+the duality gap shows the fit to be close enough (after Lee and Mangasarian, SSVM, 2001). That takes
+some twenty scans of the rows, where MLlib's ``LinearSVC`` takes hundreds.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staywise.columns import FOLD, LABEL
-from staywise.functions.arrays import array_per_row, doubles, number_per_row
+from staywise.functions.arrays import doubles, number_per_row
 from staywise.models.linear import LinearModel, margins
+from staywise.models.newton import Descent, Point, Problem, descend
 from staywise.models.training import Folds, GridFit, TrainingSet
 from staywise.operators.reshaping import stack_numbers
 
+_SHARPENING = 3
+
 
 class SvmSettings(NamedTuple):
-    """The objective is half the squared coefficients plus ``C`` times the sum of hinge losses."""
+    """The objective is half the squared coefficients plus ``C`` times the sum of hinge losses. A
+    fit ends within about ``tol`` of its minimum, relatively, or after ``max_iter`` scans."""
 
     C: float = 1.0
     max_iter: int = 200
-    tol: float = 1e-6
+    tol: float = 1e-3
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,22 +48,38 @@ class KernelSvm:
         return number_per_row(weighted, doubles(self.features, inputs)) + self.intercept
 
 
-def fit(training: TrainingSet, settings: SvmSettings, folds: Folds | None = None) -> LinearModel:
-    """Fit one linear machine to all the rows, or to some folds."""
-    fitted = _fit_hinge(training, F.array(*training.features), settings, folds or training.folds)
-    return LinearModel(training.features, tuple(fitted.coefficients.tolist()), fitted.intercept)
+@dataclass(eq=False, kw_only=True)
+class _HingeDescent(Descent):
+    """Starts over with a sharper knee whenever the rounding is most of what is left to gain."""
+
+    settings: SvmSettings
+    scans: int = 0
+    done: bool = False
+
+    def advance(self, found: Point) -> None:
+        super().advance(found)
+        self.scans += 1
+        last = self.path[-1]
+        close = last.gap + last.slack <= self.settings.tol * last.objective
+        self.done = close or self.scans >= self.settings.max_iter
+        if not self.done and last.gap < last.slack / 10:
+            self.problem = self.problem._replace(width=self.problem.width / _SHARPENING)
+            self.path = []
+
+
+def fit(training: TrainingSet, settings: SvmSettings) -> LinearModel:
+    """Fit one linear machine to all the rows."""
+    (point,) = _minimise(training, [(training.folds, settings)], len(training.features))
+    return LinearModel.at(training.features, point)
 
 
 def fit_grid(
     training: TrainingSet, grid: Sequence[SvmSettings], subsets: Sequence[Folds]
 ) -> list[GridFit]:
-    """Fit every candidate to every subset of the folds, one after the other."""
-    fits = []
-    for folds in subsets:
-        models = [fit(training, settings, folds) for settings in grid]
-        points = np.array([[*model.coefficients, model.intercept] for model in models])
-        fits.append(GridFit(partial(margins, points), range(len(grid))))
-    return fits
+    """Fit every candidate to every subset of the folds."""
+    points = _minimise(training, list(product(subsets, grid)), len(training.features))
+    outputs = range(len(grid))
+    return [GridFit(partial(margins, np.array(own)), outputs) for own in batched(points, len(grid))]
 
 
 def fit_kernel(
@@ -71,22 +94,21 @@ def fit_kernel(
     An exact fit would compare all pairs of customers; this one is linear in their number. By
     default ``gamma`` is 1 over the number of features times the variance of all their values.
     """
-    training.class_sizes(training.folds)
     n_features = len(training.features)
     if gamma is None:
-        variance = stack_numbers(training.rows, training.features).agg(F.var_pop("value")).first()[0]
-        gamma = 1 / (n_features * (variance or 1.0))
+        values = stack_numbers(training.rows, training.features)
+        gamma = 1 / (n_features * (values.agg(F.var_pop("value")).first()[0] or 1.0))
     draws = np.random.default_rng(seed).standard_normal((n_frequencies, n_features))
     frequencies = draws * np.sqrt(2 * gamma)
-    waves = array_per_row(partial(fourier_features, frequencies), doubles(training.features))
-    fitted = _fit_hinge(training, waves, settings, training.folds)
-    return KernelSvm(training.features, frequencies, fitted.coefficients.toArray(), fitted.intercept)
+    waves = partial(fourier_features, frequencies)
+    (point,) = _minimise(training, [(training.folds, settings)], 2 * n_frequencies, waves)
+    return KernelSvm(training.features, frequencies, point[:-1], float(point[-1]))
 
 
 def fourier_features(frequencies: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """A cosine and a sine per frequency for each row, scaled so that a row has length 1."""
-    angles = frequencies @ inputs
-    return np.vstack([np.cos(angles), np.sin(angles)]) / np.sqrt(len(frequencies))
+    angles = (frequencies @ inputs).astype(np.float32)
+    return np.vstack([np.cos(angles), np.sin(angles)]) / len(frequencies) ** 0.5
 
 
 def _weighted_waves(
@@ -95,16 +117,18 @@ def _weighted_waves(
     return coefficients @ fourier_features(frequencies, inputs)
 
 
-def _fit_hinge(
-    training: TrainingSet, vector: Column, settings: SvmSettings, folds: Folds
-) -> LinearSVCModel:
-    # MLlib minimises the mean loss, and would otherwise penalise standardised coefficients.
-    machine = LinearSVC(
-        labelCol=LABEL,
-        regParam=1 / (settings.C * int(training.class_sizes(folds).sum())),
-        standardization=False,
-        maxIter=settings.max_iter,
-        tol=settings.tol,
-    )
-    rows = training.rows.where(F.col(FOLD).isin(*folds))
-    return machine.fit(rows.select(LABEL, array_to_vector(vector).alias("features")))
+def _minimise(
+    training: TrainingSet,
+    machines: Sequence[tuple[Folds, SvmSettings]],
+    n_terms: int,
+    terms_of: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> list[np.ndarray]:
+    """Fit several machines side by side, and return the coefficients of each."""
+    descents = []
+    for folds, settings in machines:
+        if settings.C <= 0:
+            raise ValueError("C must be positive")
+        problem = Problem(folds, tuple(settings.C * training.class_weights(folds, None)), knee=1.0)
+        descents.append(_HingeDescent(problem, np.zeros(n_terms + 1), settings=settings))
+    descend(training, descents, lambda descent: descent.done, terms_of)
+    return [descent.path[-1].coefficients for descent in descents]

@@ -130,16 +130,20 @@ def leaves_reached(tree: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return below[1]
 
 
-def leaf_values(nodes: np.ndarray, inputs: np.ndarray) -> Iterator[np.ndarray]:
-    """Tree by tree, the value of the leaf that each row reaches."""
-    for span in tree_spans(nodes):
-        yield nodes["node_value"][span].take(leaves_reached(nodes[span], inputs))
-
+def add_leaves(
+    total: np.ndarray, nodes: np.ndarray, inputs: np.ndarray, rows: np.ndarray | None = None
+) -> np.ndarray:
+    """Add to ``total`` the values of the leaves that all rows, or the listed ones, reach.
 
-def add_leaves(total: np.ndarray, nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """Add the leaves reached to ``total`` in tree order, so that equal rows get equal sums."""
-    for values in leaf_values(nodes, inputs):
-        total += values
+    They are added in tree order, so that equal rows get equal sums.
+    """
+    values = nodes["node_value"].astype(total.dtype)
+    for span in tree_spans(nodes):
+        if span.stop - span.start == 1:
+            total += values[span.start]
+        else:
+            leaves = leaves_reached(nodes[span], inputs)
+            total += values[span].take(leaves if rows is None else leaves.take(rows))
     return total
 
 
@@ -152,5 +156,5 @@ def _probability(nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
 
 
 def _running_sums(nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    steps = [np.broadcast_to(values, inputs.shape[1]) for values in leaf_values(nodes, inputs)]
-    return np.cumsum(steps, axis=0)
+    total = np.zeros(inputs.shape[1])
+    return np.array([add_leaves(total, nodes[span], inputs).copy() for span in tree_spans(nodes)])
