@@ -40,7 +40,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class Block(NamedTuple):
-    """Up to ``BLOCK_ROWS`` rows. ``inputs`` is features by rows; ``memo`` holds an array per job."""
+    """Many rows as arrays. ``inputs`` is features by rows; ``memo`` holds an array per job."""
 
     inputs: np.ndarray
     label: np.ndarray

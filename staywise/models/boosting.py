@@ -75,7 +75,7 @@ class _PenalisedLoss(NamedTuple):
 
 
 class _Step(NamedTuple):
-    """One model's work in a scan: its growing ``tree``, after ``recent`` ones that the memo lacks."""
+    """One model's work in a scan: its growing ``tree``, after ``recent`` ones not in the memo."""
 
     job: int
     folds: Folds
@@ -116,7 +116,7 @@ def _boost(
     binning = Binning.fit(training)
     bundles = _bundles(np.isfinite(binning.cuts).sum(axis=1) + 1)
     measure = partial(_sum_derivatives, bundles, binning.cuts.shape)
-    with Blocks(training, len(models), partial(_to_bundled_bins, binning.cuts, bundles)) as blocks:
+    with Blocks(training, len(models), partial(_bundled_bins, binning.cuts, bundles)) as blocks:
         scans = 0
         while steps:
             n_open = max(len(step.open_at()) for step in steps.values())
@@ -151,7 +151,7 @@ def _bundles(n_bins: np.ndarray) -> list[_Bundle]:
     return [bundle for bundle in bundles if bundle]
 
 
-def _to_bundled_bins(cuts: np.ndarray, bundles: Sequence[_Bundle], inputs: np.ndarray) -> np.ndarray:
+def _bundled_bins(cuts: np.ndarray, bundles: Sequence[_Bundle], inputs: np.ndarray) -> np.ndarray:
     """A row of bins per feature, followed by a row of their combinations per bundle."""
     bins = to_bins(cuts, inputs)
     joint = [np.ravel_multi_index(bins[list(one)], list(one.values())) for one in bundles]

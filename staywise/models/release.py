@@ -53,7 +53,8 @@ class Release:
             tables.setdefault(family(model_type).table, []).append(model.to_table(store.spark))
         for name, parts in tables.items():
             store.write(name, reduce(DataFrame.unionByName, parts).coalesce(1))
-        store.write_rows(_MODEL_LIST, enumerate(self.models, start=1), "slot int, model_type string")
+        listed = enumerate(self.models, start=1)
+        store.write_rows(_MODEL_LIST, listed, "slot int, model_type string")
 
     @property
     def score_columns(self) -> dict[str, str]:

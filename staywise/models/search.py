@@ -170,7 +170,8 @@ def held_out_scores(
     """Per candidate and fold, the score of ``fits[fold]`` on that fold's rows."""
     # A task that sees a single fold applies only that fold's models, to full batches.
     cores = held.rows.sparkSession.sparkContext.defaultParallelism
-    per_fold = max(cores // len(fits), math.ceil(held.size() / len(fits) / _SCORED_ROWS_PER_TASK), 1)
+    needed = math.ceil(held.size() / len(fits) / _SCORED_ROWS_PER_TASK)
+    per_fold = max(cores // len(fits), needed, 1)
     task = F.col(FOLD) * per_fold + F.pmod(TOKEN, F.lit(per_fold)).cast("int")
     predictions = (
         held.rows.repartitionById(len(fits) * per_fold, task)

@@ -64,8 +64,8 @@ class TrainingSet:
         rows = checkpointed(
             complete.select(F.xxhash64(KEY).alias(TOKEN), fold.alias(FOLD), LABEL, *features)
         )
-        counts = {(fold, label): n for fold, label, n in rows.groupBy(FOLD, LABEL).count().collect()}
-        return cls(rows, tuple(features), counts)
+        counts = rows.groupBy(FOLD, LABEL).count().collect()
+        return cls(rows, tuple(features), {(fold, label): n for fold, label, n in counts})
 
     @property
     def folds(self) -> Folds:

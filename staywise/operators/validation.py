@@ -11,7 +11,7 @@ _COPIES = "_copies"
 _COPIES_PER_TASK = 100_000
 
 
-def judge_customers(cleaned: DataFrame) -> DataFrame:
+def check_customers(cleaned: DataFrame) -> DataFrame:
     """One row per non-null key, with its number of rows and the ``reason`` it is unfit, if any.
 
     A key's rows are all equal exactly if the least equals the greatest. Both are found by partial
@@ -31,12 +31,12 @@ def judge_customers(cleaned: DataFrame) -> DataFrame:
 
 
 def valid_accounts(customers: DataFrame) -> DataFrame:
-    """The cleaned row of every customer whom :func:`judge_customers` found fit."""
+    """The cleaned row of every customer whom :func:`check_customers` found fit."""
     return customers.where(F.col(REASON).isNull()).drop(_COPIES, REASON)
 
 
 def with_invalid_rows(customers: DataFrame) -> DataFrame:
-    """The judged customers who are unfit or repeated: all that :func:`invalid_rows` needs."""
+    """The checked customers who are unfit or repeated: all that :func:`invalid_rows` needs."""
     return customers.where(F.col(REASON).isNotNull() | (F.col(_COPIES) > 1))
 
 

@@ -1,4 +1,4 @@
-"""Jobs that judge a saved release against today's labelled customers.
+"""Jobs that measure a saved release against today's labelled customers.
 
 The release's tables lie beside the input tables unless ``release_dir`` names another folder.
 """
@@ -61,7 +61,7 @@ def predicted_churn_by_segment(
 def boosting_round_gini(
     spark: SparkSession, data_dir: str, release_dir: str | None = None
 ) -> DataFrame:
-    """Show the saved boosted model's test Gini after each tree, to see how many are worth having."""
+    """Show the saved boosted model's test Gini after each tree, to see how many are needed."""
     release = Release.load(Store(spark, release_dir or data_dir), ["XGB"])
     model = release.models["XGB"]
     split = inputs.read_split(spark, data_dir, release.encoder.names())

@@ -34,8 +34,8 @@ def linear_svm_fit(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFr
     training = _training_set(encoded)
     model = svm.fit(training, svm.SvmSettings(C=c))
     test = encoded.where(F.col(SPLIT) == TEST).select(LABEL, model.score().alias("score"))
-    test_gini = metrics.gini(checkpointed(test), by=[]).first().gini
-    return _coefficients(model, training, c).withColumn("test_gini", F.lit(test_gini).cast("double"))
+    test_gini = F.lit(metrics.gini(checkpointed(test), by=[]).first().gini).cast("double")
+    return _coefficients(model, training, c).withColumn("test_gini", test_gini)
 
 
 def kernel_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +79,14 @@ def train_save_and_score(
 def screened_model_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_type: str = "Logistic"
 ) -> DataFrame:
-    """Save cleaning, encoding, pruning and a model as one ``PipelineModel``; score the feed with it.
+    """Save cleaning, encoding, pruning and a model as one ``PipelineModel`` and score the feed.
 
     The features are screened by a forest of the default size. Any Spark application that can
     import this package can load the saved stages and apply them to raw rows.
     """
     stages = [ml.FeatureEncoder(), ml.FeatureScreen(forest={}), ml.ChurnClassifier(model_type)]
     fitted = Pipeline(stages=stages).fit(inputs.read_training_rows(spark, data_dir))
-    path = Store.for_output(spark, out_dir).folder(f"{DEFAULTS.search_name(model_type)}_stages").root
+    path = Store.for_output(spark, out_dir).folder(f"{DEFAULTS.version}_{model_type}_stages").root
     PipelineModel([ml.AccountCleaner(), *fitted.stages]).write().overwrite().save(path)
 
     scored = PipelineModel.load(path).transform(Store(spark, data_dir).read("account_feed"))

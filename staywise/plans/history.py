@@ -53,11 +53,12 @@ def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's share of correct predictions on the training rows of each run."""
-    return metrics.accuracy(training_rows(_logged_scores(spark, data_dir)), ["run_id", "model_type"])
+    train = training_rows(_logged_scores(spark, data_dir))
+    return metrics.accuracy(train, ["run_id", "model_type"])
 
 
 def gains_curve(spark: SparkSession, data_dir: str, model_type: str = "Logistic") -> DataFrame:
-    """Trace at full resolution the share of leavers reached, contacting from the lowest score up."""
+    """Trace at full resolution the share of leavers reached, contacting lowest scores first."""
     scores = _logged_scores(spark, data_dir, [model_type])
     return metrics.gains_curve(scores, ["model_type"]).drop("model_type")
 

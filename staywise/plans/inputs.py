@@ -8,7 +8,7 @@ from staywise.columns import KEY, LABEL, SNAPSHOT, SPLIT
 from staywise.operators.cleaning import clean
 from staywise.operators.encoding import Encoder
 from staywise.operators.splitting import stratified_split, training_rows
-from staywise.operators.validation import judge_customers, valid_accounts
+from staywise.operators.validation import check_customers, valid_accounts
 from staywise.sources.storage import Store
 
 ROW_COLUMNS = (KEY, SPLIT, LABEL)
@@ -16,7 +16,7 @@ ROW_COLUMNS = (KEY, SPLIT, LABEL)
 
 def read_valid_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row for each customer of ``accounts`` who is fit for modelling."""
-    return valid_accounts(judge_customers(clean(Store(spark, data_dir).read("accounts"))))
+    return valid_accounts(check_customers(clean(Store(spark, data_dir).read("accounts"))))
 
 
 def read_split(

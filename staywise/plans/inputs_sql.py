@@ -5,7 +5,8 @@ input tables. The tests compare the jobs with them.
 """
 
 CATEGORICAL = (
-    "seniorcitizen household district dealer contract line_type payment support_plan tv_addon device"
+    "seniorcitizen household district dealer contract line_type payment support_plan tv_addon"
+    " device"
 ).split()
 NUMERIC = (
     "tenure monthlycharges totalcharges support_calls usage_gb autopay cycle_days t_m_ratio"

@@ -21,8 +21,10 @@ def load_account_exports(
 def export_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine each uploaded line that cannot be loaded, with the reason, for its sender."""
     lines = exports.parse_lines(Store(spark, data_dir).read("account_exports"))
-    with cached(lines.drop("record")) as judged:
-        return Store.for_output(spark, out_dir).write("rejected_lines", exports.rejected_lines(judged))
+    out = Store.for_output(spark, out_dir)
+    # Without the cache, the filter would be pushed down with a copy of all the parsing in it.
+    with cached(lines.drop("record")) as checked:
+        return out.write("rejected_lines", exports.rejected_lines(checked))
 
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def validate_accounts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Quarantine every customer row that is kept out of modelling; count them by key and reason."""
     raw = Store(spark, data_dir).read("accounts")
     cleaned = cleaning.clean(raw)
-    suspects = staged(validation.with_invalid_rows(validation.judge_customers(cleaned)))
+    suspects = staged(validation.with_invalid_rows(validation.check_customers(cleaned)))
     # The text is kept beside the converted total, or nobody could see what was wrong with it.
     dropped = cleaning.dropped_rows(raw).withColumn("totalcharges_text", F.col("totalcharges"))
     failing = validation.invalid_rows(cleaned, suspects).unionByName(

@@ -25,7 +25,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly each pair of encoded training columns, label included, moves together."""
+    """Measure how strongly each pair of encoded training columns, the label too, is correlated."""
     train = _encoded_training_columns(spark, data_dir)
     return profiling.abs_correlation(train, train.columns)
 

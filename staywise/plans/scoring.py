@@ -58,7 +58,7 @@ def score_new_accounts(
 
 
 def score_feed(out: Store, feed: DataFrame, release: Release) -> DataFrame:
-    """Replace the table of scores of raw snapshots, and the quarantine of those with a bad total."""
+    """Replace the table of scores of raw snapshots, and the quarantine of malformed ones."""
     scored = release.score(cleaning.clean(feed, labelled=False))
     malformed = cleaning.malformed_totals(feed, labelled=False)
     out.write("malformed_snapshots", inputs.once_per_snapshot(malformed))

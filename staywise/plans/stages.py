@@ -60,8 +60,8 @@ def clean(store: Store, raw: DataFrame | None = None) -> DataFrame:
 def encode(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Validate and split the cleaned table, fit the transform to the training rows and apply it."""
     cleaned = store.read_finished("cleaned")
-    judged = validation.judge_customers(cleaned)
-    customers = store.write("customers", splitting.with_draws(judged, settings.split_seed))
+    checked = validation.check_customers(cleaned)
+    customers = store.write("customers", splitting.with_draws(checked, settings.split_seed))
     store.write("invalid_rows", validation.invalid_rows(cleaned, customers))
 
     valid = validation.valid_accounts(customers)

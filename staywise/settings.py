@@ -54,7 +54,7 @@ SCREENING_FOREST: Mapping[str, Any] = {
 
 @dataclass(frozen=True)
 class Settings:
-    """Checked on creation, so that a mistake shows before hours of preparation rather than after."""
+    """Checked on creation, so that a mistake shows before hours of preparation, not after."""
 
     version: str = "v3"
     test_share: float = TEST_SHARE

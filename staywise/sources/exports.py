@@ -24,7 +24,7 @@ _FIT_COUNTS = {"bigint": "n_integer", "double": "n_number", "boolean": "n_boolea
 
 
 def parse_lines(files: DataFrame, schema: str = SCHEMAS["accounts"]) -> DataFrame:
-    """Judge every non-empty line, and give each file without one a single row numbered 0.
+    """Check every non-empty line, and give each file without one a single row numbered 0.
 
     An accepted data line has its typed values in the struct ``record``. A rejected line has a
     ``reason`` and its ``line_text``. An accepted header has neither.

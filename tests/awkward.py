@@ -13,7 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 _TEXT, _MOMENT = pa.string(), pa.timestamp("us", tz="UTC")
-_CHOICES = "household district dealer contract line_type payment support_plan tv_addon device".split()
+_CHOICES = (
+    "household district dealer contract line_type payment support_plan tv_addon device"
+).split()
 _CUSTOMER = [
     ("customerid", _TEXT),
     ("seniorcitizen", pa.int32()),
@@ -188,7 +190,10 @@ def _exports(dice: random.Random, accounts: list[dict]) -> list[dict]:
         return quoted if '"' in text or "," in text or dice.random() < 0.1 else text
 
     def file(rows: list[dict], names: list[str], end: str) -> str:
-        lines = [",".join(field(row.get(name.lower(), dice.randrange(3))) for name in names) for row in rows]
+        lines = [
+            ",".join(field(row.get(name.lower(), dice.randrange(3))) for name in names)
+            for row in rows
+        ]
         lines = [_mostly(dice, line, "", line[:15], line + ",", '"' + line, " ") for line in lines]
         return end.join([",".join(map(field, names)), *lines])
 
@@ -230,7 +235,8 @@ def _score_log(dice: random.Random, n_customers: int) -> list[dict]:
         scores = [draw, 0.5 + draw * 1e-12, None if run == 3 else round(draw * 4) / 4]
         scores = [_mostly(dice, score, None, math.nan, 0.0, 1.0, 0.5, 0.0625) for score in scores]
         side = dice.choice(["train", "train", "test"])
-        rows.append((run, _mostly(dice, key, None), side, _mostly(dice, stayed, None), *scores, _START))
+        key, stayed = _mostly(dice, key, None), _mostly(dice, stayed, None)
+        rows.append((run, key, side, stayed, *scores, _START))
     return _records("score_log", rows + dice.choices(rows, k=40))
 
 

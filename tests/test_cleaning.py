@@ -80,7 +80,7 @@ def test_every_cleaned_row_is_valid_or_has_one_reason(spark, monkeypatch):
         *[(None, "x", "x", 1)] * 2,
     ]
     cleaned = small_frame(spark, rows, "customerid string, a string, b string, churn int")
-    customers = validation.judge_customers(cleaned)
+    customers = validation.check_customers(cleaned)
     assert rows_of(validation.valid_accounts(customers)) == [rows[1], rows[0]]
     invalid = validation.invalid_rows(cleaned, customers)
     assert rows_of(invalid.groupBy("customerid", "reason").count()) == [

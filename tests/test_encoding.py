@@ -64,8 +64,9 @@ def test_every_way_of_looking_up_gives_each_text_its_own_code(
 
 
 def test_out_of_fold_encoders_equal_encoders_fitted_without_the_fold(spark):
-    rows = [(str(at), "AABC"[at % 4] if at else "rare", at**2.0, 30, at % 5 % 2) for at in range(30)]
+    plans = ["rare", *("AABC"[at % 4] for at in range(1, 30))]
+    rows = [(str(at), plan, at**2.0, 30, at % 5 % 2) for at, plan in enumerate(plans)]
     folded = small_frame(spark, rows, SCHEMA).withColumn("fold", F.expr("int(customerid) % 3"))
     for fold, shared in enumerate(Encoder.fit_out_of_fold(folded, n_folds=3)):
         alone = Encoder.fit(folded.where(F.col("fold") != fold))
-        assert_same_rows(shared.encode(folded, ["customerid"]), alone.encode(folded, ["customerid"]))
+        assert_same_rows(*(one.encode(folded, ["customerid"]) for one in (shared, alone)))

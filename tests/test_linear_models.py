@@ -33,7 +33,8 @@ def test_logistic_fit_ends_on_separable_rows_and_at_the_iteration_limit(spark):
     table = planted.encoded_table(spark, 200).withColumn("churn", F.expr("int(strong > 0)"))
     separable = TrainingSet.of(table, planted.FEATURES)
     early, late = (
-        logistic.fit(separable, logistic.LogisticSettings(C=1e4, max_iter=steps)) for steps in (1, 99)
+        logistic.fit(separable, logistic.LogisticSettings(C=1e4, max_iter=steps))
+        for steps in (1, 99)
     )
     assert late.objective(separable.rows, 1e4) < early.objective(separable.rows, 1e4) / 10
 
@@ -57,7 +58,8 @@ def test_the_kernel_machine_learns_a_ring_that_no_line_separates(spark):
     table = planted.encoded_table(spark, 900).withColumn("churn", inside)
     fitted = TrainingSet.of(table.where("fold > 0"), ["strong", "noise"])
     model = svm.fit_kernel(fitted, svm.SvmSettings())
-    assert pairwise_gini(*zip(*table.where("fold = 0").select(model.score(), "churn").collect())) > 0.95
+    held = table.where("fold = 0").select(model.score(), "churn").collect()
+    assert pairwise_gini(*zip(*held)) > 0.95
 
 
 @pytest.mark.parametrize("model_type", ["Logistic", "RF", "XGB", "SVM"])

@@ -25,7 +25,8 @@ def vectors(raw):
 def test_saved_stages_score_raw_rows_as_before(spark, raw, small_dir, tmp_path):
     screen = ml.FeatureScreen({"n_estimators": 30}, threshold=0.9)
     classifier = ml.ChurnClassifier("RF", {"n_estimators": 10})
-    fitted = Pipeline(stages=[ml.AccountCleaner(), ml.FeatureEncoder(), screen, classifier]).fit(raw)
+    stages = [ml.AccountCleaner(), ml.FeatureEncoder(), screen, classifier]
+    fitted = Pipeline(stages=stages).fit(raw)
     fitted.save(str(tmp_path / "stages"))
 
     feed = Store(spark, small_dir).read("account_feed")

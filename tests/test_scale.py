@@ -1,4 +1,4 @@
-"""Properties of the plans that matter only on large tables: pruning, skew and bounded broadcasts."""
+"""What matters only on large tables: pruned scans, skew and bounded broadcasts."""
 
 import re
 from functools import partial
@@ -52,7 +52,8 @@ def test_a_job_reads_only_the_columns_and_rows_it_needs(spark, small_dir):
     with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
         curve = physical_plan(history.gains_curve(spark, small_dir))
         accuracy = physical_plan(history.training_accuracy(spark, small_dir))
-    assert set(re.findall(r"ReadSchema: (\S+)", curve)) == {"struct<churn:int,prob_logistic:double>"}
+    scanned = re.findall(r"ReadSchema: (\S+)", curve)
+    assert set(scanned) == {"struct<churn:int,prob_logistic:double>"}
     assert "EqualTo(train_test,train)" in accuracy
 
 

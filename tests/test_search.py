@@ -41,7 +41,9 @@ def test_logistic_fold_scores_are_those_of_the_minimisers(training, rows, store,
         ("XGB", {"gamma": [2, 1e9], "max_depth": [1, 3], "n_estimators": [3]}),
     ],
 )
-def test_tree_fold_scores_are_those_of_separate_fits(spark, training, monkeypatch, model_type, grid):
+def test_tree_fold_scores_are_those_of_separate_fits(
+    spark, training, monkeypatch, model_type, grid
+):
     binning = growing.Binning.fit(training)
     monkeypatch.setattr(growing.Binning, "fit", lambda _: binning)
     found = search.cross_validate(training, model_type, grid, n_folds=3)
@@ -54,7 +56,8 @@ def test_tree_fold_scores_are_those_of_separate_fits(spark, training, monkeypatc
 
 
 def test_the_first_of_equal_candidates_wins():
-    found = search.Search("RF", "roc_auc", 9, [{"seed": 0}, {"seed": 1}, {"seed": 2}], [[0], [1], [1]])
+    candidates = search.expand({"seed": [0, 1, 2]})
+    found = search.Search("RF", "roc_auc", 9, candidates, fold_scores=[[0.5], [0.8], [0.8]])
     assert found.best_params == {"seed": 1}
 
 
@@ -67,7 +70,8 @@ def test_a_fold_without_both_classes_is_refused(spark):
 def test_default_grids_vary_their_last_setting_fastest():
     grids = [GRIDS["Logistic"], GRIDS["RF"], GRIDS["XGB"], WIDE_BOOSTING_GRID]
     assert [len(search.expand(grid)) for grid in grids] == [108, 27, 1, 48]
-    assert search.expand(GRIDS["RF"])[5] == {"max_depth": 2, "max_features": 6, "n_estimators": 3000}
+    sixth = {"max_depth": 2, "max_features": 6, "n_estimators": 3000}
+    assert search.expand(GRIDS["RF"])[5] == sixth
 
 
 @pytest.mark.parametrize(

@@ -72,8 +72,8 @@ def test_gains_lie_on_the_exact_curve_near_their_place(scores, groups):
         slack = 0.01 + 100 / len(rows)
         assert found.total_pct.tolist() == list(range(1, 101))
         assert set(found.n) == {len(rows)}
-        assert all(found.cum_bad_pct >= np.interp(found.total_pct - slack, contacted, reached) - 1e-9)
-        assert all(found.cum_bad_pct <= np.interp(found.total_pct + slack, contacted, reached) + 1e-9)
+        low, high = (np.interp(found.total_pct + by, contacted, reached) for by in (-slack, slack))
+        assert found.cum_bad_pct.between(low - 1e-9, high + 1e-9).all()
         assert found.cum_bad_pct.is_monotonic_increasing
         assert found.cum_bad_pct.iloc[-1] == reached[-1]
 
@@ -89,7 +89,8 @@ def test_the_log_estimates_skip_unusable_rows(spark, awkward_dir):
         assert gini == pytest.approx(pairwise_gini(scores, rows.churn), abs=0.0014)
     ends = history.approx_gains_curve(spark, awkward_dir).where("total_pct = 100").collect()
     assert sorted(ends) == [
-        (kind, 100, log[f"prob_{kind.lower()}"].count(), 100.0) for kind in ("Logistic", "RF", "XGB")
+        (kind, 100, log[f"prob_{kind.lower()}"].count(), 100.0)
+        for kind in ("Logistic", "RF", "XGB")
     ]
 
 

@@ -51,7 +51,8 @@ def runs(spark, folder):
         job: partial(job, spark, str(folder), str(folder / job.__name__), files_per_batch=1)
         for job in STATEMENTS
     }
-    awkward.write_tables(folder, {name: tables[name] for name in tables if name.startswith("saved")})
+    release = {name: rows for name, rows in tables.items() if name.startswith("saved")}
+    awkward.write_tables(folder, release)
     deliver(0)
     deliver(1)
     with pytest.MonkeyPatch.context() as patch:

@@ -86,7 +86,8 @@ def test_boosted_nodes_follow_the_penalised_second_order_rule(training, rows, mo
         def gain(left, right):
             if min(second[left].sum(), second[right].sum()) < 1:
                 return 0
-            whole, *sides = (shrunk(m) ** 2 / (second[m].sum() + 3) for m in (left | right, left, right))
+            masks = left | right, left, right
+            whole, *sides = (shrunk(mask) ** 2 / (second[mask].sum() + 3) for mask in masks)
             return sum(sides) - whole - settings.gamma
 
         for node, here in nodes_with_rows(model.nodes[span], rows.inputs):
