@@ -35,13 +35,8 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
-def whole_quotient(dividend: Column, divisor: int) -> Column:
-    """Integer division that stays exact where a double would lose digits."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def utc_date(instant: Column) -> Column:
     """The date of a timestamp in UTC, whatever the session's time zone."""
     micros = F.unix_micros(instant)
     midnight = micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))
-    return F.date_from_unix_date(whole_quotient(midnight, _MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.round(midnight / _MICROS_PER_DAY).cast("int"))

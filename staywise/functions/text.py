@@ -22,8 +22,6 @@ _CSV_FIELD = r',(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 
 def parsed(text: str, type_name: str) -> str:
     """SQL for the expression ``text`` as a value of the named type; null if it is not fit."""
-    if type_name == "string":
-        return text
     fits = f"{text} RLIKE {sql.text(_PATTERNS[type_name])}"
     return f"CASE WHEN {fits} THEN try_cast({text} AS {type_name}) END"
 

@@ -129,7 +129,7 @@ class FeatureScreen(Estimator[FeatureScreenModel], _Saveable):
 
 
 class _HasFamily(Params):
-    family = Param(Params._dummy(), "family", "the model type: Logistic, RF, XGB or SVM")
+    family = Param(Params._dummy(), "family", "the model type, such as Logistic, RF or XGB")
 
 
 class ChurnModel(Model, _HasFamily, _TableBacked):

@@ -54,7 +54,7 @@ class BoostingSettings(NamedTuple):
 
 
 class _PenalisedLoss(NamedTuple):
-    """Judges nodes by their sums of the loss's first and second derivatives."""
+    """Rates nodes by their sums of the loss's first and second derivatives."""
 
     settings: BoostingSettings
 

@@ -6,7 +6,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 
 from staywise.columns import SCORE_COLUMNS
-from staywise.models import boosting, forest, logistic, svm
+from staywise.models import boosting, forest, kernel, logistic, svm
 from staywise.models.linear import LinearModel, LogisticModel
 from staywise.models.training import Folds, GridFit, Model, TrainingSet
 from staywise.models.trees import BoostedTrees, Forest
@@ -68,6 +68,14 @@ _FAMILIES = {
         table="saved_svm_weights",
         score_column="margin_svm",
     ),
+    "KernelSVM": Family(
+        kernel.KernelSettings,
+        kernel.fit,
+        kernel.fit_grid,
+        kernel.KernelSvm.from_table,
+        table="saved_kernel_svm",
+        score_column="margin_kernel_svm",
+    ),
 }
 
 

@@ -57,7 +57,7 @@ class ForestSettings(NamedTuple):
 
 
 class _GiniImpurity(NamedTuple):
-    """Judges nodes by their counts of leavers and stayers."""
+    """Rates nodes by their counts of leavers and stayers."""
 
     settings: ForestSettings
     class_weights: np.ndarray

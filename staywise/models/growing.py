@@ -13,15 +13,13 @@ import numpy as np
 
 from staywise.models.training import TrainingSet
 from staywise.models.trees import LEAF, NODE
-from staywise.operators.ranking import Quantiles, exact_quantiles
+from staywise.operators.ranking import Quantiles
 
 MAX_DEPTH = 12
 
-_QUANTILES = 32
-
 
 class Criterion(Protocol):
-    """How a family judges nodes. Its arguments have the summed statistics on their first axis."""
+    """How a family rates nodes. Its arguments have the summed statistics on their first axis."""
 
     def surplus(self, left: np.ndarray, right: np.ndarray, whole: np.ndarray) -> np.ndarray:
         """What a split gains beyond the least it must; not positive if it is not allowed."""
@@ -38,8 +36,7 @@ class Binning(NamedTuple):
     @classmethod
     def fit(cls, training: TrainingSet) -> Self:
         """Cut at exact quantiles, which unlike sampled ones do not depend on the partitioning."""
-        quantiles = exact_quantiles(training.rows, training.features, _QUANTILES)
-        rows = [_cuts(quantiles[name]) for name in training.features]
+        rows = [_cuts(quantiles) for quantiles in training.quantiles]
         width = max(map(len, rows)) + 1
         return cls(np.array([row + [math.inf] * (width - len(row)) for row in rows]))
 

@@ -1,4 +1,4 @@
-"""Support vector machines. Their margins rank customers but are no probabilities.
+"""Linear support vector machines. Their margins rank customers but are no probabilities.
 
 The knee of the hinge loss is rounded off so that Newton's method applies, and then sharpened until
 the duality gap shows the fit to be close enough (after Lee and Mangasarian, SSVM, 2001). That takes
@@ -12,14 +12,10 @@ from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from staywise.functions.arrays import doubles, number_per_row
 from staywise.models.linear import LinearModel, margins
 from staywise.models.newton import Descent, Point, Problem, descend
 from staywise.models.training import Folds, GridFit, TrainingSet
-from staywise.operators.reshaping import stack_numbers
 
 _SHARPENING = 3
 
@@ -33,21 +29,6 @@ class SvmSettings(NamedTuple):
     tol: float = 1e-3
 
 
-@dataclass(frozen=True, eq=False)
-class KernelSvm:
-    """A linear model on random Fourier features, whose products approximate the radial kernel."""
-
-    features: Sequence[str]
-    frequencies: np.ndarray
-    coefficients: np.ndarray
-    intercept: float
-
-    def score(self, inputs: str | None = None) -> Column:
-        """The margin; null if any feature is."""
-        weighted = partial(_weighted_waves, self.frequencies, self.coefficients)
-        return number_per_row(weighted, doubles(self.features, inputs)) + self.intercept
-
-
 @dataclass(eq=False, kw_only=True)
 class _HingeDescent(Descent):
     """Starts over with a sharper knee whenever the rounding is most of what is left to gain."""
@@ -69,7 +50,7 @@ class _HingeDescent(Descent):
 
 def fit(training: TrainingSet, settings: SvmSettings) -> LinearModel:
     """Fit one linear machine to all the rows."""
-    (point,) = _minimise(training, [(training.folds, settings)], len(training.features))
+    (point,) = minimise(training, [(training.folds, settings)], len(training.features))
     return LinearModel.at(training.features, point)
 
 
@@ -77,53 +58,18 @@ def fit_grid(
     training: TrainingSet, grid: Sequence[SvmSettings], subsets: Sequence[Folds]
 ) -> list[GridFit]:
     """Fit every candidate to every subset of the folds."""
-    points = _minimise(training, list(product(subsets, grid)), len(training.features))
+    points = minimise(training, list(product(subsets, grid)), len(training.features))
     outputs = range(len(grid))
     return [GridFit(partial(margins, np.array(own)), outputs) for own in batched(points, len(grid))]
 
 
-def fit_kernel(
-    training: TrainingSet,
-    settings: SvmSettings,
-    n_frequencies: int = 128,
-    gamma: float | None = None,
-    seed: int = 0,
-) -> KernelSvm:
-    """Fit a machine with the kernel ``exp(-gamma * distance**2)`` (Rahimi and Recht, NIPS 2007).
-
-    An exact fit would compare all pairs of customers; this one is linear in their number. By
-    default ``gamma`` is 1 over the number of features times the variance of all their values.
-    """
-    n_features = len(training.features)
-    if gamma is None:
-        values = stack_numbers(training.rows, training.features)
-        gamma = 1 / (n_features * (values.agg(F.var_pop("value")).first()[0] or 1.0))
-    draws = np.random.default_rng(seed).standard_normal((n_frequencies, n_features))
-    frequencies = draws * np.sqrt(2 * gamma)
-    waves = partial(fourier_features, frequencies)
-    (point,) = _minimise(training, [(training.folds, settings)], 2 * n_frequencies, waves)
-    return KernelSvm(training.features, frequencies, point[:-1], float(point[-1]))
-
-
-def fourier_features(frequencies: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """A cosine and a sine per frequency for each row, scaled so that a row has length 1."""
-    angles = (frequencies @ inputs).astype(np.float32)
-    return np.vstack([np.cos(angles), np.sin(angles)]) / len(frequencies) ** 0.5
-
-
-def _weighted_waves(
-    frequencies: np.ndarray, coefficients: np.ndarray, inputs: np.ndarray
-) -> np.ndarray:
-    return coefficients @ fourier_features(frequencies, inputs)
-
-
-def _minimise(
+def minimise(
     training: TrainingSet,
     machines: Sequence[tuple[Folds, SvmSettings]],
     n_terms: int,
     terms_of: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> list[np.ndarray]:
-    """Fit several machines side by side, and return the coefficients of each."""
+    """Fit several machines to ``terms_of`` the inputs side by side; give each's coefficients."""
     descents = []
     for folds, settings in machines:
         if settings.C <= 0:

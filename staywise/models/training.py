@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Protocol, Self
 
 import numpy as np
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 
 from staywise.columns import FOLD, KEY, LABEL, LEFT, STAYED
 from staywise.functions.logic import all_present
+from staywise.operators.ranking import Quantiles, exact_quantiles
 from staywise.sources.storage import checkpointed
 
 TOKEN = "_token"
 
+_QUANTILES = 32
+
 # The folds whose rows one fit uses.
 Folds = tuple[int, ...]
 
@@ -72,6 +76,12 @@ class TrainingSet:
         """The folds that hold rows."""
         return tuple(sorted({fold for fold, _ in self.counts}))
 
+    @cached_property
+    def quantiles(self) -> list[Quantiles]:
+        """Each feature's exact quantiles, found once for all the tree models that need them."""
+        found = exact_quantiles(self.rows, self.features, _QUANTILES)
+        return [found[name] for name in self.features]
+
     def size(self, folds: Folds | None = None) -> int:
         """The number of rows, in all or in some folds."""
         return sum(n for (fold, _), n in self.counts.items() if folds is None or fold in folds)

@@ -24,6 +24,7 @@ from staywise.functions import sql
 from staywise.functions.numbers import percent
 from staywise.operators.joins import lookup, row_bytes
 from staywise.operators.reshaping import stack, stack_categories
+from staywise.session import concurrently
 from staywise.sources.storage import Store, checkpointed
 
 INPUTS = "inputs"
@@ -121,9 +122,17 @@ class Feature(NamedTuple):
         centered = f"{sql.as_double(self.name)} - {sql.number(self.center)}"
         return self._named(f"try_divide({centered}, {sql.number(self.spread)})")
 
-    def coded(self) -> Column:
-        """A categorical feature's looked-up code or else its fallback, under the feature's name."""
-        return self._named(f"coalesce({_code(self.name)}, {sql.number(self.center)})")
+    def coded(self, unknown: str) -> Column:
+        """A categorical feature's looked-up code, under the feature's name."""
+        message = sql.text(f"a value of {self.name} has no code")
+        otherwise = {
+            "fallback": sql.number(self.center),
+            "null": sql.number(None),
+            "error": f"raise_error({message})",
+        }
+        if unknown not in otherwise:
+            raise ValueError(f"unknown must be one of {', '.join(otherwise)}, not {unknown!r}")
+        return self._named(f"coalesce({_code(self.name)}, {otherwise[unknown]})")
 
     def _named(self, expression: str) -> Column:
         return F.expr(f"{expression} AS {sql.column(self.name)}")
@@ -142,8 +151,12 @@ class Encoder:
     @classmethod
     def fit(cls, train: DataFrame) -> Self:
         """Fit codes and scaling to cleaned training rows; the schema gives each column's role."""
-        features = _features(train, train.agg(*_statistics(train)).first())
-        return cls(features, checkpointed(target_codes(train)))
+        statistics, codes = concurrently(
+            train.sparkSession,
+            lambda: train.agg(*_statistics(train)).first(),
+            lambda: checkpointed(target_codes(train)),
+        )
+        return cls(_features(train, statistics), codes)
 
     @classmethod
     def fit_out_of_fold(cls, folded: DataFrame, n_folds: int) -> list[Self]:
@@ -184,14 +197,17 @@ class Encoder:
         """The columns ``keep``, then each feature's encoded value under the feature's name."""
         return self.with_inputs(cleaned).select(*keep, f"{INPUTS}.*")
 
-    def with_inputs(self, cleaned: DataFrame) -> DataFrame:
+    def with_inputs(self, cleaned: DataFrame, unknown: str = "fallback") -> DataFrame:
         """Add the struct ``inputs`` of encoded values, and ``n_unseen``.
 
-        A null or unknown category takes the fallback code, and ``n_unseen`` counts the row's
-        unknown ones. A null number stays null.
+        A null or ``unknown`` category takes the 'fallback' code, becomes 'null', or is an 'error'.
+        ``n_unseen`` counts the row's unknown ones. A null number stays null.
         """
         require_columns(cleaned, self.names())
-        values = (one.coded() if one.kind == CATEGORICAL else one.scaled() for one in self.features)
+        values = (
+            feature.coded(unknown) if feature.kind == CATEGORICAL else feature.scaled()
+            for feature in self.features
+        )
         unseen = [f"int({_uncoded(name)} IS NOT NULL)" for name in self.names(CATEGORICAL)]
         added = {INPUTS: F.struct(*values), "n_unseen": F.expr(" + ".join(unseen) or "0")}
         rows = self._with_codes(cleaned).withColumns(added)

@@ -38,11 +38,10 @@ def lookup(
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, "left")
 
-    frequent = (rows if keys_from is None else keys_from).freqItems([key], _HOT_SHARE).first()[0]
-    hot = F.col(key).isin([value for value in frequent if value is not None])
+    hot = _is_frequent(rows if keys_from is None else keys_from, key)
     salts = shuffle_partitions(rows)
     # The partition id parts exact copies of a row, which hash alike.
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)).cast("int")
+    spread = F.expr(f"pmod(hash(spark_partition_id(), *), {salts})")
     salted = rows.withColumn(_SALT, F.when(hot | F.col(key).isNull(), spread).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     return salted.join(table.withColumn(_SALT, F.explode(copies)), [key, _SALT], "left").drop(_SALT)
@@ -53,3 +52,10 @@ def shuffle_partitions(table: DataFrame) -> int:
     conf = table.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_frequent(rows: DataFrame, key: str) -> Column:
+    """A condition on ``key`` that holds for every value with a large share of ``rows``."""
+    text = f"string({sql.column(key)})"
+    (frequent,) = rows.selectExpr(f"{text} AS key").dropna().freqItems(["key"], _HOT_SHARE).first()
+    return F.expr(f"{text} IN ({', '.join(map(sql.text, frequent))})" if frequent else "false")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staywise.functions import sql
-from staywise.functions.numbers import finite, whole_quotient
+from staywise.functions.numbers import finite
 from staywise.operators.joins import shuffle_partitions
 from staywise.operators.reshaping import stack_numbers
 from staywise.sources.storage import checkpointed, small_frame
@@ -53,12 +53,12 @@ def any_column(columns: Sequence[str]) -> Column:
 
 
 def with_bucket(table: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:
-    """Add the number of the bucket that ``column`` falls in; null for a null value."""
+    """Add the number of the bucket that ``column`` falls in; -1 for a null value."""
     # Adding 0 turns -0.0 into 0.0, which Bucketizer would otherwise tell apart.
     splits = [-math.inf, *(edge + 0.0 for edge in edges or [0.0]), math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=column, outputCol=BUCKET, handleInvalid="keep")
     bucketed = bucketizer.transform(table.withColumn(column, F.col(column) + 0.0))
-    return bucketed.withColumn(BUCKET, F.col(BUCKET).cast("int"))
+    return bucketed.withColumn(BUCKET, F.expr(f"coalesce(int({BUCKET}), -1)"))
 
 
 def running(by: Sequence[str], *order: str | Column) -> WindowSpec:
@@ -87,7 +87,7 @@ def running_totals(
         )
 
     cell = [BUCKET, *by]
-    bucketed = with_bucket(counts, order, edges)
+    bucketed = checkpointed(with_bucket(counts, order, edges))
     totals = bucketed.groupBy(cell).agg(*(F.sum(name).alias(name) for name in sums))
     starts = running_totals(totals, by, BUCKET, sums, None).select(
         *cell,
@@ -143,14 +143,13 @@ def exact_quantiles(table: DataFrame, columns: Sequence[str], parts: int) -> dic
     values = stack_numbers(table, columns).where(F.isnotnull("value"))
     values = with_bucket(values, "value", bucket_edges(table, any_column(columns)))
 
-    def borders(cut: Column) -> Column:
-        position = whole_quotient(cut * (F.col("n") - 1), parts)
-        return position.between(F.col("before") - 1, F.col("before") + F.col("count") - 1)
-
     def earlier(by: Sequence[str], order: str) -> Column:
         return F.sum("count").over(running(by, order)) - F.col("count")
 
-    borders_a_cut = F.exists(F.sequence(F.lit(0), F.lit(parts)), borders)
+    # With positions multiplied by ``parts``, the cuts are the multiples of n - 1. A stretch of
+    # values borders a cut if one lies between the value before the stretch and the one after it.
+    to_next_cut = f"pmod((1 - before) * {parts}, greatest(n - 1, 1))"
+    borders_a_cut = F.expr(f"{to_next_cut} < (count + 1) * {parts}")
     cell = ["feature", BUCKET]
     wanted = (
         values.groupBy(cell)

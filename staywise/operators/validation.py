@@ -42,11 +42,11 @@ def with_invalid_rows(customers: DataFrame) -> DataFrame:
 
 def invalid_rows(cleaned: DataFrame, customers: DataFrame) -> DataFrame:
     """Every cleaned row that is not among the valid accounts, with its ``reason``."""
-    keyless = cleaned.where(F.col(KEY).isNull()).withColumn(REASON, F.lit("missing_key"))
-    has_reason = F.col(REASON).isNotNull()
-    unfit_keys = customers.where(has_reason).select(KEY, REASON)
-    unfit = lookup(cleaned.where(F.col(KEY).isNotNull()), unfit_keys, KEY).where(has_reason)
-    return keyless.unionByName(unfit).union(_repeats(customers).select(keyless.columns))
+    has_reason = F.isnotnull(REASON)
+    rows = lookup(cleaned, customers.where(has_reason).select(KEY, REASON), KEY)
+    reason = F.when(F.isnull(KEY), "missing_key").otherwise(F.col(REASON))
+    unfit = rows.withColumn(REASON, reason).where(has_reason)
+    return unfit.union(_repeats(customers).selectExpr(*map(sql.column, unfit.columns)))
 
 
 def _repeats(customers: DataFrame) -> DataFrame:

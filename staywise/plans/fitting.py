@@ -40,9 +40,7 @@ def linear_svm_fit(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFr
 
 def kernel_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every customer by the margin of an approximate radial-kernel support vector machine."""
-    encoded = inputs.read_encoded(spark, data_dir)
-    model = svm.fit_kernel(_training_set(encoded), svm.SvmSettings())
-    return encoded.select(*inputs.ROW_COLUMNS, model.score().alias("margin_svm"))
+    return _fit_and_score(spark, data_dir, "KernelSVM", {})
 
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:

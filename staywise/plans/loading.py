@@ -23,7 +23,7 @@ def export_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     lines = exports.parse_lines(Store(spark, data_dir).read("account_exports"))
     out = Store.for_output(spark, out_dir)
     # Without the cache, the filter would be pushed down with a copy of all the parsing in it.
-    with cached(lines.drop("record")) as checked:
+    with cached(lines.select("file_id", "line_no", REASON, "line_text")) as checked:
         return out.write("rejected_lines", exports.rejected_lines(checked))
 
 

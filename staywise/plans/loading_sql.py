@@ -52,7 +52,7 @@ headers AS (
         names, ['customerid', 'seniorcitizen', 'tenure', 'monthlycharges', 'totalcharges', 'churn']
     )
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN names IS NULL THEN 'bad_header'
                    WHEN is_header THEN NULL
                    WHEN fields IS NULL THEN 'bad_quotes'
@@ -62,14 +62,14 @@ judged AS (
 ),
 loaded AS (
     SELECT file_id, line_no, {", ".join(f"{value} AS {name}" for name, value in _VALUES.items())}
-    FROM judged WHERE reason IS NULL AND NOT is_header
+    FROM checked WHERE reason IS NULL AND NOT is_header
 )"""
 
 LOADED_EXPORTS = f"WITH {PARSED_EXPORTS} SELECT * FROM loaded"
 
 REJECTED_LINES = f"""
 WITH {PARSED_EXPORTS}
-SELECT file_id, line_no, reason, line_text FROM judged WHERE reason IS NOT NULL
+SELECT file_id, line_no, reason, line_text FROM checked WHERE reason IS NOT NULL
 UNION ALL
 SELECT file_id, 0, 'empty_file', NULL FROM account_exports ANTI JOIN lines USING (file_id)
 """
@@ -78,7 +78,7 @@ INFERRED_SCHEMA = f"""
 WITH {PARSED_EXPORTS},
 cells AS (
     SELECT is_header, unnest(names) AS column_name, unnest(fields) AS field
-    FROM judged WHERE len(fields) = len(names)
+    FROM checked WHERE len(fields) = len(names)
 ),
 counts AS (
     SELECT column_name, count(*) FILTER (is_header) AS n_files, count(value) AS n_values,

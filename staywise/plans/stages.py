@@ -35,6 +35,7 @@ from staywise.operators import (
 )
 from staywise.operators.encoding import Encoder
 from staywise.plans.inputs import ROW_COLUMNS
+from staywise.session import concurrently
 from staywise.settings import DEFAULTS, Settings
 from staywise.sources import exports
 from staywise.sources.storage import Store, cached, checkpointed
@@ -53,8 +54,12 @@ def clean(store: Store, raw: DataFrame | None = None) -> DataFrame:
     """Clean ``raw``, or else the loaded exports, and quarantine rows with a malformed total."""
     if raw is None:
         raw = store.read_finished("accounts").drop("file_id", "line_no")
-    store.write("malformed_totals", cleaning.malformed_totals(raw))
-    return store.write("cleaned", cleaning.clean(raw))
+    _, cleaned = concurrently(
+        store.spark,
+        lambda: store.write("malformed_totals", cleaning.malformed_totals(raw)),
+        lambda: store.write("cleaned", cleaning.clean(raw)),
+    )
+    return cleaned
 
 
 def encode(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,20 +67,23 @@ def encode(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     cleaned = store.read_finished("cleaned")
     checked = validation.check_customers(cleaned)
     customers = store.write("customers", splitting.with_draws(checked, settings.split_seed))
-    store.write("invalid_rows", validation.invalid_rows(cleaned, customers))
-
     valid = validation.valid_accounts(customers)
     cutoffs = splitting.find_cutoffs(valid, settings.test_share, settings.split_seed)
-    store.write_rows("split_cutoffs", cutoffs, _CUTOFFS_SCHEMA)
     split = splitting.apply_split(valid, cutoffs)
 
     encoder = Encoder.fit(splitting.training_rows(split))
-    encoder.save(store.folder("transform"))
     encoded = store.write("encoded", encoder.encode(split, keep=ROW_COLUMNS), partition_by=SPLIT)
 
-    train, reports = splitting.training_rows(encoded), store.folder("reports")
-    reports.write_csv("null_audit", profiling.null_audit(encoded, encoder.names()))
-    reports.write_csv("feature_profile", profiling.profile(train, [*encoder.names(), LABEL]))
+    train, features = splitting.training_rows(encoded), encoder.names()
+    reports = store.folder("reports")
+    concurrently(
+        store.spark,
+        lambda: encoder.save(store.folder("transform")),
+        lambda: store.write_rows("split_cutoffs", cutoffs, _CUTOFFS_SCHEMA),
+        lambda: store.write("invalid_rows", validation.invalid_rows(cleaned, customers)),
+        lambda: reports.write_csv("null_audit", profiling.null_audit(encoded, features)),
+        lambda: reports.write_csv("feature_profile", profiling.profile(train, [*features, LABEL])),
+    )
     return encoded
 
 
@@ -86,19 +94,12 @@ def select(
     if encoded is None:
         encoded = store.read_finished("encoded")
     features, train = feature_names(encoded), splitting.training_rows(encoded)
-    correlation = profiling.abs_correlation(train, [*features, LABEL])
-    store.folder("reports").write_csv("abs_correlation", correlation)
-
-    training = TrainingSet.of(train, features)
-    forest = families.fit_model(training, "RF", settings.screening_forest)
-    scores = checkpointed(training.rows.select(LABEL, forest.score().alias("score")))
-    fit = metrics.accuracy(scores, by=[]).first()
-    found = forest.importance(store.spark)
-    ranked = importance.rank_importance(found, settings.trivial_beyond).withColumns(
-        {"n": F.lit(fit.n).cast("bigint"), "train_accuracy": F.lit(fit.accuracy)}
+    reports, columns = store.folder("reports"), [*features, LABEL]
+    ranked, _ = concurrently(
+        store.spark,
+        lambda: store.write("importance", _screen(TrainingSet.of(train, features), settings)),
+        lambda: reports.write_csv("abs_correlation", profiling.abs_correlation(train, columns)),
     )
-    ranked = store.write("importance", ranked)
-
     trivial = importance.trivial_features(ranked)
     prune(store, encoded, [name for name in features if name not in trivial])
     return ranked
@@ -219,21 +220,28 @@ def write_reports(
     decile_features: Sequence[str],
 ) -> DataFrame:
     """Score cleaned, split customers once, write all reports, and return the Ginis."""
-    reports = store.folder("reports")
-    columns = release.score_columns
-    scored = checkpointed(release.score(split).select(SPLIT, LABEL, *columns.values()))
-    ginis = checkpointed(_ginis(scored, columns).select(SPLIT, "model_type", "n", "n_left", "gini"))
-    reports.write_csv("gini", ginis)
-    reports.write_csv("gains_curves", metrics.published_gains(scored, columns.values()))
-
+    reports, columns = store.folder("reports"), release.score_columns
     importances = checkpointed(importances.select("feature", "importance"))
-    by_category = segments.churn_by_category(splitting.training_rows(split))
-    by_decile = segments.churn_by_decile(split, decile_features)
-    reports.write_csv("churn_by_category", segments.category_report(by_category, importances))
-    reports.write_csv(
-        "churn_by_decile", segments.decile_report(by_decile, importances, decile_features)
-    )
-    reports.write_csv("numeric_importance", importance.for_features(importances, decile_features))
+
+    def on_models() -> DataFrame:
+        scored = checkpointed(release.score(split).select(SPLIT, LABEL, *columns.values()))
+        ginis = checkpointed(_ginis(scored, columns).drop("n_rows", "auc"))
+        reports.write_csv("gini", ginis)
+        reports.write_csv("gains_curves", metrics.published_gains(scored, columns.values()))
+        return ginis
+
+    def on_categories() -> None:
+        rates = segments.churn_by_category(splitting.training_rows(split))
+        reports.write_csv("churn_by_category", segments.category_report(rates, importances))
+
+    def on_numbers() -> None:
+        rates = segments.churn_by_decile(split, decile_features)
+        report = segments.decile_report(rates, importances, decile_features)
+        reports.write_csv("churn_by_decile", report)
+        listed = importance.for_features(importances, decile_features)
+        reports.write_csv("numeric_importance", listed)
+
+    ginis, *_ = concurrently(store.spark, on_models, on_categories, on_numbers)
     return ginis
 
 
@@ -242,6 +250,17 @@ def model_store(store: Store, settings: Settings, model_type: str) -> Store:
     return store.folder("models").folder(settings.model_name(model_type))
 
 
+def _screen(training: TrainingSet, settings: Settings) -> DataFrame:
+    """The screening forest's ranked importances, with its ``n`` rows and ``train_accuracy``."""
+    forest = families.fit_model(training, "RF", settings.screening_forest)
+    scores = checkpointed(training.rows.select(LABEL, forest.score().alias("score")))
+    fit = metrics.accuracy(scores, by=[]).first()
+    found = forest.importance(training.rows.sparkSession)
+    return importance.rank_importance(found, settings.trivial_beyond).withColumns(
+        {"n": F.lit(fit.n).cast("bigint"), "train_accuracy": F.lit(fit.accuracy)}
+    )
+
+
 def _search_store(store: Store, settings: Settings, model_type: str) -> Store:
     return store.folder("searches").folder(settings.search_name(model_type))
 

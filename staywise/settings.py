@@ -30,7 +30,6 @@ GRIDS: Mapping[str, Grid] = {
         "reg_alpha": [3],
         "reg_lambda": [3],
     },
-    "SVM": {"C": [1]},
 }
 
 # A wider search around the single boosting candidate above.
@@ -75,7 +74,7 @@ class Settings:
             grid_settings(model_type, self.grid(model_type), self.scoring)
 
     def grid(self, model_type: str) -> Grid:
-        """The family's grid from ``grids``, or else its default one."""
+        """The family's grid from ``grids`` or ``GRIDS``; if neither has one, just its defaults."""
         return self.grids.get(model_type, GRIDS.get(model_type, {}))
 
     def search_name(self, model_type: str) -> str:

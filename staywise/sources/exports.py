@@ -13,8 +13,11 @@ from staywise.functions import sql
 from staywise.functions.text import csv_fields, lower_case, parsed
 from staywise.sources.schemas import SCHEMAS
 
+_LINE_END = r"\r?\n"
+_LINE = r"(?:[^\n]*+\n|[^\n]++)"
 _LINES_PER_CHUNK = 256
 _FILE_FAULTS = ("empty_file", "bad_header")
+_OUTCOME = ("is_data", REASON, "line_text")
 
 # Columns whose role does not follow from their type.
 _FIXED_ROLES = {KEY: "key", LABEL: "label", "seniorcitizen": CATEGORICAL, "totalcharges": NUMERIC}
@@ -26,39 +29,33 @@ _FIT_COUNTS = {"bigint": "n_integer", "double": "n_number", "boolean": "n_boolea
 def parse_lines(files: DataFrame, schema: str = SCHEMAS["accounts"]) -> DataFrame:
     """Check every non-empty line, and give each file without one a single row numbered 0.
 
-    An accepted data line has its typed values in the struct ``record``. A rejected line has a
-    ``reason`` and its ``line_text``. An accepted header has neither.
+    An accepted data line has its typed values in the columns of ``schema``. A rejected line has a
+    ``reason`` and its ``line_text``.
     """
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     names = F.lit(list(types))
     places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
     lines = _lines(_with_header(files).withColumn("places", places))
 
-    texts = {name: f"nullif(get(fields, places[{at}]), '')" for at, name in enumerate(types)}
-    values = (f"{parsed(texts[name], kind)} AS {sql.column(name)}" for name, kind in types.items())
-    unfit = [
-        f"({sql.column(name, 'record')} IS NULL AND {texts[name]} IS NOT NULL)"
-        for name, kind in types.items()
-        if kind != "string"
-    ]
-    bad_value = F.col("is_data") & F.expr(" OR ".join(unfit) or "false")
-    lines = lines.withColumn("record", F.expr(f"struct({', '.join(values)})"))
-    lines = lines.withColumn(REASON, _layout_fault().when(bad_value, "bad_value"))
-
-    rejected = F.col(REASON).isNotNull()
-    return lines.select(
-        "file_id",
-        "line_no",
-        "is_data",
-        REASON,
-        F.when(rejected, F.col("line_text")).alias("line_text"),
-        F.when(~rejected & F.col("is_data"), F.col("record")).alias("record"),
+    # Each step names its results. As one expression, the code would be too long for the JVM's JIT.
+    texts = {name: f"_text_{at}" for at, name in enumerate(types)}
+    picked = (f"get(fields, get(places, {at})) AS {text}" for at, text in enumerate(texts.values()))
+    typed = (f"{_value(texts[name], kind)} AS {sql.column(name)}" for name, kind in types.items())
+    lines = lines.selectExpr("*", *picked).selectExpr("*", *typed)
+
+    strict = [name for name, kind in types.items() if kind != "string"]
+    unfit = " OR ".join(f"({sql.column(name)} IS NULL AND {texts[name]} != '')" for name in strict)
+    bad_value = F.col("is_data") & F.expr(unfit or "false")
+    return (
+        lines.withColumn(REASON, _layout_fault().when(bad_value, "bad_value"))
+        .withColumn("line_text", F.when(F.isnotnull(REASON), F.col("line_text")))
+        .selectExpr("file_id", "line_no", *_OUTCOME, *map(sql.column, types))
     )
 
 
 def accepted_rows(lines: DataFrame) -> DataFrame:
     """The typed rows among the result of :func:`parse_lines`."""
-    return lines.where(F.col("record").isNotNull()).select("file_id", "line_no", "record.*")
+    return lines.where(F.col("is_data") & F.isnull(REASON)).drop(*_OUTCOME)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -103,17 +100,19 @@ def infer_schema(files: DataFrame) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Each file's ``lines``, the number of its header line, and the names in it if acceptable."""
-    lines = F.split(F.regexp_replace("csv_text", "\\A\ufeff", ""), r"\r?\n")
-    first_filled = F.array_position(F.transform("lines", lambda line: line != ""), True)
-    names = F.transform(csv_fields(F.get("lines", F.col("header_no") - 1)), lower_case)
+    """Each file's ``text``, the number of its header line, and the names in it if acceptable."""
+    through_header = F.regexp_extract("text", rf"\A(?:{_LINE_END})*+{_LINE}", 0)
+    first_filled = F.array_position(F.transform("top", lambda line: line != ""), True)
+    names = F.transform(csv_fields(F.get("top", F.col("header_no") - 1)), lower_case)
     distinct = F.size(F.array_distinct("header")) == F.size("header")
     complete = F.size(F.array_except(F.lit(list(REQUIRED)), "header")) == 0
     return (
-        files.select("file_id", lines.alias("lines"))
+        files.select("file_id", F.regexp_replace("csv_text", "\\A\ufeff", "").alias("text"))
+        .withColumn("top", F.split(through_header, _LINE_END))
         .withColumn("header_no", F.coalesce(first_filled.cast("int"), F.lit(0)))
         .withColumn("header", names)
         .withColumn("header", F.when(distinct & complete, F.col("header")))
+        .drop("top")
     )
 
 
@@ -122,12 +121,14 @@ def _lines(files: DataFrame) -> DataFrame:
 
     Files are dealt to the tasks in chunks, so that one huge upload is parsed by all of them.
     """
-    carried = [name for name in files.columns if name != "lines"]
-    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(_LINES_PER_CHUNK))
-    pieces = F.transform(starts, lambda start: F.slice("lines", start, _LINES_PER_CHUNK))
-    chunks = files.select(
-        *carried, F.posexplode_outer(F.when(F.col("header_no") > 0, pieces)).alias("chunk", "lines")
-    ).repartition("file_id", "chunk")
+    carried = [name for name in files.columns if name != "text"]
+    pieces = F.regexp_extract_all("text", F.lit(f"{_LINE}{{1,{_LINES_PER_CHUNK}}}+"), 0)
+    numbered = F.posexplode_outer(F.when(F.col("header_no") > 0, pieces)).alias("chunk", "piece")
+    chunks = (
+        files.select(*carried, numbered)
+        .repartition("file_id", "chunk")
+        .withColumn("lines", F.split("piece", _LINE_END))
+    )
 
     line_no = F.coalesce(F.col("chunk") * _LINES_PER_CHUNK + F.col("offset") + 1, F.lit(0))
     return (
@@ -143,6 +144,11 @@ def _lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _value(text: str, type_name: str) -> str:
+    """SQL for a field's value; null if the field is empty or not fit for the type."""
+    return f"nullif({text}, '')" if type_name == "string" else parsed(text, type_name)
+
+
 def _layout_fault() -> Column:
     """Why a line's fields cannot be matched with its header's names; null if they can."""
     return (

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staywise.operators import encoding, joins
@@ -29,6 +30,15 @@ def test_later_rows_get_the_training_codes_and_population_scaling(spark, encoder
     ]
 
 
+def test_a_category_without_a_code_can_be_null_or_an_error_instead(spark, encoder):
+    later = small_frame(spark, LATER, SCHEMA)
+    nulled = encoder.with_inputs(later, unknown="null").select("inputs.`tv plan`")
+    assert rows_of(nulled) == [(None,), (None,), (0.5,)]
+    with pytest.raises(PySparkException, match="a value of tv plan has no code"):
+        encoder.with_inputs(later, unknown="error").collect()
+    assert encoder.with_inputs(later.where("customerid = '4'"), unknown="error").first()
+
+
 def test_a_stored_encoder_keeps_its_features_and_their_order(spark, encoder, store):
     pruned = encoder.keeping(["x", "tv plan"])
     pruned.save(store)

@@ -6,10 +6,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from staywise.models import families, logistic, svm
+from staywise.models import families, kernel, logistic, search, svm
 from staywise.models.training import TrainingSet
 from tests import planted
-from tests.support import pairwise_gini
 
 
 @pytest.mark.parametrize(("c", "class_weight"), [(0.1, None), (50, "balanced")])
@@ -48,7 +47,7 @@ def test_the_linear_machine_is_within_a_percent_of_the_minimum(training, rows):
 def test_fourier_features_approximate_the_radial_kernel():
     dice = np.random.default_rng(0)
     points, gamma = dice.normal(size=(3, 20)), 0.3
-    waves = svm.fourier_features(dice.normal(size=(20_000, 3)) * np.sqrt(2 * gamma), points)
+    waves = kernel.fourier_features(dice.normal(size=(20_000, 3)) * np.sqrt(2 * gamma), points)
     distances = ((points[:, :, None] - points[:, None, :]) ** 2).sum(axis=0)
     np.testing.assert_allclose(waves.T @ waves, np.exp(-gamma * distances), atol=0.03)
 
@@ -56,13 +55,21 @@ def test_fourier_features_approximate_the_radial_kernel():
 def test_the_kernel_machine_learns_a_ring_that_no_line_separates(spark):
     inside = F.expr("int(strong * strong + noise * noise < 1.4)")
     table = planted.encoded_table(spark, 900).withColumn("churn", inside)
-    fitted = TrainingSet.of(table.where("fold > 0"), ["strong", "noise"])
-    model = svm.fit_kernel(fitted, svm.SvmSettings())
-    held = table.where("fold = 0").select(model.score(), "churn").collect()
-    assert pairwise_gini(*zip(*held)) > 0.95
+    ring = TrainingSet.of(table, ["strong", "noise"])
+    (curved,) = search.cross_validate(ring, "KernelSVM", {}, n_folds=3).mean_scores
+    straight = search.cross_validate(ring, "SVM", {"C": [0.1, 10]}, n_folds=3).mean_scores
+    assert curved > 0.975 and max(straight) < 0.6
 
 
-@pytest.mark.parametrize("model_type", ["Logistic", "RF", "XGB", "SVM"])
+def test_a_stored_kernel_machine_scores_exactly_as_before(training, store):
+    model = kernel.fit(training, kernel.KernelSettings(n_frequencies=4, max_iter=3))
+    families.save_model(store, "KernelSVM", model)
+    loaded = families.load_model(store, "KernelSVM")
+    before, after = zip(*training.rows.select(model.score(), loaded.score()).collect())
+    assert before == after and len(set(before)) > 1
+
+
+@pytest.mark.parametrize("model_type", ["Logistic", "RF", "XGB", "SVM", "KernelSVM"])
 def test_no_family_is_fitted_to_a_single_class(spark, model_type):
     stayers = TrainingSet.of(planted.encoded_table(spark, 50).where("churn = 1"), planted.FEATURES)
     with pytest.raises(ValueError, match="must hold both classes"):

@@ -50,10 +50,10 @@ def test_no_window_of_the_gini_holds_a_large_share_of_the_scores(spark):
 
 def test_a_job_reads_only_the_columns_and_rows_it_needs(spark, small_dir):
     with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
-        curve = physical_plan(history.gains_curve(spark, small_dir))
+        gini = physical_plan(history.gini_by_model(spark, small_dir))
         accuracy = physical_plan(history.training_accuracy(spark, small_dir))
-    scanned = re.findall(r"ReadSchema: (\S+)", curve)
-    assert set(scanned) == {"struct<churn:int,prob_logistic:double>"}
+    scanned = re.findall(r"ReadSchema: (\S+)", gini)
+    assert scanned == ["struct<churn:int,prob_logistic:double,prob_rf:double,prob_xgb:double>"]
     assert "EqualTo(train_test,train)" in accuracy
 
 

@@ -122,6 +122,19 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_spread(spark, training, monke
     assert_same_rows(spread.to_table(spark), whole.to_table(spark))
 
 
+def test_boosting_survives_the_loss_of_everything_cached(spark, training, monkeypatch):
+    undisturbed = families.fit_model(training, "XGB", SMALL["XGB"])
+
+    def lose_cache_and_reduce(*arguments, reduce=blocks.Blocks.reduce):
+        spark.catalog.clearCache()
+        return reduce(*arguments)
+
+    monkeypatch.setattr(boosting, "_SCANS_PER_MEMO", 2)
+    monkeypatch.setattr(blocks.Blocks, "reduce", lose_cache_and_reduce)
+    disturbed = families.fit_model(training, "XGB", SMALL["XGB"])
+    assert np.array_equal(disturbed.nodes, undisturbed.nodes)
+
+
 @pytest.mark.parametrize("model_type", SMALL)
 def test_a_stored_model_scores_exactly_as_before(spark, training, store, model_type):
     model = families.fit_model(training, model_type, SMALL[model_type])
