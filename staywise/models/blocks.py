@@ -64,9 +64,8 @@ class Blocks:
     def __init__(
         self, training: TrainingSet, n_jobs: int, convert: Callable[[np.ndarray], np.ndarray]
     ):
-        cores = training.rows.sparkSession.sparkContext.defaultParallelism
-        self._shards = _count_shards(training.size(), cores)
-        self._lanes = max(1, min(n_jobs, cores // self._shards))
+        self._shards = _count_shards(training.size(), n_jobs, training.cores)
+        self._lanes = max(1, min(n_jobs, training.cores // self._shards))
 
         first = F.pmod(TOKEN, F.lit(self._shards)).cast("int") * self._lanes
         slot = F.explode(F.sequence(first, first + self._lanes - 1)).alias("slot")
@@ -132,11 +131,15 @@ class Blocks:
         return {job: finish(jobs[job], np.sum(parts[job], axis=0)) for job in jobs}
 
 
-def _count_shards(n_rows: int, cores: int) -> int:
-    """A number of shards that loads the cores evenly: a divisor or a multiple of their number."""
-    if n_rows > cores * BLOCK_ROWS:
+def _count_shards(n_rows: int, n_jobs: int, cores: int) -> int:
+    """A number of shards that loads the cores evenly: a divisor or a multiple of their number.
+
+    Every shard sends sums for every job, so shards are smaller only where lanes would stay idle.
+    """
+    size = BLOCK_ROWS if n_jobs >= cores else BLOCK_ROWS // 5
+    if n_rows > cores * size:
         return cores * math.ceil(n_rows / (cores * SHARD_ROWS))
-    return next(n for n in range(1, cores + 1) if cores % n == 0 and n * BLOCK_ROWS >= n_rows)
+    return next(n for n in range(1, cores + 1) if cores % n == 0 and n * size >= n_rows)
 
 
 def _pack(convert: Callable, block_rows: int, batches: Batches) -> Batches:

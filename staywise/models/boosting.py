@@ -5,7 +5,7 @@ Here each scan of the rows grows one level of the current tree of every model in
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -29,6 +29,9 @@ from staywise.models.trees import BoostedTrees, add_leaves, leaves_reached
 # Margins are cached with the rows this often, so a scan applies only the trees finished since.
 _SCANS_PER_MEMO = 24
 
+# Only as many models are boosted side by side as have room for their margins, at 4 bytes a row.
+_MEMO_BYTES_PER_CORE = 2 * 2**30
+
 # Derivatives are rounded to multiples of this, which makes their sums exact in any order.
 _GRAIN = 2.0**-20
 
@@ -105,37 +108,49 @@ def fit_grid(
 def _boost(
     training: TrainingSet, models: Sequence[tuple[Folds, BoostingSettings]]
 ) -> list[np.ndarray]:
-    """Boost several models side by side, each at its own pace, and return the nodes of each."""
+    """Boost several models on the same binned rows, and return the nodes of each."""
     for folds, settings in models:
         check_size(settings.n_estimators, settings.max_depth)
         training.class_sizes(folds)
-    no_trees = roots([])
-    steps = {job: _Step(job, *one, no_trees, roots([1])) for job, one in enumerate(models)}
-    finished = [no_trees] * len(models)
 
     binning = Binning.fit(training)
     bundles = _bundles(np.isfinite(binning.cuts).sum(axis=1) + 1)
     measure = partial(_sum_derivatives, bundles, binning.cuts.shape)
+    at_once = max(1, _MEMO_BYTES_PER_CORE * training.cores // (4 * training.size()))
+    finished = {}
     with Blocks(training, len(models), partial(_bundled_bins, binning.cuts, bundles)) as blocks:
-        scans = 0
-        while steps:
-            n_open = max(len(step.open_at()) for step in steps.values())
-            grown = blocks.reduce(steps, measure, _split, n_open * binning.cuts.size * 2 * 8)
-            for job, tree in grown.items():
-                step = steps.pop(job)
-                if _depth(step.tree) < _depth(tree) < step.settings.max_depth:
-                    steps[job] = step._replace(tree=tree)
-                    continue
-                finished[job] = np.concatenate([finished[job], tree], dtype=tree.dtype)
-                if (tree_no := int(tree["tree_no"][0])) < step.settings.n_estimators:
-                    recent = finished[job][-len(step.recent) - len(tree) :]
-                    steps[job] = step._replace(recent=recent, tree=roots([tree_no + 1]))
-
-            scans += 1
-            if scans % _SCANS_PER_MEMO == 0:
-                blocks.remember({job: finished[job] for job in steps}, _margins)
-                steps = {job: step._replace(recent=no_trees) for job, step in steps.items()}
-    return [binning.with_thresholds(nodes) for nodes in finished]
+        for some in batched(enumerate(models), at_once):
+            finished |= _boost_side_by_side(blocks, dict(some), measure, binning.cuts.size * 2 * 8)
+    return [binning.with_thresholds(nodes) for nodes in finished.values()]
+
+
+def _boost_side_by_side(
+    blocks: Blocks,
+    models: Mapping[int, tuple[Folds, BoostingSettings]],
+    measure: Callable[[Block, _Step], np.ndarray],
+    bytes_per_node: int,
+) -> dict[int, np.ndarray]:
+    """Grow a level of every model per scan. A model whose tree is finished starts its next."""
+    no_trees = roots([])
+    steps = {job: _Step(job, *model, no_trees, roots([1])) for job, model in models.items()}
+    finished, scans = dict.fromkeys(models, no_trees), 0
+    while steps:
+        n_open = max(len(step.open_at()) for step in steps.values())
+        for job, tree in blocks.reduce(steps, measure, _split, n_open * bytes_per_node).items():
+            step = steps.pop(job)
+            if _depth(step.tree) < _depth(tree) < step.settings.max_depth:
+                steps[job] = step._replace(tree=tree)
+                continue
+            finished[job] = np.concatenate([finished[job], tree], dtype=tree.dtype)
+            if (tree_no := int(tree["tree_no"][0])) < step.settings.n_estimators:
+                recent = np.concatenate([step.recent, tree], dtype=tree.dtype)
+                steps[job] = step._replace(recent=recent, tree=roots([tree_no + 1]))
+
+        scans += 1
+        if scans % _SCANS_PER_MEMO == 0:
+            blocks.remember({job: finished[job] for job in steps}, _margins)
+            steps = {job: step._replace(recent=no_trees) for job, step in steps.items()}
+    return finished
 
 
 def _depth(tree: np.ndarray) -> int:

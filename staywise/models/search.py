@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from staywise.columns import FOLD, KEY, LABEL, SCORE_COLUMNS
 from staywise.functions.arrays import as_lists, as_matrix, doubles
+from staywise.functions.numbers import round_half_even
 from staywise.models.families import family
 from staywise.models.training import TOKEN, GridFit, TrainingSet
 from staywise.operators import metrics
@@ -30,8 +31,9 @@ from staywise.sources.storage import Store, cached, checkpointed, small_frame
 
 Grid = Mapping[str, Sequence[Any]]
 
-# What a search can maximise. All but the first need probabilities.
-SCORINGS = ("roc_auc", "accuracy", "neg_log_loss")
+# What a search can maximise. All but the first need probabilities. The exact AUC shuffles every
+# distinct held-out score; on scores rounded to four decimals, tasks send only a histogram.
+SCORINGS = ("roc_auc", "rounded_roc_auc", "accuracy", "neg_log_loss")
 
 _FOLD_SCORES = "fold_scores"
 _SCORED_ROWS_PER_TASK = 500_000
@@ -169,9 +171,8 @@ def held_out_scores(
 ) -> list[list[float | None]]:
     """Per candidate and fold, the score of ``fits[fold]`` on that fold's rows."""
     # A task that sees a single fold applies only that fold's models, to full batches.
-    cores = held.rows.sparkSession.sparkContext.defaultParallelism
     needed = math.ceil(held.size() / len(fits) / _SCORED_ROWS_PER_TASK)
-    per_fold = max(cores // len(fits), needed, 1)
+    per_fold = max(held.cores // len(fits), needed, 1)
     task = F.col(FOLD) * per_fold + F.pmod(TOKEN, F.lit(per_fold)).cast("int")
     predictions = (
         held.rows.repartitionById(len(fits) * per_fold, task)
@@ -201,5 +202,9 @@ def _measure(predictions: DataFrame, scoring: str) -> DataFrame:
         return metrics.accuracy(scores, by).select(*by, "accuracy")
     if scoring == "neg_log_loss":
         return metrics.log_likelihood(scores, by)
+    if scoring == "rounded_roc_auc":
+        rounded = scores.withColumn("score", round_half_even(F.col("score"), 4))
+        ginis = metrics.gini_of_ranges(metrics.count_ties(rounded, by), by, "score")
+        return ginis.select(*by, "auc")
     edges = bucket_edges(predictions, any_element("scores"))
     return metrics.gini(scores, by, edges).select(*by, "auc")

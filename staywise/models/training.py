@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staywise.columns import FOLD, KEY, LABEL, LEFT, STAYED
 from staywise.functions.logic import all_present
 from staywise.operators.ranking import Quantiles, exact_quantiles
-from staywise.sources.storage import checkpointed
+from staywise.sources.storage import staged
 
 TOKEN = "_token"
 
@@ -65,7 +65,7 @@ class TrainingSet:
         """Take the complete rows of an encoded table. Without a ``fold``, all are in fold 0."""
         fold = F.col(FOLD) if FOLD in encoded.columns else F.lit(0)
         complete = encoded.where(all_present(features))
-        rows = checkpointed(
+        rows = staged(
             complete.select(F.xxhash64(KEY).alias(TOKEN), fold.alias(FOLD), LABEL, *features)
         )
         counts = rows.groupBy(FOLD, LABEL).count().collect()
@@ -76,6 +76,11 @@ class TrainingSet:
         """The folds that hold rows."""
         return tuple(sorted({fold for fold, _ in self.counts}))
 
+    @property
+    def cores(self) -> int:
+        """The number of tasks that can work on the rows at a time."""
+        return self.rows.sparkSession.sparkContext.defaultParallelism
+
     @cached_property
     def quantiles(self) -> list[Quantiles]:
         """Each feature's exact quantiles, found once for all the tree models that need them."""

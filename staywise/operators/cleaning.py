@@ -31,12 +31,12 @@ def malformed_totals(raw: DataFrame, labelled: bool = True) -> DataFrame:
     return dropped_rows(raw, labelled).where(F.col(REASON) == BAD_TOTAL)
 
 
-def lowercase_columns(table: DataFrame) -> DataFrame:
-    """Lower-case the column names, refusing two that differ only in case."""
-    names = [name.lower() for name in table.columns]
-    clashes = sorted(name for name, uses in Counter(names).items() if uses > 1)
+def normalise_names(table: DataFrame) -> DataFrame:
+    """Lower-case the column names, and replace dots, which Spark takes for paths into structs."""
+    names = [name.lower().replace(".", "_") for name in table.columns]
+    clashes = sorted(name for name, uses in Counter([*names, REASON]).items() if uses > 1)
     if clashes:
-        raise ValueError(f"column names differ only in case: {', '.join(clashes)}")
+        raise ValueError(f"these column names are repeated or reserved: {', '.join(clashes)}")
     return table.toDF(*names)
 
 
@@ -65,7 +65,7 @@ def encode_label(has_left: Column) -> Column:
 
 
 def _conform(raw: DataFrame, labelled: bool) -> DataFrame:
-    rows = lowercase_columns(raw)
+    rows = normalise_names(raw)
     require_columns(rows, [name for name in REQUIRED if labelled or name != LABEL])
     return rows
 

@@ -13,6 +13,7 @@ from staywise.columns import LABEL, LEFT, STAYED
 from staywise.functions.numbers import nan_as_null, percent, round_half_even
 from staywise.operators.ranking import (
     BUCKET,
+    any_column,
     bucket_edges,
     quantile_bins,
     running,
@@ -52,6 +53,12 @@ def gini(scores: DataFrame, by: Sequence[str], edges: Sequence[float] | None = N
     return gini_of_ranges(merge_ranges(ties, [BUCKET, *by], "score"), by, BUCKET)
 
 
+def gini_by_model(scored: DataFrame, columns: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """:func:`gini` per group and ``model_type`` of a table with a score column per model type."""
+    edges = bucket_edges(scored, any_column(list(columns.values()))) if columns else []
+    return gini(stack_scores(scored, columns, keep=by), [*by, "model_type"], edges)
+
+
 def count_ties(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """One range per distinct score. A pair earns 2 ``points`` if the stayer wins and 1 if tied."""
     usable = F.col("score").isNotNull()

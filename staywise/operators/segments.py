@@ -12,7 +12,7 @@ from staywise.operators import metrics
 from staywise.operators.encoding import category_counts
 from staywise.operators.importance import for_features
 from staywise.operators.joins import lookup
-from staywise.operators.ranking import bucket_edges, quantile_bins, with_position
+from staywise.operators.ranking import any_column, bucket_edges, quantile_bins, with_position
 from staywise.operators.reshaping import stack, stack_categories
 from staywise.operators.splitting import training_rows
 from staywise.sources.storage import checkpointed
@@ -70,7 +70,7 @@ def with_account_features(scores: DataFrame, accounts: DataFrame) -> DataFrame:
 def gini_by_segment(scored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Each model's Gini within every category value of a table with features and scores."""
     scored = checkpointed(scored)
-    edges = bucket_edges(metrics.stack_scores(scored, columns), "score")
+    edges = bucket_edges(scored, any_column(list(columns.values())))
     segments = stack_categories(scored, keep=[LABEL, *columns.values()])
     scores = metrics.stack_scores(segments, columns, keep=["feature", "category"])
     by = ["model_type", "feature", "category"]

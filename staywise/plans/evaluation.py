@@ -6,7 +6,7 @@ The release's tables lie beside the input tables unless ``release_dir`` names an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.columns import DECILE_FEATURES, LABEL, SPLIT, TEST
+from staywise.columns import CATEGORICAL, DECILE_FEATURES, LABEL, SPLIT, TEST
 from staywise.functions.numbers import round_half_even
 from staywise.models.release import Release, saved_importance
 from staywise.operators import encoding, metrics, ranking, segments
@@ -83,5 +83,5 @@ def saved_codes_against_current(
 ) -> DataFrame:
     """Compare the saved category codes with freshly fitted ones, to see whether they are stale."""
     saved = Store(spark, release_dir or data_dir).read(encoding.CODES_TABLE)
-    fresh = encoding.target_codes(inputs.read_training_rows(spark, data_dir))
+    fresh = encoding.target_codes(inputs.read_training_rows(spark, data_dir, CATEGORICAL))
     return encoding.compare_codes(saved, fresh)

@@ -5,15 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.columns import (
-    CATEGORICAL,
-    KEY,
-    LABEL,
-    SCORE_COLUMNS,
-    SPLIT,
-    TEST,
-    feature_names,
-)
+from staywise.columns import CATEGORICAL, KEY, LABEL, SCORE_COLUMNS, SPLIT, TEST, feature_names
 from staywise.functions.numbers import nan_as_null
 from staywise.operators import metrics, segments, sketches, standings
 from staywise.operators.splitting import training_rows
@@ -23,7 +15,7 @@ from staywise.sources.storage import Store, checkpointed, small_frame, staged
 
 def gini_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each model separates stayers from leavers over the whole log."""
-    ginis = metrics.gini(_logged_scores(spark, data_dir), ["model_type"]).drop("n_rows")
+    ginis = _logged_ginis(spark, data_dir, by=[]).drop("n_rows")
     models = small_frame(spark, zip(SCORE_COLUMNS), "model_type string")
     return models.join(ginis, "model_type", "left").fillna({"n": 0, "n_left": 0})
 
@@ -34,7 +26,7 @@ def gini_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("model_type") == kind, F.col("gini"))).alias(f"gini_{kind.lower()}")
         for kind in SCORE_COLUMNS
     )
-    by_split = _ginis_by_run(spark, data_dir).groupBy("run_id", SPLIT)
+    by_split = _logged_ginis(spark, data_dir, ["run_id", SPLIT]).groupBy("run_id", SPLIT)
     return by_split.agg(F.max("n_rows").alias("n_rows"), *per_model)
 
 
@@ -45,7 +37,7 @@ def approx_gini(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank each run's models by test Gini to choose the one to serve, and publish the ranking."""
-    board = standings.leaderboard(_ginis_by_run(spark, data_dir), by=["run_id"])
+    board = standings.leaderboard(_logged_ginis(spark, data_dir, ["run_id", SPLIT]), by=["run_id"])
     board = checkpointed(board.drop("n_train", "n_test"))
     Store.for_output(spark, out_dir).write_csv("leaderboard", board)
     return board
@@ -120,8 +112,8 @@ def _logged_scores(
     return metrics.stack_scores(log, columns, keep=["run_id", SPLIT])
 
 
-def _ginis_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.gini(_logged_scores(spark, data_dir), ["run_id", SPLIT, "model_type"])
+def _logged_ginis(spark: SparkSession, data_dir: str, by: Sequence[str]) -> DataFrame:
+    return metrics.gini_by_model(Store(spark, data_dir).read("score_log"), SCORE_COLUMNS, by)
 
 
 def _log_without_nan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staywise.columns import KEY, LABEL, SNAPSHOT, SPLIT
+from staywise.columns import KEY, LABEL, SNAPSHOT, SPLIT, feature_names
+from staywise.functions import sql
 from staywise.operators.cleaning import clean
 from staywise.operators.encoding import Encoder
 from staywise.operators.splitting import stratified_split, training_rows
@@ -29,9 +30,11 @@ def read_split(
     return stratified_split(accounts)
 
 
-def read_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned training rows."""
-    return training_rows(read_split(spark, data_dir))
+def read_training_rows(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
+    """The cleaned training rows, with all features or only those of one kind."""
+    accounts = read_valid_accounts(spark, data_dir)
+    kept = map(sql.column, feature_names(accounts, kind))
+    return training_rows(stratified_split(accounts.selectExpr(KEY, *kept, LABEL)))
 
 
 def read_encoded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staywise.columns import FOLD, KEY, LABEL, NUMERIC, SNAPSHOT, SPLIT, feature_names
+from staywise.columns import CATEGORICAL, FOLD, KEY, LABEL, NUMERIC, SNAPSHOT, SPLIT, feature_names
 from staywise.operators import encoding, splitting
 from staywise.operators.encoding import INPUTS, Encoder
 from staywise.plans import inputs, stages
@@ -33,19 +33,20 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_encode_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save each category value's code: the share of its training customers who stayed."""
-    codes = encoding.target_codes(inputs.read_training_rows(spark, data_dir))
+    codes = encoding.target_codes(inputs.read_training_rows(spark, data_dir, CATEGORICAL))
     return Store.for_output(spark, out_dir).write(encoding.CODES_TABLE, codes)
 
 
 def fold_target_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the category codes once per fold, on the other folds only, so that no label leaks."""
-    folded = checkpointed(splitting.stratified_folds(inputs.read_training_rows(spark, data_dir)))
+    train = inputs.read_training_rows(spark, data_dir, CATEGORICAL)
+    folded = checkpointed(splitting.stratified_folds(train))
     return encoding.out_of_fold_codes(folded, splitting.N_FOLDS)
 
 
 def standardize_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the mean and scale of every numeric feature on the training rows."""
-    train = inputs.read_training_rows(spark, data_dir)
+    train = inputs.read_training_rows(spark, data_dir, NUMERIC)
     out = Store.for_output(spark, out_dir)
     out.write_feature_list("numeric_features", feature_names(train, NUMERIC))
     return out.write("scaler", encoding.fit_scaler(train))

@@ -57,7 +57,7 @@ def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the churn rate of every category value: which customer segments leave most."""
-    return segments.churn_by_category(inputs.read_training_rows(spark, data_dir))
+    return segments.churn_by_category(inputs.read_training_rows(spark, data_dir, CATEGORICAL))
 
 
 def churn_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:

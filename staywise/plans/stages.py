@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.columns import LABEL, LEFT, SPLIT, feature_names
+from staywise.columns import KEY, LABEL, LEFT, SPLIT, feature_names, require_columns
 from staywise.models import families
 from staywise.models.release import Release
 from staywise.models.search import Search, cross_validate
@@ -65,6 +65,7 @@ def clean(store: Store, raw: DataFrame | None = None) -> DataFrame:
 def encode(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Validate and split the cleaned table, fit the transform to the training rows and apply it."""
     cleaned = store.read_finished("cleaned")
+    require_columns(cleaned, [KEY, LABEL, *settings.decile_features])
     checked = validation.check_customers(cleaned)
     customers = store.write("customers", splitting.with_draws(checked, settings.split_seed))
     valid = validation.valid_accounts(customers)
@@ -159,7 +160,7 @@ def refit(
     columns = families.score_columns(models)
     scored = families.with_scores(encoded, models).select(SPLIT, LABEL, *columns.values())
     names = [F.when(F.col("model_type") == kind, settings.model_name(kind)) for kind in models]
-    board = standings.leaderboard(_ginis(checkpointed(scored), columns))
+    board = standings.leaderboard(metrics.gini_by_model(checkpointed(scored), columns, [SPLIT]))
     board = checkpointed(board.withColumn("model_name", F.coalesce(*names, "model_type")))
     store.folder("reports").write_csv(f"{settings.version}_leaderboard", board)
     return board
@@ -225,7 +226,7 @@ def write_reports(
 
     def on_models() -> DataFrame:
         scored = checkpointed(release.score(split).select(SPLIT, LABEL, *columns.values()))
-        ginis = checkpointed(_ginis(scored, columns).drop("n_rows", "auc"))
+        ginis = checkpointed(metrics.gini_by_model(scored, columns, [SPLIT]).drop("n_rows", "auc"))
         reports.write_csv("gini", ginis)
         reports.write_csv("gains_curves", metrics.published_gains(scored, columns.values()))
         return ginis
@@ -235,6 +236,8 @@ def write_reports(
         reports.write_csv("churn_by_category", segments.category_report(rates, importances))
 
     def on_numbers() -> None:
+        if not decile_features:
+            return
         rates = segments.churn_by_decile(split, decile_features)
         report = segments.decile_report(rates, importances, decile_features)
         reports.write_csv("churn_by_decile", report)
@@ -263,7 +266,3 @@ def _screen(training: TrainingSet, settings: Settings) -> DataFrame:
 
 def _search_store(store: Store, settings: Settings, model_type: str) -> Store:
     return store.folder("searches").folder(settings.search_name(model_type))
-
-
-def _ginis(scored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return metrics.gini(metrics.stack_scores(scored, columns, keep=[SPLIT]), [SPLIT, "model_type"])

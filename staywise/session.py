@@ -12,6 +12,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Model fits run hundreds of short Python tasks, each of which would wait on TCP's send delay.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site for every column expression slows down building wide plans.

@@ -41,8 +41,13 @@ class Store:
 
     @classmethod
     def for_output(cls, spark: SparkSession, out_dir: str | None) -> Self:
-        """The store at ``out_dir``, or a new one in the cluster's shared folder."""
-        return cls(spark, out_dir or f"{shared_folder(spark)}/staywise-{uuid.uuid4().hex}")
+        """The store at ``out_dir``, or a :meth:`scratch` one."""
+        return cls(spark, out_dir) if out_dir else cls.scratch(spark)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Self:
+        """A store with a new, unique name in the cluster's shared folder."""
+        return cls(spark, f"{shared_folder(spark)}/staywise-{uuid.uuid4().hex}")
 
     def folder(self, name: str) -> Self:
         """The store in a subfolder."""
@@ -60,13 +65,13 @@ class Store:
 
     def finished(self, pattern: str) -> list[str]:
         """Base names of the completely written tables whose name matches a glob pattern."""
-        marker, files = self._locate(f"{self._path(pattern)}/_SUCCESS")
+        marker, files = _locate(self.spark, f"{self._path(pattern)}/_SUCCESS")
         tables = [found.getPath().getParent() for found in files.globStatus(marker) or ()]
         return sorted(table.getName().removesuffix(".parquet") for table in tables)
 
     def size(self, name: str) -> int:
         """The bytes that a table takes in storage."""
-        path, files = self._locate(self._path(name))
+        path, files = _locate(self.spark, self._path(name))
         return files.getContentSummary(path).getLength()
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -111,11 +116,6 @@ class Store:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
-        """A Hadoop path and its file system, for which PySpark has no API of its own."""
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return located, located.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files that share one header, inferring the types unless ``schema`` gives them.
@@ -163,8 +163,15 @@ def checkpointed(table: DataFrame) -> DataFrame:
 
 
 def staged(table: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet, for readers that each want a few columns."""
-    return Store.for_output(table.sparkSession, None).write("staged", table)
+    """Like :func:`checkpointed`, but as Parquet: smaller, and quick to read a few columns of.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    scratch = Store.scratch(table.sparkSession)
+    folder, files = _locate(scratch.spark, scratch.root)
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return scratch.write("staged", table)
 
 
 @contextmanager
@@ -175,3 +182,9 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         yield table
     finally:
         table.unpersist()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A Hadoop path and its file system, for which PySpark has no API of its own."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -22,7 +22,7 @@ SELECT file_id,
             WHEN count(names) = 0 THEN 'bad_header' ELSE 'loaded' END AS status,
        count(*) FILTER (NOT is_header AND reason IS NULL) AS n_accepted,
        count(*) FILTER (NOT is_header AND reason IS NOT NULL) AS n_rejected
-FROM account_exports LEFT JOIN judged USING (file_id)
+FROM account_exports LEFT JOIN checked USING (file_id)
 GROUP BY file_id
 """
 

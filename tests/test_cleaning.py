@@ -49,19 +49,19 @@ def test_missing_and_clashing_columns_are_refused(spark):
     raw = small_frame(spark, [], RAW)
     with pytest.raises(ValueError, match="tenure, churn"):
         cleaning.clean(raw.drop("tenure", "Churn"))
-    with pytest.raises(ValueError, match="differ only in case: tenure"):
-        cleaning.clean(raw.selectExpr("*", "1 AS TENURE"))
+    with pytest.raises(ValueError, match="repeated or reserved: reason, tenure"):
+        cleaning.clean(raw.selectExpr("*", "1 AS TENURE", "'moved' AS Reason"))
     assert "churn" not in cleaning.clean(raw.drop("Churn"), labelled=False).columns
 
 
 def test_roles_follow_the_cleaned_types(spark):
-    raw = small_frame(spark, [], f"{RAW}, Plan string, Autopay boolean, joined timestamp")
+    raw = small_frame(spark, [], f"{RAW}, `TV.Plan` string, Autopay boolean, joined timestamp")
     assert feature_kinds(cleaning.clean(raw)) == {
         "seniorcitizen": "categorical",
         "tenure": "numeric",
         "monthlycharges": "numeric",
         "totalcharges": "numeric",
-        "plan": "categorical",
+        "tv_plan": "categorical",
         "autopay": "numeric",
         "t_m_ratio": "numeric",
     }

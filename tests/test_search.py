@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staywise.models import families, growing, search
+from staywise.models import boosting, families, growing, search
 from staywise.models.training import TrainingSet
 from staywise.settings import GRIDS, WIDE_BOOSTING_GRID, Settings
 from tests import planted
@@ -16,6 +16,8 @@ def measure(scoring, scores, labels):
         return np.mean((scores > 0.5) == labels)
     if scoring == "neg_log_loss":
         return np.log(np.where(labels, scores, 1 - scores)).mean()
+    if scoring == "rounded_roc_auc":
+        scores = scores.round(4)
     return (pairwise_gini(scores, labels) + 1) / 2
 
 
@@ -46,6 +48,7 @@ def test_tree_fold_scores_are_those_of_separate_fits(
 ):
     binning = growing.Binning.fit(training)
     monkeypatch.setattr(growing.Binning, "fit", lambda _: binning)
+    monkeypatch.setattr(boosting, "_MEMO_BYTES_PER_CORE", 30 * training.size() // training.cores)
     found = search.cross_validate(training, model_type, grid, n_folds=3)
 
     others = TrainingSet.of(planted.encoded_table(spark).where("fold != 1"), planted.FEATURES)

@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staywise.operators import splitting
+from staywise.plans import preparation, preparation_sql
 from staywise.sources.storage import small_frame
+from tests.support import assert_same_rows, run_sql
 
 CUSTOMERS = [(f"é{number}", int(number % 7 > 1)) for number in range(12_003)]
 
@@ -82,6 +84,13 @@ def test_nobody_changes_side_in_the_stable_split_when_the_table_grows(spark):
         assert abs(len(keys - everyone) - len(keys) / 5) <= 1 + 2 * math.sqrt(len(keys))
 
 
+def test_the_stable_split_has_every_valid_account_once(spark, awkward_dir):
+    split = preparation.approx_stable_split(spark, awkward_dir).toArrow()
+    valid = run_sql(preparation_sql.SPLIT, awkward_dir)
+    assert_same_rows(split.drop_columns("train_test"), valid.drop_columns("train_test"))
+    assert set(split["train_test"].to_pylist()) == {"train", "test"}
+
+
 def test_balanced_weights_give_the_classes_equal_totals(spark):
     weighted = splitting.balanced_weights(accounts(spark, [("a", 1), ("b", 0), ("c", 1)]))
     assert dict(weighted.drop("churn").collect()) == {"a": 0.75, "b": 1.5, "c": 0.75}
