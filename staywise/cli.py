@@ -21,7 +21,8 @@ from staywise.plans import (
 )
 from staywise.session import build_session
 from staywise.settings import Settings
-from staywise.sources.storage import Store, read_csv
+from staywise.sources.csv_files import read_csv
+from staywise.sources.storage import Store
 from staywise.streaming import jobs as streams
 
 _JOB_MODULES = (
@@ -77,9 +78,11 @@ def _run(args: argparse.Namespace) -> DataFrame:
 def _train(args: argparse.Namespace) -> DataFrame:
     settings = Settings(**args.settings)
     out = Store(build_session(args.master), args.out_dir)
+    if args.resume:
+        return stages.resume(out, settings)
     if args.csv:
         stages.clean(out, read_csv(out.spark, args.csv, args.schema))
-    return stages.run_from(args.resume or "encode", out, settings)
+    return stages.run_from(args.redo or "encode", out, settings)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,7 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("out_dir", help="where every stage keeps its results")
     start = train.add_mutually_exclusive_group(required=True)
     start.add_argument("--csv", help="a file or folder of labelled customers with one header")
-    start.add_argument("--resume", choices=stages.MODELLING_STAGES, help="the stage to go on with")
+    start.add_argument("--resume", action="store_true", help="go on where the last run stopped")
+    start.add_argument("--redo", choices=stages.MODELLING_STAGES, help="run again from this stage")
     train.add_argument("--schema", help="the CSV's columns as 'name type, ...'; inferred otherwise")
     train.add_argument("--settings", type=json.loads, default={}, help="Settings fields, as JSON")
     return parser

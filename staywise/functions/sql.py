@@ -4,6 +4,8 @@ Each operation on a ``Column`` takes dozens of calls from Python to the JVM, whi
 last longer than a small job does. An expression in SQL text is handed over in one piece.
 """
 
+from collections.abc import Collection
+
 
 def column(name: str, within: str | None = None) -> str:
     """A column, or that field of the struct column ``within``."""
@@ -24,3 +26,8 @@ def number(value: float | None) -> str:
 def text(value: str) -> str:
     """Exactly this text. As bytes it needs no escaping, whose rules vary with session settings."""
     return f"string(X'{value.encode().hex()}')"
+
+
+def one_of(expression: str, values: Collection[str]) -> str:
+    """Whether ``expression`` is among the texts; false if there are none."""
+    return f"{expression} IN ({', '.join(map(text, values))})" if values else "false"

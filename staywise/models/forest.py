@@ -36,7 +36,6 @@ _BOOTSTRAP_COUNT = np.searchsorted(
     (np.arange(2**16) + 0.5) / 2**16,
 ).astype(np.uint8)
 
-
 # The tests that lead to a node, each as its feature, its cut and whether the rows lie above that.
 _Path = tuple[tuple[int, int, bool], ...]
 

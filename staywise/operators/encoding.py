@@ -268,9 +268,7 @@ class Encoder:
         }
 
     def _codes_of(self, names: Sequence[str]) -> DataFrame:
-        listed = F.expr(f"array({', '.join(map(sql.text, names))})").cast("array<string>")
-        own = self.codes.where(F.array_contains(listed, F.col("feature")))
-        return own.select("feature", "category", "code")
+        return self.codes.where(sql.one_of("feature", names)).select("feature", "category", "code")
 
 
 def load_features(store: Store) -> list[Feature]:

@@ -58,4 +58,4 @@ def _is_frequent(rows: DataFrame, key: str) -> Column:
     """A condition on ``key`` that holds for every value with a large share of ``rows``."""
     text = f"string({sql.column(key)})"
     (frequent,) = rows.selectExpr(f"{text} AS key").dropna().freqItems(["key"], _HOT_SHARE).first()
-    return F.expr(f"{text} IN ({', '.join(map(sql.text, frequent))})" if frequent else "false")
+    return F.expr(sql.one_of(text, frequent))

@@ -38,7 +38,8 @@ def churn_by_decile(split: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def side_by_side(decile_rates: DataFrame, features: Sequence[str]) -> DataFrame:
     """The result of :func:`churn_by_decile` with one column of rates per feature."""
-    return decile_rates.groupBy("decile").pivot("feature", list(features)).max("churn_rate_pct")
+    wide = decile_rates.groupBy("decile").pivot("feature", list(features)).max("churn_rate_pct")
+    return wide.orderBy("decile")
 
 
 def category_report(category_rates: DataFrame, importance: DataFrame) -> DataFrame:

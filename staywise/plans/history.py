@@ -65,7 +65,7 @@ def gains_all_models(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Stack and publish the gains curves of all models, on scores rounded to three decimals."""
     log = Store(spark, data_dir).read("score_log")
     curves = checkpointed(metrics.published_gains(log, SCORE_COLUMNS.values()))
-    Store.for_output(spark, out_dir).write_csv("gains_curves", curves)
+    Store.for_output(spark, out_dir).write_summary("gains_curves", curves)
     return curves
 
 

@@ -38,9 +38,10 @@ from staywise.plans.inputs import ROW_COLUMNS
 from staywise.session import concurrently
 from staywise.settings import DEFAULTS, Settings
 from staywise.sources import exports
-from staywise.sources.storage import Store, cached, checkpointed
+from staywise.sources.storage import Store, UnfinishedTableError, cached, checkpointed
 
 _CUTOFFS_SCHEMA = "label int, seed bigint, draw bigint, ticket string, key string"
+_LAST_BEGUN = "last_stage_begun"
 
 
 def load_exports(store: Store, files: DataFrame) -> DataFrame:
@@ -73,17 +74,20 @@ def encode(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     split = splitting.apply_split(valid, cutoffs)
 
     encoder = Encoder.fit(splitting.training_rows(split))
-    encoded = store.write("encoded", encoder.encode(split, keep=ROW_COLUMNS), partition_by=SPLIT)
-
-    train, features = splitting.training_rows(encoded), encoder.names()
-    reports = store.folder("reports")
     concurrently(
         store.spark,
         lambda: encoder.save(store.folder("transform")),
         lambda: store.write_rows("split_cutoffs", cutoffs, _CUTOFFS_SCHEMA),
         lambda: store.write("invalid_rows", validation.invalid_rows(cleaned, customers)),
-        lambda: reports.write_csv("null_audit", profiling.null_audit(encoded, features)),
-        lambda: reports.write_csv("feature_profile", profiling.profile(train, [*features, LABEL])),
+    )
+    encoded = store.write("encoded", encoder.encode(split, keep=ROW_COLUMNS), partition_by=SPLIT)
+
+    train, columns = splitting.training_rows(encoded), [*encoder.names(), LABEL]
+    reports = store.folder("reports")
+    concurrently(
+        store.spark,
+        lambda: reports.write_summary("null_audit", profiling.null_audit(encoded, columns)),
+        lambda: reports.write_summary("feature_profile", profiling.profile(train, columns)),
     )
     return encoded
 
@@ -99,7 +103,7 @@ def select(
     ranked, _ = concurrently(
         store.spark,
         lambda: store.write("importance", _screen(TrainingSet.of(train, features), settings)),
-        lambda: reports.write_csv("abs_correlation", profiling.abs_correlation(train, columns)),
+        lambda: reports.write_summary("abs_correlation", profiling.abs_correlation(train, columns)),
     )
     trivial = importance.trivial_features(ranked)
     prune(store, encoded, [name for name in features if name not in trivial])
@@ -162,7 +166,7 @@ def refit(
     names = [F.when(F.col("model_type") == kind, settings.model_name(kind)) for kind in models]
     board = standings.leaderboard(metrics.gini_by_model(checkpointed(scored), columns, [SPLIT]))
     board = checkpointed(board.withColumn("model_name", F.coalesce(*names, "model_type")))
-    store.folder("reports").write_csv(f"{settings.version}_leaderboard", board)
+    store.folder("reports").write_summary(f"{settings.version}_leaderboard", board, "position")
     return board
 
 
@@ -204,13 +208,25 @@ MODELLING_STAGES = {stage.__name__: stage for stage in (encode, select, search,
 
 
 def run_from(first: str, store: Store, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the named modelling stage and all after it; return the result of :func:`evaluate`."""
+    """Run the named modelling stage and all after it; return the result of :func:`evaluate`.
+
+    A stage that was stopped cannot be skipped, as its tables may be partly those of an older run.
+    """
     names = list(MODELLING_STAGES)
     if first not in names:
         raise ValueError(f"unknown stage {first!r}; choose from {', '.join(names)}")
-    for name in names[names.index(first) : -1]:
-        MODELLING_STAGES[name](store, settings)
-    return evaluate(store, settings)
+    reached = _last_begun(store)
+    if reached is not None and names.index(first) > names.index(reached):
+        raise UnfinishedTableError(f"the stage {reached} was begun but never completed")
+    for name in names[names.index(first) :]:
+        store.write_rows(_LAST_BEGUN, [(name,)], "stage string")
+        result = MODELLING_STAGES[name](store, settings)
+    return result
+
+
+def resume(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
+    """:func:`run_from` the stage in which the last run stopped."""
+    return run_from(_last_begun(store) or "encode", store, settings)
 
 
 def write_reports(
@@ -227,8 +243,8 @@ def write_reports(
     def on_models() -> DataFrame:
         scored = checkpointed(release.score(split).select(SPLIT, LABEL, *columns.values()))
         ginis = checkpointed(metrics.gini_by_model(scored, columns, [SPLIT]).drop("n_rows", "auc"))
-        reports.write_csv("gini", ginis)
-        reports.write_csv("gains_curves", metrics.published_gains(scored, columns.values()))
+        reports.write_summary("gini", ginis)
+        reports.write_summary("gains_curves", metrics.published_gains(scored, columns.values()))
         return ginis
 
     def on_categories() -> None:
@@ -240,9 +256,9 @@ def write_reports(
             return
         rates = segments.churn_by_decile(split, decile_features)
         report = segments.decile_report(rates, importances, decile_features)
-        reports.write_csv("churn_by_decile", report)
+        reports.write_summary("churn_by_decile", report, "position")
         listed = importance.for_features(importances, decile_features)
-        reports.write_csv("numeric_importance", listed)
+        reports.write_summary("numeric_importance", listed, "slot")
 
     ginis, *_ = concurrently(store.spark, on_models, on_categories, on_numbers)
     return ginis
@@ -253,6 +269,10 @@ def model_store(store: Store, settings: Settings, model_type: str) -> Store:
     return store.folder("models").folder(settings.model_name(model_type))
 
 
+def _last_begun(store: Store) -> str | None:
+    return store.read(_LAST_BEGUN).first().stage if store.finished(_LAST_BEGUN) else None
+
+
 def _screen(training: TrainingSet, settings: Settings) -> DataFrame:
     """The screening forest's ranked importances, with its ``n`` rows and ``train_accuracy``."""
     forest = families.fit_model(training, "RF", settings.screening_forest)

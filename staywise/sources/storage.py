@@ -14,19 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staywise.functions import sql
+from staywise.sources.csv_files import CSV_FORMAT
 from staywise.sources.schemas import SCHEMAS
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _BATCH = "batch_id"
 
-# Standard CSV: a header, inner quotes doubled, and white space kept as it is.
-_CSV_FORMAT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 class UnfinishedTableError(RuntimeError):
     """A stage's input is absent, or the write that made it never completed."""
@@ -103,7 +96,11 @@ class Store:
 
     def write_csv(self, name: str, table: DataFrame) -> None:
         """Replace the report ``<name>.csv``, a folder of files that each have a header."""
-        table.write.csv(f"{self.root}/{name}.csv", mode="overwrite", **_CSV_FORMAT)
+        table.write.csv(f"{self.root}/{name}.csv", mode="overwrite", **CSV_FORMAT)
+
+    def write_summary(self, name: str, table: DataFrame, *order: str) -> None:
+        """:meth:`write_csv` as one sorted file, for a report that does not grow with the data."""
+        self.write_csv(name, table.repartition(1).sortWithinPartitions(*order or table.columns))
 
     def write_feature_list(self, name: str, features: Sequence[str]) -> None:
         """Replace an ordered list of feature names."""
@@ -117,22 +114,6 @@ class Store:
         return f"{self.root}/{name}.parquet"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files that share one header, inferring the types unless ``schema`` gives them.
-
-    A line or header that does not fit fails the job. Uploads with differing headers and faulty
-    lines are the work of :mod:`staywise.sources.exports`.
-    """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
-        enforceSchema=False,
-        mode="FAILFAST",
-        **_CSV_FORMAT,
-    )
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow lets Spark plan with its true size."""
     fields = StructType.fromDDL(schema)

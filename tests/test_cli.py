@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from staywise import cli
-from staywise.sources.storage import read_csv
+from staywise.sources.csv_files import read_csv
 
 SETTINGS = json.dumps(
     {
@@ -52,7 +52,7 @@ def test_train_from_csv_resume_and_score_with_the_release(spark, tmp_path):
     write_customers(source)
     train = ["train", str(out), "--settings", SETTINGS, "--save"]
     cli.main([*train, str(tmp_path / "first"), "--csv", str(source)])
-    cli.main([*train, str(tmp_path / "resumed"), "--resume", "evaluate"])
+    cli.main([*train, str(tmp_path / "resumed"), "--resume"])
     first, resumed = (
         pd.read_parquet(tmp_path / name).set_index(["model_type", "train_test"]).sort_index()
         for name in ("first", "resumed")

@@ -5,7 +5,7 @@ import pytest
 from staywise.models.release import Release
 from staywise.plans import stages
 from staywise.settings import Settings
-from staywise.sources.storage import Store
+from staywise.sources.storage import Store, UnfinishedTableError
 from tests import planted
 
 SETTINGS = Settings(
@@ -34,6 +34,22 @@ def test_any_keyed_and_labelled_table_can_be_modelled(run, only_text):
     assert scored.where("margin_svm IS NOT NULL").count() == 1_500
 
 
+def test_a_stopped_stage_cannot_be_skipped_and_is_where_a_run_resumes(run, monkeypatch):
+    store, summary = run
+
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setitem(stages.MODELLING_STAGES, "refit", stop)
+        stages.run_from("refit", store, SETTINGS)
+    with pytest.raises(UnfinishedTableError, match="refit was begun but never completed"):
+        stages.run_from("evaluate", store, SETTINGS)
+
+    monkeypatch.setitem(stages.MODELLING_STAGES, "search", stop)
+    assert sorted(stages.resume(store, SETTINGS).collect()) == sorted(summary)
+
+
 def test_models_from_before_the_last_feature_selection_are_not_evaluated(run):
     store, _ = run
     store.write_feature_list("kept_features", ["value"])

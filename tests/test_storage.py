@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from staywise.plans import preparation, stages
 from staywise.sources import versioned
-from staywise.sources.storage import (
-    Store,
-    UnfinishedTableError,
-    read_csv,
-    shared_folder,
-    small_frame,
-    staged,
-)
+from staywise.sources.csv_files import read_csv
+from staywise.sources.storage import Store, UnfinishedTableError, shared_folder, small_frame, staged
 from staywise.sources.versioned import VersionedTable
 from tests.support import rows_of, session_setting
 
@@ -43,6 +37,18 @@ def test_a_report_survives_the_way_through_csv(spark, store):
     assert rows_of(read_csv(spark, f"{store.root}/report.csv")) == rows
 
 
+def test_marks_for_missing_numbers_do_not_turn_a_column_into_text(spark, tmp_path):
+    lines = ["customerID,calls,usage.gb,autopay,plan", "007,NA,1.5,TRUE,None", "7,2,nan,null,tv"]
+    (tmp_path / "rows.csv").write_text("\n".join([*lines, "8, ,-inf,,"]))
+    table = read_csv(spark, str(tmp_path / "rows.csv"))
+    assert [kind for _, kind in table.dtypes] == ["string", "bigint", "double", "boolean", "string"]
+    assert rows_of(table) == [
+        ("007", None, 1.5, True, "None"),
+        ("7", 2, None, None, "tv"),
+        ("8", None, None, None, None),
+    ]
+
+
 def test_a_run_does_not_resume_from_a_half_written_stage(spark, store, awkward_dir):
     stages.clean(store, Store(spark, awkward_dir).read("accounts"))
     with pytest.raises(PySparkException):

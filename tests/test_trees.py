@@ -98,6 +98,19 @@ def test_boosted_nodes_follow_the_penalised_second_order_rule(training, rows, mo
     np.testing.assert_allclose(scores_of(model, training), 1 / (1 + np.exp(-margins)))
 
 
+def test_unlike_forests_grow_together_as_they_do_alone(training, rows):
+    grid = [
+        forest.ForestSettings(n_estimators=150, max_depth=1, seed=1),
+        forest.ForestSettings(n_estimators=2, max_depth=9, min_samples_leaf=1, class_weight=None),
+        forest.ForestSettings(n_estimators=5, min_samples_split=10**6),
+    ]
+    (together,) = forest.fit_grid(training, grid, [training.folds])
+    scores = together.predict(rows.inputs.T)
+    for settings, output in zip(grid, together.outputs, strict=True):
+        alone = scores_of(forest.fit(training, settings), training)
+        np.testing.assert_array_equal(scores[output], alone)
+
+
 def test_bootstrap_counts_are_poisson_and_unrelated_between_trees():
     tokens = np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64)
     counts = np.array([forest.bootstrap_counts(tokens, 0, tree_no) for tree_no in range(1, 21)])
