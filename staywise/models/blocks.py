@@ -58,7 +58,7 @@ class Blocks:
 
     Rows are hashed into shards of bounded size. If there are too few shards to occupy the cores,
     each is copied into several lanes that share out the jobs. A lost partition is packed again from
-    the training set's checkpoint.
+    the training set's staged table.
     """
 
     def __init__(

@@ -6,10 +6,10 @@ count per row and tree. Here the counts are recomputed from the row's token.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,8 +39,8 @@ _BOOTSTRAP_COUNT = np.searchsorted(
 # The tests that lead to a node, each as its feature, its cut and whether the rows lie above that.
 _Path = tuple[tuple[int, int, bool], ...]
 
-# A histogram that a node asks for: the seed and number of its tree, its path, and a feature.
-_Request = tuple[tuple[int, int], _Path, int]
+# An open node: the seed and number of its tree, its path, and the features that it tries.
+_Request = tuple[tuple[int, int], _Path, list[int]]
 
 
 class ForestSettings(NamedTuple):
@@ -105,17 +105,17 @@ class _Grove(NamedTuple):
         return lots.argsort(axis=1)[:, : self.n_tried(n_features)]
 
     def requests(self, n_features: int) -> list[_Request]:
-        """What the next scan must count, by open node and tried feature."""
+        """What the next scan must count for each open node."""
+        inner = self.nodes[self.nodes["feature"] != LEAF]
         paths: dict[tuple[int, int], _Path] = {}
-        for tree, node, feature, cut, *_ in self.nodes[self.nodes["feature"] != LEAF].tolist():
+        for tree, node, feature, cut, *_ in inner.tolist():
             path = paths.get((tree, node), ())
             for above in (False, True):
                 paths[tree, 2 * node + above] = (*path, (feature, int(cut), above))
         places = self.nodes[["tree_no", "node_no"]][self.open_at()].tolist()
         return [
-            ((self.criterion.settings.seed, tree), paths.get((tree, node), ()), feature)
+            ((self.criterion.settings.seed, tree), paths.get((tree, node), ()), features)
             for (tree, node), features in zip(places, self.tried(n_features).tolist())
-            for feature in features
         ]
 
 
@@ -178,7 +178,7 @@ def _grow(
     n_features, n_bins = binning.cuts.shape
     count, split = partial(_count, n_bins), partial(_split, n_features)
     with Blocks(training, len(jobs), partial(to_bins, binning.cuts)) as blocks:
-        while any(sizes := [sum(_n_requests(groves, n_features)) for groves in jobs]):
+        while any(sizes := [sum(_n_histograms(groves, n_features)) for groves in jobs]):
             growing = {at: groves for at, groves in enumerate(jobs) if sizes[at]}
             for at, grown in blocks.reduce(growing, count, split, max(sizes) * n_bins * 8).items():
                 jobs[at] = [
@@ -191,49 +191,51 @@ def _grow(
     ]
 
 
-def _n_requests(groves: Sequence[_Grove], n_features: int) -> list[int]:
+def _n_histograms(groves: Sequence[_Grove], n_features: int) -> list[int]:
     return [len(grove.open_at()) * grove.n_tried(n_features) for grove in groves]
 
 
 def _count(n_bins: int, block: Block, groves: Sequence[_Grove]) -> np.ndarray:
-    """A block's bootstrap counts by class and bin, for every request of the groves in turn.
+    """A block's bootstrap counts by class and bin, per grove, open node and tried feature.
 
     Forests on overlapping folds, or that try more and fewer features, often split alike. Counting
     by fold lets them share such a node's histograms.
     """
     asked = [grove.requests(len(block.inputs)) for grove in groves]
-    shape = 1 + max(int(block.fold.max()), *(max(grove.folds) for grove in groves)), 2, n_bins
-    found = _histograms(block, set().union(*asked), shape)
-    counts = [
-        np.reshape([found[request] for request in own], (-1, *shape))[:, grove.folds].sum(axis=1)
-        for grove, own in zip(groves, asked)
-    ]
-    return np.concatenate(counts).astype(np.int32)
-
-
-def _histograms(
-    block: Block, requests: Iterable[_Request], shape: tuple[int, int, int]
-) -> dict[_Request, np.ndarray]:
-    """Each request's bootstrap counts, flat in the ``shape`` of folds, classes and bins."""
-    cells, n_cells = block.inputs + (block.fold * 2 + block.label) * shape[-1], math.prod(shape)
-    found = {}
-    for tree, of_tree in groupby(sorted(requests), itemgetter(0)):
+    n_folds = 1 + max(int(block.fold.max()), *(max(grove.folds) for grove in groves))
+    found = _histograms(block, chain.from_iterable(asked), n_folds, n_bins)
+    counts = []
+    for grove, requests in zip(groves, asked):
+        own = [found[tree][path][one] for tree, path, tried in requests for one in tried]
+        fitted = np.bincount(grove.folds, minlength=n_folds).astype(float)
+        counts.append(fitted @ np.reshape(own, (-1, n_folds, 2 * n_bins)))
+    return np.concatenate(counts).astype(np.int32).reshape(-1, 2, n_bins)
+
+
+def _histograms(block: Block, requests: Iterable[_Request], n_folds: int, n_bins: int) -> dict:
+    """Per tree, path and feature, the bootstrap counts by fold, class and bin as a flat array."""
+    found = defaultdict(partial(defaultdict, dict))
+    for tree, path, tried in requests:
+        found[tree][path].update(dict.fromkeys(tried))
+
+    cells, n_cells = block.inputs + (block.fold * 2 + block.label) * n_bins, n_folds * 2 * n_bins
+    for tree, by_path in found.items():
         copies = bootstrap_counts(block.token, *tree)
-        for path, of_node in groupby(of_tree, itemgetter(1)):
+        for path, by_feature in by_path.items():
             here = copies > 0
             for feature, cut, above in path:
                 here &= block.inputs[feature] > cut if above else block.inputs[feature] <= cut
             (rows,) = here.nonzero()
             weights = copies.take(rows).astype(float)
-            for request in of_node:
-                found[request] = np.bincount(cells[request[-1]].take(rows), weights, n_cells)
+            for feature in by_feature:
+                by_feature[feature] = np.bincount(cells[feature].take(rows), weights, n_cells)
     return found
 
 
 def _split(n_features: int, groves: Sequence[_Grove], counts: np.ndarray) -> list[np.ndarray]:
     """Each grove's nodes, a level deeper."""
     grown = []
-    for grove, own in zip(groves, np.split(counts, np.cumsum(_n_requests(groves, n_features)))):
+    for grove, own in zip(groves, np.split(counts, np.cumsum(_n_histograms(groves, n_features)))):
         tried = grove.tried(n_features)
         histograms = own.reshape(*tried.shape, *counts.shape[1:])
         grown.append(grow_level(grove.nodes, grove.open_at(), tried, histograms, grove.criterion))
