@@ -1,6 +1,6 @@
 """Running array code over texts, a slice of bounded size at a time."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +14,8 @@ from pyspark.sql.types import DataType
 # The arrays made from texts take many times their size; this much keeps them near the CPU cache.
 SLICE_BYTES = 2**20
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text with null as empty, and with bytes that are no UTF-8 as replacement characters."""
@@ -26,7 +28,7 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 
 
 def map_texts(
-    function: Callable[..., pa.Array],
+    function: Callable[..., pa.Array | list],
     returns: str,
     *texts: Column | str,
     slice_bytes: int = SLICE_BYTES,
@@ -35,18 +37,18 @@ def map_texts(
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
+    def typed(values: pa.Array | list) -> pa.Array:
+        return pa.array(values, arrow_kind) if isinstance(values, list) else values.cast(arrow_kind)
+
     def over_texts(*batch: pa.Array) -> pa.Array:
         sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in batch)
-        found = [
-            function(*(column[rows] for column in batch)).cast(arrow_kind)
-            for rows in slices(sizes, slice_bytes)
-        ]
-        return pa.chunked_array(found, arrow_kind).combine_chunks()
+        found = (function(*(text[rows] for text in batch)) for rows in slices(sizes, slice_bytes))
+        return pa.chunked_array(map(typed, found), arrow_kind).combine_chunks()
 
     return F.arrow_udf(over_texts, kind)(*map(whole_text, texts))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Batches, limit: int) -> Batches:
     """The same rows in batches that hold about ``limit`` bytes of ``text`` at most."""
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy(), limit):

@@ -6,13 +6,12 @@ A step is a partial aggregation and a join, so no task gathers the neighbours of
 tasks contract the edges that they happen to hold together, which saves most of the rounds.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywise.llm.batches import Batches
 from staywise.sources.storage import checkpointed
 
 EDGES_PER_CONTRACTION = 1_000_000
@@ -31,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def with_component(nodes: DataFrame, components: DataFrame, node: str = "node") -> DataFrame:
-    """Set ``component`` for the nodes in a column, from the result of :func:`connected_components`."""
+    """Set ``component`` for the nodes in a column, given :func:`connected_components`."""
     found = components.select(F.col("node").alias(node), F.col("component").alias("least"))
     joined = nodes.join(found, node, "left")
     return joined.withColumn("component", F.coalesce("least", node)).drop("least")
@@ -65,7 +64,7 @@ def _are_stars(downward: DataFrame) -> bool:
 def _contracted(downward: DataFrame) -> DataFrame:
     limit = EDGES_PER_CONTRACTION
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contract(batches: Batches) -> Batches:
         held = []
         for batch in batches:
             held.append(batch)

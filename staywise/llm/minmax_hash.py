@@ -43,7 +43,7 @@ class MinMaxHash:
             raise ValueError(f"percent must be from 1 to 100, not {self.percent}")
 
     def miss_probability(self) -> float:
-        """How often two sets that are only just similar share no band; 3 in a million by default."""
+        """How often two barely similar sets share no band; 3 in a million by default."""
         return (1 - (self.percent / 100) ** (2 * self.permutations_per_band)) ** self.bands
 
     def shingles(self, text: Column | str = "text") -> Column:

@@ -7,18 +7,18 @@ pool the pieces of their unfilled sequences and pack them again. Only lengths ta
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm import ragged
-from staywise.llm.batches import ids_and_texts, per_worker, text_slices
+from staywise.llm.batches import Batches, ids_and_texts, per_worker, text_slices
 from staywise.llm.bin_packing import best_fit_decreasing, fewest_bins
 from staywise.llm.tokenizing import ENCODE_BYTES, TextEncoder
 from staywise.sources.storage import staged
@@ -46,7 +46,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """Tokenize documents, end each with ``end_id``, and cut them every ``capacity`` tokens.
 
     A piece has its ``doc_id``, its number from 0, its ``start`` in the document, its ``length`` and
-    its ``ids`` as little-endian 32-bit integers. A null or empty text is a piece of just the end id.
+    its ``ids`` as little-endian 32-bit integers. A null or empty text is just the end id.
     Repeated rows and rows without an id give pieces like any other.
     """
     encoder = per_worker(documents.sparkSession, TextEncoder, tokenizer_path)
@@ -61,7 +61,7 @@ def pack(
 ) -> Packing:
     """Place rows with a ``length`` from 1 to ``capacity`` in as few sequences as possible.
 
-    Every row is placed once and keeps its columns, but for an earlier ``sequence_id`` or ``offset``.
+    Every row is placed once and keeps its columns, but for any ``sequence_id`` or ``offset``.
     Offsets are gapless from 0, longest piece first. Equally long pieces are taken in the order in
     which they were read. Exchanges end early once a round saves no sequence.
     """
@@ -87,7 +87,7 @@ def pack(
 
 
 def sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` for attention masks."""
+    """One row per sequence: its ``ids``, and ``doc_ids`` and ``offsets`` for attention masks."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         placed.groupBy("sequence_id")
@@ -103,8 +103,8 @@ def sequences(placed: DataFrame) -> DataFrame:
 
 
 def _cut(
-    encoder: Callable[[], TextEncoder], end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    encoder: Callable[[], TextEncoder], end_id: int, capacity: int, batches: Batches
+) -> Batches:
     for batch in text_slices(batches, ENCODE_BYTES):
         ids, offsets = encoder().encode(batch["text"], end_id)
         pieces = ragged.offsets_of(-(-np.diff(offsets) // capacity))
@@ -136,9 +136,10 @@ def _close_gaps(plan: DataFrame, capacity: int, rounds: int) -> DataFrame:
         n_gaps, n_sequences = certificates.agg(F.count_if(has_gap), F.sum("n_sequences")).first()
         if n_gaps < 2 or n_sequences == before:
             break
-        turn = F.row_number().over(Window.orderBy(F.hash("partition", F.lit(round_no)), "partition"))
-        meeting = F.floor((turn - 1) / _PARTITIONS_PER_EXCHANGE).alias("meeting")
-        met = plan.join(certificates.where(has_gap).select("partition", meeting), "partition", "left")
+        turn = F.expr(f"row_number() OVER (ORDER BY hash(partition, {round_no}), partition) - 1")
+        meeting = F.floor(turn / _PARTITIONS_PER_EXCHANGE).alias("meeting")
+        invited = certificates.where(has_gap).select("partition", meeting)
+        met = plan.join(invited, "partition", "left")
         meetings = met.where("meeting IS NOT NULL").groupBy("meeting")
         settled = met.where("meeting IS NULL").drop("meeting")
         plan = staged(meetings.applyInPandas(_exchanger(capacity), _PLAN).unionByName(settled))
@@ -155,7 +156,7 @@ def _packer(capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 def _exchanger(capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def exchange(plan: pd.DataFrame) -> pd.DataFrame:
-        """Repack the unfilled bins of a few partitions and deal them out again, if that saves any."""
+        """Repack the unfilled bins of a few partitions and deal them out, if that saves any."""
         plan = plan.drop(columns="meeting")
         unfilled = plan.groupby(["partition", "bin"])["length"].transform("sum") < capacity
         pool = _packed(plan[unfilled], capacity)
@@ -176,7 +177,7 @@ def _packed(items: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 
 def _certified(items: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """One partition's packed items with their bins numbered from 0, their offsets and their bound."""
+    """A partition's packed items with their bins numbered from 0, their offsets and its bound."""
     items = items.sort_values(["bin", "length", "item"], ascending=[True, False, True])
     bins = items.groupby("bin")
     return items.assign(

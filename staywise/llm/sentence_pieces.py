@@ -166,7 +166,7 @@ class SentencePieces:
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; empty for a null or empty one.
 
-        Control ids vanish, a null or foreign id reads as the unknown one, and stray bytes as U+FFFD.
+        Control ids vanish, a null or foreign id reads as unknown, and stray bytes as U+FFFD.
         A text comes back as it was unless the model normalises it or it holds U+2581, a space here.
         """
         codec = self._codec
@@ -178,7 +178,7 @@ class SentencePieces:
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:
-    """The library does not tell a model's type, but only a unigram model can rank several splits."""
+    """The library does not tell a model's type, but only a unigram model ranks its splits."""
     try:
         return bool(model.nbest_encode_as_ids("a", 2))
     except RuntimeError:

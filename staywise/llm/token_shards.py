@@ -11,7 +11,7 @@ The table ``parts`` gives the tokens before each range. It is written last and c
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm import ragged
-from staywise.llm.batches import ids_and_texts, per_worker, slices, text_slices
+from staywise.llm.batches import Batches, ids_and_texts, per_worker, slices, text_slices
 from staywise.llm.tokenizing import ENCODE_BYTES, TextEncoder
 from staywise.llm.wavelet import BitPlane, WaveletMatrix
 from staywise.operators.joins import lookup, shuffle_partitions
@@ -40,8 +40,6 @@ _SHARD = (
 )
 _TOKENS_PER_BATCH = 2**19
 
-Batches = Iterator[pa.RecordBatch]
-
 
 class Shard(NamedTuple):
     """Consecutive documents: their ids, where each begins, and all their tokens."""
@@ -105,7 +103,8 @@ class TokenCorpus:
         """
         spark, rows = documents.sparkSession, ids_and_texts(documents)
         n_parts = max(shuffle_partitions(rows), math.ceil(rows.count() / DOCUMENTS_PER_PART))
-        build = partial(_build, per_worker(spark, TextEncoder, tokenizer_path), end_id, shard_tokens)
+        encoder = per_worker(spark, TextEncoder, tokenizer_path)
+        build = partial(_build, encoder, end_id, shard_tokens)
         order = ("doc_id", F.xxhash64("text"))
         ordered = rows.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
         ordered.mapInArrow(build, _SHARD).write.option("maxRecordsPerFile", 1).parquet(
@@ -125,10 +124,11 @@ class TokenCorpus:
 
     def count(self, tokens: Sequence[int], start: int = 0, stop: int = 2**62) -> DataFrame:
         """How often each token occurs from position ``start`` to before ``stop``."""
+        wanted = np.unique(np.array(tokens, dtype=np.int32))
 
         def count(shard: Shard, first: int) -> Batches:
-            found = {t: shard.tokens.count(t, start - first, stop - first) for t in tokens}
-            yield pa.record_batch({"token": np.int32(list(found)), "n": np.int64([*found.values()])})
+            found = [shard.tokens.count(token, start - first, stop - first) for token in wanted]
+            yield pa.record_batch({"token": wanted, "n": pa.array(found, pa.int64())})
 
         counts = self._from_shards(count, "token int, n long")
         return counts.groupBy("token").agg(F.sum("n").alias("n"))
@@ -184,7 +184,7 @@ def _build(
 
 
 def _encode(
-    encoder: Callable[[], TextEncoder], end_id: int, batches: Iterable[pa.RecordBatch]
+    encoder: Callable[[], TextEncoder], end_id: int, batches: Batches
 ) -> Iterator[_Encoded]:
     start = 0
     for batch in text_slices(batches, ENCODE_BYTES):

@@ -7,6 +7,7 @@ read, counted or found with one rank or select per plane.
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import product
 from typing import Self
 
 import numpy as np
@@ -23,7 +24,8 @@ class BitPlane:
 
     def __init__(self, packed: bytes):
         self.packed = packed
-        self._blocks = np.frombuffer(packed, "<u8").reshape(-1, _WORDS_PER_BLOCK)
+        self._bytes = np.frombuffer(packed, np.uint8)
+        self._blocks = self._bytes.view("<u8").reshape(-1, _WORDS_PER_BLOCK)
 
     @classmethod
     def of(cls, bits: np.ndarray) -> Self:
@@ -38,11 +40,11 @@ class BitPlane:
 
     def unpacked(self, length: int) -> np.ndarray:
         """The first ``length`` bits as booleans."""
-        return np.unpackbits(self._blocks.view(np.uint8), count=length, bitorder="little").view(bool)
+        return np.unpackbits(self._bytes, count=length, bitorder="little").view(bool)
 
     def bits_at(self, positions: np.ndarray) -> np.ndarray:
         """The bit at each position."""
-        return np.frombuffer(self.packed, np.uint8)[positions >> 3] >> (positions & 7) & 1
+        return self._bytes[positions >> 3] >> (positions & 7) & 1
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
@@ -86,9 +88,8 @@ class WaveletMatrix:
         for shift in reversed(range(max(len(alphabet) - 1, 0).bit_length())):
             bits = codes & 1 << shift != 0
             planes.append(BitPlane.of(bits))
-            codes = np.concatenate(
-                [codes[run].compress(side[run]) for side in (~bits, bits) for run in _runs(len(ids))]
-            )
+            parts = product((~bits, bits), _runs(len(ids)))
+            codes = np.concatenate([codes[run].compress(side[run]) for side, run in parts])
         return cls(len(ids), alphabet.astype(np.int32), planes)
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -118,16 +119,17 @@ class WaveletMatrix:
             bits = plane.unpacked(self.length)
             codes[self._zeros(plane) :] |= 1 << shift
             waiting, codes = codes, np.empty_like(codes)
-            for side in (~bits, bits):
-                for run in _runs(self.length):
-                    (places,) = side[run].nonzero()
-                    codes[run][places], waiting = waiting[: len(places)], waiting[len(places) :]
+            for side, run in product((~bits, bits), _runs(self.length)):
+                (places,) = side[run].nonzero()
+                codes[run][places], waiting = waiting[: len(places)], waiting[len(places) :]
         return self.alphabet[codes]
 
     def _zeros(self, plane: BitPlane) -> int:
         return self.length - int(plane.rank(np.array([self.length]))[0])
 
-    def _descend(self, plane: BitPlane, bits: np.ndarray | int, positions: np.ndarray) -> np.ndarray:
+    def _descend(
+        self, plane: BitPlane, bits: np.ndarray | int, positions: np.ndarray
+    ) -> np.ndarray:
         """Where tokens with these bits stand in the next plane."""
         ones = plane.rank(positions)
         return np.where(bits, self._zeros(plane) + ones, positions - ones)
