@@ -2,16 +2,20 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.llm import packing
 from staywise.llm.batches import whole_text
+from staywise.llm.labelled import in_fold
 from staywise.llm.minmax_hash import MinMaxHash
 from staywise.llm.near_duplicates import near_duplicates
+from staywise.llm.quality_discriminant import QualityDiscriminant
+from staywise.llm.quality_rules import QualityRules
 from staywise.llm.sentence_pieces import SentencePieces
 from staywise.llm.token_shards import TokenCorpus
 from staywise.llm.tokenizing import tokenizer_file
+from staywise.llm.toxicity import ToxicityClassifier
 from staywise.sources.storage import Store
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -57,7 +61,7 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share four fifths of their word pairs, and keep one of each group."""
+    """Group documents that share four fifths of their word pairs, and keep one of each group."""
     return near_duplicates(read_documents(spark, data_dir), MinMaxHash(shingle_words=2))
 
 
@@ -69,3 +73,33 @@ def sentence_piece_ids(
     encoded = read_documents(spark, data_dir).select("doc_id", "text", pieces.encode().alias("ids"))
     round_trip = (pieces.decode("ids") == whole_text()).alias("round_trip")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words, symbols and repetitions, and judge it by rules and a model."""
+    tables = Store(spark, data_dir)
+    rules = QualityRules.fit(tables.read("documents"), tables.read("labels"))
+    return rules.judge(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, with the labels of a third held out for evaluation."""
+    return _held_out_scores(spark, data_dir, QualityDiscriminant, in_fold(3, 1))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, with the labels of a fifth held out for evaluation."""
+    return _held_out_scores(spark, data_dir, ToxicityClassifier, in_fold(5, 0))
+
+
+def _held_out_scores(
+    spark: SparkSession,
+    data_dir: str,
+    classifier: type[QualityDiscriminant | ToxicityClassifier],
+    held_out: Column,
+) -> DataFrame:
+    tables = Store(spark, data_dir)
+    model = classifier.fit(tables.read("documents"), tables.read("labels").where(~held_out))
+    documents = read_documents(spark, data_dir)
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
