@@ -113,11 +113,12 @@ class PieceCodec:
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The texts of lists of ids."""
         texts = []
-        for rows in slices(id_lists.value_lengths().fill_null(0).to_numpy(), _IDS_PER_SLICE):
-            ids, offsets = ragged.from_lists(id_lists[rows])
+        lengths = id_lists.value_lengths().fill_null(0).to_numpy()
+        for rows in slices(lengths, _IDS_PER_SLICE):
+            ids = id_lists[rows].flatten().fill_null(-1).to_numpy()
             known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unk_id())
-            data, ends = ragged.from_binary(self._surfaces.take(known.astype(np.int32)))
-            joined = ragged.to_binary(data, ends[offsets]).to_pylist()
+            data, ends = ragged.from_binary(self._surfaces.take(known))
+            joined = ragged.to_binary(data, ends[ragged.offsets_of(lengths[rows])]).to_pylist()
             decoded = (raw.decode(errors="replace") for raw in joined)
             texts.append([text.removeprefix(self._added_prefix) for text in decoded])
         return pa.chunked_array(texts, pa.string()).combine_chunks()
