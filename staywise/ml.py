@@ -29,7 +29,7 @@ from staywise.models import families, training
 from staywise.operators import cleaning, importance
 from staywise.operators.encoding import INPUTS, Encoder
 from staywise.settings import SCREENING_FOREST
-from staywise.sources.storage import Store
+from staywise.sources.storage import Store, staged
 
 
 class _Saveable(DefaultParamsReadable, DefaultParamsWritable):
@@ -79,8 +79,9 @@ class FeatureEncoderModel(Model, _TableBacked):
         self.encoder.save(store)
 
     def load_tables(self, store: Store) -> None:
-        """Read the codes and the scaling back."""
-        self.encoder = Encoder.load(store)
+        """Read the scaling back, and copy the codes: saving to the same path would delete them."""
+        saved = Encoder.load(store)
+        self.encoder = Encoder(saved.features, staged(saved.codes))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.encoder.with_inputs(dataset).drop("n_unseen")

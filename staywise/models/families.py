@@ -106,13 +106,14 @@ def with_scores(
 
 
 def save_model(store: Store, model_type: str, model: Model) -> None:
-    """Replace the model in ``store``, together with its feature order."""
-    store.write(family(model_type).table, model.to_table(store.spark).coalesce(1))
-    store.write_feature_list(_FEATURE_LIST, model.features)
+    """Replace the model in ``store`` and its feature order, both or neither."""
+    with store.new_version() as version:
+        version.write(family(model_type).table, model.to_table(store.spark).coalesce(1))
+        version.write_feature_list(_FEATURE_LIST, model.features)
 
 
 def load_model(store: Store, model_type: str) -> Model:
     """Read back what :func:`save_model` stored."""
-    chosen = family(model_type)
-    features = store.read_feature_list(_FEATURE_LIST)
-    return chosen.from_table(store.read_finished(chosen.table), features)
+    chosen, version = family(model_type), store.current_version()
+    features = version.read_feature_list(_FEATURE_LIST)
+    return chosen.from_table(version.read_finished(chosen.table), features)

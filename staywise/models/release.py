@@ -32,6 +32,7 @@ class Release:
 
         By default these are the models that the release lists, or else the three usual ones.
         """
+        store = store.current_version()
         if model_types is None and store.finished(_MODEL_LIST):
             model_types = [kind for _, kind in sorted(store.read(_MODEL_LIST).collect())]
         elif model_types is None:
@@ -46,15 +47,16 @@ class Release:
         return cls(encoder, models)
 
     def save(self, store: Store) -> None:
-        """Replace the release in ``store``."""
-        self.encoder.save(store)
+        """Replace the release in ``store``. Until the new one is complete, the old one loads."""
         tables: dict[str, list[DataFrame]] = {}
         for model_type, model in self.models.items():
             tables.setdefault(family(model_type).table, []).append(model.to_table(store.spark))
-        for name, parts in tables.items():
-            store.write(name, reduce(DataFrame.unionByName, parts).coalesce(1))
-        listed = enumerate(self.models, start=1)
-        store.write_rows(_MODEL_LIST, listed, "slot int, model_type string")
+        with store.new_version() as version:
+            self.encoder.write_tables(version)
+            for name, parts in tables.items():
+                version.write(name, reduce(DataFrame.unionByName, parts).coalesce(1))
+            listed = enumerate(self.models, start=1)
+            version.write_rows(_MODEL_LIST, listed, "slot int, model_type string")
 
     @property
     def score_columns(self) -> dict[str, str]:
@@ -73,5 +75,6 @@ class Release:
 
 def saved_importance(store: Store) -> DataFrame:
     """The importance of each of a stored release's features in its forest."""
+    store = store.current_version()
     forest = store.read(NODES_TABLE).where(F.col("model_type") == "RF")
     return forest_importance(forest, [feature.name for feature in load_features(store)])

@@ -175,10 +175,16 @@ class Encoder:
     @classmethod
     def load(cls, store: Store) -> Self:
         """Read an encoder back; no training data is needed."""
-        return cls(load_features(store), store.read(CODES_TABLE))
+        version = store.current_version()
+        return cls(load_features(version), version.read(CODES_TABLE))
 
     def save(self, store: Store) -> None:
-        """Replace the stored codes, scaling and feature order."""
+        """Replace the stored codes, scaling and feature order, all of them or none."""
+        with store.new_version() as version:
+            self.write_tables(version)
+
+    def write_tables(self, store: Store) -> None:
+        """Write the codes, scaling and feature order into a version that the caller completes."""
         store.write(CODES_TABLE, self.codes)
         slots = enumerate(self.features, start=1)
         rows = [(name, slot, *fitted) for slot, (name, *fitted) in slots]
@@ -273,7 +279,8 @@ class Encoder:
 
 def load_features(store: Store) -> list[Feature]:
     """The stored model inputs in their order."""
-    rows = store.read(_FEATURES_TABLE).select("slot", "feature", "kind", "center", "spread")
+    table = store.current_version().read(_FEATURES_TABLE)
+    rows = table.select("slot", "feature", "kind", "center", "spread")
     return [Feature(*fields) for _, *fields in sorted(rows.collect())]
 
 

@@ -20,7 +20,7 @@ def evaluate_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, release_dir: str | None = None
 ) -> DataFrame:
     """Write all reports on the saved models, and return their Gini on each split."""
-    saved = Store(spark, release_dir or data_dir)
+    saved = Store(spark, release_dir or data_dir).current_version()
     return stages.write_reports(
         Store.for_output(spark, out_dir),
         inputs.read_split(spark, data_dir),
@@ -82,6 +82,6 @@ def saved_codes_against_current(
     spark: SparkSession, data_dir: str, release_dir: str | None = None
 ) -> DataFrame:
     """Compare the saved category codes with freshly fitted ones, to see whether they are stale."""
-    saved = Store(spark, release_dir or data_dir).read(encoding.CODES_TABLE)
+    saved = Store(spark, release_dir or data_dir).current_version().read(encoding.CODES_TABLE)
     fresh = encoding.target_codes(inputs.read_training_rows(spark, data_dir, CATEGORICAL))
     return encoding.compare_codes(saved, fresh)

@@ -25,7 +25,7 @@ def prune_trivial_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, release_dir: str | None = None
 ) -> DataFrame:
     """Store both splits with the saved forest's non-trivial features; give a row per value."""
-    saved = Store(spark, release_dir or data_dir)
+    saved = Store(spark, release_dir or data_dir).current_version()
     trivial = importance.trivial_features(saved_forest_importance(spark, saved.root))
     kept = [feature.name for feature in load_features(saved) if feature.name not in trivial]
     out = Store.for_output(spark, out_dir)

@@ -1,9 +1,10 @@
 """Folders of named tables, and intermediate results that survive the loss of an executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -19,6 +20,9 @@ from staywise.sources.schemas import SCHEMAS
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _BATCH = "batch_id"
+_VERSION = "version-"
+_COMMITTED = "_COMMITTED"
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 class UnfinishedTableError(RuntimeError):
@@ -46,6 +50,24 @@ class Store:
         """The store in a subfolder."""
         return type(self)(self.spark, f"{self.root}/{name}")
 
+    @contextmanager
+    def new_version(self) -> Iterator[Self]:
+        """A new subfolder for tables that belong together, which counts once the block has ended.
+
+        Earlier versions are not touched, so a stop at any point leaves the last one in force.
+        """
+        folders = [found.getPath().getName() for found in self._glob(f"{_VERSION}[0-9]*")]
+        last = max((int(name.removeprefix(_VERSION)) for name in folders), default=0)
+        version = self.folder(f"{_VERSION}{last + 1:06d}")
+        yield version
+        version.write_note(_COMMITTED, "")
+
+    def current_version(self) -> Self:
+        """The last completed :meth:`new_version`, or this folder itself if it has none."""
+        markers = self._glob(f"{_VERSION}*/{_COMMITTED}")
+        names = [marker.getPath().getParent().getName() for marker in markers]
+        return self.folder(max(names)) if names else self
+
     def read(self, *names: str) -> DataFrame:
         """Read a table, whoever wrote it, or several that have the same columns as one."""
         return self.spark.read.parquet(*map(self._path, names))
@@ -58,10 +80,20 @@ class Store:
 
     def finished(self, pattern: str) -> list[str]:
         """Base names of the completely written tables whose name matches a glob pattern."""
-        marker, files = _locate(self.spark, f"{self._path(pattern)}/_SUCCESS")
-        tables = [found.getPath().getParent() for found in files.globStatus(marker) or ()]
+        tables = [done.getPath().getParent() for done in self._glob(f"{pattern}.parquet/_SUCCESS")]
         return sorted(table.getName().removesuffix(".parquet") for table in tables)
 
+    def identity(self, name: str) -> str:
+        """The random id that a write puts in its files' names; empty for an unfinished table."""
+        if not self.finished(name):
+            return ""
+        path, files = _locate(self.spark, self._path(name))
+        listed = files.listFiles(path, True)
+        while listed.hasNext():
+            if found := _WRITE_ID.match(listed.next().getPath().getName()):
+                return found[1]
+        return "no files"
+
     def size(self, name: str) -> int:
         """The bytes that a table takes in storage."""
         path, files = _locate(self.spark, self._path(name))
@@ -110,9 +142,27 @@ class Store:
         """Read an ordered list of feature names."""
         return [feature for _, feature in sorted(self.read_finished(name).collect())]
 
+    def write_note(self, name: str, text: str) -> None:
+        """Replace a short text file, without the cost of a Spark job."""
+        path, files = _locate(self.spark, f"{self.root}/{name}")
+        with closing(files.create(path, True)) as stream:
+            stream.write(text.encode())
+
+    def read_note(self, name: str) -> str:
+        """The text of a note; empty if there is none."""
+        path, files = _locate(self.spark, f"{self.root}/{name}")
+        if not files.exists(path):
+            return ""
+        with closing(files.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def _glob(self, pattern: str) -> list[JavaObject]:
+        path, files = _locate(self.spark, f"{self.root}/{pattern}")
+        return list(files.globStatus(path) or ())
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow lets Spark plan with its true size."""
@@ -124,7 +174,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may leave it unset and gets a temporary folder.
+    Only a session that runs on one machine may leave it unset. It gets a temporary folder, which is
+    removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -132,6 +183,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {_CHECKPOINT_DIR} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="staywise-")
+        _make_until_exit(spark, f"file:{folder}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -149,9 +201,7 @@ def staged(table: DataFrame) -> DataFrame:
     The table gets a new folder of its own, which is removed when the application ends.
     """
     scratch = Store.scratch(table.sparkSession)
-    folder, files = _locate(scratch.spark, scratch.root)
-    files.mkdirs(folder)
-    files.deleteOnExit(folder)
+    _make_until_exit(scratch.spark, scratch.root)
     return scratch.write("staged", table)
 
 
@@ -165,6 +215,12 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def _make_until_exit(spark: SparkSession, new_folder: str) -> None:
+    folder, files = _locate(spark, new_folder)
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """A Hadoop path and its file system, for which PySpark has no API of its own."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

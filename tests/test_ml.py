@@ -22,12 +22,13 @@ def vectors(raw):
     return Pipeline(stages=stages).fit(raw).transform(raw).where("churn IS NOT NULL").cache()
 
 
-def test_saved_stages_score_raw_rows_as_before(spark, raw, small_dir, tmp_path):
+def test_stages_saved_over_themselves_score_raw_rows_as_before(spark, raw, small_dir, tmp_path):
     screen = ml.FeatureScreen({"n_estimators": 30}, threshold=0.9)
     classifier = ml.ChurnClassifier("RF", {"n_estimators": 10})
     stages = [ml.AccountCleaner(), ml.FeatureEncoder(), screen, classifier]
     fitted = Pipeline(stages=stages).fit(raw)
     fitted.save(str(tmp_path / "stages"))
+    PipelineModel.load(str(tmp_path / "stages")).write().overwrite().save(str(tmp_path / "stages"))
 
     feed = Store(spark, small_dir).read("account_feed")
     before, after = (
