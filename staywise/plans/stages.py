@@ -1,7 +1,8 @@
 """The stages from raw customers to evaluated models.
 
 All stages work on one store. Each replaces its own tables there and reads only finished tables of
-the stages before it, so a stopped run continues with the stage that did not finish.
+the stages before it. A stage that finishes is stamped with the identity of the tables it started
+from, so a run continues with the first stage that did not finish or whose input has changed since.
 
     load_exports  accounts, rejected_lines
     clean         cleaned, malformed_totals
@@ -12,7 +13,9 @@ the stages before it, so a stopped run continues with the stage that did not fin
     evaluate      release/, the Gini, gains and segment reports
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -41,7 +44,18 @@ from staywise.sources import exports
 from staywise.sources.storage import Store, UnfinishedTableError, cached, checkpointed
 
 _CUTOFFS_SCHEMA = "label int, seed bigint, draw bigint, ticket string, key string"
-_LAST_BEGUN = "last_stage_begun"
+_BEGUN = "begun"
+
+
+def _modelling_stage[R](stage: Callable[..., R]) -> Callable[..., R]:
+    """Stamp every run of a stage that takes a store and settings."""
+
+    @wraps(stage)
+    def stamped(store: Store, settings: Settings = DEFAULTS, *args: Any, **kwargs: Any) -> R:
+        with _stamping(store, stage.__name__, settings):
+            return stage(store, settings, *args, **kwargs)
+
+    return stamped
 
 
 def load_exports(store: Store, files: DataFrame) -> DataFrame:
@@ -55,14 +69,17 @@ def clean(store: Store, raw: DataFrame | None = None) -> DataFrame:
     """Clean ``raw``, or else the loaded exports, and quarantine rows with a malformed total."""
     if raw is None:
         raw = store.read_finished("accounts").drop("file_id", "line_no")
-    _, cleaned = concurrently(
-        store.spark,
-        lambda: store.write("malformed_totals", cleaning.malformed_totals(raw)),
-        lambda: store.write("cleaned", cleaning.clean(raw)),
-    )
-    return cleaned
+    malformed, cleaned = cleaning.malformed_totals(raw), cleaning.clean(raw)
+    with _stamping(store, "clean", DEFAULTS):
+        _, stored = concurrently(
+            store.spark,
+            lambda: store.write("malformed_totals", malformed),
+            lambda: store.write("cleaned", cleaned),
+        )
+    return stored
 
 
+@_modelling_stage
 def encode(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Validate and split the cleaned table, fit the transform to the training rows and apply it."""
     cleaned = store.read_finished("cleaned")
@@ -92,6 +109,7 @@ def encode(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     return encoded
 
 
+@_modelling_stage
 def select(
     store: Store, settings: Settings = DEFAULTS, encoded: DataFrame | None = None
 ) -> DataFrame:
@@ -118,6 +136,7 @@ def prune(store: Store, encoded: DataFrame, kept: Sequence[str]) -> DataFrame:
     return store.write("pruned", encoded.select(*ROW_COLUMNS, *kept), partition_by=SPLIT)
 
 
+@_modelling_stage
 def search(
     store: Store, settings: Settings = DEFAULTS, encoded: DataFrame | None = None
 ) -> list[Search]:
@@ -142,6 +161,7 @@ def saved_searches(store: Store, settings: Settings = DEFAULTS) -> list[Search]:
     return [Search.load(_search_store(store, settings, kind)) for kind in settings.model_types]
 
 
+@_modelling_stage
 def refit(
     store: Store,
     settings: Settings = DEFAULTS,
@@ -210,23 +230,29 @@ MODELLING_STAGES = {stage.__name__: stage for stage in (encode, select, search,
 def run_from(first: str, store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the named modelling stage and all after it; return the result of :func:`evaluate`.
 
-    A stage that was stopped cannot be skipped, as its tables may be partly those of an older run.
+    A stage that was stopped, or whose input has changed since it ran, cannot be skipped.
     """
     names = list(MODELLING_STAGES)
     if first not in names:
         raise ValueError(f"unknown stage {first!r}; choose from {', '.join(names)}")
-    reached = _last_begun(store)
-    if reached is not None and names.index(first) > names.index(reached):
-        raise UnfinishedTableError(f"the stage {reached} was begun but never completed")
+    for name in ["clean", *names[: names.index(first)]]:
+        if fault := _why_stale(store, name, settings):
+            raise UnfinishedTableError(f"the stage {name} {fault}")
     for name in names[names.index(first) :]:
-        store.write_rows(_LAST_BEGUN, [(name,)], "stage string")
         result = MODELLING_STAGES[name](store, settings)
     return result
 
 
 def resume(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
-    """:func:`run_from` the stage in which the last run stopped."""
-    return run_from(_last_begun(store) or "encode", store, settings)
+    """:func:`run_from` the first stage that is unfinished or out of date.
+
+    Newly loaded exports are cleaned first. A stopped cleaning is refused, as only its caller knows
+    which table it was reading.
+    """
+    if store.read_note("stamps/clean") not in (_BEGUN, _input_identity(store, "clean", settings)):
+        clean(store)
+    stale = (name for name in MODELLING_STAGES if _why_stale(store, name, settings))
+    return run_from(next(stale, "evaluate"), store, settings)
 
 
 def write_reports(
@@ -269,8 +295,40 @@ def model_store(store: Store, settings: Settings, model_type: str) -> Store:
     return store.folder("models").folder(settings.model_name(model_type))
 
 
-def _last_begun(store: Store) -> str | None:
-    return store.read(_LAST_BEGUN).first().stage if store.finished(_LAST_BEGUN) else None
+def _input_identity(store: Store, stage: str, settings: Settings) -> str:
+    """The identity of the tables that a stage would start from now."""
+    searches = map(settings.search_name, settings.model_types)
+    tables = {
+        "clean": ["accounts"],
+        "encode": ["cleaned"],
+        "select": ["encoded"],
+        "search": ["pruned"],
+        "refit": [f"searches/{name}/fold_scores" for name in searches],
+    }
+    return " ".join(map(store.identity, tables.get(stage, [])))
+
+
+def _stamp_name(stage: str, settings: Settings) -> str:
+    """Each version of the settings keeps searches and models of its own."""
+    own = stage in ("search", "refit")
+    return f"stamps/{settings.version}_{stage}" if own else f"stamps/{stage}"
+
+
+@contextmanager
+def _stamping(store: Store, stage: str, settings: Settings) -> Iterator[None]:
+    started_from = _input_identity(store, stage, settings)
+    store.write_note(_stamp_name(stage, settings), _BEGUN)
+    yield
+    store.write_note(_stamp_name(stage, settings), started_from)
+
+
+def _why_stale(store: Store, stage: str, settings: Settings) -> str | None:
+    stamp = store.read_note(_stamp_name(stage, settings))
+    if stamp == _BEGUN:
+        return "was begun but never completed"
+    if stamp != _input_identity(store, stage, settings):
+        return "has not run on its present input"
+    return None
 
 
 def _screen(training: TrainingSet, settings: Settings) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import pytest
 
+from staywise.models import families
 from staywise.models.release import Release
+from staywise.operators import cleaning
 from staywise.plans import stages
 from staywise.settings import Settings
 from staywise.sources.storage import Store, UnfinishedTableError
@@ -41,7 +43,7 @@ def test_a_stopped_stage_cannot_be_skipped_and_is_where_a_run_resumes(run, monke
         raise RuntimeError("stopped on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
-        patch.setitem(stages.MODELLING_STAGES, "refit", stop)
+        patch.setattr(families, "save_model", stop)
         stages.run_from("refit", store, SETTINGS)
     with pytest.raises(UnfinishedTableError, match="refit was begun but never completed"):
         stages.run_from("evaluate", store, SETTINGS)
@@ -50,6 +52,28 @@ def test_a_stopped_stage_cannot_be_skipped_and_is_where_a_run_resumes(run, monke
     assert sorted(stages.resume(store, SETTINGS).collect()) == sorted(summary)
 
 
+def test_a_finished_run_resumes_on_new_data_and_no_stale_stage_is_skipped(run, only_text):
+    store, _ = run
+    store.write("cleaned", only_text.limit(500))
+    with pytest.raises(UnfinishedTableError, match="encode has not run on its present input"):
+        stages.run_from("evaluate", store, SETTINGS)
+    stages.encode(store, SETTINGS)
+    with pytest.raises(UnfinishedTableError, match="select has not run on its present input"):
+        stages.run_from("refit", store, SETTINGS)
+    summary = stages.resume(store, SETTINGS).collect()
+    assert {row.train_test: row.n_rows for row in summary} == {"train": 400, "test": 100}
+
+
+def test_newly_loaded_exports_are_cleaned_on_resuming(spark, store, awkward_dir, monkeypatch):
+    monkeypatch.setattr(stages, "run_from", lambda name, *_: (name, store.read("cleaned").count()))
+    files = Store(spark, awkward_dir).read("account_exports")
+    stages.load_exports(store, files.limit(0))
+    stages.clean(store)
+    assert stages.resume(store) == ("encode", 0)
+    loaded = stages.load_exports(store, files)
+    assert stages.resume(store) == ("encode", cleaning.clean(loaded).count())
+
+
 def test_models_from_before_the_last_feature_selection_are_not_evaluated(run):
     store, _ = run
     store.write_feature_list("kept_features", ["value"])
