@@ -73,11 +73,11 @@ def upsert_current_scores(
     release_dir: str | None = None,
     n_deliveries: int = 2,
 ) -> DataFrame:
-    """Start a table of current scores from the customers, and merge the feed in as it arrived."""
+    """Merge the customers, and then the feed as it arrived, into the table of current scores."""
     release = Release.load(Store(spark, release_dir or data_dir), [SERVED_MODEL])
     table = current.score_table(Store.for_output(spark, out_dir))
     known = release.score(inputs.read_valid_accounts(spark, data_dir))
-    table.publish(current.starting_scores(known, SERVED_SCORE))
+    table.upsert(current.starting_scores(known, SERVED_SCORE))
 
     snapshots = inputs.read_snapshots(spark, data_dir)
     arrival = F.unix_micros("received_at")
@@ -85,7 +85,9 @@ def upsert_current_scores(
     bounds = [first + (last + 1 - first) * at // n_deliveries for at in range(n_deliveries + 1)]
     scored = release.score(snapshots)
     for start, end in pairwise(bounds):
-        delivery = scored.where(arrival.between(start, end - 1))
+        # A range of the column itself reaches the scan, which then skips the other deliveries.
+        moments = (F.timestamp_micros(F.lit(moment)) for moment in (start, end - 1))
+        delivery = scored.where(F.col("received_at").between(*moments))
         table.upsert(current.delivered_scores(delivery, SERVED_SCORE))
     table.compact()
     return current.with_origin(table.read()).select(KEY, SNAPSHOT, SERVED_SCORE, "origin")

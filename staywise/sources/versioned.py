@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from staywise.sources.storage import Store, UnfinishedTableError
 
 _MAX_CHANGE_SETS = 100
+_LAST_WHOLE = "_last_whole"
 
 
 @dataclass(frozen=True)
@@ -17,7 +18,7 @@ class VersionedTable:
     ``merge`` reduces any mixture of rows to one per key, whatever their order and however often
     each occurs. An update never touches a finished version, so a stop in the middle of it leaves
     the previous table readable. One job at a time may write. Versions before the last whole one
-    are not read again, and are left for the storage's own retention rules to expire.
+    are neither read nor listed again, and are left for the storage's retention rules to expire.
     """
 
     store: Store
@@ -33,7 +34,9 @@ class VersionedTable:
 
     def publish(self, table: DataFrame) -> None:
         """Replace the whole table. The new one may be derived from the previous one."""
-        self.store.write(self._next_name("whole"), table)
+        name = self._next_name("whole")
+        self.store.write(name, table)
+        self.store.write_note(_LAST_WHOLE, name)
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` into the table, at a cost that follows their size and not the table's.
@@ -54,11 +57,22 @@ class VersionedTable:
             self.publish(self.read())
 
     def _current_parts(self) -> list[str]:
-        """The last whole version and the changes since."""
-        names = self.store.finished("v*")
+        """The last whole version and the changes since.
+
+        They are sought by number from the whole version that a note names. The note may lag or be
+        lost, and only then are all versions listed.
+        """
+        names = self.store.finished(self.store.read_note(_LAST_WHOLE)) or self.store.finished("v*")
+        while names and (following := self.store.finished(_after(names, "{whole,changes}"))):
+            names += following
         last_whole = max((name for name in names if name.endswith("whole")), default="")
         return [name for name in names if name >= last_whole]
 
     def _next_name(self, kind: str) -> str:
-        numbers = (int(name[1:].partition("-")[0]) for name in self.store.finished("v*"))
-        return f"v{max(numbers, default=0) + 1:09d}-{kind}"
+        return _after(self._current_parts(), kind)
+
+
+def _after(names: list[str], kind: str) -> str:
+    """The name of the version that follows the last of these."""
+    last = int(names[-1][1:].partition("-")[0]) if names else 0
+    return f"v{last + 1:09d}-{kind}"

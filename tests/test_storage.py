@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from staywise.plans import preparation, stages
+from staywise.plans import preparation, scoring, scoring_sql, stages
 from staywise.sources import versioned
 from staywise.sources.csv_files import read_csv
 from staywise.sources.storage import Store, UnfinishedTableError, shared_folder, small_frame, staged
 from staywise.sources.versioned import VersionedTable
-from tests.support import rows_of, session_setting
+from tests.support import assert_same_rows, rows_of, run_sql, session_setting
 
 
 def failing(table):
@@ -85,6 +85,32 @@ def test_a_failed_upsert_leaves_the_previous_table_readable(spark, store):
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 1)]
 
 
+def test_an_upsert_lists_no_old_version_but_can_do_without_its_note(spark, store, monkeypatch):
+    table, sought = VersionedTable(store), []
+    for size in range(1, 4):
+        table.publish(spark.range(size))
+
+    def finished(self, pattern, original=Store.finished):
+        sought.extend(found := original(self, pattern))
+        return found
+
+    monkeypatch.setattr(Store, "finished", finished)
+    table.upsert(spark.range(5))
+    assert min(sought) == "v000000003-whole"
+    for lagging in ("", "v000000001-whole"):
+        store.write_note("_last_whole", lagging)
+        assert table.read().count() == 5
+
+
+def test_two_calls_with_different_deliveries_equal_one_call_with_both(spark, store, awkward_dir):
+    given, inputs = Store(spark, awkward_dir), store.folder("inputs")
+    inputs.write("accounts", given.read("accounts"))
+    for half in (0, 1):
+        inputs.write("account_feed", given.read("account_feed").where(f"snapshot_id % 2 = {half}"))
+        found = scoring.upsert_current_scores(spark, inputs.root, store.root, awkward_dir)
+    assert_same_rows(found, run_sql(scoring_sql.CURRENT_SCORES, awkward_dir))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:")).as_uri()
     assert all(path.startswith(folder) for path in staged(spark.range(9)).inputFiles())
