@@ -1,7 +1,7 @@
 """Exact ranks, running totals and quantiles that never sort a whole group in one task.
 
 Values are dealt into ordered buckets. Work within a bucket runs in parallel, and only the buckets'
-totals are accumulated across them. The bucket edges come from a sketch, but they only balance the
+totals are accumulated across them. The bucket edges come from a sample, but they only balance the
 tasks: any edges give the same result.
 """
 
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,20 +27,16 @@ BUCKET = "_bucket"
 
 _BUCKETS_PER_TASK = 4
 _MAX_BUCKETS = 20_000
-
-
-def sketch(value: Column | str, shares: Iterable[float], accuracy: int) -> Column:
-    """Aggregate: an array of quantiles whose ranks are off by at most 1 / ``accuracy`` of all."""
-    listed = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
-    return F.percentile_approx(value, listed, accuracy)
+_SAMPLES_PER_BUCKET = 100
 
 
 def bucket_edges(table: DataFrame, value: Column | str) -> list[float]:
-    """Edges that cut ``value`` into a few buckets per shuffle task."""
+    """Edges that cut ``value`` into a few buckets per shuffle task, from a sample of fixed size."""
     count = min(_BUCKETS_PER_TASK * shuffle_partitions(table), _MAX_BUCKETS)
-    values = table.select(value).toDF("x").select(finite(F.col("x")).alias("x"))
-    (edges,) = values.agg(sketch("x", (at / count for at in range(1, count)), 4 * count)).first()
-    return sorted(set(edges or ()))
+    share = min(1.0, _SAMPLES_PER_BUCKET * count / max(table.count(), 1))
+    values = table.sample(share, seed=0).select(value).toDF("x")
+    sample = np.sort(values.select(finite(F.col("x").cast("double"))).toArrow()[0].drop_null())
+    return np.unique(sample[:: max(1, math.ceil(len(sample) / count))][1:]).tolist()
 
 
 def any_element(values: Column | str) -> Column:

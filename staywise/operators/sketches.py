@@ -7,15 +7,17 @@ takes them. There is a fixed number of edges for each feature, or for each model
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.columns import LABEL, LEFT
-from staywise.functions import sql
 from staywise.functions.numbers import percent
 from staywise.operators import metrics
-from staywise.operators.ranking import BUCKET, cuts_below, running_totals, sketch, with_bucket
-from staywise.operators.reshaping import stack
+from staywise.operators.importance import for_features
+from staywise.operators.ranking import BUCKET, cuts_below, running_totals, with_bucket
+from staywise.operators.reshaping import stack, stack_numbers
 from staywise.operators.splitting import training_rows
 from staywise.sources.storage import checkpointed, small_frame
 
@@ -23,27 +25,44 @@ from staywise.sources.storage import checkpointed, small_frame
 _ACCURACY = 10_000
 _STAND_INS = 2_000
 
+# The sketches of more partitions than this are merged in two levels.
+_DIRECT_MERGE = 64
 
-def approx_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's exact count and extremes, and quartiles to within 0.01 percent in rank."""
 
-    def summary(name: str) -> Column:
-        x = sql.as_double(name)
-        quartiles = f"percentile_approx({x}, array(0.25D, 0.5D, 0.75D), {_ACCURACY})"
-        return F.expr(f"""struct(
-            count({x}) AS n, min({x}) AS min_value,
-            {quartiles}[0] AS p25, {quartiles}[1] AS p50, {quartiles}[2] AS p75,
-            max({x}) AS max_value
-        ) AS {sql.column(name)}""")
+def sketch_quantiles(
+    table: DataFrame, by: Sequence[str], value: Column, shares: Sequence[float]
+) -> DataFrame:
+    """Each group's number ``n`` of non-null doubles, and their ``quantiles`` at ``shares``.
+
+    Every quantile is a value that occurs, and those at 0 and 1 are the exact extremes. Of P input
+    partitions, a task merges the sketches of about the root of P; a second level merges their
+    results. Each level gets half of the allowed error.
+    """
+    n, partitions = F.count(value).alias("n"), table.rdd.getNumPartitions()
+    if partitions <= _DIRECT_MERGE:
+        return table.groupBy(*by).agg(n, _sketch(value, shares, _ACCURACY))
+
+    def merge(lanes: pd.DataFrame) -> pd.DataFrame:
+        return lanes.head(1).assign(n=lanes["n"].sum(), quantiles=[_merged(lanes, shares)])
 
-    summaries = table.agg(*map(summary, columns))
-    return stack(summaries, columns, "feature", "summary").select("feature", "summary.*")
+    steps = np.linspace(0, 1, 2 * _ACCURACY + 1).tolist()
+    lanes = table.withColumn("_lane", F.spark_partition_id() % math.isqrt(partitions))
+    found = lanes.groupBy(*by, "_lane").agg(n, _sketch(value, steps, 2 * _ACCURACY)).drop("_lane")
+    return found.groupBy(*by).applyInPandas(merge, found.schema)
+
+
+def approx_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's exact count and extremes, and quartiles to within 0.01 percent in rank."""
+    names = ("min_value", "p25", "p50", "p75", "max_value")
+    found = for_features(_by_feature(table, columns, [0, *_upper_shares(4)]), columns)
+    figures = (F.col("quantiles")[at].alias(name) for at, name in enumerate(names))
+    return found.select("feature", F.coalesce("n", F.lit(0)).alias("n"), *figures)
 
 
 def approx_churn_by_decile(split: DataFrame, features: Sequence[str]) -> DataFrame:
     """Sketched decile edges of all rows, and the exact churn of the training rows between them."""
-    found = split.agg(*(_upper_edges(F.expr(sql.as_double(name)), 10) for name in features)).first()
-    edges = {name: own or [] for name, own in zip(features, found)}
+    found = dict(_by_feature(split, features, _upper_shares(10)).drop("n").collect())
+    edges = {name: found.get(name) or [] for name in features}
     placed = [(cuts_below(name, own) + 1).alias(name) for name, own in edges.items()]
     rates = (
         stack(training_rows(split), placed, "feature", "decile", keep=[LABEL])
@@ -66,15 +85,11 @@ def approx_gini(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     Gini by at most twice as much for each class.
     """
     usable = F.when(metrics.is_usable(), F.col("score"))
-    shares = ((at + 0.5) / _STAND_INS for at in range(_STAND_INS))
-    classes = checkpointed(
-        scores.groupBy(*by, LABEL).agg(
-            F.count(usable).alias("size"), sketch(usable, shares, _ACCURACY).alias("quantiles")
-        )
-    )
+    shares = [(at + 0.5) / _STAND_INS for at in range(_STAND_INS)]
+    classes = checkpointed(sketch_quantiles(scores, [*by, LABEL], usable, shares))
     group = Window.partitionBy(*by)
-    leavers = F.when(F.col(LABEL) == LEFT, F.col("size")).otherwise(0)
-    sizes = F.struct(F.sum("size").over(group).alias("n"), F.sum(leavers).over(group).alias("left"))
+    leavers = F.when(F.col(LABEL) == LEFT, F.col("n")).otherwise(0)
+    sizes = F.struct(F.sum("n").over(group).alias("n"), F.sum(leavers).over(group).alias("left"))
     stand_ins = classes.withColumn("sizes", sizes).withColumn("score", F.explode_outer("quantiles"))
     keys = [*by, "sizes"]
     ginis = metrics.gini_of_ranges(metrics.count_ties(stand_ins, keys), keys, "score")
@@ -87,8 +102,8 @@ def approx_gains_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     Each value lies on the exact curve, at most 0.01 percent of the rows away from its own place.
     """
     usable = scores.where(metrics.is_usable())
-    sketches = usable.groupBy(*by).agg(_upper_edges("score", 100).alias("edges"))
-    points = checkpointed(sketches.select(*by, F.posexplode("edges").alias("place", "score")))
+    sketches = sketch_quantiles(usable, by, F.col("score"), _upper_shares(100))
+    points = checkpointed(sketches.select(*by, F.posexplode("quantiles").alias("place", "score")))
     # Each sketched score gets a bucket to itself, so the rows below it and on it are both known.
     marks = {score for (score,) in points.select("score").collect()}
     edges = sorted(marks | {math.nextafter(score, math.inf) for score in marks})
@@ -115,6 +130,24 @@ def approx_gains_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _upper_edges(value: Column | str, parts: int) -> Column:
-    """Aggregate: the upper edges of ``parts`` equal parts. The last is the exact maximum."""
-    return sketch(value, (part / parts for part in range(1, parts + 1)), _ACCURACY)
+def _upper_shares(parts: int) -> list[float]:
+    return [part / parts for part in range(1, parts + 1)]
+
+
+def _by_feature(table: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    return sketch_quantiles(stack_numbers(table, columns), ["feature"], F.col("value"), shares)
+
+
+def _sketch(value: Column, shares: Sequence[float], accuracy: int) -> Column:
+    listed = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
+    return F.percentile_approx(value, listed, accuracy).alias("quantiles")
+
+
+def _merged(lanes: pd.DataFrame, shares: Sequence[float]) -> np.ndarray | None:
+    """The quantiles of several lanes, each of whose steps stands for the values just below it."""
+    lanes = lanes[lanes["n"] > 0]
+    if lanes.empty:
+        return None
+    steps = np.stack(lanes["quantiles"])
+    weights = np.outer(lanes["n"] / (steps.shape[1] - 1), np.arange(steps.shape[1]) > 0)
+    return np.quantile(steps.ravel(), shares, weights=weights.ravel(), method="inverted_cdf")

@@ -14,6 +14,12 @@ from tests.support import pairwise_gini, run_sql
 SIZE = 60_000
 
 
+@pytest.fixture(autouse=True, params=["one level", "two levels"])
+def merging(request, monkeypatch):
+    if request.param == "two levels":
+        monkeypatch.setattr(sketches, "_DIRECT_MERGE", 0)
+
+
 @pytest.fixture(scope="module")
 def groups():
     dice = np.random.default_rng(2)
