@@ -7,7 +7,7 @@ Here each scan of the rows grows one level of the current tree of every model in
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +15,9 @@ import numpy as np
 from staywise.functions.arrays import sigmoid
 from staywise.models.blocks import Block, Blocks
 from staywise.models.growing import (
+    BINS,
     Binning,
-    check_size,
+    fit_by_binning,
     grow_level,
     random_bits,
     roots,
@@ -43,7 +44,8 @@ _Bundle = dict[int, int]
 class BoostingSettings(NamedTuple):
     """``gamma`` is the gain that a split must exceed, and ``min_child_weight`` the least sum of
     second derivatives on each side. ``reg_alpha`` and ``reg_lambda`` are the L1 and L2 penalties on
-    leaf values. Each tree sees a random ``subsample`` of the rows."""
+    leaf values. Each tree sees a random ``subsample`` of the rows. A feature is split between
+    ``max_bins`` ranges of its values at most."""
 
     n_estimators: int = 100
     max_depth: int = 2
@@ -54,6 +56,7 @@ class BoostingSettings(NamedTuple):
     reg_lambda: float = 3.0
     min_child_weight: float = 1.0
     seed: int = 0
+    max_bins: int = BINS
 
 
 class _PenalisedLoss(NamedTuple):
@@ -93,7 +96,7 @@ class _Step(NamedTuple):
 
 def fit(training: TrainingSet, settings: BoostingSettings) -> BoostedTrees:
     """Fit one model to all the rows."""
-    (nodes,) = _boost(training, [(training.folds, settings)])
+    (nodes,) = fit_by_binning(training, [(training.folds, settings)], _boost)
     return BoostedTrees(training.features, nodes)
 
 
@@ -101,19 +104,14 @@ def fit_grid(
     training: TrainingSet, grid: Sequence[BoostingSettings], subsets: Sequence[Folds]
 ) -> list[GridFit]:
     """Fit every candidate to every subset of the folds."""
-    models = _boost(training, [(folds, settings) for folds in subsets for settings in grid])
+    models = fit_by_binning(training, list(product(subsets, grid)), _boost)
     return [GridFit(partial(_predict, own), range(len(grid))) for own in batched(models, len(grid))]
 
 
 def _boost(
-    training: TrainingSet, models: Sequence[tuple[Folds, BoostingSettings]]
+    training: TrainingSet, binning: Binning, models: Sequence[tuple[Folds, BoostingSettings]]
 ) -> list[np.ndarray]:
     """Boost several models on the same binned rows, and return the nodes of each."""
-    for folds, settings in models:
-        check_size(settings.n_estimators, settings.max_depth)
-        training.class_sizes(folds)
-
-    binning = Binning.fit(training)
     bundles = _bundles(np.isfinite(binning.cuts).sum(axis=1) + 1)
     measure = partial(_sum_derivatives, bundles, binning.cuts.shape)
     at_once = max(1, _MEMO_BYTES_PER_CORE * training.cores // (4 * training.size()))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from staywise.columns import SCORE_COLUMNS
 from staywise.models import boosting, forest, kernel, logistic, svm
+from staywise.models.limits import check_settings
 from staywise.models.linear import LinearModel, LogisticModel
 from staywise.models.training import Folds, GridFit, Model, TrainingSet
 from staywise.models.trees import BoostedTrees, Forest
@@ -28,11 +29,13 @@ class Family(NamedTuple):
     score_column: str
 
     def settings(self, params: Mapping[str, Any]) -> Any:
-        """The family's default settings with ``params`` in their place."""
+        """The family's default settings with ``params``, which are checked, in their place."""
         unknown = sorted(set(params) - set(self.settings_type._fields))
         if unknown:
             raise ValueError(f"{self.settings_type.__name__} has no setting {', '.join(unknown)}")
-        return self.settings_type(**params)
+        settings = self.settings_type(**params)
+        check_settings(settings)
+        return settings
 
 
 _FAMILIES = {

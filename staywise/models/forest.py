@@ -9,21 +9,23 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, product
 from typing import NamedTuple
 
 import numpy as np
 
 from staywise.models.blocks import Block, Blocks
 from staywise.models.growing import (
+    BINS,
     Binning,
-    check_size,
+    fit_by_binning,
     grow_level,
     random_bits,
     roots,
     row_draws,
     to_bins,
 )
+from staywise.models.limits import check_settings
 from staywise.models.training import Folds, GridFit, TrainingSet
 from staywise.models.trees import LEAF, Forest, leaves_reached, tree_spans
 
@@ -44,7 +46,8 @@ _Request = tuple[tuple[int, int], _Path, list[int]]
 
 
 class ForestSettings(NamedTuple):
-    """``max_features`` are tried per split; by default the square root of their number."""
+    """``max_features`` are tried per split; by default the square root of their number. A feature
+    is split between ``max_bins`` ranges of its values at most."""
 
     n_estimators: int = 300
     max_depth: int = 4
@@ -53,6 +56,7 @@ class ForestSettings(NamedTuple):
     min_samples_leaf: int = 5
     class_weight: str | None = "balanced"
     seed: int = 0
+    max_bins: int = BINS
 
 
 class _GiniImpurity(NamedTuple):
@@ -121,7 +125,7 @@ class _Grove(NamedTuple):
 
 def fit(training: TrainingSet, settings: ForestSettings) -> Forest:
     """Fit one forest to all the rows."""
-    (nodes,) = _grow(training, [(training.folds, settings)])
+    (nodes,) = fit_by_binning(training, [(training.folds, settings)], _grow)
     return Forest(training.features, nodes)
 
 
@@ -135,7 +139,7 @@ def fit_grid(
     """
     lines: dict[ForestSettings, list[ForestSettings]] = {}
     for settings in dict.fromkeys(grid):
-        check_size(settings.n_estimators, settings.max_depth)
+        check_settings(settings)
         lines.setdefault(settings._replace(n_estimators=0, max_depth=0), []).append(settings)
     shapes = [[(one.n_estimators, one.max_depth) for one in line] for line in lines.values()]
     largest = [
@@ -143,7 +147,7 @@ def fit_grid(
         for common, (sizes, depths) in zip(lines, (zip(*line) for line in shapes))
     ]
 
-    forests = _grow(training, [(folds, settings) for folds in subsets for settings in largest])
+    forests = fit_by_binning(training, list(product(subsets, largest)), _grow)
     predicted = [settings for line in lines.values() for settings in line]
     outputs = [predicted.index(settings) for settings in grid]
     return [
@@ -158,11 +162,9 @@ def bootstrap_counts(tokens: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
 
 
 def _grow(
-    training: TrainingSet, forests: Sequence[tuple[Folds, ForestSettings]]
+    training: TrainingSet, binning: Binning, forests: Sequence[tuple[Folds, ForestSettings]]
 ) -> list[np.ndarray]:
     """Grow several forests side by side, and return the nodes of each."""
-    for _, settings in forests:
-        check_size(settings.n_estimators, settings.max_depth)
     per_job = max(1, _JOB_LEAVES // sum(2**settings.max_depth for _, settings in forests))
 
     def sown(folds: Folds, settings: ForestSettings, start: int) -> _Grove:
@@ -174,7 +176,6 @@ def _grow(
     starts = range(0, max(settings.n_estimators for _, settings in forests), per_job)
     jobs = [[sown(*forest, start) for forest in forests] for start in starts]
 
-    binning = Binning.fit(training)
     n_features, n_bins = binning.cuts.shape
     count, split = partial(_count, n_bins), partial(_split, n_features)
     with Blocks(training, len(jobs), partial(to_bins, binning.cuts)) as blocks:

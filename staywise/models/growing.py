@@ -6,16 +6,18 @@ numbers.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from fractions import Fraction
 from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 
-from staywise.models.training import TrainingSet
+from staywise.models.limits import check_settings
+from staywise.models.training import Folds, TrainingSet
 from staywise.models.trees import LEAF, NODE
-from staywise.operators.ranking import Quantiles
+from staywise.operators.ranking import Quantiles, equal_shares
 
-MAX_DEPTH = 12
+BINS = 64
 
 
 class Criterion(Protocol):
@@ -34,9 +36,16 @@ class Binning(NamedTuple):
     cuts: np.ndarray
 
     @classmethod
-    def fit(cls, training: TrainingSet) -> Self:
-        """Cut at exact quantiles, which unlike sampled ones do not depend on the partitioning."""
-        rows = [_cuts(quantiles) for quantiles in training.quantiles]
+    def fit(cls, training: TrainingSet, max_bins: int = BINS) -> Self:
+        """Cut at exact quantiles, which unlike sampled ones do not depend on the partitioning.
+
+        Three quarters of the bins are equally full. The others part the outermost 1%, 0.5%, 0.2%,
+        0.1% and so on from either end, where small groups of extreme customers are found.
+        """
+        tail = [Fraction((10, 5, 2)[at % 3], 10 ** (3 + at // 3)) for at in range(max_bins // 8)]
+        body = equal_shares(max_bins - 2 * len(tail))
+        shares = tuple(sorted({Fraction(0), *tail, *body, *(1 - end for end in tail), Fraction(1)}))
+        rows = [_cuts(quantiles, shares, max_bins) for quantiles in training.quantiles(shares)]
         width = max(map(len, rows)) + 1
         return cls(np.array([row + [math.inf] * (width - len(row)) for row in rows]))
 
@@ -53,17 +62,28 @@ class Binning(NamedTuple):
         return nodes
 
 
+def fit_by_binning[S](
+    training: TrainingSet,
+    models: Sequence[tuple[Folds, S]],
+    fit: Callable[[TrainingSet, Binning, Sequence[tuple[Folds, S]]], list[np.ndarray]],
+) -> list[np.ndarray]:
+    """The nodes of each model. Those with the same ``max_bins`` are fitted together."""
+    groups: dict[int, list[tuple[Folds, S]]] = {}
+    for folds, settings in models:
+        check_settings(settings)
+        training.class_sizes(folds)
+        groups.setdefault(settings.max_bins, []).append((folds, settings))
+    fitted = {}
+    for max_bins, own in groups.items():
+        fitted.update(zip(own, fit(training, Binning.fit(training, max_bins), own), strict=True))
+    return [fitted[model] for model in models]
+
+
 def to_bins(cuts: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """Each input as the number of its feature's cuts that lie below it."""
     return np.array([np.searchsorted(*feature) for feature in zip(cuts, inputs)], dtype=np.uint8)
 
 
-def check_size(n_trees: int, max_depth: int) -> None:
-    """Refuse an ensemble without trees, or one whose histograms per level would be too large."""
-    if n_trees < 1 or not 1 <= max_depth <= MAX_DEPTH:
-        raise ValueError(f"n_estimators must be at least 1, and max_depth from 1 to {MAX_DEPTH}")
-
-
 def roots(tree_numbers: Iterable[int]) -> np.ndarray:
     """Trees that are yet to be grown."""
     return np.array([(tree_no, 1, LEAF, 0, 0, 0, 0) for tree_no in tree_numbers], dtype=NODE)
@@ -123,10 +143,11 @@ def grow_level(
     return grown.take(np.lexsort([grown["node_no"], grown["tree_no"]]))
 
 
-def _cuts(quantiles: Quantiles) -> list[float]:
-    """Cut above each quantile, and also below one that fills a bin alone or is the maximum."""
-    runs = [quantiles.run_at(cut) for cut in range(quantiles.parts + 1)]
-    alone = [run for run in runs if run.size * quantiles.parts >= quantiles.n] + runs[-1:]
-    by_rows_below = {run.before: math.nextafter(run.value, -math.inf) for run in alone}
-    by_rows_below |= {run.before + run.size: run.value for run in runs}
-    return sorted(cut for below, cut in by_rows_below.items() if 0 < below < quantiles.n)
+def _cuts(quantiles: Quantiles, shares: Sequence[Fraction], max_bins: int) -> list[float]:
+    """Cut above each quantile and, while there is room, around the extremes and frequent values."""
+    least, *inner, most = map(quantiles.run_at, shares)
+    by_rows_below = {run.before + run.size: run.value for run in [*inner, least]}
+    for run in [most, *(run for run in inner if run.size * max_bins >= quantiles.n)]:
+        by_rows_below.setdefault(run.before, math.nextafter(run.value, -math.inf))
+    cuts = [cut for below, cut in by_rows_below.items() if 0 < below < quantiles.n]
+    return sorted(cuts[: max_bins - 1])

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from staywise.functions.arrays import sigmoid
+from staywise.models.limits import check_settings
 from staywise.models.linear import LogisticModel, margins
 from staywise.models.newton import Descent, Problem, descend
 from staywise.models.training import Folds, GridFit, TrainingSet
@@ -19,12 +20,13 @@ from staywise.models.training import Folds, GridFit, TrainingSet
 
 class LogisticSettings(NamedTuple):
     """A fit ends after ``max_iter`` steps, or when the objective is within ``tol`` of its minimum,
-    relatively and as far as its curvature tells."""
+    relatively and as far as its curvature tells. The only ``penalty`` is 'l2'."""
 
     C: float = 1.0
     class_weight: str | None = None
     max_iter: int = 100
     tol: float = 1e-12
+    penalty: str = "l2"
 
 
 def fit(training: TrainingSet, settings: LogisticSettings) -> LogisticModel:
@@ -51,8 +53,8 @@ def _minimise(
 
     Candidates that differ only in their limits share a descent, and stop at different points of it.
     """
-    if any(settings.C <= 0 for settings in grid):
-        raise ValueError("C must be positive")
+    for settings in grid:
+        check_settings(settings)
 
     def problem(folds: Folds, settings: LogisticSettings) -> Problem:
         weights = training.class_weights(folds, settings.class_weight)

@@ -1,8 +1,8 @@
 """What every model family is fitted to, and what it gives back."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from fractions import Fraction
 from typing import NamedTuple, Protocol, Self
 
 import numpy as np
@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from staywise.columns import FOLD, KEY, LABEL, LEFT, STAYED
 from staywise.functions.logic import all_present
+from staywise.models.limits import check_values
 from staywise.operators.ranking import Quantiles, exact_quantiles
 from staywise.sources.storage import staged
 
 TOKEN = "_token"
 
-_QUANTILES = 32
-
 # The folds whose rows one fit uses.
 Folds = tuple[int, ...]
 
@@ -59,6 +58,7 @@ class TrainingSet:
     rows: DataFrame
     features: Sequence[str]
     counts: Mapping[tuple[int, int], int]
+    _quantiles: dict[tuple[Fraction, ...], dict[str, Quantiles]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, encoded: DataFrame, features: Sequence[str]) -> Self:
@@ -81,11 +81,11 @@ class TrainingSet:
         """The number of tasks that can work on the rows at a time."""
         return self.rows.sparkSession.sparkContext.defaultParallelism
 
-    @cached_property
-    def quantiles(self) -> list[Quantiles]:
+    def quantiles(self, shares: tuple[Fraction, ...]) -> list[Quantiles]:
         """Each feature's exact quantiles, found once for all the tree models that need them."""
-        found = exact_quantiles(self.rows, self.features, _QUANTILES)
-        return [found[name] for name in self.features]
+        if shares not in self._quantiles:
+            self._quantiles[shares] = exact_quantiles(self.rows, self.features, shares)
+        return [self._quantiles[shares][name] for name in self.features]
 
     def size(self, folds: Folds | None = None) -> int:
         """The number of rows, in all or in some folds."""
@@ -104,7 +104,6 @@ class TrainingSet:
 
     def class_weights(self, folds: Folds, class_weight: str | None) -> np.ndarray:
         """The weight of a leaver and of a stayer: 1, or 'balanced' so the classes count equally."""
-        if class_weight not in (None, "balanced"):
-            raise ValueError(f"class_weight must be None or 'balanced', not {class_weight!r}")
+        check_values({"class_weight": class_weight})
         sizes = self.class_sizes(folds)
         return np.ones(2) if class_weight is None else sizes.sum() / (2 * sizes)

@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -106,36 +107,42 @@ class Run(NamedTuple):
 
 @dataclass(frozen=True)
 class Quantiles:
-    """The values around the cuts of a column's ``n`` sorted values into equal ``parts``.
+    """The values around some cuts of a column's ``n`` sorted values.
 
-    Cut ``k`` lies at position ``k * (n - 1) / parts``, counted from 0.
+    The cut at a share lies at position ``share * (n - 1)``, counted from 0.
     """
 
     n: int
-    parts: int
     runs: Sequence[Run]
 
-    def run_at(self, cut: int) -> Run:
+    def run_at(self, share: Fraction) -> Run:
         """The value at a cut, or just before it if the cut falls between two."""
-        return self._holding(cut * (self.n - 1) // self.parts)
+        return self._holding(math.floor(share * (self.n - 1)))
 
-    def interpolated(self, cut: int) -> float:
+    def interpolated(self, share: Fraction) -> float:
         """The value at a cut, interpolated linearly between its neighbours."""
-        position, remainder = divmod(cut * (self.n - 1), self.parts)
+        position, remainder = divmod(share * (self.n - 1), 1)
         low = self._holding(position).value
         if remainder == 0:
             return low
-        return low + (self._holding(position + 1).value - low) * remainder / self.parts
+        return low + (self._holding(position + 1).value - low) * remainder
 
     def _holding(self, position: int) -> Run:
         return next(run for run in self.runs if run.before <= position < run.before + run.size)
 
 
-def exact_quantiles(table: DataFrame, columns: Sequence[str], parts: int) -> dict[str, Quantiles]:
-    """Exact quantiles of each column that has any non-null value.
+def equal_shares(parts: int) -> list[Fraction]:
+    """The shares that lie between equal parts."""
+    return [Fraction(cut, parts) for cut in range(1, parts)]
+
+
+def exact_quantiles(
+    table: DataFrame, columns: Sequence[str], shares: Iterable[Fraction]
+) -> dict[str, Quantiles]:
+    """Exact quantiles at ``shares`` of each column that has any non-null value.
 
     Counting the buckets shows which of them hold a cut, and only the values in those are shuffled.
-    At most two buckets per cut are broadcast, and at most two values per cut come back.
+    At most three buckets per cut are broadcast, and at most three values per cut come back.
     """
     values = stack_numbers(table, columns).where(F.isnotnull("value"))
     values = with_bucket(values, "value", bucket_edges(table, any_column(columns)))
@@ -143,31 +150,31 @@ def exact_quantiles(table: DataFrame, columns: Sequence[str], parts: int) -> dic
     def earlier(by: Sequence[str], order: str) -> Column:
         return F.sum("count").over(running(by, order)) - F.col("count")
 
-    # With positions multiplied by ``parts``, the cuts are the multiples of n - 1. A stretch of
-    # values borders a cut if one lies between the value before the stretch and the one after it.
-    to_next_cut = f"pmod((1 - before) * {parts}, greatest(n - 1, 1))"
-    borders_a_cut = F.expr(f"{to_next_cut} < (count + 1) * {parts}")
+    # A stretch of values borders the cuts from the value before it to the one after it.
+    bordered = "share -> share * (n - 1) BETWEEN before - 1 AND before + count"
+    listed = f"array({', '.join(map(sql.number, shares))})"
     cell = ["feature", BUCKET]
     wanted = (
         values.groupBy(cell)
         .count()
         .withColumn("before", earlier(["feature"], BUCKET))
         .withColumn("n", F.sum("count").over(Window.partitionBy("feature")))
-        .where(borders_a_cut)
+        .withColumn("shares", F.expr(f"filter({listed}, {bordered})"))
+        .where("size(shares) > 0")
         .drop("count")
     )
     found = (
         values.join(F.broadcast(wanted), cell)
-        .groupBy(*cell, "n", "before", "value")
+        .groupBy(*cell, "n", "before", "shares", "value")
         .count()
         .withColumn("before", F.col("before") + earlier(cell, "value"))
-        .where(borders_a_cut)
+        .where(f"exists(shares, {bordered})")
     )
 
     runs = defaultdict(list)
     for feature, n, *run in found.select("feature", "n", "value", "before", "count").collect():
         runs[feature, n].append(Run(*run))
-    return {feature: Quantiles(n, parts, near) for (feature, n), near in runs.items()}
+    return {feature: Quantiles(n, near) for (feature, n), near in runs.items()}
 
 
 def quantile_bins(table: DataFrame, columns: Sequence[str], parts: int) -> dict[str, Column]:
@@ -176,10 +183,10 @@ def quantile_bins(table: DataFrame, columns: Sequence[str], parts: int) -> dict[
     Bins are closed on the right. Equal values share a bin, so heavy ties leave some bins empty,
     where ``ntile`` would tear the ties apart.
     """
-    quantiles = exact_quantiles(table, columns, parts)
+    quantiles = exact_quantiles(table, columns, equal_shares(parts))
     cuts = {name: [] for name in columns}
     for name, found in quantiles.items():
-        cuts[name] = [found.run_at(cut).value for cut in range(1, parts)]
+        cuts[name] = [found.run_at(share).value for share in equal_shares(parts)]
     return {name: cuts_below(name, cuts[name]) for name in columns}
 
 

@@ -1,5 +1,6 @@
 """The choices that define a modelling run, with the defaults that the jobs use."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -69,6 +70,10 @@ class Settings:
     def __post_init__(self) -> None:
         if self.n_folds < 2 or not self.model_types:
             raise ValueError("a run needs at least two folds and one model type")
+        if not 0 < self.test_share < 1 or not 0 < self.trivial_beyond:
+            raise ValueError("test_share must lie between 0 and 1, and trivial_beyond above 0")
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.version):
+            raise ValueError(f"the version {self.version!r} cannot be part of a folder's name")
         family("RF").settings(self.screening_forest)
         for model_type in [*self.model_types, *self.grids]:
             grid_settings(model_type, self.grid(model_type), self.scoring)

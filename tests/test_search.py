@@ -47,7 +47,7 @@ def test_tree_fold_scores_are_those_of_separate_fits(
     spark, training, monkeypatch, model_type, grid
 ):
     binning = growing.Binning.fit(training)
-    monkeypatch.setattr(growing.Binning, "fit", lambda _: binning)
+    monkeypatch.setattr(growing.Binning, "fit", lambda *_: binning)
     monkeypatch.setattr(boosting, "_MEMO_BYTES_PER_CORE", 30 * training.size() // training.cores)
     found = search.cross_validate(training, model_type, grid, n_folds=3)
 
@@ -85,6 +85,14 @@ def test_default_grids_vary_their_last_setting_fastest():
         ({"grids": {"RF": {"max_depth": []}}}, "no candidate"),
         ({"model_types": ["SVM"], "scoring": "accuracy"}, "can be scored by roc_auc"),
         ({"n_folds": 1}, "at least two folds"),
+        ({"test_share": 2}, "test_share must lie between 0 and 1"),
+        ({"version": "../v1"}, "cannot be part of a folder's name"),
+        ({"scoring": "luck"}, "not by 'luck'"),
+        ({"grids": {"Logistic": {"penalty": ["l2", "l1"]}}}, "penalty must be 'l2', not 'l1'"),
+        ({"grids": {"RF": {"max_depth": [20]}}}, "max_depth must be a whole number from 1 to 12"),
+        ({"grids": {"XGB": {"gamma": [None]}}}, "gamma must be 0 or more, not None"),
+        ({"screening_forest": {"max_depth": None}}, "max_depth must be a whole number"),
+        ({"screening_forest": {"max_depth": 12, "n_estimators": 3_000}}, "24,573,000 nodes"),
     ],
 )
 def test_unusable_settings_are_refused_before_any_work(fields, message):

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staywise.models import blocks, boosting, families, forest, growing
 from staywise.models.training import TrainingSet
@@ -103,6 +104,7 @@ def test_unlike_forests_grow_together_as_they_do_alone(training, rows):
         forest.ForestSettings(n_estimators=150, max_depth=1, seed=1),
         forest.ForestSettings(n_estimators=2, max_depth=9, min_samples_leaf=1, class_weight=None),
         forest.ForestSettings(n_estimators=5, min_samples_split=10**6),
+        forest.ForestSettings(n_estimators=5, max_bins=256),
     ]
     (together,) = forest.fit_grid(training, grid, [training.folds])
     scores = together.predict(rows.inputs.T)
@@ -111,6 +113,20 @@ def test_unlike_forests_grow_together_as_they_do_alone(training, rows):
         np.testing.assert_array_equal(scores[output], alone)
 
 
+@pytest.mark.parametrize("model_type", ["RF", "XGB"])
+@pytest.mark.parametrize("n_leavers", [200, 40])
+def test_a_small_segment_in_a_feature_s_tail_is_separated(spark, model_type, n_leavers):
+    columns = "id AS customerid", f"int(id < {20_000 - n_leavers}) AS churn", "exp(id / 1e3) AS use"
+    training = TrainingSet.of(spark.range(20_000).selectExpr(*columns), ["use"])
+    model = families.fit_model(training, model_type, SMALL[model_type])
+    assert training.rows.where((model.score() > 0.5).cast("int") != F.col("churn")).count() == 0
+
+
+@pytest.mark.parametrize("max_bins", [2, 256])
+def test_no_feature_has_more_bins_than_allowed(training, max_bins):
+    assert 0.75 * max_bins <= growing.Binning.fit(training, max_bins).n_bins <= max_bins
+
+
 def test_bootstrap_counts_are_poisson_and_unrelated_between_trees():
     tokens = np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64)
     counts = np.array([forest.bootstrap_counts(tokens, 0, tree_no) for tree_no in range(1, 21)])
