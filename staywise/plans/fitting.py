@@ -17,7 +17,7 @@ from staywise.operators import metrics
 from staywise.operators.encoding import Encoder
 from staywise.operators.splitting import training_rows
 from staywise.plans import inputs
-from staywise.plans.scoring import score_feed
+from staywise.plans.scoring import quarantine_snapshots, score_feed
 from staywise.settings import DEFAULTS
 from staywise.sources.storage import Store, checkpointed
 
@@ -75,19 +75,28 @@ def train_save_and_score(
 
 
 def screened_model_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_type: str = "Logistic"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_type: str = "Logistic",
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Save cleaning, encoding, pruning and a model as one ``PipelineModel`` and score the feed.
 
-    The features are screened by a forest of the default size. Any Spark application that can
-    import this package can load the saved stages and apply them to raw rows.
+    The features are screened by the settings' forest, 10,000 trees by default. Any Spark
+    application that can import this package can load the saved stages and apply them to raw rows.
+    Snapshots with a malformed total, which the cleaning stage leaves out, are quarantined.
     """
-    stages = [ml.FeatureEncoder(), ml.FeatureScreen(forest={}), ml.ChurnClassifier(model_type)]
+    screen = ml.FeatureScreen(settings.screening_forest, settings.trivial_beyond)
+    stages = [ml.FeatureEncoder(), screen, ml.ChurnClassifier(model_type)]
     fitted = Pipeline(stages=stages).fit(inputs.read_training_rows(spark, data_dir))
-    path = Store.for_output(spark, out_dir).folder(f"{DEFAULTS.version}_{model_type}_stages").root
+    out = Store.for_output(spark, out_dir)
+    path = out.folder(f"{settings.version}_{model_type}_stages").root
     PipelineModel([ml.AccountCleaner(), *fitted.stages]).write().overwrite().save(path)
 
-    scored = PipelineModel.load(path).transform(Store(spark, data_dir).read("account_feed"))
+    feed = Store(spark, data_dir).read("account_feed")
+    quarantine_snapshots(out, feed)
+    scored = PipelineModel.load(path).transform(feed)
     score = families.family(model_type).score_column
     return inputs.once_per_snapshot(scored.select(SNAPSHOT, KEY, score))
 

@@ -60,12 +60,17 @@ def score_new_accounts(
 def score_feed(out: Store, feed: DataFrame, release: Release) -> DataFrame:
     """Replace the table of scores of raw snapshots, and the quarantine of malformed ones."""
     scored = release.score(cleaning.clean(feed, labelled=False))
-    malformed = cleaning.malformed_totals(feed, labelled=False)
-    out.write("malformed_snapshots", inputs.once_per_snapshot(malformed))
+    quarantine_snapshots(out, feed)
     scores = scored.select(SNAPSHOT, KEY, *release.score_columns.values())
     return out.write("scores", inputs.once_per_snapshot(scores))
 
 
+def quarantine_snapshots(out: Store, feed: DataFrame) -> None:
+    """Replace the table of the raw snapshots that cannot be scored as their total is malformed."""
+    malformed = cleaning.malformed_totals(feed, labelled=False)
+    out.write("malformed_snapshots", inputs.once_per_snapshot(malformed))
+
+
 def upsert_current_scores(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 
 from staywise import ml
+from staywise.models import families
+from staywise.plans import fitting
 from staywise.sources.storage import Store
 from tests.support import assert_same_rows
 
@@ -39,6 +41,15 @@ def test_stages_saved_over_themselves_score_raw_rows_as_before(spark, raw, small
     assert "contract" in after.columns and "cycle_days" not in after.columns
 
 
+def test_the_screening_job_asks_for_the_full_forest(spark, small_dir, monkeypatch):
+    def report(_, model_type, params):
+        raise InterruptedError(f"{model_type} with {params['n_estimators']} trees")
+
+    monkeypatch.setattr(families, "fit_model", report)
+    with pytest.raises(InterruptedError, match="RF with 10000 trees"):
+        fitting.screened_model_scores(spark, small_dir)
+
+
 def test_an_mllib_classifier_can_take_the_inputs(vectors):
     assert LogisticRegression(labelCol="churn").fit(vectors).summary.areaUnderROC > 0.75
 
