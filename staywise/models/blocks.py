@@ -16,6 +16,7 @@ from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
@@ -66,6 +67,7 @@ class Blocks:
     ):
         self._shards = _count_shards(training.size(), n_jobs, training.cores)
         self._lanes = max(1, min(n_jobs, training.cores // self._shards))
+        self._superseded: list[DataFrame] = []
 
         first = F.pmod(TOKEN, F.lit(self._shards)).cast("int") * self._lanes
         slot = F.explode(F.sequence(first, first + self._lanes - 1)).alias("slot")
@@ -82,16 +84,20 @@ class Blocks:
 
     def __exit__(self, *_: object) -> None:
         self._current.unpersist()
+        self._release_superseded()
         self._packed.unpersist()
 
     def remember[J](
         self, jobs: Mapping[int, J], compute: Callable[[Block, J], np.ndarray]
     ) -> None:
-        """Replace every block's ``memo`` with an array per job, for later scans to build on."""
+        """Advance every block's ``memo`` to a new array per job, for later scans to build on.
+
+        The blocks with the previous memo stay cached until the next scan has derived the new ones.
+        """
         if self._current is not self._packed:
-            self._current.unpersist()
+            self._superseded.append(self._current)
         remember = partial(_remember, dict(jobs), self._lanes, compute)
-        self._current = self._packed.mapInArrow(remember, _BLOCKS).persist()
+        self._current = self._current.mapInArrow(remember, _BLOCKS).persist()
 
     def reduce[J, R](
         self,
@@ -108,8 +114,13 @@ class Blocks:
         results = {}
         for ids in batched(jobs, self._lanes * max(1, TASK_BYTES // job_bytes)):
             results |= self._scan({job: jobs[job] for job in ids}, measure, finish, job_bytes)
+        self._release_superseded()
         return results
 
+    def _release_superseded(self) -> None:
+        while self._superseded:
+            self._superseded.pop().unpersist()
+
     def _scan(
         self, jobs: Mapping[int, Any], measure: Callable, finish: Callable, job_bytes: int
     ) -> dict[int, Any]:

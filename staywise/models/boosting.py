@@ -146,7 +146,7 @@ def _boost_side_by_side(
 
         scans += 1
         if scans % _SCANS_PER_MEMO == 0:
-            blocks.remember({job: finished[job] for job in steps}, _margins)
+            blocks.remember(steps, _margins)
             steps = {job: step._replace(recent=no_trees) for job, step in steps.items()}
     return finished
 
@@ -171,8 +171,11 @@ def _bundled_bins(cuts: np.ndarray, bundles: Sequence[_Bundle], inputs: np.ndarr
     return np.vstack([bins, np.array(joint, dtype=np.uint8)])
 
 
-def _margins(block: Block, nodes: np.ndarray) -> np.ndarray:
-    return add_leaves(np.zeros(len(block.label), dtype=np.float32), nodes, block.inputs)
+def _margins(block: Block, step: _Step, rows: np.ndarray | None = None) -> np.ndarray:
+    """The margins of all rows, or the listed ones: those of the memo plus the recent trees."""
+    known = block.memo.get(step.job, np.zeros(len(block.label), dtype=np.float32))
+    margins = known.copy() if rows is None else known.take(rows)
+    return add_leaves(margins, step.recent, block.inputs, rows)
 
 
 def _sum_derivatives(
@@ -185,9 +188,7 @@ def _sum_derivatives(
     first_open, n_open = int(step.open_at()[0]), len(step.open_at())
     (rows,) = (sampled & block.in_folds(step.folds) & (leaves >= first_open)).nonzero()
 
-    known = block.memo.get(step.job)
-    margins = np.zeros(len(rows), dtype=np.float32) if known is None else known.take(rows)
-    stays = sigmoid(add_leaves(margins, step.recent, block.inputs, rows))
+    stays = sigmoid(_margins(block, step, rows))
     derivatives = np.array([stays - block.label.take(rows), stays * (1 - stays)])
     derivatives = (np.rint(derivatives / _GRAIN) * _GRAIN).astype(float)
 
