@@ -1,42 +1,32 @@
 """Exhaustive cross-validated search over a grid of settings.
 
 Unlike ``CrossValidator``, which fits candidates one by one, a family fits its whole grid for all
-folds in shared scans, and one aggregation then measures every candidate on every fold.
+folds in shared scans, and one more scan then measures every candidate on every fold.
 """
 
 import json
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby, product
 from statistics import fmean
 from typing import Any, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.columns import FOLD, KEY, LABEL, SCORE_COLUMNS
-from staywise.functions.arrays import as_lists, as_matrix, doubles
-from staywise.functions.numbers import round_half_even
 from staywise.models.families import family
-from staywise.models.training import TOKEN, GridFit, TrainingSet
-from staywise.operators import metrics
+from staywise.models.held_out import RANK_SCORINGS, SCORINGS, held_out_scores
+from staywise.models.training import TrainingSet
 from staywise.operators.encoding import Encoder
-from staywise.operators.ranking import any_element, bucket_edges
 from staywise.operators.splitting import N_FOLDS
-from staywise.sources.storage import Store, cached, checkpointed, small_frame
+from staywise.sources.storage import Store, small_frame
 
 Grid = Mapping[str, Sequence[Any]]
 
-# What a search can maximise. All but the first need probabilities. The exact AUC shuffles every
-# distinct held-out score; on scores rounded to four decimals, tasks send only a histogram.
-SCORINGS = ("roc_auc", "rounded_roc_auc", "accuracy", "neg_log_loss")
-
 _FOLD_SCORES = "fold_scores"
-_SCORED_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -105,14 +95,14 @@ def expand(grid: Grid) -> list[dict[str, Any]]:
     return [dict(zip(grid, values)) for values in product(*grid.values())]
 
 
-def grid_settings(model_type: str, grid: Grid, scoring: str) -> list[Any]:
+def grid_settings(model_type: str, grid: Grid, *scorings: str) -> list[Any]:
     """Each candidate's full settings. Raises if the search could not be run as asked."""
     settings = [family(model_type).settings(params) for params in expand(grid)]
     if not settings:
         raise ValueError(f"the grid for {model_type} has no candidate")
-    usable = SCORINGS if model_type in SCORE_COLUMNS else SCORINGS[:1]
-    if scoring not in usable:
-        raise ValueError(f"{model_type} can be scored by {', '.join(usable)}, not by {scoring!r}")
+    usable = SCORINGS if model_type in SCORE_COLUMNS else RANK_SCORINGS
+    if unfit := ", ".join(repr(name) for name in scorings if name not in usable):
+        raise ValueError(f"{model_type} can be scored by {', '.join(usable)}, not by {unfit}")
     return settings
 
 
@@ -124,15 +114,26 @@ def cross_validate(
     n_folds: int = N_FOLDS,
 ) -> Search:
     """Score every candidate on each fold, fitted to the other folds."""
-    settings = grid_settings(model_type, grid, scoring)
+    return cross_validate_by(training, model_type, grid, [scoring], n_folds)[0]
+
+
+def cross_validate_by(
+    training: TrainingSet,
+    model_type: str,
+    grid: Grid,
+    scorings: Sequence[str],
+    n_folds: int = N_FOLDS,
+) -> list[Search]:
+    """:func:`cross_validate` under each of several scorings, which share all the fits."""
+    settings = grid_settings(model_type, grid, *scorings)
     folds = range(n_folds)
     for subset in [training.folds, *((fold,) for fold in folds)]:
         training.class_sizes(subset)
 
     others = [tuple(other for other in folds if other != fold) for fold in folds]
     fits = family(model_type).fit_grid(training, settings, others)
-    scores = held_out_scores(training, fits, scoring)
-    return Search(model_type, scoring, training.size(), expand(grid), scores)
+    scores = held_out_scores(training, fits, scorings)
+    return [Search(model_type, one, training.size(), expand(grid), scores[one]) for one in scorings]
 
 
 def cross_validate_refitting(
@@ -145,66 +146,22 @@ def cross_validate_refitting(
     """
     settings = grid_settings(model_type, grid, scoring)
     encoders = Encoder.fit_out_of_fold(folded, n_folds)
-    # Each encoder's view of the rows is one fold of the stacked table.
+    # Each encoder's view makes two folds of one table: the rows it holds out, and then the others.
     views = [
-        encoder.encode(folded, keep=[KEY, FOLD, LABEL]).withColumns(
-            {"_held": F.col(FOLD) == fold, FOLD: F.lit(fold)}
+        encoder.encode(folded, keep=[KEY, FOLD, LABEL]).withColumn(
+            FOLD, F.when(F.col(FOLD) == fold, fold).otherwise(n_folds + fold)
         )
         for fold, encoder in enumerate(encoders)
     ]
-    stacked, features = checkpointed(reduce(DataFrame.union, views)), encoders[0].names()
-    fitted = TrainingSet.of(stacked.where(~F.col("_held")), features)
-    held = TrainingSet.of(stacked.where("_held"), features)
+    stacked = TrainingSet.of(reduce(DataFrame.union, views), encoders[0].names())
+    held, fitted = range(n_folds), range(n_folds, 2 * n_folds)
 
-    fits = family(model_type).fit_grid(fitted, settings, [(fold,) for fold in range(n_folds)])
+    fits = family(model_type).fit_grid(stacked.within(fitted), settings, list(zip(fitted)))
+    by_candidate = held_out_scores(stacked.within(held), fits, [scoring])[scoring]
     rows = [
-        (json.dumps(params), fold, fitted.size((fold,)), held.size((fold,)), score)
-        for params, scores in zip(expand(grid), held_out_scores(held, fits, scoring))
+        (json.dumps(params), fold, stacked.size((fitted[fold],)), stacked.size((fold,)), score)
+        for params, scores in zip(expand(grid), by_candidate)
         for fold, score in enumerate(scores)
     ]
     schema = "params string, fold int, n_fit bigint, n_held bigint, score double"
     return small_frame(folded.sparkSession, rows, schema)
-
-
-def held_out_scores(
-    held: TrainingSet, fits: Sequence[GridFit], scoring: str
-) -> list[list[float | None]]:
-    """Per candidate and fold, the score of ``fits[fold]`` on that fold's rows."""
-    # A task that sees a single fold applies only that fold's models, to full batches.
-    needed = math.ceil(held.size() / len(fits) / _SCORED_ROWS_PER_TASK)
-    per_fold = max(held.cores // len(fits), needed, 1)
-    task = F.col(FOLD) * per_fold + F.pmod(TOKEN, F.lit(per_fold)).cast("int")
-    predictions = (
-        held.rows.repartitionById(len(fits) * per_fold, task)
-        .select(FOLD, LABEL, doubles(held.features).alias("x"))
-        .mapInArrow(
-            partial(_predict, [fit.predict for fit in fits]),
-            f"{FOLD} int, {LABEL} int, scores array<double>",
-        )
-    )
-    with cached(predictions):
-        found = {(fold, at): value for fold, at, value in _measure(predictions, scoring).collect()}
-    by_fold = [[found.get((fold, at)) for at in fit.outputs] for fold, fit in enumerate(fits)]
-    return [list(scores) for scores in zip(*by_fold)]
-
-
-def _predict(predictors: Sequence, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        predict = predictors[batch[FOLD][0].as_py()]
-        scores = as_lists(predict(as_matrix(batch["x"])))
-        yield batch.drop_columns("x").append_column("scores", scores)
-
-
-def _measure(predictions: DataFrame, scoring: str) -> DataFrame:
-    by = [FOLD, "output"]
-    scores = predictions.select(FOLD, LABEL, F.posexplode("scores").alias("output", "score"))
-    if scoring == "accuracy":
-        return metrics.accuracy(scores, by).select(*by, "accuracy")
-    if scoring == "neg_log_loss":
-        return metrics.log_likelihood(scores, by)
-    if scoring == "rounded_roc_auc":
-        rounded = scores.withColumn("score", round_half_even(F.col("score"), 4))
-        ginis = metrics.gini_of_ranges(metrics.count_ties(rounded, by), by, "score")
-        return ginis.select(*by, "auc")
-    edges = bucket_edges(predictions, any_element("scores"))
-    return metrics.gini(scores, by, edges).select(*by, "auc")

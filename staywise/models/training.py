@@ -87,6 +87,11 @@ class TrainingSet:
             self._quantiles[shares] = exact_quantiles(self.rows, self.features, shares)
         return [self._quantiles[shares][name] for name in self.features]
 
+    def within(self, folds: range) -> Self:
+        """The rows of some folds, without writing them again."""
+        counts = {(fold, label): n for (fold, label), n in self.counts.items() if fold in folds}
+        return type(self)(self.rows.where(F.col(FOLD).isin(*folds)), self.features, counts)
+
     def size(self, folds: Folds | None = None) -> int:
         """The number of rows, in all or in some folds."""
         return sum(n for (fold, _), n in self.counts.items() if folds is None or fold in folds)

@@ -23,7 +23,6 @@ from staywise.operators.ranking import (
 from staywise.operators.reshaping import stack
 
 _PUBLISHED_DIGITS = 3
-_LEAST_PROBABILITY = 1e-15
 
 
 def stack_scores(
@@ -105,13 +104,6 @@ def accuracy(scores: DataFrame, by: Sequence[str], threshold: float = 0.5) -> Da
     return counts.withColumn("accuracy", F.try_divide("n_correct", "n"))
 
 
-def log_likelihood(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The mean logarithm of the probability given to what happened: the negative log loss."""
-    given = F.when(F.col(LABEL) == STAYED, F.col("score")).otherwise(1 - F.col("score"))
-    mean = F.avg(F.log(F.greatest(given, F.lit(_LEAST_PROBABILITY))))
-    return scores.where(is_usable()).groupBy(*by).agg(mean.alias("log_likelihood"))
-
-
 def score_histogram(
     scores: DataFrame, by: Sequence[str], digits: int = 0, reverse_outcome: bool = False
 ) -> DataFrame:

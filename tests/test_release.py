@@ -2,8 +2,6 @@
 
 from itertools import count
 
-import pytest
-
 from staywise.models import families
 from staywise.models.linear import LogisticModel
 from staywise.models.release import Release

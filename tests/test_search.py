@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staywise.models import boosting, families, growing, search
+from staywise.models import boosting, families, growing, held_out, search
 from staywise.models.training import TrainingSet
 from staywise.settings import GRIDS, WIDE_BOOSTING_GRID, Settings
 from tests import planted
@@ -12,6 +12,16 @@ from tests.support import pairwise_gini
 
 
 def measure(scoring, scores, labels):
+    predicted, stayed = np.greater(scores, 0.5), np.equal(labels, 1)
+    precision, recall = stayed[predicted].sum() / max(predicted.sum(), 1), predicted[stayed].mean()
+    if scoring in ("precision", "recall"):
+        return precision if scoring == "precision" else recall
+    if scoring == "f1":
+        return 2 / (1 / precision + 1 / recall)
+    if scoring == "balanced_accuracy":
+        return (recall + 1 - predicted[~stayed].mean()) / 2
+    if scoring == "average_precision":
+        return np.mean([stayed[scores >= own].mean() for own in scores[stayed]])
     if scoring == "accuracy":
         return np.mean((scores > 0.5) == labels)
     if scoring == "neg_log_loss":
@@ -36,6 +46,18 @@ def test_logistic_fold_scores_are_those_of_the_minimisers(training, rows, store,
     assert search.Search.load(store) == found
 
 
+def test_fold_scores_do_not_depend_on_the_ranges_and_blocks(training, monkeypatch):
+    def fold_scores():
+        grid = {"max_depth": [1, 4], "n_estimators": [1, 9]}
+        found = search.cross_validate_by(training, "RF", grid, search.SCORINGS, n_folds=3)
+        return [one.fold_scores for one in found]
+
+    whole = fold_scores()
+    monkeypatch.setattr(held_out, "SCORES_PER_RANGE", 70)
+    monkeypatch.setattr(held_out, "SCORES_PER_BLOCK", 100)
+    np.testing.assert_allclose(fold_scores(), whole, rtol=1e-12)
+
+
 @pytest.mark.parametrize(
     ("model_type", "grid"),
     [
