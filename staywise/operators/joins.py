@@ -20,6 +20,11 @@ def row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join([f"{8 * (len(table.columns) + 1)}L", *lengths]))
 
 
+def measure(table: DataFrame) -> int:
+    """The memory that all rows of a flat ``table`` take."""
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -34,7 +39,7 @@ def lookup(
     keys are sought in ``keys_from``, if that is cheaper to scan than ``rows``.
     """
     if table_bytes is None:
-        table_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
+        table_bytes = measure(table)
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, "left")
 
@@ -44,7 +49,11 @@ def lookup(
     spread = F.expr(f"pmod(hash(spark_partition_id(), *), {salts})")
     salted = rows.withColumn(_SALT, F.when(hot | F.col(key).isNull(), spread).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
-    return salted.join(table.withColumn(_SALT, F.explode(copies)), [key, _SALT], "left").drop(_SALT)
+    copied = table.withColumn(_SALT, F.explode(copies))
+    if table_bytes <= BROADCAST_BYTES * salts:
+        # Each task's part of the table fits in memory, so the rows need no sorting.
+        copied = copied.hint("shuffle_hash")
+    return salted.join(copied, [key, _SALT], "left").drop(_SALT)
 
 
 def shuffle_partitions(table: DataFrame) -> int:

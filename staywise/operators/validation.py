@@ -5,29 +5,36 @@ from pyspark.sql import functions as F
 
 from staywise.columns import KEY, LABEL, REASON
 from staywise.functions import sql
-from staywise.operators.joins import lookup
+from staywise.operators import joins
+from staywise.sources.storage import checkpointed, staged
 
 _COPIES = "_copies"
+_KEY_ROWS = "_key_rows"
 _COPIES_PER_TASK = 100_000
 
 
 def check_customers(cleaned: DataFrame) -> DataFrame:
-    """One row per non-null key, with its number of rows and the ``reason`` it is unfit, if any.
+    """Each key's distinct rows, with their number of copies and the ``reason`` if they are unfit.
 
-    A key's rows are all equal exactly if the least equals the greatest. Both are found by partial
-    aggregation, so a key with very many rows sends only two of them per task into the shuffle.
+    Only the keys are counted over the whole table. Whole rows are compared just for the repeated
+    keys, by partial aggregation, so a row with very many copies is one per task in the shuffle.
     """
-    values = ", ".join(sql.column(name) for name in cleaned.columns if name != KEY)
-    extremes = (
-        cleaned.where(F.isnotnull(KEY))
-        .selectExpr(KEY, f"struct({values}) AS row")
-        .groupBy(KEY)
-        .agg(F.min("row").alias("least"), F.max("row").alias("most"), F.count("*").alias(_COPIES))
+    counts = cleaned.where(F.isnotnull(KEY)).groupBy(KEY).agg(F.count("*").alias(_KEY_ROWS))
+    repeated = checkpointed(counts.where(F.col(_KEY_ROWS) > 1))
+    size = joins.measure(repeated)
+    rows = joins.lookup(cleaned, repeated, KEY, table_bytes=size)
+    if size > joins.BROADCAST_BYTES:
+        rows = staged(rows)
+
+    columns = [sql.column(name) for name in rows.columns]
+    alone = rows.where(F.isnull(_KEY_ROWS)).withColumn(_COPIES, F.lit(1).cast("bigint"))
+    variants = rows.where(F.isnotnull(_KEY_ROWS)).groupBy(columns).agg(F.count("*").alias(_COPIES))
+    reason = (
+        F.when(F.isnull(KEY), "missing_key")
+        .when(F.col(_COPIES) < F.col(_KEY_ROWS), "conflicting_key")
+        .when(F.isnull(LABEL), "bad_label")
     )
-    reason = F.when(F.col("least") != F.col("most"), "conflicting_key").when(
-        F.col("least")[LABEL].isNull(), "bad_label"
-    )
-    return extremes.select(KEY, "least.*", _COPIES, reason.alias(REASON))
+    return alone.union(variants).withColumn(REASON, reason).drop(_KEY_ROWS)
 
 
 def valid_accounts(customers: DataFrame) -> DataFrame:
@@ -35,29 +42,18 @@ def valid_accounts(customers: DataFrame) -> DataFrame:
     return customers.where(F.col(REASON).isNull()).drop(_COPIES, REASON)
 
 
-def with_invalid_rows(customers: DataFrame) -> DataFrame:
-    """The checked customers who are unfit or repeated: all that :func:`invalid_rows` needs."""
-    return customers.where(F.col(REASON).isNotNull() | (F.col(_COPIES) > 1))
-
-
-def invalid_rows(cleaned: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every cleaned row that is not among the valid accounts, with its ``reason``."""
-    has_reason = F.isnotnull(REASON)
-    rows = lookup(cleaned, customers.where(has_reason).select(KEY, REASON), KEY)
-    reason = F.when(F.isnull(KEY), "missing_key").otherwise(F.col(REASON))
-    unfit = rows.withColumn(REASON, reason).where(has_reason)
-    return unfit.union(_repeats(customers).selectExpr(*map(sql.column, unfit.columns)))
+def invalid_rows(customers: DataFrame) -> DataFrame:
+    """Every cleaned row that is not among the valid accounts, with its ``reason``.
 
-
-def _repeats(customers: DataFrame) -> DataFrame:
-    """Each valid row's copies beyond the first, made in portions that different tasks take."""
-    repeated = customers.where(F.col(REASON).isNull() & (F.col(_COPIES) > 1))
-    starts = F.sequence(F.lit(2), F.col(_COPIES), F.lit(_COPIES_PER_TASK))
+    The copies of a row are made again in portions that different tasks take.
+    """
+    suspects = customers.where(F.isnotnull(REASON) | (F.col(_COPIES) > 1))
+    first = F.when(F.isnull(REASON), 2).otherwise(1)
     portion = F.sequence("_copy", F.least(_COPIES, F.col("_copy") + (_COPIES_PER_TASK - 1)))
     return (
-        repeated.withColumn("_copy", F.explode(starts))
-        .repartition(KEY, "_copy")
+        suspects.withColumn("_copy", F.explode(F.sequence(first, _COPIES, F.lit(_COPIES_PER_TASK))))
+        .repartition(joins.shuffle_partitions(customers))
         .withColumn("_copy", F.explode(portion))
         .drop(_COPIES, "_copy")
-        .withColumn(REASON, F.lit("repeat"))
+        .withColumn(REASON, F.coalesce(REASON, F.lit("repeat")))
     )

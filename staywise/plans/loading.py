@@ -7,7 +7,7 @@ from staywise.columns import KEY, REASON
 from staywise.operators import cleaning, validation
 from staywise.plans import stages
 from staywise.sources import exports
-from staywise.sources.storage import Store, cached, staged
+from staywise.sources.storage import Store, cached
 
 
 def load_account_exports(
@@ -40,11 +40,10 @@ def clean_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def validate_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every customer row that is kept out of modelling; count them by key and reason."""
     raw = Store(spark, data_dir).read("accounts")
-    cleaned = cleaning.clean(raw)
-    suspects = staged(validation.with_invalid_rows(validation.check_customers(cleaned)))
+    customers = validation.check_customers(cleaning.clean(raw))
     # The text is kept beside the converted total, or nobody could see what was wrong with it.
     dropped = cleaning.dropped_rows(raw).withColumn("totalcharges_text", F.col("totalcharges"))
-    failing = validation.invalid_rows(cleaned, suspects).unionByName(
+    failing = validation.invalid_rows(customers).unionByName(
         cleaning.convert_values(dropped), allowMissingColumns=True
     )
     quarantine = Store.for_output(spark, out_dir).write("failing_rows", failing)

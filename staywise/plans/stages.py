@@ -91,11 +91,12 @@ def encode(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     split = splitting.apply_split(valid, cutoffs)
 
     encoder = Encoder.fit(splitting.training_rows(split))
+    invalid = validation.invalid_rows(splitting.without_draws(customers))
     concurrently(
         store.spark,
         lambda: encoder.save(store.folder("transform")),
         lambda: store.write_rows("split_cutoffs", cutoffs, _CUTOFFS_SCHEMA),
-        lambda: store.write("invalid_rows", validation.invalid_rows(cleaned, customers)),
+        lambda: store.write("invalid_rows", invalid),
     )
     encoded = store.write("encoded", encoder.encode(split, keep=ROW_COLUMNS), partition_by=SPLIT)
 

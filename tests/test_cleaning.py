@@ -5,7 +5,7 @@ import math
 import pytest
 
 from staywise.columns import feature_kinds
-from staywise.operators import cleaning, validation
+from staywise.operators import cleaning, joins, validation
 from staywise.sources.storage import small_frame
 from tests.support import rows_of
 
@@ -67,7 +67,9 @@ def test_roles_follow_the_cleaned_types(spark):
     }
 
 
-def test_every_cleaned_row_is_valid_or_has_one_reason(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 20])
+def test_every_cleaned_row_is_valid_or_has_one_reason(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(validation, "_COPIES_PER_TASK", 2)
     rows = [
         ("single", "x", None, 1),
@@ -82,7 +84,7 @@ def test_every_cleaned_row_is_valid_or_has_one_reason(spark, monkeypatch):
     cleaned = small_frame(spark, rows, "customerid string, a string, b string, churn int")
     customers = validation.check_customers(cleaned)
     assert rows_of(validation.valid_accounts(customers)) == [rows[1], rows[0]]
-    invalid = validation.invalid_rows(cleaned, customers)
+    invalid = validation.invalid_rows(customers)
     assert rows_of(invalid.groupBy("customerid", "reason").count()) == [
         (None, "missing_key", 2),
         ("copied", "repeat", 5),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staywise.operators import joins, metrics, ranking
-from staywise.plans import history, scoring
+from staywise.plans import history, inputs, scoring
 from staywise.sources.storage import Store
 from staywise.streaming.runner import first_deliveries
 from tests.support import physical_plan, session_setting
@@ -32,7 +32,7 @@ def test_a_table_too_large_to_broadcast_is_joined_evenly_despite_hot_keys(spark,
     key = F.expr("CASE id % 3 WHEN 0 THEN '7' WHEN 1 THEN NULL ELSE string(id) END")
     table = spark.range(SIZE // 2).selectExpr("string(id) AS key", "id AS found")
     joined = joins.lookup(spark.range(SIZE).withColumn("key", key), table, "key")
-    assert "Broadcast" not in physical_plan(joined)
+    assert not re.search("Broadcast|Sort", physical_plan(joined))
 
     right = F.expr("found <=> if(bigint(key) < 45000, bigint(key), NULL)")
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.bool_and(right)).collect()
@@ -57,6 +57,10 @@ def test_a_job_reads_only_the_columns_and_rows_it_needs(spark, small_dir):
     assert "EqualTo(train_test,train)" in accuracy
 
 
+def test_validation_sorts_no_rows(spark, small_dir):
+    assert "Sort" not in physical_plan(inputs.read_valid_accounts(spark, small_dir))
+
+
 def test_call_lists_are_cut_down_before_the_shuffle(spark, small_dir):
     plan = physical_plan(scoring.retention_call_list(spark, small_dir))
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
