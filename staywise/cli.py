@@ -81,7 +81,7 @@ def _train(args: argparse.Namespace) -> DataFrame:
     if args.resume:
         return stages.resume(out, settings)
     if args.csv:
-        stages.clean(out, read_csv(out.spark, args.csv, args.schema))
+        stages.clean(out, read_csv(out.spark, args.csv, args.schema, args.multi_line))
     return stages.run_from(args.redo or "encode", out, settings)
 
 
@@ -107,5 +107,6 @@ def _parser() -> argparse.ArgumentParser:
     start.add_argument("--resume", action="store_true", help="go on where the last run stopped")
     start.add_argument("--redo", choices=stages.MODELLING_STAGES, help="run again from this stage")
     train.add_argument("--schema", help="the CSV's columns as 'name type, ...'; inferred otherwise")
+    train.add_argument("--multi-line", action="store_true", help="allow quoted line breaks")
     train.add_argument("--settings", type=json.loads, default={}, help="Settings fields, as JSON")
     return parser

@@ -1,5 +1,7 @@
 """Plain CSV tables, whose files all have the same header."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,25 +24,39 @@ _TYPES = ("bigint", "double", "boolean")
 _NO_VALUE = r"\A *+(?i:|na|n/a|#n/a|<na>|nan|null|none|[+-]?inf|[+-]?infinity)\z"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multi_line: bool = False,
+    text_columns: Collection[str] = (KEY,),
+    missing_marks: bool = True,
+) -> DataFrame:
     """Read a CSV file or a folder of them, inferring the types unless ``schema`` gives them.
 
+    With ``multi_line`` a quoted field may hold line breaks, but each file is then read by one task.
+    Inference leaves ``text_columns``, named in lower case, as they are. With ``missing_marks`` it
+    takes words such as 'NA' among numbers for nulls.
+
     A line or header that does not fit fails the job. Uploads with differing headers and faulty
     lines are the work of :mod:`staywise.sources.exports`.
     """
-    rows = spark.read.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST", **CSV_FORMAT)
-    return rows if schema is not None else _with_inferred_types(rows)
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    rows = spark.read.csv(path, schema=schema, multiLine=multi_line, **strict, **CSV_FORMAT)
+    return rows if schema is not None else _with_inferred_types(rows, text_columns, missing_marks)
 
 
-def _with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Give each column but the key the first type that all its values fit.
+def _with_inferred_types(
+    texts: DataFrame, text_columns: Collection[str], missing_marks: bool
+) -> DataFrame:
+    """Give each other column the first type that all its values fit.
 
     To Spark's own inference a single 'nan' or 'NA' makes a column text. Each of its numbers would
     then become a category with a code of its own, and the models would overfit badly.
     """
 
     def inferred_type(text: str) -> str:
-        absent = f"{text} IS NULL OR {text} RLIKE {sql.text(_NO_VALUE)}"
+        absent = f"{text} IS NULL OR {missing_marks} AND {text} RLIKE {sql.text(_NO_VALUE)}"
         cases = (
             f"WHEN bool_and({parsed(text, kind)} IS NOT NULL OR {absent}) THEN '{kind}'"
             for kind in _TYPES
@@ -50,7 +66,7 @@ def _with_inferred_types(texts: DataFrame) -> DataFrame:
     columns = [sql.column(name) for name in texts.columns]
     kinds = texts.selectExpr(*map(inferred_type, columns)).first()
     typed = (
-        text if kind is None or name.lower() == KEY else f"{parsed(text, kind)} AS {text}"
+        text if kind is None or name.lower() in text_columns else f"{parsed(text, kind)} AS {text}"
         for name, text, kind in zip(texts.columns, columns, kinds)
     )
     return texts.selectExpr(*typed)

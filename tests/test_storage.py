@@ -37,6 +37,12 @@ def test_a_report_survives_the_way_through_csv(spark, store):
     assert rows_of(read_csv(spark, f"{store.root}/report.csv")) == rows
 
 
+def test_quoted_line_breaks_survive_the_way_through_csv(spark, store):
+    rows = [("\n", 1), ('a\n"b",\n\nc', 2), ("d\r\ne\r", 3)]
+    store.write_csv("notes", small_frame(spark, rows, "Note string, callID int"))
+    assert rows_of(read_csv(spark, f"{store.root}/notes.csv", multi_line=True)) == rows
+
+
 def test_marks_for_missing_numbers_do_not_turn_a_column_into_text(spark, tmp_path):
     lines = ["customerID,calls,usage.gb,autopay,plan", "007,NA,1.5,TRUE,None", "7,2,nan,null,tv"]
     (tmp_path / "rows.csv").write_text("\n".join([*lines, "8, ,-inf,,"]))
