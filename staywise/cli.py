@@ -16,6 +16,7 @@ from staywise.plans import (
     profiling,
     scoring,
     selection,
+    serving,
     stages,
     tuning,
 )
@@ -32,6 +33,7 @@ _JOB_MODULES = (
     selection,
     fitting,
     tuning,
+    serving,
     scoring,
     evaluation,
     history,

@@ -8,10 +8,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.columns import NUMERIC, SCORE_COLUMNS
+from staywise.columns import KEY, LABEL, NUMERIC, SCORE_COLUMNS
 from staywise.functions.logic import all_present
-from staywise.models.families import NODES_TABLE, family, score_columns, with_scores
-from staywise.models.training import Model
+from staywise.models.families import NODES_TABLE, family, fit_model, score_columns, with_scores
+from staywise.models.training import Model, TrainingSet
 from staywise.operators.encoding import INPUTS, Encoder, load_features
 from staywise.operators.importance import forest_importance
 from staywise.sources.storage import Store
@@ -26,6 +26,13 @@ class Release:
     encoder: Encoder
     models: Mapping[str, Model]
 
+    @classmethod
+    def fit(cls, train: DataFrame, model_types: Sequence[str]) -> Self:
+        """Fit the transform and a model of each type, with its defaults, to cleaned rows."""
+        encoder = Encoder.fit(train)
+        training = TrainingSet.of(encoder.encode(train, keep=[KEY, LABEL]), encoder.names())
+        return cls(encoder, {kind: fit_model(training, kind, {}) for kind in model_types})
+
     @classmethod
     def load(cls, store: Store, model_types: Sequence[str] | None = None) -> Self:
         """Read the transform and the named models; other models' tables need not exist.

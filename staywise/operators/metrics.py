@@ -104,6 +104,47 @@ def accuracy(scores: DataFrame, by: Sequence[str], threshold: float = 0.5) -> Da
     return counts.withColumn("accuracy", F.try_divide("n_correct", "n"))
 
 
+def precision_and_recall(scores: DataFrame, by: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """Precision, recall, F1, balanced accuracy and exact average precision, for either class.
+
+    A score above ``threshold`` predicts staying. Average precision ranks stayers from the highest
+    score down and leavers from the lowest up, with ties taken together. A zero divisor gives null.
+    """
+    histogram, edges = score_histogram(scores, by), bucket_edges(scores, "score")
+    stayers, high = F.expr("record - bad"), F.col("score") > threshold
+    from_top = F.expr("1 - (total_bad - cum_bad + bad) / (total_record - cum_record + record)")
+
+    def figures(label: int, own: Column, predicted: Column, precision: Column) -> Column:
+        return F.struct(
+            F.lit(label).alias("positive_class"),
+            F.sum("record").alias("n"),
+            F.sum(own).alias("n_positive"),
+            F.sum(F.when(predicted, F.col("record")).otherwise(0)).alias("n_predicted"),
+            F.sum(F.when(predicted, own).otherwise(0)).alias("hits"),
+            F.try_divide(F.sum(own * precision), F.sum(own)).alias("average_precision"),
+        )
+
+    classes = F.array(
+        figures(LEFT, F.col("bad"), ~high, F.expr("cum_bad / cum_record")),
+        figures(STAYED, stayers, high, from_top),
+    )
+    totals = running_totals(histogram, by, "score", ["record", "bad"], edges)
+    recalls = (f"try_divide(classes[{at}].hits, classes[{at}].n_positive)" for at in (0, 1))
+    by_class = totals.groupBy(*by).agg(classes.alias("classes")).select("*", F.inline("classes"))
+    return by_class.selectExpr(
+        *by,
+        "positive_class",
+        "n",
+        "n_positive",
+        "n_predicted",
+        "try_divide(hits, n_predicted) AS precision_score",
+        "try_divide(hits, n_positive) AS recall_score",
+        "try_divide(2 * hits, n_predicted + n_positive) AS f1_score",
+        f"({' + '.join(recalls)}) / 2 AS balanced_accuracy",
+        "average_precision",
+    )
+
+
 def score_histogram(
     scores: DataFrame, by: Sequence[str], digits: int = 0, reverse_outcome: bool = False
 ) -> DataFrame:

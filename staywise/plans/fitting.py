@@ -14,7 +14,6 @@ from staywise.models.linear import LinearModel
 from staywise.models.release import Release
 from staywise.models.training import TrainingSet
 from staywise.operators import metrics
-from staywise.operators.encoding import Encoder
 from staywise.operators.splitting import training_rows
 from staywise.plans import inputs
 from staywise.plans.scoring import quarantine_snapshots, score_feed
@@ -62,14 +61,9 @@ def train_save_and_score(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Fit and store a transform and a logistic model, then score the feed with what is loaded."""
-    train = inputs.read_training_rows(spark, data_dir)
-    encoder = Encoder.fit(train)
-    training = _training_set(encoder.encode(train, inputs.ROW_COLUMNS))
-    model = families.fit_model(training, "Logistic", {})
-
     out = Store.for_output(spark, out_dir)
     saved = out.folder(f"{DEFAULTS.version}_Logistic_release")
-    Release(encoder, {"Logistic": model}).save(saved)
+    Release.fit(inputs.read_training_rows(spark, data_dir), ["Logistic"]).save(saved)
     feed = Store(spark, data_dir).read("account_feed")
     return score_feed(out, feed, Release.load(saved, ["Logistic"]))
 

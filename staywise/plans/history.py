@@ -49,6 +49,11 @@ def training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy(train, ["run_id", "model_type"])
 
 
+def precision_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how well each model finds leavers and stayers, by precision, recall and their kin."""
+    return metrics.precision_and_recall(_logged_scores(spark, data_dir), [SPLIT, "model_type"])
+
+
 def gains_curve(spark: SparkSession, data_dir: str, model_type: str = "Logistic") -> DataFrame:
     """Trace at full resolution the share of leavers reached, contacting lowest scores first."""
     scores = _logged_scores(spark, data_dir, [model_type])

@@ -64,6 +64,30 @@ SELECT run_id, model_type, count(*) AS n, count(*) FILTER ((score > 0.5)::INT =
 FROM usable WHERE train_test = 'train' GROUP BY run_id, model_type
 """
 
+PRECISION_AND_RECALL = f"""
+WITH {LOGGED_SCORES},
+sided AS (
+    SELECT *, churn = positive_class AS positive, (score > 0.5)::INT = positive_class AS predicted,
+           avg(positive::INT) OVER (
+               PARTITION BY train_test, model_type, positive_class
+               ORDER BY score * (1 - 2 * positive_class)
+           ) AS share
+    FROM usable, unnest([0, 1]) AS classes(positive_class)
+),
+counted AS (
+    SELECT train_test, model_type, positive_class, count(*) AS n,
+           count(*) FILTER (positive) AS n_positive, count(*) FILTER (predicted) AS n_predicted,
+           count(*) FILTER (positive AND predicted) AS hits, avg(share) FILTER (positive) AS mean
+    FROM sided GROUP BY ALL
+)
+SELECT * EXCLUDE (hits, mean), hits / nullif(n_predicted, 0) AS precision_score,
+       hits / nullif(n_positive, 0) AS recall_score,
+       2 * hits / nullif(n_predicted + n_positive, 0) AS f1_score,
+       if(min(n_positive) OVER model > 0, avg(recall_score) OVER model, NULL) AS balanced_accuracy,
+       mean AS average_precision
+FROM counted WINDOW model AS (PARTITION BY train_test, model_type)
+"""
+
 LOGISTIC_GAINS = f"""
 WITH {LOGGED_SCORES}
 SELECT * EXCLUDE (model_type) FROM {gains("scores", "model_type")} WHERE model_type = 'Logistic'

@@ -144,11 +144,7 @@ def search(
     """Tune each family on the training rows of ``encoded``, or else of the stored pruned table."""
     if encoded is None:
         encoded = store.read_finished("pruned")
-    train = splitting.training_rows(encoded)
-    folded = splitting.stratified_folds(train, settings.n_folds, settings.split_seed)
-    training = TrainingSet.of(folded, feature_names(encoded))
-
-    searches = []
+    training, searches = folded_training_set(encoded, settings), []
     for model_type in settings.model_types:
         grid = settings.grid(model_type)
         found = cross_validate(training, model_type, grid, settings.scoring, settings.n_folds)
@@ -157,6 +153,13 @@ def search(
     return searches
 
 
+def folded_training_set(encoded: DataFrame, settings: Settings = DEFAULTS) -> TrainingSet:
+    """The complete training rows of an encoded table, dealt into validation folds."""
+    train = splitting.training_rows(encoded)
+    folded = splitting.stratified_folds(train, settings.n_folds, settings.split_seed)
+    return TrainingSet.of(folded, feature_names(encoded))
+
+
 def saved_searches(store: Store, settings: Settings = DEFAULTS) -> list[Search]:
     """Read back what :func:`search` stored."""
     return [Search.load(_search_store(store, settings, kind)) for kind in settings.model_types]
@@ -269,10 +272,7 @@ def write_reports(
 
     def on_models() -> DataFrame:
         scored = checkpointed(release.score(split).select(SPLIT, LABEL, *columns.values()))
-        ginis = checkpointed(metrics.gini_by_model(scored, columns, [SPLIT]).drop("n_rows", "auc"))
-        reports.write_summary("gini", ginis)
-        reports.write_summary("gains_curves", metrics.published_gains(scored, columns.values()))
-        return ginis
+        return report_on_scores(store, scored, columns)
 
     def on_categories() -> None:
         rates = segments.churn_by_category(splitting.training_rows(split))
@@ -291,6 +291,15 @@ def write_reports(
     return ginis
 
 
+def report_on_scores(store: Store, scored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Write the Gini per split and the gains curve of each score column; return the Ginis."""
+    reports = store.folder("reports")
+    ginis = checkpointed(metrics.gini_by_model(scored, columns, [SPLIT]).drop("n_rows", "auc"))
+    reports.write_summary("gini", ginis)
+    reports.write_summary("gains_curves", metrics.published_gains(scored, columns.values()))
+    return ginis
+
+
 def model_store(store: Store, settings: Settings, model_type: str) -> Store:
     """Where a family's final model is kept."""
     return store.folder("models").folder(settings.model_name(model_type))

@@ -4,10 +4,12 @@ import math
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,12 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in table.collect()), key=_sort_key)
 
 
+def read_report(folder: Path) -> pd.DataFrame:
+    """All rows of a folder of CSV files, in which only an empty field is null."""
+    read = partial(pd.read_csv, keep_default_na=False, na_values=[""])
+    return pd.concat(map(read, sorted(folder.glob("*.csv"))), ignore_index=True)
+
+
 def pairwise_gini(scores: Sequence[float], labels: Sequence[int]) -> float | None:
     """Gini by comparing every stayer with every leaver."""
     scores, labels = np.asarray(scores, dtype=float), np.asarray(labels, dtype=float)

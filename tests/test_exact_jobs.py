@@ -65,6 +65,7 @@ STATEMENTS = {
     history.gini_by_split: history_sql.GINI_BY_SPLIT,
     history.leaderboard: history_sql.LEADERBOARDS,
     history.training_accuracy: history_sql.TRAINING_ACCURACY,
+    history.precision_recall_report: history_sql.PRECISION_AND_RECALL,
     history.gains_curve: history_sql.LOGISTIC_GAINS,
     history.gains_curve_reversed: history_sql.REVERSED_GAINS_BY_RUN,
     history.gains_all_models: history_sql.ROUNDED_GAINS,
