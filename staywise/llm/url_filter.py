@@ -63,13 +63,17 @@ class UrlFilter:
     def fit(cls, labelled: DataFrame, sample: SampleBound = SAMPLE, l2: float = 0.1) -> Self:
         """Learn from a bounded ``sample`` of rows with a ``url`` and whether it is ``blocked``.
 
-        Rows without either are ignored. A model fitted to no rows blocks nothing.
+        Rows without either are ignored. A URL unlike all of them scores about the share that is
+        blocked, and a model fitted to no rows blocks nothing.
         """
         urls = labelled.selectExpr("url AS text", "int(blocked) AS label")
         parts = host("text"), path("text")
         ngrams = map_texts(lambda *both: _ngrams(*both).to_arrow(), SPARSE_ROW, *parts)
         features, marks = collect_examples(urls, ngrams, sample)
-        return cls(fit_logistic(SparseRows.from_arrow(features), marks, _WIDTH, l2))
+        rows = SparseRows.from_arrow(features)
+        # Each label counts once more without any feature, which ties the intercept to their share.
+        anchored = rows._replace(offsets=np.pad(rows.offsets, (0, len(marks)), mode="edge"))
+        return cls(fit_logistic(anchored, np.tile(marks, 2), _WIDTH, l2))
 
     def judge(self, pages: DataFrame, rules: Iterable[Rule] = ()) -> DataFrame:
         """Add the ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of each row's ``url``.
