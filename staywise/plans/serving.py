@@ -9,7 +9,7 @@ from staywise.columns import KEY, LABEL, SCORE_COLUMNS, SPLIT, TEST, require_col
 from staywise.functions.logic import all_present
 from staywise.models.families import family
 from staywise.models.release import Release
-from staywise.operators import cleaning, metrics, splitting, validation
+from staywise.operators import metrics, splitting, validation
 from staywise.operators.roles import Roles
 from staywise.plans import inputs, stages
 from staywise.session import concurrently
