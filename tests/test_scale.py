@@ -27,12 +27,13 @@ def as_if_large(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_table_too_large_to_broadcast_is_joined_evenly_despite_hot_keys(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+@pytest.mark.parametrize(("limit", "join"), [(1_000, "SortMerge"), (500_000, "ShuffledHash")])
+def test_a_table_too_large_to_broadcast_is_joined_evenly(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     key = F.expr("CASE id % 3 WHEN 0 THEN '7' WHEN 1 THEN NULL ELSE string(id) END")
     table = spark.range(SIZE // 2).selectExpr("string(id) AS key", "id AS found")
     joined = joins.lookup(spark.range(SIZE).withColumn("key", key), table, "key")
-    assert not re.search("Broadcast|Sort", physical_plan(joined))
+    assert "Broadcast" not in physical_plan(joined) and join in physical_plan(joined)
 
     right = F.expr("found <=> if(bigint(key) < 45000, bigint(key), NULL)")
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.bool_and(right)).collect()

@@ -112,7 +112,7 @@ def test_two_calls_with_different_deliveries_equal_one_call_with_both(spark, sto
     given, inputs = Store(spark, awkward_dir), store.folder("inputs")
     inputs.write("accounts", given.read("accounts"))
     for half in (0, 1):
-        inputs.write("account_feed", given.read("account_feed").where(f"snapshot_id % 2 = {half}"))
+        inputs.write("account_feed", given.read("account_feed").where(f"snapshot_id & 1 = {half}"))
         found = scoring.upsert_current_scores(spark, inputs.root, store.root, awkward_dir)
     assert_same_rows(found, run_sql(scoring_sql.CURRENT_SCORES, awkward_dir))
 
