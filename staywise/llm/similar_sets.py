@@ -21,6 +21,10 @@ from staywise.sources.storage import checkpointed
 
 BLOCK_SHINGLES = 2**17
 
+# The kinds of node that each kind is compared with: 0 is a stray, 1 a stray that is an anchor, 2 a
+# node of the core and 3 an anchor of the core.
+_PARTNER_KINDS = [[1, 3], [0, 1, 2, 3], [1], [0, 1]]
+
 
 def similar_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``component`` of each ``node`` of ``sets``, which holds its distinct ``shingles``.
@@ -83,22 +87,23 @@ def _contenders(sets: DataFrame, percent: int) -> DataFrame:
 def _tiles(contenders: DataFrame) -> DataFrame:
     """Each node once for every pair of blocks, ``low`` and ``high``, in which it is compared.
 
-    A neighbourhood's nodes are hashed into blocks by kind. Two blocks of the component that names
-    it, its ``core``, need no comparing; nor do two blocks without anchors.
+    A neighbourhood's nodes are hashed into blocks by kind. Its core is the component that names it,
+    and the other nodes are strays. Two core blocks need no comparing; nor do two without anchors.
     """
-    kind = ["neighbourhood", "core", "anchor"]
-    nodes = contenders.withColumn("core", F.col("component") == F.col("neighbourhood"))
+    by_kind = ["neighbourhood", "kind"]
+    nodes = contenders.selectExpr("*", "2 * int(component = neighbourhood) + int(anchor) AS kind")
     n_blocks = F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("n_blocks")
-    counted = nodes.join(checkpointed(nodes.groupBy(kind).agg(n_blocks)), kind)
-    block = F.expr("4 * pmod(xxhash64(node), n_blocks) + 2 * int(core) + int(anchor)")
-    placed = checkpointed(counted.withColumn("block", block))
-
-    blocks = checkpointed(placed.select(*kind, "block").distinct())
-    others = blocks.toDF("neighbourhood", "other_core", "other_anchor", "other_block")
-    needed = "NOT (core AND other_core) AND (anchor OR other_anchor)"
-    tile = ("least(block, other_block) AS low", "greatest(block, other_block) AS high")
-    paired = placed.join(others, "neighbourhood").where(needed)
-    return paired.selectExpr("neighbourhood", *tile, "block", "node", "component")
+    kinds = checkpointed(nodes.groupBy(by_kind).agg(n_blocks))
+    block = F.expr("4 * pmod(xxhash64(node), n_blocks) + kind")
+
+    # Each kind lists the blocks it needs, so the needless pairs of a huge core are never formed.
+    needed_by = F.explode(F.lit(_PARTNER_KINDS)[F.col("kind")]).alias("kind")
+    blocks = F.expr("sequence(kind, 4 * n_blocks - 1, 4)").alias("blocks")
+    partners = kinds.select("neighbourhood", needed_by, blocks).join(kinds, by_kind)
+    paired = nodes.join(checkpointed(partners), by_kind).withColumn("block", block)
+    tile = ("least(block, other) AS low", "greatest(block, other) AS high")
+    tiled = paired.withColumn("other", F.explode("blocks"))
+    return tiled.selectExpr("neighbourhood", *tile, "block", "node", "component")
 
 
 def _bridge_finder(percent: int) -> Callable[[pa.Table], pa.Table]:
