@@ -32,7 +32,7 @@ def drop_near_duplicates(documents: DataFrame, method: MinMaxHash = MinMaxHash()
     kept = _grouped(documents, method).where("kept")
     keepers = kept.groupBy("group").agg(F.min("key").alias("key")).select("key")
     rows = documents.select(_row_key(), F.struct(documents["*"]).alias("row"))
-    return rows.join(keepers, "key", "semi").dropDuplicates(["key"]).select("row.*")
+    return rows.dropDuplicates(["key"]).join(keepers, "key", "semi").select("row.*")
 
 
 def _row_key() -> Column:
