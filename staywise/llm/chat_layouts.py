@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.llm.batches import map_texts, with_fields
@@ -94,16 +94,20 @@ def schema_census(converted: DataFrame) -> DataFrame:
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Gather a table of ``conv_id``, ``turn``, ``role`` and ``text`` into arrays of ``turns``.
 
-    A long conversation comes in several rows, a ``part`` per ``turns_per_part`` turn numbers, whose
-    formatted texts can simply be joined. Null roles and texts are empty, and rows without a number
-    come last. Rows with the same number are all kept, ordered by role and text.
+    A conversation with more than ``turns_per_part`` rows or turn numbers comes in several parts.
+    Join their formatted texts in the order of ``part``. Null roles and texts are empty, and rows
+    without a number come last. Rows with the same number are all kept, ordered by role and text.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("number")
     numbered = rows.select("conv_id", number, F.struct(role, text).alias("turn"))
-    ordered = F.sort_array(F.collect_list(F.struct("number", "turn")))["turn"]
-    part = F.expr(f"number DIV {turns_per_part:d}").alias("part")
-    return numbered.groupBy("conv_id", part).agg(ordered.alias("turns"))
+    # Stretches of turn numbers spread a long conversation over tasks; places bound its rows.
+    stretched = numbered.withColumn("stretch", F.expr(f"number DIV {turns_per_part:d}"))
+    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("number", "turn"))
+    overflow = F.expr(f"(place - 1) DIV {turns_per_part:d}").alias("overflow")
+    parts = stretched.withColumn("place", place).groupBy("conv_id", "stretch", overflow)
+    turns = F.sort_array(F.collect_list(F.struct("place", "turn")))["turn"].alias("turns")
+    return parts.agg(turns).selectExpr("conv_id", "(stretch, overflow) AS part", "turns")
 
 
 class _Converter:

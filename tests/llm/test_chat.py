@@ -7,7 +7,6 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from staywise.llm.chat_layouts import LAYOUTS, Turns, canonical_turns, gather_turns, schema_census
 from staywise.llm.chat_template import ChatTemplate, masked_text
@@ -115,14 +114,18 @@ def test_control_strings_that_cannot_be_escaped_are_refused(end):
         ChatTemplate(end=end)
 
 
-def test_rows_are_gathered_in_order_and_long_conversations_in_parts(spark):
+def test_odd_rows_are_all_gathered_in_order(spark):
     rows = [(1, None, "u", "last"), (1, 1, "b", None), (1, 1, None, "x"), *[(1, 0, "u", "y")] * 2]
     table = small_frame(spark, rows, "conv_id long, turn long, role string, text string")
-    assert rows_of(gather_turns(with_clashes(table)).select(F.col("part") > 0, "turns")) == [
-        (False, [("u", "y"), ("u", "y"), ("", "x"), ("b", "")]),
-        (True, [("u", "last")]),
+    assert [turns for *_, turns in rows_of(gather_turns(with_clashes(table)))] == [
+        [("u", "y"), ("u", "y"), ("", "x"), ("b", "")],
+        [("u", "last")],
     ]
-    long = spark.range(1_000).selectExpr("NULL conv_id", "id turn", "'u' role", "string(id) text")
-    parts = [turns for *_, turns in rows_of(gather_turns(long))]
+
+
+@pytest.mark.parametrize("turn", ["id", "7"])
+def test_a_long_conversation_comes_in_parts_however_it_is_numbered(spark, turn):
+    columns = "NULL AS conv_id", f"{turn} AS turn", "'u' AS role", "lpad(id, 3, '0') AS text"
+    parts = [turns for *_, turns in rows_of(gather_turns(spark.range(1_000).selectExpr(*columns)))]
     assert list(map(len, parts)) == [256, 256, 256, 232]
     assert [int(turn.text) for turns in parts for turn in turns] == list(range(1_000))
