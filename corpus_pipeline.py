@@ -7,6 +7,8 @@ The first three stages return rows unchanged, whatever other columns they have.
 fail the quality rules, one of several equal rows survives deduplication, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from staywise.llm.near_duplicates import drop_near_duplicates
 from staywise.llm.quality_discriminant import QualityDiscriminant
 from staywise.llm.quality_rules import QualityRules
 from staywise.llm.tokenizing import tokenizer_file
+from staywise.session import build_session
 from staywise.sources.storage import Store
 
 
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = out.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("corpus_dir", help="the folder with the tables documents and labels")
+    parser.add_argument("out_dir", help="where each stage's table is written")
+    args = parser.parse_args()
+    run(build_session(), args.corpus_dir, args.out_dir)
+
+
+if __name__ == "__main__":
+    main()
