@@ -29,7 +29,7 @@ from staywise.llm.batches import Batches, ids_and_texts, per_worker, slices, tex
 from staywise.llm.tokenizing import ENCODE_BYTES, TextEncoder
 from staywise.llm.wavelet import BitPlane, WaveletMatrix
 from staywise.operators.joins import lookup, shuffle_partitions
-from staywise.sources.storage import Store
+from staywise.sources.storage import Store, small_frame
 
 SHARD_TOKENS = 2**22
 DOCUMENTS_PER_PART = 100_000
@@ -38,7 +38,9 @@ _SHARD = (
     "part int, part_start long, doc_ids array<long>, doc_ends array<long>, "
     "alphabet array<int>, planes array<binary>"
 )
+_COUNTS = "token int, n long"
 _TOKENS_PER_BATCH = 2**19
+_ALL = range(2**62)
 
 
 class Shard(NamedTuple):
@@ -122,7 +124,7 @@ class TokenCorpus:
         """Every document's first position, length, and ``ids`` as little-endian 32-bit integers."""
         return self._from_shards(_decode, "doc_id long, start long, n_tokens long, ids binary")
 
-    def count(self, tokens: Sequence[int], start: int = 0, stop: int = 2**62) -> DataFrame:
+    def count(self, tokens: Sequence[int], start: int = 0, stop: int = _ALL.stop) -> DataFrame:
         """How often each token occurs from position ``start`` to before ``stop``."""
         wanted = np.unique(np.array(tokens, dtype=np.int32))
 
@@ -130,8 +132,9 @@ class TokenCorpus:
             found = [shard.tokens.count(token, start - first, stop - first) for token in wanted]
             yield pa.record_batch({"token": wanted, "n": pa.array(found, pa.int64())})
 
-        counts = self._from_shards(count, "token int, n long")
-        return counts.groupBy("token").agg(F.sum("n").alias("n"))
+        counts = self._from_shards(count, _COUNTS, range(start, stop))
+        zeros = small_frame(self.store.spark, [(token, 0) for token in wanted], _COUNTS)
+        return counts.union(zeros).groupBy("token").agg(F.sum("n").alias("n"))
 
     def occurrences(self, token: int) -> DataFrame:
         """Every position of a token, with its document and its offset there."""
@@ -151,10 +154,16 @@ class TokenCorpus:
             tokens = shard.tokens.access(own - first)
             yield pa.record_batch({"position": own, "token": tokens, **shard.places(own - first)})
 
-        return self._from_shards(access, "position long, token int, doc_id long, offset long")
+        span = range(min(positions, default=0), max(positions, default=-1) + 1)
+        return self._from_shards(access, "position long, token int, doc_id long, offset long", span)
 
-    def _from_shards(self, answer: Callable[[Shard, int], Batches], schema: str) -> DataFrame:
-        """The rows that ``answer`` makes of each shard and its first position."""
+    def _from_shards(
+        self, answer: Callable[[Shard, int], Batches], schema: str, span: range = _ALL
+    ) -> DataFrame:
+        """The rows that ``answer`` makes of each shard and its first position.
+
+        The scan skips the files of parts that lie outside ``span``, by their statistics.
+        """
 
         def over_shards(batches: Batches) -> Batches:
             for batch in batches:
@@ -162,8 +171,12 @@ class TokenCorpus:
                     first = row["start"].as_py() + row["part_start"].as_py()
                     yield from answer(Shard.from_row(row), first)
 
-        parts = self.store.read_finished("parts").select("part", "start")
-        return lookup(self.store.read("shards"), parts, "part").mapInArrow(over_shards, schema)
+        parts, shards = self.store.read_finished("parts"), self.store.read("shards")
+        if span != _ALL:
+            parts = parts.where(f"start < {span.stop} AND start + n_tokens > {span.start}")
+            least, most = parts.agg(F.min("part"), F.max("part")).first()
+            shards = shards.where(F.col("part").between(least, most))
+        return lookup(shards, parts, "part").mapInArrow(over_shards, schema)
 
 
 class _Encoded(NamedTuple):

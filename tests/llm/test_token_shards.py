@@ -11,7 +11,7 @@ from staywise.llm.token_shards import Shard, TokenCorpus
 from staywise.llm.wavelet import WaveletMatrix
 from staywise.sources.storage import UnfinishedTableError
 from tests.llm.corpus import ids_of, odd_documents, prose, table_of
-from tests.support import rows_of, session_setting
+from tests.support import physical_plan, rows_of, session_setting
 
 
 @pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 70_000])
@@ -59,6 +59,14 @@ def test_tokens_are_read_counted_and_found_across_shards(corpus, tokens):
     assert dict(counts.collect()) == {one: window.count(one) for one in (2, token, 49_000)}
 
 
+def test_a_narrow_question_skips_the_other_files(spark, corpus, tokens):
+    last = corpus.tokens_at([len(tokens) - 1])
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        assert "GreaterThanOrEqual(part,7)" in physical_plan(last)
+    assert last.collect() == tokens[-1:]
+    assert corpus.count([2], start=len(tokens)).collect() == [(2, 0)]
+
+
 def test_each_shard_is_one_compressed_file_that_opens_without_spark(corpus, texts, tokens):
     files = list(Path(corpus.store.root, "shards.parquet").glob("*.parquet"))
     shards = sorted(map(Shard.open, files), key=lambda shard: shard.doc_ids[0].as_py())
