@@ -14,6 +14,10 @@ from pyspark.sql.types import DataType
 # The arrays made from texts take many times their size; this much keeps them near the CPU cache.
 SLICE_BYTES = 2**20
 
+# Spark's default of 64 MB per Arrow batch is held several times over, outside the executor's heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 6 * 2**20
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -24,6 +28,7 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only the ``doc_id``, as a long, and the :func:`whole_text`."""
+    _bound_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
@@ -34,6 +39,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column of the type ``returns``, from a function of one Arrow array per text column."""
+    _bound_batches(SparkSession.active())
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
@@ -89,3 +95,9 @@ def per_worker[T](spark: SparkSession, build: Callable[[bytes], T], path: str) -
         return state["built"]
 
     return built
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has chosen a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
