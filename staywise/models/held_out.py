@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staywise.columns import FOLD, LABEL
 from staywise.functions.arrays import as_matrix, doubles
-from staywise.models.training import GridFit, TrainingSet
+from staywise.models.training import TOKEN, GridFit, TrainingSet
 from staywise.operators.ranking import running
 from staywise.sources.storage import checkpointed
 
@@ -78,12 +78,14 @@ def _measure(
     held: TrainingSet, fits: Sequence[GridFit], digits: int | None, needs_ranks: bool
 ) -> DataFrame:
     """The figures of each fold and output."""
-    rows = held.rows.select(FOLD, LABEL, doubles(held.features).alias("x"))
+    rows = held.rows.select(FOLD, LABEL, doubles(held.features).alias("x"), TOKEN)
     n_ranges = min(math.ceil(held.size() / len(fits) / SCORES_PER_RANGE), _MAX_RANGES)
     edges = _range_edges(rows, held.size(), fits, n_ranges)
-    if held.size() * len(fits[0].outputs) <= SCORES_PER_BLOCK * len(fits):
-        # So few rows would reach every model in small batches if they stayed where they are.
-        rows = rows.repartitionById(len(fits), FOLD)
+    if held.is_small:
+        # Dealt out by fold, few rows still occupy the cores and reach each model in full batches.
+        per_fold = max(1, held.cores // len(fits))
+        task = F.expr(f"int({FOLD} * {per_fold} + pmod({TOKEN}, {per_fold}))")
+        rows = rows.repartitionById(len(fits) * per_fold, task)
 
     sort = partial(_sorted_runs, fits, edges, digits, SCORES_PER_BLOCK)
     runs = rows.mapInArrow(sort, f"{_KEYS}, n_left long, n_stayed long, ties binary")

@@ -17,6 +17,8 @@ from staywise.sources.storage import staged
 
 TOKEN = "_token"
 
+_ROWS_WORTH_A_FILE = 500_000
+
 # The folds whose rows one fit uses.
 Folds = tuple[int, ...]
 
@@ -87,6 +89,11 @@ class TrainingSet:
             self._quantiles[shares] = exact_quantiles(self.rows, self.features, shares)
         return [self._quantiles[shares][name] for name in self.features]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether so few rows may well lie in fewer files than there are cores."""
+        return self.size() <= self.cores * _ROWS_WORTH_A_FILE
+
     def within(self, folds: range) -> Self:
         """The rows of some folds, without writing them again."""
         counts = {(fold, label): n for (fold, label), n in self.counts.items() if fold in folds}

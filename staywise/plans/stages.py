@@ -186,9 +186,10 @@ def refit(
         families.save_model(model_store(store, settings, model_type), model_type, model)
 
     columns = families.score_columns(models)
-    scored = families.with_scores(encoded, models).select(SPLIT, LABEL, *columns.values())
+    scored = families.with_scores(_spread(encoded, training), models)
+    scored = checkpointed(scored.select(SPLIT, LABEL, *columns.values()))
     names = [F.when(F.col("model_type") == kind, settings.model_name(kind)) for kind in models]
-    board = standings.leaderboard(metrics.gini_by_model(checkpointed(scored), columns, [SPLIT]))
+    board = standings.leaderboard(metrics.gini_by_model(scored, columns, [SPLIT]))
     board = checkpointed(board.withColumn("model_name", F.coalesce(*names, "model_type")))
     store.folder("reports").write_summary(f"{settings.version}_leaderboard", board, "position")
     return board
@@ -344,13 +345,18 @@ def _why_stale(store: Store, stage: str, settings: Settings) -> str | None:
 def _screen(training: TrainingSet, settings: Settings) -> DataFrame:
     """The screening forest's ranked importances, with its ``n`` rows and ``train_accuracy``."""
     forest = families.fit_model(training, "RF", settings.screening_forest)
-    scores = checkpointed(training.rows.select(LABEL, forest.score().alias("score")))
-    fit = metrics.accuracy(scores, by=[]).first()
+    scores = _spread(training.rows, training).select(LABEL, forest.score().alias("score"))
+    fit = metrics.accuracy(checkpointed(scores), by=[]).first()
     found = forest.importance(training.rows.sparkSession)
     return importance.rank_importance(found, settings.trivial_beyond).withColumns(
         {"n": F.lit(fit.n).cast("bigint"), "train_accuracy": F.lit(fit.accuracy)}
     )
 
 
+def _spread(rows: DataFrame, training: TrainingSet) -> DataFrame:
+    """Let all cores share in applying thousands of trees to a table that has few files."""
+    return rows.repartition(training.cores) if training.is_small else rows
+
+
 def _search_store(store: Store, settings: Settings, model_type: str) -> Store:
     return store.folder("searches").folder(settings.search_name(model_type))
