@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two long columns. Direction, loops, repeated edges and null ends are ignored.
     """
     ends = edges.toDF("a", "b").where("a != b")
-    downward = _contracted(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other"))
-    while not _are_stars(downward):
-        downward = _contracted(_small_star(checkpointed(_large_star(downward))))
+    downward, done = _contracted(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other"))
+    while not done:
+        downward, done = _contracted(_small_star(checkpointed(_large_star(downward))))
     return downward.withColumnRenamed("other", "component")
 
 
@@ -61,8 +61,10 @@ def _are_stars(downward: DataFrame) -> bool:
     return busy.where("busy").count() == 0
 
 
-def _contracted(downward: DataFrame) -> DataFrame:
-    limit = EDGES_PER_CONTRACTION
+def _contracted(downward: DataFrame) -> tuple[DataFrame, bool]:
+    """The edges after each task has made stars of its own, and whether all of them are stars."""
+    edges, limit = checkpointed(downward), EDGES_PER_CONTRACTION
+    n_tasks = edges.count() // limit + 1
 
     def contract(batches: Batches) -> Batches:
         held = []
@@ -74,7 +76,8 @@ def _contracted(downward: DataFrame) -> DataFrame:
         if held:
             yield _stars(pa.concat_batches(held))
 
-    return checkpointed(downward.hint("rebalance", "other").mapInArrow(contract, downward.schema))
+    stars = checkpointed(edges.coalesce(n_tasks).mapInArrow(contract, edges.schema))
+    return stars, n_tasks == 1 or _are_stars(stars)
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:

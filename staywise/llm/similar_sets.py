@@ -2,10 +2,10 @@
 
 1. Every member of a bucket is compared with one hub. That settles most groups of near copies,
    however large, with a comparison per member.
-2. Buckets that still span several components are searched exactly. A set whose shingles are too
-   rare outside its component to make it similar to anything there drops out, which clears the
-   buckets that a shared passage causes. The rest is compared block against block, in tasks of
-   bounded size, and only across components.
+2. Buckets whose other members still span several components are searched exactly. A set whose
+   shingles are too rare outside its component to make it similar to anything there drops out, which
+   clears the buckets that a shared passage causes. The rest is compared block against block, in
+   tasks of bounded size, and only across components.
 """
 
 from collections.abc import Callable
@@ -33,6 +33,7 @@ def similar_components(members: DataFrame, sets: DataFrame, percent: int) -> Dat
     bucket end up together if their intersection is at least ``percent`` of their union, and nodes
     are together only if a chain of such pairs joins them.
     """
+    members = members.where("node != hub")
     linked = connected_components(_links_to_hubs(members, sets, percent))
     nodes = with_component(sets.select("node"), linked)
     unsettled = checkpointed(_unsettled(with_component(members, linked)))
@@ -47,7 +48,7 @@ def similar_components(members: DataFrame, sets: DataFrame, percent: int) -> Dat
 
 
 def _links_to_hubs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    pairs = checkpointed(members.where("node != hub").select("node", "hub").distinct())
+    pairs = checkpointed(members.select("node", "hub").distinct())
     hubs = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("hub_shingles")

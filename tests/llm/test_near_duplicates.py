@@ -12,6 +12,7 @@ from staywise.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from staywise.operators import joins
 from staywise.sources.storage import small_frame
 from tests.llm.corpus import VOCABULARY, odd_documents, prose, table_of, words_of
+from tests.support import session_setting
 
 
 def shingle_set(text, size):
@@ -99,10 +100,12 @@ def test_sets_that_share_only_a_passage_are_not_compared_with_each_other(spark,
 
 
 def test_components_do_not_rely_on_tasks_seeing_whole_groups(spark, monkeypatch):
-    monkeypatch.setattr(components, "_contracted", components.checkpointed)
+    monkeypatch.setattr(components, "EDGES_PER_CONTRACTION", 5)
     order = random.Random(4).sample(range(60), 60)
     edges = [*zip(order[:24], order[1:25]), *((order[59], n) for n in order[30:]), (order[0],) * 2]
-    found = components.connected_components(small_frame(spark, edges * 2, "x long, y long"))
+    table = small_frame(spark, edges * 2, "x long, y long").repartition(8)
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = components.connected_components(table)
     wanted = [(node, min(group)) for node, group in enumerate(groups_of(60, edges))]
     assert sorted(found.collect()) == [(node, least) for node, least in wanted if node != least]
 
