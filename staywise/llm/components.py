@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm.batches import Batches
-from staywise.sources.storage import checkpointed
+from staywise.sources.storage import staged
 
 EDGES_PER_CONTRACTION = 1_000_000
 
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.toDF("a", "b").where("a != b")
     downward, done = _contracted(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other"))
     while not done:
-        downward, done = _contracted(_small_star(checkpointed(_large_star(downward))))
+        downward, done = _contracted(_small_star(staged(_large_star(downward))))
     return downward.withColumnRenamed("other", "component")
 
 
@@ -38,7 +38,7 @@ def with_component(nodes: DataFrame, components: DataFrame, node: str = "node")
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     """Stored, because Spark splits a skewed join only if neither side ends in an aggregation."""
-    return checkpointed(edges.groupBy("node").agg(F.min("other").alias("least")))
+    return staged(edges.groupBy("node").agg(F.min("other").alias("least")))
 
 
 def _large_star(downward: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def _are_stars(downward: DataFrame) -> bool:
 
 def _contracted(downward: DataFrame) -> tuple[DataFrame, bool]:
     """The edges after each task has made stars of its own, and whether all of them are stars."""
-    edges, limit = checkpointed(downward), EDGES_PER_CONTRACTION
+    edges, limit = staged(downward), EDGES_PER_CONTRACTION
     n_tasks = edges.count() // limit + 1
 
     def contract(batches: Batches) -> Batches:
@@ -76,7 +76,7 @@ def _contracted(downward: DataFrame) -> tuple[DataFrame, bool]:
         if held:
             yield _stars(pa.concat_batches(held))
 
-    stars = checkpointed(edges.coalesce(n_tasks).mapInArrow(contract, edges.schema))
+    stars = staged(edges.coalesce(n_tasks).mapInArrow(contract, edges.schema))
     return stars, n_tasks == 1 or _are_stars(stars)
 
 

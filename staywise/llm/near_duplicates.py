@@ -11,7 +11,7 @@ from staywise.llm.batches import ids_and_texts, whole_text
 from staywise.llm.minmax_hash import MinMaxHash
 from staywise.llm.similar_sets import similar_components
 from staywise.operators.joins import lookup
-from staywise.sources.storage import checkpointed, staged
+from staywise.sources.storage import staged
 
 
 def near_duplicates(documents: DataFrame, method: MinMaxHash = MinMaxHash()) -> DataFrame:
@@ -49,17 +49,17 @@ def _grouped(documents: DataFrame, method: MinMaxHash) -> DataFrame:
     rows = staged(summaries.select(number, "key", "doc_id", "summary.*"))
 
     equal_sets = rows.where("n_shingles > 0").groupBy("digest")
-    nodes = checkpointed(equal_sets.agg(F.min("row").alias("node"), F.min("doc_id").alias("least")))
+    nodes = staged(equal_sets.agg(F.min("row").alias("node"), F.min("doc_id").alias("least")))
     representatives = rows.withColumnRenamed("row", "node").join(nodes, "node", "semi")
-    members = checkpointed(_shared_buckets(representatives))
+    members = staged(_shared_buckets(representatives))
 
     wanted = rows.select(F.col("row").alias("node"), "key").join(members, "node", "semi")
-    found = lookup(texts, checkpointed(wanted), "key", keys_from=rows).where("node IS NOT NULL")
+    found = lookup(texts, staged(wanted), "key", keys_from=rows).where("node IS NOT NULL")
     once = found.select("node", "text").dropDuplicates(["node"])
-    sets = checkpointed(once.select("node", method.shingles().alias("shingles")))
+    sets = staged(once.select("node", method.shingles().alias("shingles")))
 
-    linked = checkpointed(similar_components(members, sets, method.percent).join(nodes, "node"))
-    names = checkpointed(linked.groupBy("component").agg(F.min("least").alias("name")))
+    linked = staged(similar_components(members, sets, method.percent).join(nodes, "node"))
+    names = staged(linked.groupBy("component").agg(F.min("least").alias("name")))
     named = linked.select("node", "component").join(names, "component")
     labelled = rows.join(nodes.join(named, "node", "left"), "digest", "left")
     component_id = F.coalesce("name", "least", "doc_id")
@@ -77,4 +77,4 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The nodes of each bucket that has several, with the least of them as its ``hub``."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     ends = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    return members.join(checkpointed(ends.where("size > 1").drop("size")), "bucket")
+    return members.join(staged(ends.where("size > 1").drop("size")), "bucket")

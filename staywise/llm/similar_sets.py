@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staywise.llm import ragged
 from staywise.llm.components import connected_components, with_component
-from staywise.sources.storage import checkpointed
+from staywise.sources.storage import staged
 
 BLOCK_SHINGLES = 2**17
 
@@ -36,19 +36,19 @@ def similar_components(members: DataFrame, sets: DataFrame, percent: int) -> Dat
     members = members.where("node != hub")
     linked = connected_components(_links_to_hubs(members, sets, percent))
     nodes = with_component(sets.select("node"), linked)
-    unsettled = checkpointed(_unsettled(with_component(members, linked)))
+    unsettled = staged(_unsettled(with_component(members, linked)))
     if unsettled.count() == 0:
         return nodes
 
     open_sets = sets.join(unsettled.select("node", "component").distinct(), "node")
-    contenders = checkpointed(unsettled.join(_contenders(open_sets, percent), "node"))
+    contenders = staged(unsettled.join(_contenders(open_sets, percent), "node"))
     tiles = _tiles(contenders).join(sets, "node").groupBy("neighbourhood", "low", "high")
     bridges = tiles.applyInArrow(_bridge_finder(percent), "a long, b long")
     return with_component(nodes, connected_components(bridges), node="component")
 
 
 def _links_to_hubs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    pairs = checkpointed(members.select("node", "hub").distinct())
+    pairs = staged(members.select("node", "hub").distinct())
     hubs = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("hub_shingles")
@@ -62,11 +62,11 @@ def _unsettled(members: DataFrame) -> DataFrame:
     Near copies share many buckets. Pooling the buckets that have the same least component, which
     names the neighbourhood, has each pair compared once and not once per band.
     """
-    members = checkpointed(members)
+    members = staged(members)
     spans = members.groupBy("bucket").agg(
         F.min("component").alias("neighbourhood"), F.max("component").alias("last")
     )
-    mixed = checkpointed(spans.where("neighbourhood != last"))
+    mixed = staged(spans.where("neighbourhood != last"))
     return members.join(mixed, "bucket").select("neighbourhood", "node", "component").distinct()
 
 
@@ -79,7 +79,7 @@ def _contenders(sets: DataFrame, percent: int) -> DataFrame:
     size = F.size("shingles").cast("long").alias("size")
     held = sets.select("node", "component", size, F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("spread"))
-    common = checkpointed(spread.where("spread").select("shingle"))
+    common = staged(spread.where("spread").select("shingle"))
     shared = held.join(common, "shingle", "semi").groupBy("node", "size").count()
     anchor = F.expr(f"count * {100 + percent} >= size * {2 * percent}").alias("anchor")
     return shared.where(f"count * 100 >= size * {percent}").select("node", "size", anchor)
@@ -94,14 +94,14 @@ def _tiles(contenders: DataFrame) -> DataFrame:
     by_kind = ["neighbourhood", "kind"]
     nodes = contenders.selectExpr("*", "2 * int(component = neighbourhood) + int(anchor) AS kind")
     n_blocks = F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("n_blocks")
-    kinds = checkpointed(nodes.groupBy(by_kind).agg(n_blocks))
+    kinds = staged(nodes.groupBy(by_kind).agg(n_blocks))
     block = F.expr("4 * pmod(xxhash64(node), n_blocks) + kind")
 
     # Each kind lists the blocks it needs, so the needless pairs of a huge core are never formed.
     needed_by = F.explode(F.lit(_PARTNER_KINDS)[F.col("kind")]).alias("kind")
     blocks = F.expr("sequence(kind, 4 * n_blocks - 1, 4)").alias("blocks")
     partners = kinds.select("neighbourhood", needed_by, blocks).join(kinds, by_kind)
-    paired = nodes.join(checkpointed(partners), by_kind).withColumn("block", block)
+    paired = nodes.join(staged(partners), by_kind).withColumn("block", block)
     tile = ("least(block, other) AS low", "greatest(block, other) AS high")
     tiled = paired.withColumn("other", F.explode("blocks"))
     return tiled.selectExpr("neighbourhood", *tile, "block", "node", "component")
