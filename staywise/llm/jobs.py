@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.llm import packing
-from staywise.llm.batches import whole_text
 from staywise.llm.labelled import in_fold
 from staywise.llm.minmax_hash import MinMaxHash
 from staywise.llm.near_duplicates import near_duplicates
@@ -70,9 +69,8 @@ def sentence_piece_ids(
 ) -> DataFrame:
     """Encode every document as SentencePiece ids, and say whether they decode to the same text."""
     pieces = SentencePieces(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = read_documents(spark, data_dir).select("doc_id", "text", pieces.encode().alias("ids"))
-    round_trip = (pieces.decode("ids") == whole_text()).alias("round_trip")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip)
+    encoded = read_documents(spark, data_dir).withColumn("found", pieces.encode_checked())
+    return encoded.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,13 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from staywise.llm import ragged
-from staywise.llm.batches import map_texts, per_worker, slices
+from staywise.llm.batches import map_texts, per_worker, record, slices
 from staywise.llm.tokenizing import ENCODE_BYTES, ID_LISTS, WordCache
 from staywise.llm.words import Words
 
@@ -164,6 +165,17 @@ class SentencePieces:
         codec = self._codec
         return map_texts(lambda t: codec().encode(t), "array<int>", text, slice_bytes=ENCODE_BYTES)
 
+    def encode_checked(self, text: Column | str = "text") -> Column:
+        """A struct of a text's ``ids`` and whether they make the ``round_trip`` back to it."""
+        codec = self._codec
+
+        def checked(texts: pa.Array) -> pa.Array:
+            ids = codec().encode(texts)
+            return record(ids=ids, round_trip=pc.equal(codec().decode(ids), texts))
+
+        fields = "struct<ids: array<int>, round_trip: boolean>"
+        return map_texts(checked, fields, text, slice_bytes=ENCODE_BYTES)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; empty for a null or empty one.
 
