@@ -1,10 +1,11 @@
 """Running a stream through everything that has arrived, with its progress saved."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staywise.sources.storage import Store
 from staywise.sources.versioned import VersionedTable
@@ -21,18 +22,20 @@ _STATE_SETTINGS = {
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Keep one row per value of the numeric ``key``, however far apart its copies arrive.
+    """Keep one row per value of ``key``, null included, however far apart its copies arrive.
 
     On a stream ``dropDuplicates`` sends every copy to the one task that owns the key. Dropping the
     copies within each Arrow batch first keeps a row that is delivered very often from flooding it.
+    Only the keys leave the JVM for this.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(first)
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        # Codes are given out in order of appearance, so only a new key raises their maximum.
+        codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        return pa.array(np.diff(np.maximum.accumulate(codes), prepend=-1) > 0)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.where(is_first.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def catch_up(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from staywise.operators import joins, metrics, ranking
 from staywise.plans import history, inputs, scoring
-from staywise.sources.storage import Store
+from staywise.sources.storage import Store, small_frame
 from staywise.streaming.runner import first_deliveries
-from tests.support import physical_plan, session_setting
+from tests.support import physical_plan, rows_of, session_setting
 
 SIZE = 90_000
 
@@ -77,3 +77,11 @@ def test_copies_of_one_row_do_not_flood_a_stream_s_state(spark, store: Store):
     (state,) = query.recentProgress[0].stateOperators
     assert state.numRowsUpdated == SIZE * 2 // 3 + 1
     assert state.customMetrics["numDroppedDuplicateRows"] < SIZE / 1_000
+
+
+def test_only_the_keys_of_deliveries_go_to_python_and_none_is_rounded(spark):
+    ids = [None, 2**60, 2**60 + 1]
+    rows = small_frame(spark, [(one, "x") for one in ids * 2], "id long, text string").coalesce(1)
+    first = first_deliveries(rows, "id")
+    assert re.search(r"ArrowEvalPython \[is_first\(id#\d+L\)", physical_plan(first))
+    assert rows_of(first) == [(one, "x") for one in ids]
