@@ -1,9 +1,10 @@
 """Judging pages by their address: explicit rules first, and a learned model for all the rest."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +29,39 @@ _BITS = 15
 _WIDTH = 2 * len(_NGRAM_LENGTHS) << _BITS
 
 
-class Rule(NamedTuple):
-    """A verdict for a host and all its subdomains, on the paths that start with ``path``."""
+@dataclass(frozen=True)
+class Rule:
+    """A verdict for a host and all its subdomains, on the paths that start with ``path``.
+
+    The case of A-Z matters in the path, but not in the host.
+    """
 
     verdict: str
     host: str
     path: str = "/"
 
+    def __post_init__(self) -> None:
+        if self.verdict not in (ALLOW, BLOCK):
+            raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}, not {self.verdict!r}")
+        if not re.fullmatch(r"[^./?#][^/?#]*", self.host):
+            raise ValueError(f"a host is a bare name such as 'example.com', not {self.host!r}")
+        if not re.fullmatch(r"(/[^?#]*)?", self.path):
+            raise ValueError(f"a path starts with a slash and has no query, unlike {self.path!r}")
+
     @property
     def name(self) -> str:
         """The host and path as one string, such as ``example.com/en/``."""
         return self.host + self.path
 
+    def fits(self, hosts: Column, paths: Column) -> Column:
+        """Whether the rule applies to a URL's :func:`host` and :func:`path`."""
+        domain = _ascii_lower(F.lit(f".{self.host}"))
+        return F.concat(F.lit("."), hosts).endswith(domain) & paths.startswith(self.path)
+
 
 def host(url: Column | str) -> Column:
     """What follows the first ``://`` up to a slash, ``?`` or ``#``, with A-Z in lower case."""
-    found = F.regexp_extract(whole_text(url), _HOST_AND_PATH, 1)
-    return F.translate(found, ascii_uppercase, ascii_lowercase)
+    return _ascii_lower(F.regexp_extract(whole_text(url), _HOST_AND_PATH, 1))
 
 
 def path(url: Column | str) -> Column:
@@ -83,12 +100,8 @@ class UrlFilter:
         ``://``, has an empty host and path. Columns with these names are replaced. The rules become
         one expression, so they are meant to be hundreds of overrides and not a whole block list.
         """
-        dotted = F.concat(F.lit("."), "host")
         fitting = [
-            F.when(
-                dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-                F.lit([rule.name, rule.verdict]),
-            )
+            F.when(rule.fits(F.col("host"), F.col("path")), F.lit([rule.name, rule.verdict]))
             for rule in sorted(rules, key=lambda rule: -len(rule.name))
         ]
         rule = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
@@ -101,6 +114,10 @@ class UrlFilter:
         return pa.array(self.model.probabilities(_ngrams(hosts, paths)))
 
 
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def _ngrams(hosts: pa.Array, paths: pa.Array) -> SparseRows:
     """The ends are marked, so that 'ads' as a whole label differs from 'ads' within 'roads'."""
     marked = [_bytes_between(hosts, "."), _bytes_between(pc.ascii_lower(paths), "/")]

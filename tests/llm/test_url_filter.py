@@ -64,6 +64,27 @@ def test_urls_are_parsed_and_the_longest_fitting_rule_decides(spark, model):
     assert model.judge(pages.limit(0), RULES).collect() == []
 
 
+def test_a_rule_s_host_may_have_capitals(spark, model):
+    pages = small_frame(spark, [("http://wiki.example/news/",)], "url string")
+    assert model.judge(pages).first().verdict == ALLOW
+    assert model.judge(pages, [Rule(BLOCK, "Wiki.Example")]).first().verdict == BLOCK
+
+
+@pytest.mark.parametrize(
+    "fields",
+    [
+        ("deny", "shop.test"),
+        (BLOCK, "http://shop.test"),
+        (BLOCK, ".test"),
+        (BLOCK, "shop.test", "en/"),
+        (BLOCK, "shop.test", "/?lang=en"),
+    ],
+)
+def test_a_rule_that_could_never_take_effect_is_refused(fields):
+    with pytest.raises(ValueError):
+        Rule(*fields)
+
+
 def test_a_model_without_examples_blocks_nothing(spark):
     urls = labelled_urls(spark, seed=16)
     assert {row.verdict for row in UrlFilter.fit(urls.limit(0)).judge(urls).collect()} == {ALLOW}
