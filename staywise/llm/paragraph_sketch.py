@@ -9,6 +9,7 @@ paragraph has a digest of its own, but the order of paragraphs does not count.
 """
 
 import base64
+import re
 from collections import Counter
 from functools import partial
 from typing import NamedTuple
@@ -55,12 +56,13 @@ def fingerprint(text: Column | str = "text", width: int = WIDTH) -> Column:
 def compare_fingerprints(old: Column | str, new: Column | str, width: int = WIDTH) -> Column:
     """Like :func:`compare_texts`, from stored fingerprints alone.
 
-    Null if they differ in too much to peel, or if either is null or not of this ``width``.
+    Null if they differ in too much to peel, or if either is null, damaged or of another ``width``.
     """
+    well_formed = re.compile(f"[A-Za-z0-9+/]{{{64 * width}}}")
 
     def compare(*sides: pa.Array) -> pa.Array:
         pairs = list(zip(*(side.to_pylist() for side in sides)))
-        usable = np.array([len(one) == len(other) == 64 * width for one, other in pairs])
+        usable = np.array([all(map(well_formed.fullmatch, pair)) for pair in pairs])
         encoded = "".join("".join(pair) for pair, fits in zip(pairs, usable) if fits)
         tables = np.frombuffer(base64.b64decode(encoded), _CELL).reshape(-1, 2, LANES * width)
         found, complete = _differences(tables[:, 0], tables[:, 1])

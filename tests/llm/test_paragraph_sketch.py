@@ -55,7 +55,9 @@ def test_only_texts_with_the_same_paragraphs_share_a_fingerprint(odd, empty):
     assert empty.select(fingerprint(), compare_texts("text", "text")).collect() == []
 
 
-def test_a_missing_or_foreign_fingerprint_cannot_be_compared(versions):
-    others = F.lit(None), fingerprint("old", width=4)
+def test_a_missing_damaged_or_foreign_fingerprint_cannot_be_compared(versions):
+    # The damage is made up for the test.
+    damaged = F.overlay(fingerprint("old"), F.lit("é"), 7)
+    others = F.lit(None), damaged, fingerprint("old", width=4)
     found = versions.select(*(compare_fingerprints(fingerprint("old"), one) for one in others))
-    assert set(found.collect()) == {(None, None)}
+    assert set(found.collect()) == {(None, None, None)}
