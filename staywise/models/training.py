@@ -86,7 +86,7 @@ class TrainingSet:
     def quantiles(self, shares: tuple[Fraction, ...]) -> list[Quantiles]:
         """Each feature's exact quantiles, found once for all the tree models that need them."""
         if shares not in self._quantiles:
-            self._quantiles[shares] = exact_quantiles(self.rows, self.features, shares)
+            self._quantiles[shares] = exact_quantiles(self.rows, self.features, shares, self.size())
         return [self._quantiles[shares][name] for name in self.features]
 
     @property

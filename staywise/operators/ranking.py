@@ -31,10 +31,15 @@ _MAX_BUCKETS = 20_000
 _SAMPLES_PER_BUCKET = 100
 
 
-def bucket_edges(table: DataFrame, value: Column | str) -> list[float]:
-    """Edges that cut ``value`` into a few buckets per shuffle task, from a sample of fixed size."""
+def bucket_edges(table: DataFrame, value: Column | str, n_rows: int | None = None) -> list[float]:
+    """Edges that cut ``value`` into a few buckets per shuffle task, from a sample of fixed size.
+
+    The table is counted first, unless ``n_rows`` gives its size.
+    """
+    if n_rows is None:
+        n_rows = table.count()
     count = min(_BUCKETS_PER_TASK * shuffle_partitions(table), _MAX_BUCKETS)
-    share = min(1.0, _SAMPLES_PER_BUCKET * count / max(table.count(), 1))
+    share = min(1.0, _SAMPLES_PER_BUCKET * count / max(n_rows, 1))
     values = table.sample(share, seed=0).select(value).toDF("x")
     sample = np.sort(values.select(finite(F.col("x").cast("double"))).toArrow()[0].drop_null())
     return np.unique(sample[:: max(1, math.ceil(len(sample) / count))][1:]).tolist()
@@ -137,15 +142,16 @@ def equal_shares(parts: int) -> list[Fraction]:
 
 
 def exact_quantiles(
-    table: DataFrame, columns: Sequence[str], shares: Iterable[Fraction]
+    table: DataFrame, columns: Sequence[str], shares: Iterable[Fraction], n_rows: int | None = None
 ) -> dict[str, Quantiles]:
     """Exact quantiles at ``shares`` of each column that has any non-null value.
 
     Counting the buckets shows which of them hold a cut, and only the values in those are shuffled.
     At most three buckets per cut are broadcast, and at most three values per cut come back.
+    Giving the table's ``n_rows`` saves a scan.
     """
     values = stack_numbers(table, columns).where(F.isnotnull("value"))
-    values = with_bucket(values, "value", bucket_edges(table, any_column(columns)))
+    values = with_bucket(values, "value", bucket_edges(table, any_column(columns), n_rows))
 
     def earlier(by: Sequence[str], order: str) -> Column:
         return F.sum("count").over(running(by, order)) - F.col("count")

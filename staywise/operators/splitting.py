@@ -55,11 +55,6 @@ def with_draws(accounts: DataFrame, seed: int) -> DataFrame:
     return accounts.withColumn(_DRAW, F.conv(digits, 16, 10).cast("bigint"))
 
 
-def without_draws(drawn: DataFrame) -> DataFrame:
-    """Undo :func:`with_draws`."""
-    return drawn.drop(_DRAW)
-
-
 def find_cutoffs(drawn: DataFrame, test_share: float, seed: int) -> list[Cutoff]:
     """Find each class's last training row without sorting or shuffling the table.
 

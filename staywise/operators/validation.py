@@ -1,10 +1,13 @@
 """Which cleaned rows may be modelled: one per customer, unambiguous and labelled."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.columns import KEY, LABEL, REASON
 from staywise.functions import sql
+from staywise.functions.logic import all_present
 from staywise.operators import joins
 from staywise.sources.storage import checkpointed, staged
 
@@ -13,11 +16,25 @@ _KEY_ROWS = "_key_rows"
 _COPIES_PER_TASK = 100_000
 
 
-def check_customers(cleaned: DataFrame) -> DataFrame:
-    """Each key's distinct rows, with their number of copies and the ``reason`` if they are unfit.
+class Customers(NamedTuple):
+    """A cleaned table in two parts. ``sound`` rows have a label and a key of their own.
+
+    ``suspects`` are all other rows, each once, with its copies and the ``reason`` if it is unfit.
+    """
+
+    sound: DataFrame
+    suspects: DataFrame
+
+    def with_stored_suspects(self) -> Self:
+        """Find the suspects only once, for a caller that wants both valid and invalid rows."""
+        return self._replace(suspects=staged(self.suspects))
+
+
+def check_customers(cleaned: DataFrame) -> Customers:
+    """Set apart the rows with a missing or repeated key or without a label, and judge them.
 
-    Only the keys are counted over the whole table. Whole rows are compared just for the repeated
-    keys, by partial aggregation, so a row with very many copies is one per task in the shuffle.
+    Only the keys are counted over the whole table. Whole rows are compared just for the suspects,
+    by partial aggregation, so a row with very many copies is one per task in the shuffle.
     """
     counts = cleaned.where(F.isnotnull(KEY)).groupBy(KEY).agg(F.count("*").alias(_KEY_ROWS))
     repeated = checkpointed(counts.where(F.col(_KEY_ROWS) > 1))
@@ -27,32 +44,35 @@ def check_customers(cleaned: DataFrame) -> DataFrame:
         rows = staged(rows)
 
     columns = [sql.column(name) for name in rows.columns]
-    alone = rows.where(F.isnull(_KEY_ROWS)).withColumn(_COPIES, F.lit(1).cast("bigint"))
-    variants = rows.where(F.isnotnull(_KEY_ROWS)).groupBy(columns).agg(F.count("*").alias(_COPIES))
+    is_sound = F.isnull(_KEY_ROWS) & all_present([KEY, LABEL])
+    variants = rows.where(~is_sound).groupBy(columns).agg(F.count("*").alias(_COPIES))
     reason = (
         F.when(F.isnull(KEY), "missing_key")
         .when(F.col(_COPIES) < F.col(_KEY_ROWS), "conflicting_key")
         .when(F.isnull(LABEL), "bad_label")
     )
-    return alone.union(variants).withColumn(REASON, reason).drop(_KEY_ROWS)
+    suspects = variants.withColumn(REASON, reason)
+    return Customers(rows.where(is_sound).drop(_KEY_ROWS), suspects.drop(_KEY_ROWS))
 
 
-def valid_accounts(customers: DataFrame) -> DataFrame:
+def valid_accounts(customers: Customers) -> DataFrame:
     """The cleaned row of every customer whom :func:`check_customers` found fit."""
-    return customers.where(F.col(REASON).isNull()).drop(_COPIES, REASON)
+    # Unlike the reason, the first condition is applied before the suspects are shuffled.
+    acquitted = customers.suspects.where(all_present([KEY, LABEL]) & F.isnull(REASON))
+    return customers.sound.union(acquitted.drop(_COPIES, REASON))
 
 
-def invalid_rows(customers: DataFrame) -> DataFrame:
+def invalid_rows(customers: Customers) -> DataFrame:
     """Every cleaned row that is not among the valid accounts, with its ``reason``.
 
     The copies of a row are made again in portions that different tasks take.
     """
-    suspects = customers.where(F.isnotnull(REASON) | (F.col(_COPIES) > 1))
     first = F.when(F.isnull(REASON), 2).otherwise(1)
+    starts = F.sequence(first, _COPIES, F.lit(_COPIES_PER_TASK))
     portion = F.sequence("_copy", F.least(_COPIES, F.col("_copy") + (_COPIES_PER_TASK - 1)))
     return (
-        suspects.withColumn("_copy", F.explode(F.sequence(first, _COPIES, F.lit(_COPIES_PER_TASK))))
-        .repartition(joins.shuffle_partitions(customers))
+        customers.suspects.withColumn("_copy", F.explode(starts))
+        .repartition(joins.shuffle_partitions(customers.suspects))
         .withColumn("_copy", F.explode(portion))
         .drop(_COPIES, "_copy")
         .withColumn(REASON, F.coalesce(REASON, F.lit("repeat")))

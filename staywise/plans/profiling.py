@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staywise.columns import CATEGORICAL, DECILE_FEATURES, KEY, LABEL, NUMERIC, SPLIT, feature_names
+from staywise.columns import (
+    CATEGORICAL,
+    DECILE_FEATURES,
+    KEY,
+    LABEL,
+    NUMERIC,
+    SPLIT,
+    TRAIN,
+    feature_names,
+)
 from staywise.operators import metrics, profiling, ranking, segments, sketches
 from staywise.operators.cleaning import clean
 from staywise.operators.encoding import Encoder
@@ -15,18 +24,19 @@ from staywise.sources.storage import Store, checkpointed
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which encoded features still hold nulls, with training and test counts."""
     encoded = inputs.read_encoded(spark, data_dir)
-    return profiling.null_audit(encoded, feature_names(encoded))
+    return profiling.null_audit(spark, profiling.summarise(encoded, feature_names(encoded)))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every encoded training column, to check that the magnitudes are similar."""
     train = _encoded_training_columns(spark, data_dir)
-    return profiling.profile(train, train.columns)
+    summaries = profiling.summarise(train, train.drop(SPLIT).columns)
+    return profiling.profile(train, summaries[TRAIN])
 
 
 def abs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly each pair of encoded training columns, the label too, is correlated."""
-    train = _encoded_training_columns(spark, data_dir)
+    train = _encoded_training_columns(spark, data_dir).drop(SPLIT)
     return profiling.abs_correlation(train, train.columns)
 
 
@@ -73,4 +83,4 @@ def approx_churn_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encoded_training_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpointed(training_rows(inputs.read_encoded(spark, data_dir)).drop(KEY, SPLIT))
+    return checkpointed(training_rows(inputs.read_encoded(spark, data_dir)).drop(KEY))

@@ -65,9 +65,9 @@ def train_and_score(out: Store, cleaned: DataFrame, model_type: str) -> DataFram
 
     Leaves ``invalid_rows``, ``release/``, ``scores`` and the Gini and gains reports in ``out``.
     """
-    customers = staged(splitting.with_draws(validation.check_customers(cleaned), seed=0))
-    out.write("invalid_rows", validation.invalid_rows(splitting.without_draws(customers)))
-    valid = validation.valid_accounts(customers)
+    customers = validation.check_customers(cleaned).with_stored_suspects()
+    out.write("invalid_rows", validation.invalid_rows(customers))
+    valid = staged(splitting.with_draws(validation.valid_accounts(customers), seed=0))
     cutoffs = splitting.find_cutoffs(valid, splitting.TEST_SHARE, seed=0)
     split = splitting.apply_split(valid, cutoffs)
 

@@ -21,7 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.columns import KEY, LABEL, LEFT, SPLIT, feature_names, require_columns
+from staywise.columns import KEY, LABEL, LEFT, SPLIT, TRAIN, feature_names, require_columns
 from staywise.models import families
 from staywise.models.release import Release
 from staywise.models.search import Search, cross_validate
@@ -84,28 +84,27 @@ def encode(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Validate and split the cleaned table, fit the transform to the training rows and apply it."""
     cleaned = store.read_finished("cleaned")
     require_columns(cleaned, [KEY, LABEL, *settings.decile_features])
-    checked = validation.check_customers(cleaned)
-    customers = store.write("customers", splitting.with_draws(checked, settings.split_seed))
-    valid = validation.valid_accounts(customers)
+    customers = validation.check_customers(cleaned).with_stored_suspects()
+    drawn = splitting.with_draws(validation.valid_accounts(customers), settings.split_seed)
+    valid = store.write("customers", drawn)
     cutoffs = splitting.find_cutoffs(valid, settings.test_share, settings.split_seed)
     split = splitting.apply_split(valid, cutoffs)
 
     encoder = Encoder.fit(splitting.training_rows(split))
-    invalid = validation.invalid_rows(splitting.without_draws(customers))
     concurrently(
         store.spark,
         lambda: encoder.save(store.folder("transform")),
         lambda: store.write_rows("split_cutoffs", cutoffs, _CUTOFFS_SCHEMA),
-        lambda: store.write("invalid_rows", invalid),
+        lambda: store.write("invalid_rows", validation.invalid_rows(customers)),
     )
     encoded = store.write("encoded", encoder.encode(split, keep=ROW_COLUMNS), partition_by=SPLIT)
 
-    train, columns = splitting.training_rows(encoded), [*encoder.names(), LABEL]
-    reports = store.folder("reports")
+    train, reports = splitting.training_rows(encoded), store.folder("reports")
+    found = profiling.summarise(encoded, [*encoder.names(), LABEL])
     concurrently(
         store.spark,
-        lambda: reports.write_summary("null_audit", profiling.null_audit(encoded, columns)),
-        lambda: reports.write_summary("feature_profile", profiling.profile(train, columns)),
+        lambda: reports.write_summary("null_audit", profiling.null_audit(store.spark, found)),
+        lambda: reports.write_summary("feature_profile", profiling.profile(train, found[TRAIN])),
     )
     return encoded
 
@@ -216,8 +215,7 @@ def evaluate(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     else:
         weights = store.read_finished("importance").where(~F.col("trivial"))
     cutoffs = [splitting.Cutoff(*row) for row in store.read_finished("split_cutoffs").collect()]
-    valid = validation.valid_accounts(store.read_finished("customers"))
-    split = splitting.apply_split(valid, cutoffs)
+    split = splitting.apply_split(store.read_finished("customers"), cutoffs)
 
     ginis = write_reports(store, split, release, weights, settings.decile_features)
     sizes = split.groupBy(SPLIT).agg(

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from staywise.columns import SPLIT, TEST, TRAIN
 from staywise.operators import profiling, ranking
 from staywise.sources.storage import small_frame
 from tests.support import rows_of, session_setting
@@ -31,11 +32,21 @@ def table(spark, columns):
 
 
 def test_profile_equals_that_of_pandas(table, columns):
-    found = profiling.profile(table, list(columns)).toPandas().set_index("column_name")
+    summaries = profiling.summarise(table.withColumn(SPLIT, F.lit(TRAIN)), list(columns))
+    found = profiling.profile(table, summaries[TRAIN]).toPandas().set_index("column_name")
     wanted = columns.describe().drop("count").T
     np.testing.assert_allclose(found.loc[wanted.index], wanted, rtol=1e-6, atol=1e-9)
 
 
+def test_reports_cover_a_column_of_nulls_and_a_split_without_rows(spark):
+    table = small_frame(spark, [(TEST, 1, None)] * 2, f"{SPLIT} string, full int, absent int")
+    summaries = profiling.summarise(table, ["full", "absent"])
+    assert rows_of(profiling.null_audit(spark, summaries)) == [("absent", 0, 2)]
+    assert rows_of(profiling.profile(table.limit(0), summaries[TRAIN])) == []
+    wanted = [("absent", *[None] * 7), ("full", 1, 0, 1, 1, 1, 1, 1)]
+    assert rows_of(profiling.profile(table, summaries[TEST])) == wanted
+
+
 def test_correlation_equals_that_of_pandas(table, columns):
     pairs = profiling.abs_correlation(table, list(columns)).toPandas()
     found = pairs.pivot(index="column_a", columns="column_b", values="abs_corr")
