@@ -7,9 +7,13 @@ from staywise.functions import sql
 
 BROADCAST_BYTES = 32 * 2**20
 
-# A key with this share of the rows is salted, so at most 500 are. Adaptive execution evens out
-# what skew the rarer keys leave.
+# A key with this share of a sample of the rows is salted, so about 500 are at most. Adaptive
+# execution evens out what skew the rarer keys leave.
 _HOT_SHARE = 0.002
+_SAMPLED_KEYS = 50_000
+
+# Salts are hashed to tasks. With only one per task, some tasks would get several and a third none.
+_SALTS_PER_TASK = 8
 _SALT = "_salt"
 
 
@@ -44,13 +48,14 @@ def lookup(
         return rows.join(F.broadcast(table), key, "left")
 
     hot = _is_frequent(rows if keys_from is None else keys_from, key)
-    salts = shuffle_partitions(rows)
+    tasks = shuffle_partitions(rows)
+    salts = _SALTS_PER_TASK * tasks
     # The partition id parts exact copies of a row, which hash alike.
     spread = F.expr(f"pmod(hash(spark_partition_id(), *), {salts})")
     salted = rows.withColumn(_SALT, F.when(hot | F.col(key).isNull(), spread).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     copied = table.withColumn(_SALT, F.explode(copies))
-    if table_bytes <= BROADCAST_BYTES * salts:
+    if table_bytes <= BROADCAST_BYTES * tasks:
         # Each task's part of the table fits in memory, so the rows need no sorting.
         copied = copied.hint("shuffle_hash")
     return salted.join(copied, [key, _SALT], "left").drop(_SALT)
@@ -64,7 +69,14 @@ def shuffle_partitions(table: DataFrame) -> int:
 
 
 def _is_frequent(rows: DataFrame, key: str) -> Column:
-    """A condition on ``key`` that holds for every value with a large share of ``rows``."""
-    text = f"string({sql.column(key)})"
-    (frequent,) = rows.selectExpr(f"{text} AS key").dropna().freqItems(["key"], _HOT_SHARE).first()
-    return F.expr(sql.one_of(text, frequent))
+    """A condition on ``key`` that holds for every value with a large share of ``rows``.
+
+    It only balances tasks and never changes a result, so a sample of fixed size serves. Keys are
+    told apart by their hashes, which are short whatever the type and length of a key.
+    """
+    hashed = f"string(xxhash64(string({sql.column(key)})))"
+    n_rows = max(rows.count(), 1)
+    n_sampled = min(n_rows, _SAMPLED_KEYS)
+    sample = rows.selectExpr(f"{hashed} AS key").sample(n_sampled / n_rows, seed=0)
+    frequent = sample.groupBy("key").count().where(F.col("count") >= _HOT_SHARE * n_sampled)
+    return F.expr(sql.one_of(hashed, [found for found, _ in frequent.collect()]))

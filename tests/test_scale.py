@@ -41,6 +41,17 @@ def test_a_table_too_large_to_broadcast_is_joined_evenly(spark, monkeypatch, lim
     assert all(correct and size < SIZE / 4 for _, size, correct in tasks)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("as_key", ["unhex(md5(string({})))", "int({})"])
+def test_a_frequent_key_of_any_type_is_spread(spark, monkeypatch, as_key):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    rows = spark.range(SIZE).selectExpr(f"{as_key.format('if(id % 3 = 0, 7, id)')} AS key", "id")
+    table = spark.range(SIZE).selectExpr(f"{as_key.format('id')} AS key", "id AS found")
+    tasks = joins.lookup(rows, table, "key").groupBy(F.spark_partition_id()).agg(F.count("found"))
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == SIZE and max(sizes) < SIZE / 4
+
+
 def test_no_window_of_the_gini_holds_a_large_share_of_the_scores(spark):
     score = F.expr("if(id % 3 = 0, 0.5D, 0.5D + id * 1e-15)")
     scores = spark.range(SIZE).withColumns({"score": score, "churn": F.col("id") % 2})
