@@ -2,38 +2,38 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.columns import KEY, LABEL, STAYED, feature_names
 from staywise.functions.logic import all_present
-from staywise.functions.numbers import round_half_even
+from staywise.functions.numbers import percent, round_half_even
 from staywise.operators import metrics
 from staywise.operators.encoding import category_counts
 from staywise.operators.importance import for_features
 from staywise.operators.joins import lookup
 from staywise.operators.ranking import any_column, bucket_edges, quantile_bins, with_position
-from staywise.operators.reshaping import stack, stack_categories
+from staywise.operators.reshaping import stack_categories
 from staywise.operators.splitting import training_rows
 from staywise.sources.storage import checkpointed
 
 
 def churn_by_category(train: DataFrame) -> DataFrame:
     """Rows, leavers and the churn rate to one decimal for every category value."""
-    rate = round_half_even((1 - F.col("code")) * 100, 1)
-    return category_counts(train).withColumn("churn_rate_pct", rate).drop("code")
+    return _category_rates(category_counts(train))
 
 
 def churn_by_decile(split: DataFrame, features: Sequence[str]) -> DataFrame:
     """Training rows and their churn rate per feature and decile. Deciles are cut on all rows."""
-    bins = quantile_bins(split, features, 10)
-    deciles = [(number + 1).alias(name) for name, number in bins.items()]
-    return (
-        stack(training_rows(split), deciles, "feature", "decile", keep=[LABEL])
-        .where(F.col("decile").isNotNull())
-        .groupBy("feature", "decile")
-        .agg(F.count("*").alias("n"), metrics.churn_rate_pct().alias("churn_rate_pct"))
-    )
+    deciles = [decile.alias(name) for name, decile in _deciles(split, features).items()]
+    return _decile_rates(category_counts(training_rows(split).select(LABEL, *deciles)))
+
+
+def churn_by_segment(split: DataFrame, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """:func:`churn_by_category` and :func:`churn_by_decile`, counted in one scan for both."""
+    train = training_rows(split).withColumns(_deciles(split, features))
+    counts, is_decile = checkpointed(category_counts(train)), F.col("feature").isin(list(features))
+    return _category_rates(counts.where(~is_decile)), _decile_rates(counts.where(is_decile))
 
 
 def side_by_side(decile_rates: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -103,3 +103,19 @@ def call_list(scored: DataFrame, group: str, score: str, length: int) -> DataFra
     return current.select(
         group, position.alias("position"), KEY, (1 - F.col(score)).alias("leave_probability")
     ).where(F.col("position") <= length)
+
+
+def _deciles(split: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    """Each feature's decile from 1, as text, so that it is counted like any category."""
+    bins = quantile_bins(split, features, 10) if features else {}
+    return {name: (number + 1).cast("string") for name, number in bins.items()}
+
+
+def _category_rates(counts: DataFrame) -> DataFrame:
+    rate = round_half_even((1 - F.col("code")) * 100, 1)
+    return counts.withColumn("churn_rate_pct", rate).drop("code")
+
+
+def _decile_rates(counts: DataFrame) -> DataFrame:
+    rate = percent(F.col("n_left"), F.col("n")).alias("churn_rate_pct")
+    return counts.select("feature", F.col("category").cast("int").alias("decile"), "n", rate)

@@ -11,7 +11,6 @@ from staywise.functions.numbers import round_half_even
 from staywise.models.release import Release, saved_importance
 from staywise.operators import encoding, metrics, ranking, segments
 from staywise.operators.encoding import INPUTS
-from staywise.operators.splitting import training_rows
 from staywise.plans import inputs, stages
 from staywise.sources.storage import Store, checkpointed, small_frame
 
@@ -36,8 +35,7 @@ def churn_rate_summary(
     """Show churn by category and by decile, with each feature's importance in the saved forest."""
     importances = checkpointed(saved_importance(Store(spark, release_dir or data_dir)))
     split = inputs.read_split(spark, data_dir)
-    by_category = segments.churn_by_category(training_rows(split))
-    by_decile = segments.churn_by_decile(split, DECILE_FEATURES)
+    by_category, by_decile = segments.churn_by_segment(split, DECILE_FEATURES)
 
     def section(name: str, report: DataFrame) -> DataFrame:
         segment = F.col(name).cast("string").alias("segment")

@@ -273,20 +273,22 @@ def write_reports(
         scored = checkpointed(release.score(split).select(SPLIT, LABEL, *columns.values()))
         return report_on_scores(store, scored, columns)
 
-    def on_categories() -> None:
-        rates = segments.churn_by_category(splitting.training_rows(split))
+    def on_categories(rates: DataFrame) -> None:
         reports.write_csv("churn_by_category", segments.category_report(rates, importances))
 
-    def on_numbers() -> None:
+    def on_numbers(rates: DataFrame) -> None:
         if not decile_features:
             return
-        rates = segments.churn_by_decile(split, decile_features)
         report = segments.decile_report(rates, importances, decile_features)
         reports.write_summary("churn_by_decile", report, "position")
         listed = importance.for_features(importances, decile_features)
         reports.write_summary("numeric_importance", listed, "slot")
 
-    ginis, *_ = concurrently(store.spark, on_models, on_categories, on_numbers)
+    def on_segments() -> None:
+        by_category, by_decile = segments.churn_by_segment(split, decile_features)
+        concurrently(store.spark, lambda: on_categories(by_category), lambda: on_numbers(by_decile))
+
+    ginis, _ = concurrently(store.spark, on_models, on_segments)
     return ginis
 
 
