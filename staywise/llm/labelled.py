@@ -33,10 +33,11 @@ def in_fold(modulus: int, remainder: int) -> Column:
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """The ``text`` and ``label`` of ``max_rows`` labelled ids, picked by hash; no text is shuffled.
 
-    ``labels`` has a ``doc_id`` and the column ``label``. Rows without either are ignored, and so is
-    an id with contradicting labels.
+    ``labels`` has a ``doc_id`` and the column ``label``. Rows without an id are ignored, as are
+    labels that are not exactly 0 or 1 (false or true), and an id with contradicting labels.
     """
-    marks = labels.selectExpr("doc_id", f"int({label}) AS label").where("label IN (0, 1)")
+    mark = F.col(label).try_cast("double").alias("label")
+    marks = labels.select("doc_id", mark).where("label IN (0, 1)")
     votes = marks.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
     present = votes.join(documents.select("doc_id"), "doc_id", "semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
