@@ -75,25 +75,29 @@ class Blocks:
 
     Rows are hashed into shards of bounded size. If there are too few shards to occupy the cores,
     each is copied into several lanes that share out the jobs. A lost partition is packed again from
-    the training set's staged table.
+    the training set's staged table. ``scale`` multiplies the limits on the size of a block.
     """
 
     def __init__(
-        self, training: TrainingSet, n_jobs: int, convert: Callable[[np.ndarray], np.ndarray]
+        self,
+        training: TrainingSet,
+        n_jobs: int,
+        convert: Callable[[np.ndarray], np.ndarray],
+        scale: int = 1,
     ):
         self._shards = _count_shards(training.size(), n_jobs, training.cores)
-        self._lanes = max(1, min(n_jobs, training.cores // self._shards))
+        self.lanes = max(1, min(n_jobs, training.cores // self._shards))
         self._superseded: list[DataFrame] = []
         self._remembered: set[int] = set()
         self._settings = ExitStack()
 
-        first = F.pmod(TOKEN, F.lit(self._shards)).cast("int") * self._lanes
-        slot = F.explode(F.sequence(first, first + self._lanes - 1)).alias("slot")
+        first = F.pmod(TOKEN, F.lit(self._shards)).cast("int") * self.lanes
+        slot = F.explode(F.sequence(first, first + self.lanes - 1)).alias("slot")
         self._packed = self._current = (
             training.rows.select(slot, TOKEN, FOLD, LABEL, doubles(training.features).alias("x"))
-            .repartitionById(self._shards * self._lanes, "slot")
+            .repartitionById(self._shards * self.lanes, "slot")
             .sortWithinPartitions(FOLD, LABEL, TOKEN)
-            .mapInArrow(partial(_pack, convert, BLOCK_ROWS), _BLOCKS)
+            .mapInArrow(partial(_pack, convert, scale * BLOCK_ROWS), _BLOCKS)
         )
 
     def __enter__(self) -> Self:
@@ -133,13 +137,13 @@ class Blocks:
         take several scans.
         """
         results = {}
-        for ids in batched(jobs, self._lanes * max(1, TASK_BYTES // job_bytes)):
+        for ids in batched(jobs, self.lanes * max(1, TASK_BYTES // job_bytes)):
             results |= self._scan({job: jobs[job] for job in ids}, measure, finish, job_bytes)
         self._release_superseded()
         return results
 
     def _reader(self, jobs: Mapping[int, Any]) -> Callable:
-        return partial(_loaded, dict(jobs), self._lanes, self._remembered)
+        return partial(_loaded, dict(jobs), self.lanes, self._remembered)
 
     def _release_superseded(self) -> None:
         while self._superseded:
@@ -151,7 +155,7 @@ class Blocks:
         """Add up the tasks' sums in a tree of shuffles, and finish each job where its sum ends."""
         width, read = self._shards, self._reader(jobs)
         emit = partial(_emit, jobs, finish, max(1, BATCH_BYTES // job_bytes))
-        task = partial(_measure, read, self._lanes, measure, partial(emit, width == 1))
+        task = partial(_measure, read, self.lanes, measure, partial(emit, width == 1))
         sums = self._current.mapInArrow(task, _SUMS)
         while width > 1 and width * len(jobs) * job_bytes > FETCH_BYTES:
             width = math.ceil(width / FAN_IN)
@@ -192,27 +196,27 @@ def _count_shards(n_rows: int, n_jobs: int, cores: int) -> int:
 
 
 def _pack(convert: Callable, block_rows: int, batches: Batches) -> Batches:
-    for rows in _regroup(batches, block_rows):
-        block = Block(
-            inputs=convert(as_matrix(rows["x"])),
-            label=rows[LABEL].to_numpy().astype(np.uint8),
-            fold=rows[FOLD].to_numpy().astype(np.uint16),
-            token=rows[TOKEN].to_numpy().astype(np.uint64),
-            memo={},
+    """Convert each batch as it arrives, so that only converted rows wait for a block to fill."""
+    waiting = []
+    for rows in filter(len, batches):
+        slot = rows["slot"][0].as_py()
+        arrays = (
+            convert(as_matrix(rows["x"])),
+            rows[LABEL].to_numpy().astype(np.uint8),
+            rows[FOLD].to_numpy().astype(np.uint16),
+            rows[TOKEN].to_numpy().astype(np.uint64),
         )
-        yield _stored(rows["slot"][0].as_py(), tuple(block))
+        waiting.append(arrays)
+        while (excess := sum(len(one[-1]) for one in waiting) - block_rows) > 0:
+            last = waiting.pop()
+            yield _stored(slot, _joined([*waiting, [array[..., :-excess] for array in last]]))
+            waiting = [[array[..., -excess:] for array in last]]
+    if waiting:
+        yield _stored(slot, _joined(waiting))
 
 
-def _regroup(batches: Batches, size: int) -> Batches:
-    """The same rows in batches of ``size``, but for the last."""
-    waiting = None
-    for batch in batches:
-        waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
-        while len(waiting) > size:
-            yield waiting[:size]
-            waiting = waiting[size:]
-    if waiting:
-        yield waiting
+def _joined(parts: Iterable[Iterable[np.ndarray]]) -> tuple:
+    return *(np.concatenate(arrays, axis=-1) for arrays in zip(*parts)), {}
 
 
 def _stored(slot: int, content: tuple | dict) -> pa.RecordBatch:
@@ -266,8 +270,9 @@ def _measure(
 
 def _merger(emit: Callable) -> Callable[[pa.Table], pa.Table]:
     def merge(group: pa.Table) -> pa.Table:
-        parts = [pickle.loads(value.as_buffer()) for value in group.sort_by("shard")["value"]]
-        total = {group["job"][0].as_py(): np.sum(parts, axis=0)}
+        order = np.argsort(group["shard"].to_numpy()).tolist()
+        parts = (pickle.loads(group["value"][at].as_buffer()) for at in order)
+        total = {group["job"][0].as_py(): sum(parts)}
         return pa.Table.from_batches(emit(group["into"][0].as_py(), total))
 
     return merge

@@ -6,14 +6,15 @@ count per row and tree. Here the counts are recomputed from the row's token.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import batched, chain, product
-from typing import NamedTuple
+from itertools import batched, pairwise, product
+from typing import NamedTuple, Self
 
 import numpy as np
 
+from staywise.functions.arrays import pick
+from staywise.models import bootstrap
 from staywise.models.blocks import Block, Blocks
 from staywise.models.growing import (
     BINS,
@@ -22,27 +23,17 @@ from staywise.models.growing import (
     grow_level,
     random_bits,
     roots,
-    row_draws,
     to_bins,
 )
-from staywise.models.limits import check_settings
+from staywise.models.limits import MAX_BINS, check_settings
 from staywise.models.training import Folds, GridFit, TrainingSet
-from staywise.models.trees import LEAF, Forest, leaves_reached, tree_spans
+from staywise.models.trees import Forest, leaves_by_tree
 
-# The trees that make up one unit of work and of shuffling have about this many leaves in all.
-_JOB_LEAVES = 2048
+# The open nodes that make up one unit of work and of shuffling.
+_JOB_NODES = 2048
 
-# How often a row is in a bootstrap sample, by its uniform draw: the Poisson distribution, mean 1.
-_BOOTSTRAP_COUNT = np.searchsorted(
-    np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]),
-    (np.arange(2**16) + 0.5) / 2**16,
-).astype(np.uint8)
-
-# The tests that lead to a node, each as its feature, its cut and whether the rows lie above that.
-_Path = tuple[tuple[int, int, bool], ...]
-
-# An open node: the seed and number of its tree, its path, and the features that it tries.
-_Request = tuple[tuple[int, int], _Path, list[int]]
+# Deep nodes hold few of a block's rows, so the blocks are this many times as long as usual.
+_BLOCK_SCALE = 3
 
 
 class ForestSettings(NamedTuple):
@@ -86,42 +77,47 @@ class _GiniImpurity(NamedTuple):
 
 
 class _Grove(NamedTuple):
-    """Some trees of one forest, grown down to ``depth``."""
+    """Some open nodes of one forest, all equally deep.
+
+    ``paths`` has a row per node: the sorted sides of the tests that lead to it, then their cuts. A
+    side is twice the feature, plus 1 if the rows lie above the cut.
+    """
 
     folds: Folds
     criterion: _GiniImpurity
     nodes: np.ndarray
-    depth: int = 0
-
-    def open_at(self) -> np.ndarray:
-        """The positions of the nodes that the next scan may split."""
-        growable = self.depth < self.criterion.settings.max_depth
-        return np.flatnonzero((self.nodes["node_no"] >= 2**self.depth) & growable)
+    paths: np.ndarray
+
+    @classmethod
+    def at_depth(
+        cls, folds: Folds, criterion: _GiniImpurity, nodes: np.ndarray, depth: int
+    ) -> Self:
+        """Those of a forest's nodes that the next scan may split."""
+        growable = depth < criterion.settings.max_depth
+        level = nodes[(nodes["node_no"] >= 2**depth) & growable]
+        passed = level["node_no"][:, None] >> np.arange(depth)
+        tests = nodes[_places(nodes).searchsorted(_places(level[:, None], passed >> 1))]
+        sides, cuts = 2 * tests["feature"] + passed % 2, tests["threshold"].astype(int)
+        paths = np.hstack(np.divmod(np.sort(sides * MAX_BINS + cuts), MAX_BINS), dtype=np.int32)
+        return cls(folds, criterion, level, paths)
+
+    def part(self, positions: np.ndarray) -> Self:
+        return self._replace(nodes=self.nodes[positions], paths=self.paths[positions])
+
+    def trees(self) -> np.ndarray:
+        """The random bits of each node's tree."""
+        return random_bits(self.criterion.settings.seed, self.nodes["tree_no"])
 
     def n_tried(self, n_features: int) -> int:
         return min(self.criterion.settings.max_features or math.isqrt(n_features), n_features)
 
     def tried(self, n_features: int) -> np.ndarray:
-        """Each open node's own random choice of features."""
-        nodes = self.nodes[self.open_at(), None]
+        """Each node's own random choice of features."""
+        nodes = self.nodes[:, None]
         place = self.criterion.settings.seed, nodes["tree_no"], nodes["node_no"]
         lots = random_bits(*place, np.arange(n_features))
         return lots.argsort(axis=1)[:, : self.n_tried(n_features)]
 
-    def requests(self, n_features: int) -> list[_Request]:
-        """What the next scan must count for each open node."""
-        inner = self.nodes[self.nodes["feature"] != LEAF]
-        paths: dict[tuple[int, int], _Path] = {}
-        for tree, node, feature, cut, *_ in inner.tolist():
-            path = paths.get((tree, node), ())
-            for above in (False, True):
-                paths[tree, 2 * node + above] = (*path, (feature, int(cut), above))
-        places = self.nodes[["tree_no", "node_no"]][self.open_at()].tolist()
-        return [
-            ((self.criterion.settings.seed, tree), paths.get((tree, node), ()), features)
-            for (tree, node), features in zip(places, self.tried(n_features).tolist())
-        ]
-
 
 def fit(training: TrainingSet, settings: ForestSettings) -> Forest:
     """Fit one forest to all the rows."""
@@ -158,88 +154,110 @@ def fit_grid(
 
 def bootstrap_counts(tokens: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
     """How often each row is in a tree's bootstrap sample."""
-    return _BOOTSTRAP_COUNT.take(row_draws(tokens, random_bits(seed, tree_no)))
+    return bootstrap.copies(tokens, random_bits(seed, tree_no))
 
 
 def _grow(
     training: TrainingSet, binning: Binning, forests: Sequence[tuple[Folds, ForestSettings]]
 ) -> list[np.ndarray]:
     """Grow several forests side by side, and return the nodes of each."""
-    per_job = max(1, _JOB_LEAVES // sum(2**settings.max_depth for _, settings in forests))
-
-    def sown(folds: Folds, settings: ForestSettings, start: int) -> _Grove:
-        criterion = _GiniImpurity(settings, training.class_weights(folds, settings.class_weight))
-        numbers = range(1, settings.n_estimators + 1)[start : start + per_job]
-        return _Grove(folds, criterion, roots(numbers))
-
-    # A job has the trees with the same numbers from every forest, since these have much in common.
-    starts = range(0, max(settings.n_estimators for _, settings in forests), per_job)
-    jobs = [[sown(*forest, start) for forest in forests] for start in starts]
+    kinds = [
+        (folds, _GiniImpurity(settings, training.class_weights(folds, settings.class_weight)))
+        for folds, settings in forests
+    ]
+    grown = [roots(range(1, settings.n_estimators + 1)) for _, settings in forests]
+    n_leaves = sum(settings.n_estimators * 2**settings.max_depth for _, settings in forests)
 
     n_features, n_bins = binning.cuts.shape
     count, split = partial(_count, n_bins), partial(_split, n_features)
-    with Blocks(training, len(jobs), partial(to_bins, binning.cuts)) as blocks:
-        while any(sizes := [sum(_n_histograms(groves, n_features)) for groves in jobs]):
-            growing = {at: groves for at, groves in enumerate(jobs) if sizes[at]}
-            for at, grown in blocks.reduce(growing, count, split, max(sizes) * n_bins * 8).items():
-                jobs[at] = [
-                    grove._replace(nodes=nodes, depth=grove.depth + 1)
-                    for grove, nodes in zip(jobs[at], grown)
-                ]
-    return [
-        binning.with_thresholds(np.concatenate([grove.nodes for grove in forest]))
-        for forest in zip(*jobs)
-    ]
+    n_jobs, convert = math.ceil(n_leaves / _JOB_NODES), partial(to_bins, binning.cuts)
+    with Blocks(training, n_jobs, convert, _BLOCK_SCALE) as blocks:
+        for depth in range(max(settings.max_depth for _, settings in forests)):
+            level = [_Grove.at_depth(*kind, nodes, depth) for kind, nodes in zip(kinds, grown)]
+            if not any(len(grove.nodes) for grove in level):
+                break
+            jobs = _dealt_by_path(level, blocks.lanes)
+            most = max(sum(_n_histograms(groves, n_features)) for groves in jobs.values())
+            found = blocks.reduce(jobs, count, split, most * n_bins * 8)
+            grown = [_updated(nodes, parts) for nodes, *parts in zip(grown, *found.values())]
+    return [binning.with_thresholds(nodes) for nodes in grown]
+
+
+def _dealt_by_path(level: Sequence[_Grove], lanes: int) -> dict[int, list[_Grove]]:
+    """Cut a level into jobs, keeping together the nodes that hold much the same rows.
+
+    Thousands of trees test the same few features first, and differ mostly in where they cut them.
+    """
+    trees = np.concatenate([grove.trees() for grove in level])
+    order = np.lexsort([trees, *np.vstack([grove.paths for grove in level]).T[::-1]])
+    spans = list(pairwise(np.cumsum([0, *(len(grove.nodes) for grove in level)])))
+    n_jobs = min(len(order), lanes * math.ceil(len(order) / (lanes * _JOB_NODES)))
+    return {
+        job: [
+            grove.part(own[(start <= own) & (own < end)] - start)
+            for grove, (start, end) in zip(level, spans)
+        ]
+        for job, own in enumerate(np.array_split(order, n_jobs))
+    }
+
+
+def _places(nodes: np.ndarray, numbers: np.ndarray | None = None) -> np.ndarray:
+    """Keys that ascend through a forest: of the nodes, or of other ``numbers`` in their trees."""
+    trees = nodes["tree_no"].astype(np.int64) << 32
+    return trees + (nodes["node_no"] if numbers is None else numbers)
+
+
+def _updated(nodes: np.ndarray, changes: Sequence[np.ndarray]) -> np.ndarray:
+    """A forest with nodes replaced and added."""
+    both = np.concatenate([*changes, nodes], dtype=nodes.dtype)
+    return both[np.unique(_places(both), return_index=True)[1]]
 
 
 def _n_histograms(groves: Sequence[_Grove], n_features: int) -> list[int]:
-    return [len(grove.open_at()) * grove.n_tried(n_features) for grove in groves]
+    return [len(grove.nodes) * grove.n_tried(n_features) for grove in groves]
 
 
 def _count(n_bins: int, block: Block, groves: Sequence[_Grove]) -> np.ndarray:
-    """A block's bootstrap counts by class and bin, per grove, open node and tried feature.
+    """A block's bootstrap counts by class and bin, per grove, node and tried feature.
 
     Forests on overlapping folds, or that try more and fewer features, often split alike. Counting
     by fold lets them share such a node's histograms.
     """
-    asked = [grove.requests(len(block.inputs)) for grove in groves]
-    n_folds = 1 + max(int(block.fold.max()), *(max(grove.folds) for grove in groves))
-    found = _histograms(block, chain.from_iterable(asked), n_folds, n_bins)
-    counts = []
-    for grove, requests in zip(groves, asked):
-        own = [found[tree][path][one] for tree, path, tried in requests for one in tried]
-        fitted = np.bincount(grove.folds, minlength=n_folds).astype(float)
-        counts.append(fitted @ np.reshape(own, (-1, n_folds, 2 * n_bins)))
-    return np.concatenate(counts).astype(np.int32).reshape(-1, 2, n_bins)
-
-
-def _histograms(block: Block, requests: Iterable[_Request], n_folds: int, n_bins: int) -> dict:
-    """Per tree, path and feature, the bootstrap counts by fold, class and bin as a flat array."""
-    found = defaultdict(partial(defaultdict, dict))
-    for tree, path, tried in requests:
-        found[tree][path].update(dict.fromkeys(tried))
-
-    cells, n_cells = block.inputs + (block.fold * 2 + block.label) * n_bins, n_folds * 2 * n_bins
-    for tree, by_path in found.items():
-        copies = bootstrap_counts(block.token, *tree)
-        for path, by_feature in by_path.items():
-            here = copies > 0
-            for feature, cut, above in path:
-                here &= block.inputs[feature] > cut if above else block.inputs[feature] <= cut
-            (rows,) = here.nonzero()
-            weights = copies.take(rows).astype(float)
-            for feature in by_feature:
-                by_feature[feature] = np.bincount(cells[feature].take(rows), weights, n_cells)
-    return found
+    n_features, histograms = len(block.inputs), bootstrap.Histograms(block, n_bins)
+    rows = [np.column_stack([grove.paths, grove.trees().view(np.int64)]) for grove in groves]
+    distinct, node_at = np.unique(np.vstack(rows), axis=0, return_inverse=True)
+    (sides, cuts), trees = np.hsplit(distinct[:, :-1], 2), distinct[:, -1].astype(np.uint64)
+
+    tried = [grove.tried(n_features) for grove in groves]
+    n_tried = np.concatenate([np.full(*own.shape) for own in tried])
+    asked = node_at.repeat(n_tried) * n_features + np.concatenate(tried, axis=None)
+    asked, which = np.unique(asked, return_inverse=True)
+    node_at, features = np.divmod(asked, n_features)
+
+    found = np.empty((len(asked), len(histograms.folds), 2, n_bins), dtype=np.int32)
+    changes = np.flatnonzero((sides[1:] != sides[:-1]).any(axis=1)) + 1
+    for start, end in pairwise([0, *changes.tolist(), len(distinct)]):
+        taken = [divmod(side, 2) for side in sides[start].tolist()]
+        nodes = bootstrap.Nodes(taken, cuts[start:end], trees[start:end])
+        own = slice(*node_at.searchsorted([start, end]))
+        found[own] = histograms.count(nodes, node_at[own] - start, features[own])
+
+    counts = np.zeros((len(which), 2, n_bins), dtype=np.int32)
+    ends = np.cumsum(_n_histograms(groves, n_features))
+    for grove, own, sums in zip(groves, np.split(which, ends), np.split(counts, ends)):
+        for at, fold in enumerate(histograms.folds):
+            if fold in grove.folds:
+                sums += found[own, at]
+    return counts
 
 
 def _split(n_features: int, groves: Sequence[_Grove], counts: np.ndarray) -> list[np.ndarray]:
-    """Each grove's nodes, a level deeper."""
+    """Each grove's nodes and their children."""
     grown = []
     for grove, own in zip(groves, np.split(counts, np.cumsum(_n_histograms(groves, n_features)))):
-        tried = grove.tried(n_features)
+        tried, open_at = grove.tried(n_features), np.arange(len(grove.nodes))
         histograms = own.reshape(*tried.shape, *counts.shape[1:])
-        grown.append(grow_level(grove.nodes, grove.open_at(), tried, histograms, grove.criterion))
+        grown.append(grow_level(grove.nodes, open_at, tried, histograms, grove.criterion))
     return grown
 
 
@@ -256,10 +274,10 @@ def _predict_parts(
     values = {depth: _values_cut_at(nodes, depth) for depth in {depth for _, depth in shapes}}
     totals = {depth: np.zeros(inputs.shape[1]) for depth in values}
     scores = {}
-    for n_trees, span in enumerate(tree_spans(nodes), start=1):
-        leaves = leaves_reached(nodes[span], inputs).astype(np.intp)
+    for n_trees, (span, leaves) in enumerate(leaves_by_tree(nodes, inputs), start=1):
+        positions = leaves.astype(np.intp)
         for depth, total in totals.items():
-            total += values[depth][span].take(leaves)
+            total += pick(values[depth][span], positions)
             if (n_trees, depth) in shapes:
                 scores[n_trees, depth] = total / n_trees
     return np.array([scores[shape] for shape in shapes])
@@ -268,6 +286,5 @@ def _predict_parts(
 def _values_cut_at(nodes: np.ndarray, depth: int) -> np.ndarray:
     """Each node's value, or for one deeper than ``depth`` that of its ancestor there."""
     too_deep = np.maximum(np.log2(nodes["node_no"]).astype(int) - depth, 0)
-    tree = nodes["tree_no"].astype(np.int64) << 32
-    ancestors = np.searchsorted(tree + nodes["node_no"], tree + (nodes["node_no"] >> too_deep))
+    ancestors = _places(nodes).searchsorted(_places(nodes, nodes["node_no"] >> too_deep))
     return nodes["node_value"][ancestors]

@@ -103,7 +103,9 @@ def random_bits(*keys: int | np.ndarray) -> np.ndarray:
 
 def row_draws(tokens: np.ndarray, tree_bits: np.ndarray) -> np.ndarray:
     """One tree's uniform draw from 0 to 65,535 for each row, by multiply-shift hashing."""
-    return (tokens * (tree_bits | 1) >> 48).view(np.int64)
+    draws = tokens * (tree_bits | 1)
+    draws >>= 48
+    return draws.view(np.int64)
 
 
 def grow_level(

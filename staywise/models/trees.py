@@ -6,7 +6,7 @@ tested input is at most the threshold, else to ``2k + 1``.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 from typing import ClassVar, Self
 
@@ -36,6 +36,9 @@ NODE = np.dtype(
 # Every scoring task holds the whole model; this many nodes take about 200 MB.
 MAX_NODES = 5_000_000
 
+# Trees repeat each other's tests, whose outcomes for a batch of rows are kept up to this size.
+_OUTCOME_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
@@ -111,23 +114,37 @@ def tree_spans(nodes: np.ndarray) -> Iterator[slice]:
 
 
 def leaves_reached(tree: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """For each row, the position in ``tree`` of its leaf; one number if the tree is a single leaf.
+    """For each row, the position in ``tree`` of its leaf; one number for a single leaf."""
+    ((_, leaves),) = leaves_by_tree(tree, inputs)
+    return leaves
+
+
+def leaves_by_tree(nodes: np.ndarray, inputs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Where each tree lies among the nodes, and its :func:`leaves_reached`.
 
     Works from the leaves up, choosing between two subtrees' answers for all rows at once. On
     shallow trees these few byte-wide operations are much faster than walking each row down.
     """
-    position = np.min_scalar_type(len(tree)).type
-    thresholds = tree["threshold"].astype(inputs.dtype)
-    numbers, features = tree["node_no"].tolist(), tree["feature"].tolist()
-    below = {}
-    for at in reversed(range(len(tree))):
-        if features[at] == LEAF:
-            below[numbers[at]] = position(at)
-        else:
-            left, right = below.pop(2 * numbers[at]), below.pop(2 * numbers[at] + 1)
-            goes_right = (inputs[features[at]] > thresholds[at]).view(np.uint8)
-            below[numbers[at]] = left ^ goes_right * (left ^ right)
-    return below[1]
+
+    @lru_cache(_OUTCOME_BYTES // max(1, inputs.shape[1]))
+    def goes_right(feature: int, threshold: float) -> np.ndarray:
+        return (inputs[feature] > threshold).view(np.uint8)
+
+    for span in tree_spans(nodes):
+        tree, below = nodes[span], {}
+        position = np.min_scalar_type(len(tree)).type
+        thresholds = tree["threshold"].astype(inputs.dtype).tolist()
+        numbers, features = tree["node_no"].tolist(), tree["feature"].tolist()
+        for at in reversed(range(len(tree))):
+            if features[at] == LEAF:
+                below[numbers[at]] = position(at)
+            else:
+                left, right = below.pop(2 * numbers[at]), below.pop(2 * numbers[at] + 1)
+                right ^= left
+                right *= goes_right(features[at], thresholds[at])
+                right ^= left
+                below[numbers[at]] = right
+        yield span, below[1]
 
 
 def add_leaves(
@@ -138,11 +155,10 @@ def add_leaves(
     They are added in tree order, so that equal rows get equal sums.
     """
     values = nodes["node_value"].astype(total.dtype)
-    for span in tree_spans(nodes):
+    for span, leaves in leaves_by_tree(nodes, inputs):
         if span.stop - span.start == 1:
             total += values[span.start]
         else:
-            leaves = leaves_reached(nodes[span], inputs)
             total += pick(values[span], leaves if rows is None else pick(leaves, rows))
     return total
 

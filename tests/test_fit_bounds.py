@@ -1,11 +1,20 @@
 """A fit's tasks hold a bounded amount, and do no work on rows that cannot change the result."""
 
 import numpy as np
+import pytest
 
-from staywise.models import blocks, boosting
+from staywise.models import blocks, boosting, bootstrap, forest, growing
 from tests.support import session_setting
 
 
+def random_block(n_rows, n_features, n_bins, n_folds):
+    dice = np.random.default_rng(0)
+    fold, label = np.divmod(np.sort(dice.integers(2 * n_folds, size=n_rows)), 2)
+    inputs = dice.integers(n_bins, size=(n_features, n_rows), dtype=np.uint8)
+    token = dice.integers(2**64, size=n_rows, dtype=np.uint64)
+    return blocks.Block(inputs, label.astype(np.uint8), fold.astype(np.uint16), token, {})
+
+
 def test_the_memo_that_a_task_holds_does_not_grow_with_the_jobs(training, monkeypatch):
     limit = 3 * 8 * training.size()
     monkeypatch.setattr(blocks, "BLOCK_BYTES", limit, raising=False)
@@ -43,3 +52,35 @@ def test_boosting_sums_only_one_of_two_siblings(training, monkeypatch):
     monkeypatch.setattr(blocks.Blocks, "reduce", reduce_and_note)
     boosting.fit(training, boosting.BoostingSettings(1, 3, gamma=0, reg_alpha=0, reg_lambda=0))
     assert counted == [(1, 1), (2, 1), (4, 2)]
+
+
+@pytest.mark.parametrize(("n_rows", "n_bins"), [(300, 8), (300_000, 8), (9_000, 256)])
+def test_nodes_that_cut_differently_each_count_their_own_bootstrap_rows(n_rows, n_bins):
+    block, n_nodes = random_block(n_rows, 3, n_bins, 2), 37
+    block.inputs[2] = 0
+    cuts = np.random.default_rng(1).integers(n_bins, size=(n_nodes, 2))
+    nodes = bootstrap.Nodes([(0, 1), (1, 0)], cuts, growing.random_bits(0, np.arange(n_nodes)))
+    node_at, features = np.divmod(np.arange(3 * n_nodes), 3)
+
+    found = bootstrap.Histograms(block, n_bins).count(nodes, node_at, features)
+    for at, feature, counts in zip(node_at, features, found, strict=True):
+        here = (block.inputs[0] > cuts[at, 0]) & (block.inputs[1] <= cuts[at, 1])
+        cells = (2 * block.fold + block.label) * n_bins + block.inputs[feature]
+        wanted = np.bincount(cells, here * forest.bootstrap_counts(block.token, 0, at), counts.size)
+        np.testing.assert_array_equal(counts.ravel(), wanted)
+
+
+def test_a_feature_is_binned_once_for_all_the_trees_that_share_its_rows(monkeypatch):
+    passes = []
+
+    def bincount_and_note(*arguments, bincount=np.bincount, **options):
+        passes[-1] += 1
+        return bincount(*arguments, **options)
+
+    monkeypatch.setattr(np, "bincount", bincount_and_note)
+    criterion = forest._GiniImpurity(forest.ForestSettings(), np.ones(2))
+    for n_trees in (50, 500):
+        passes.append(0)
+        grove = forest._Grove.at_depth((0,), criterion, growing.roots(range(n_trees)), 0)
+        forest._count(8, random_block(5_000, 4, 8, 1), [grove])
+    assert passes[0] == passes[1] < 50
