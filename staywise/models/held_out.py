@@ -6,7 +6,6 @@ then measured on its own, and the ranges' figures add up to the fold's.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -21,8 +20,10 @@ from staywise.models.training import TOKEN, GridFit, TrainingSet
 from staywise.operators.ranking import running
 from staywise.sources.storage import checkpointed
 
-SCORES_PER_RANGE = 2_000_000
+# A task measures one range or scores one block at a time, and holds it many times over.
+SCORES_PER_RANGE = 200_000
 SCORES_PER_BLOCK = 4_000_000
+ROWS_PER_BLOCK = 20_000
 
 _MAX_RANGES = 4_096
 _SAMPLES_PER_RANGE = 20
@@ -86,6 +87,7 @@ def _measure(
         per_fold = max(1, held.cores // len(fits))
         task = F.expr(f"int({FOLD} * {per_fold} + pmod({TOKEN}, {per_fold}))")
         rows = rows.repartitionById(len(fits) * per_fold, task)
+    rows = rows.sortWithinPartitions(FOLD)
 
     sort = partial(_sorted_runs, fits, edges, digits, SCORES_PER_BLOCK)
     runs = rows.mapInArrow(sort, f"{_KEYS}, n_left long, n_stayed long, ties binary")
@@ -128,31 +130,34 @@ def _sorted_runs(
     fits: Sequence[GridFit], edges: dict, digits: int | None, block_scores: int, batches: Batches
 ) -> Batches:
     names = [*_RANGE, "n_left", "n_stayed", "ties"]
-    for fold, rows in _fold_blocks(batches, block_scores // len(fits[0].outputs)):
-        stayed, runs = rows[LABEL].to_numpy(), []
+    size = min(block_scores // len(fits[0].outputs), ROWS_PER_BLOCK)
+    for fold, rows in _fold_blocks(batches, size):
+        stayed = rows[LABEL].to_numpy()
         for output, scores in enumerate(fits[fold].predict(as_matrix(rows["x"]))):
             counted = _count_ties(scores.round(digits) if digits else scores, 1 - stayed, stayed)
             ties = np.rec.fromarrays(counted, dtype=_TIES).view(np.ndarray)
             cuts = ties["score"].searchsorted(edges.get((fold, output), []))
-            runs += [
+            runs = [
                 (fold, output, at, int(run["n_left"].sum()), int(run["n_stayed"].sum()), bytes(run))
                 for at, run in enumerate(np.split(ties, cuts))
                 if len(run)
             ]
-        yield pa.record_batch(list(zip(*runs)), names)
+            yield pa.record_batch(list(zip(*runs)), names)
 
 
 def _fold_blocks(batches: Batches, size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The same rows by fold, in blocks that end once they have ``size`` rows."""
-    waiting = defaultdict(list)
+    """Rows ordered by fold, in blocks that end with their fold or once they have ``size`` rows."""
+    current, waiting = None, []
     for batch in batches:
         folds = batch[FOLD].to_numpy()
         for fold in np.unique(folds).tolist():
-            waiting[fold].append(batch.filter(folds == fold))
-            if sum(map(len, waiting[fold])) >= size:
-                yield fold, pa.concat_batches(waiting.pop(fold))
-    for fold, rest in waiting.items():
-        yield fold, pa.concat_batches(rest)
+            if waiting and (fold != current or sum(map(len, waiting)) >= size):
+                yield current, pa.concat_batches(waiting)
+                waiting = []
+            current = fold
+            waiting.append(batch.filter(folds == fold))
+    if waiting:
+        yield current, pa.concat_batches(waiting)
 
 
 def _count_ties(scores: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from staywise.models import blocks, boosting, bootstrap, forest, growing
+from staywise.models import blocks, boosting, bootstrap, forest, growing, held_out
+from staywise.models.training import GridFit, TrainingSet
 from tests.support import session_setting
 
 
@@ -84,3 +85,22 @@ def test_a_feature_is_binned_once_for_all_the_trees_that_share_its_rows(monkeypa
         grove = forest._Grove.at_depth((0,), criterion, growing.roots(range(n_trees)), 0)
         forest._count(8, random_block(5_000, 4, 8, 1), [grove])
     assert passes[0] == passes[1] < 50
+
+
+def test_a_large_fold_is_scored_and_measured_in_small_parts(spark, monkeypatch):
+    columns = "id AS customerid", "int(id % 2) AS churn", "id / 1e6 AS score"
+    held = TrainingSet.of(spark.range(1_000_000).selectExpr(*columns), ["score"])
+
+    def predict(inputs):
+        if inputs.shape[1] > 50_000:
+            raise MemoryError("too many rows are scored at once")
+        return inputs
+
+    def measure_range(runs, measure=held_out._measure_range):
+        if sum(map(len, runs["ties"].to_pylist())) > 8 * 2**20:
+            raise MemoryError("too many scores are measured at once")
+        return measure(runs)
+
+    monkeypatch.setattr(held_out, "_measure_range", lambda runs: measure_range(runs))
+    found = held_out.held_out_scores(held, [GridFit(predict, [0])], ["roc_auc"])
+    assert found["roc_auc"] == [[pytest.approx(500_001 / 1_000_000, abs=1e-12)]]
