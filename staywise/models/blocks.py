@@ -97,7 +97,7 @@ class Blocks:
             training.rows.select(slot, TOKEN, FOLD, LABEL, doubles(training.features).alias("x"))
             .repartitionById(self._shards * self.lanes, "slot")
             .sortWithinPartitions(FOLD, LABEL, TOKEN)
-            .mapInArrow(partial(_pack, convert, scale * BLOCK_ROWS), _BLOCKS)
+            .mapInArrow(partial(_pack, convert, scale * BLOCK_ROWS, scale * BLOCK_BYTES), _BLOCKS)
         )
 
     def __enter__(self) -> Self:
@@ -195,7 +195,7 @@ def _count_shards(n_rows: int, n_jobs: int, cores: int) -> int:
     return next(n for n in range(1, cores + 1) if cores % n == 0 and n * size >= n_rows)
 
 
-def _pack(convert: Callable, block_rows: int, batches: Batches) -> Batches:
+def _pack(convert: Callable, block_rows: int, block_bytes: int, batches: Batches) -> Batches:
     """Convert each batch as it arrives, so that only converted rows wait for a block to fill."""
     waiting = []
     for rows in filter(len, batches):
@@ -207,7 +207,8 @@ def _pack(convert: Callable, block_rows: int, batches: Batches) -> Batches:
             rows[TOKEN].to_numpy().astype(np.uint64),
         )
         waiting.append(arrays)
-        while (excess := sum(len(one[-1]) for one in waiting) - block_rows) > 0:
+        size = min(block_rows, math.ceil(block_bytes / sum(one[..., 0].nbytes for one in arrays)))
+        while (excess := sum(len(one[-1]) for one in waiting) - size) > 0:
             last = waiting.pop()
             yield _stored(slot, _joined([*waiting, [array[..., :-excess] for array in last]]))
             waiting = [[array[..., -excess:] for array in last]]

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from staywise.models import blocks, boosting, bootstrap, forest, growing, held_out
+from staywise.models import blocks, boosting, bootstrap, families, forest, growing, held_out
 from staywise.models.training import GridFit, TrainingSet
 from tests.support import session_setting
 
@@ -18,7 +18,7 @@ def random_block(n_rows, n_features, n_bins, n_folds):
 
 def test_the_memo_that_a_task_holds_does_not_grow_with_the_jobs(training, monkeypatch):
     limit = 3 * 8 * training.size()
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", limit, raising=False)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", limit)
     jobs = {job: job for job in range(10 * training.cores)}
 
     def total_and_excess(block, job):
@@ -104,3 +104,33 @@ def test_a_large_fold_is_scored_and_measured_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(held_out, "_measure_range", lambda runs: measure_range(runs))
     found = held_out.held_out_scores(held, [GridFit(predict, [0])], ["roc_auc"])
     assert found["roc_auc"] == [[pytest.approx(500_001 / 1_000_000, abs=1e-12)]]
+
+
+@pytest.fixture(scope="module")
+def wide(spark):
+    """Few enough rows for a single shard, but 9 MB of them."""
+    names = [f"x{at}" for at in range(60)]
+    features = (f"hash(id, {at}) / 2e9 AS {name}" for at, name in enumerate(names))
+    table = spark.range(19_000).selectExpr("id AS customerid", "int(id % 2) AS churn", *features)
+    return TrainingSet.of(table, names)
+
+
+@pytest.mark.parametrize(
+    ("model_type", "params"),
+    [
+        ("Logistic", {"class_weight": "balanced"}),
+    ],
+)
+def test_a_linear_fit_gets_every_row_in_blocks_of_few_bytes(wide, monkeypatch, model_type, params):
+    seen = set()
+
+    def rows_and_excess(block, _):
+        return np.array([len(block.label), block.inputs.nbytes > 4 * 2**20])
+
+    def note_and_reduce(packed, *arguments, reduce=blocks.Blocks.reduce):
+        seen.add(reduce(packed, {0: None}, rows_and_excess, lambda _, sums: tuple(sums), 16)[0])
+        return reduce(packed, *arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "reduce", note_and_reduce)
+    families.fit_model(wide, model_type, {"max_iter": 1, **params})
+    assert seen == {(wide.size(), 0)}
