@@ -8,6 +8,7 @@ then measured on its own, and the ranges' figures add up to the fold's.
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from staywise.columns import FOLD, LABEL
 from staywise.functions.arrays import as_matrix, doubles
 from staywise.models.training import TOKEN, GridFit, TrainingSet
-from staywise.operators.ranking import running
-from staywise.sources.storage import checkpointed
 
 # A task measures one range or scores one block at a time, and holds it many times over.
 SCORES_PER_RANGE = 200_000
@@ -66,7 +65,7 @@ def held_out_scores(
     scores = {}
     for digits in {4 if name == _ROUNDED else None for name in scorings}:
         names = [name for name in scorings if (name == _ROUNDED) == bool(digits)]
-        totals = _measure(held, fits, digits, needs_ranks="average_precision" in names)
+        totals = _measure(held, fits, digits)
         rows = totals.selectExpr(*_CANDIDATE, *(_FORMULAS[name] for name in names)).collect()
         for column, name in enumerate(names, start=len(_CANDIDATE)):
             found = {row[:2]: row[column] for row in rows}
@@ -75,9 +74,7 @@ def held_out_scores(
     return scores
 
 
-def _measure(
-    held: TrainingSet, fits: Sequence[GridFit], digits: int | None, needs_ranks: bool
-) -> DataFrame:
+def _measure(held: TrainingSet, fits: Sequence[GridFit], digits: int | None) -> DataFrame:
     """The figures of each fold and output."""
     rows = held.rows.select(FOLD, LABEL, doubles(held.features).alias("x"), TOKEN)
     n_ranges = min(math.ceil(held.size() / len(fits) / SCORES_PER_RANGE), _MAX_RANGES)
@@ -90,25 +87,10 @@ def _measure(
     rows = rows.sortWithinPartitions(FOLD)
 
     sort = partial(_sorted_runs, fits, edges, digits, SCORES_PER_BLOCK)
-    runs = rows.mapInArrow(sort, f"{_KEYS}, n_left long, n_stayed long, ties binary")
-    if needs_ranks and edges:
-        runs = checkpointed(runs)
-        sizes = runs.groupBy(_RANGE).agg(*(F.sum(name).alias(name) for name in _FIGURES[:2]))
-        runs = runs.join(_with_counts_above(sizes).drop(*_FIGURES), _RANGE)
-    else:
-        runs = runs.selectExpr("*", "0 AS n_left_above", "0 AS n_stayed_above")
-
+    runs = rows.mapInArrow(sort, f"{_KEYS}, n_left_above long, n_stayed_above long, ties binary")
     figures = ", ".join(f"{name} double" for name in _FIGURES)
     ranges = runs.groupBy(_RANGE).applyInArrow(_measure_range, f"{_KEYS}, {figures}")
-    across = F.expr("points + 2 * n_left * n_stayed_above")
-    whole = _with_counts_above(ranges).withColumn("points", across).groupBy(_CANDIDATE)
-    return whole.agg(*(F.sum(name).alias(name) for name in _FIGURES))
-
-
-def _with_counts_above(ranges: DataFrame) -> DataFrame:
-    from_top = running(_CANDIDATE, F.desc("range"))
-    above = {f"{name}_above": F.sum(name).over(from_top) - F.col(name) for name in _FIGURES[:2]}
-    return ranges.withColumns(above)
+    return ranges.groupBy(_CANDIDATE).agg(*(F.sum(name).alias(name) for name in _FIGURES))
 
 
 def _range_edges(
@@ -129,7 +111,8 @@ def _range_edges(
 def _sorted_runs(
     fits: Sequence[GridFit], edges: dict, digits: int | None, block_scores: int, batches: Batches
 ) -> Batches:
-    names = [*_RANGE, "n_left", "n_stayed", "ties"]
+    """Each block's ties in every range, and how many of its rows score above that range."""
+    names = [*_RANGE, "n_left_above", "n_stayed_above", "ties"]
     size = min(block_scores // len(fits[0].outputs), ROWS_PER_BLOCK)
     for fold, rows in _fold_blocks(batches, size):
         stayed = rows[LABEL].to_numpy()
@@ -137,10 +120,10 @@ def _sorted_runs(
             counted = _count_ties(scores.round(digits) if digits else scores, 1 - stayed, stayed)
             ties = np.rec.fromarrays(counted, dtype=_TIES).view(np.ndarray)
             cuts = ties["score"].searchsorted(edges.get((fold, output), []))
+            left, stay = (np.append(counts[::-1].cumsum()[::-1], 0) for counts in counted[1:])
             runs = [
-                (fold, output, at, int(run["n_left"].sum()), int(run["n_stayed"].sum()), bytes(run))
-                for at, run in enumerate(np.split(ties, cuts))
-                if len(run)
+                (fold, output, at, int(left[end]), int(stay[end]), ties[start:end].tobytes())
+                for at, (start, end) in enumerate(pairwise([0, *cuts.tolist(), len(ties)]))
             ]
             yield pa.record_batch(list(zip(*runs)), names)
 
@@ -169,13 +152,13 @@ def _count_ties(scores: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
 def _measure_range(runs: pa.Table) -> pa.Table:
     ties = np.frombuffer(b"".join(runs["ties"].to_pylist()), _TIES)
     scores, left, stayed = np.flip(_count_ties(*(ties[name] for name in _TIES.names)), axis=1)
-    stayed_so_far = runs["n_stayed_above"][0].as_py() + stayed.cumsum()
-    left_so_far = runs["n_left_above"][0].as_py() + left.cumsum()
+    stayed_so_far = runs["n_stayed_above"].to_numpy().sum() + stayed.cumsum()
+    left_so_far = runs["n_left_above"].to_numpy().sum() + left.cumsum()
     of_staying, of_leaving = np.log(np.maximum([scores, 1 - scores], _LEAST_PROBABILITY))
     figures = (
         left.sum(),
         stayed.sum(),
-        left @ (2 * stayed.cumsum() - stayed),
+        left @ (2 * stayed_so_far - stayed),
         stayed @ (stayed_so_far / (stayed_so_far + left_so_far)),
         stayed @ (scores > 0.5),
         left @ (scores > 0.5),

@@ -134,3 +134,14 @@ def test_a_linear_fit_gets_every_row_in_blocks_of_few_bytes(wide, monkeypatch, m
     monkeypatch.setattr(blocks.Blocks, "reduce", note_and_reduce)
     families.fit_model(wide, model_type, {"max_iter": 1, **params})
     assert seen == {(wide.size(), 0)}
+
+
+def test_average_precision_over_many_ranges_stores_no_scores(training, rows, monkeypatch):
+    monkeypatch.setattr(held_out, "SCORES_PER_RANGE", 20)
+    monkeypatch.setattr(type(training.rows), "checkpoint", lambda _: pytest.fail("stored"))
+    fits = [GridFit(lambda inputs: inputs[:2], [0, 1])] * 3
+    found = held_out.held_out_scores(training, fits, ["average_precision"])["average_precision"]
+    for (feature, fold), score in np.ndenumerate(found):
+        scores, stayed = rows.inputs[rows.fold == fold, feature], rows.label[rows.fold == fold] == 1
+        wanted = np.mean([stayed[scores >= own].mean() for own in scores[stayed]])
+        assert score == pytest.approx(wanted, abs=1e-12)
