@@ -95,16 +95,19 @@ def _loss_derivatives(
 ) -> np.ndarray:
     """A block's loss and slack at the trial, and the loss's gradient and Hessian, in one vector."""
     problem, trial = job
+    block = block.around(problem.folds)
     row_costs = np.take(problem.costs, block.label) * block.in_folds(problem.folds)
-    loss, slack, gradient, hessian = 0.0, 0.0, 0.0, 0.0
+    loss, slack, gradient, hessian = 0.0, 0.0, np.zeros(len(trial)), np.zeros((len(trial),) * 2)
     for start in range(0, len(row_costs), _CHUNK_ROWS):
         rows = slice(start, start + _CHUNK_ROWS)
         costs, sign = row_costs[rows], 2.0 * block.label[rows] - 1
         terms = np.vstack([terms_of(block.inputs[:, rows]), np.ones(len(costs))])
         shortfall = problem.knee - sign * (trial @ terms)
         slope = sigmoid(shortfall / problem.width)
-        loss += problem.width * (costs @ np.logaddexp(0, shortfall / problem.width))
-        slack += costs @ (np.maximum(shortfall, 0) - slope * shortfall)
+        hinge = np.maximum(shortfall, 0)
+        rounding = problem.width * np.log1p(np.exp(-np.abs(shortfall) / problem.width))
+        loss += costs @ (hinge + rounding)
+        slack += costs @ (hinge - slope * shortfall)
         gradient -= terms @ (costs * sign * slope)
         # A trace of curvature keeps the Hessian invertible when no row is near the knee.
         terms *= np.sqrt(costs * slope * (1 - slope) / problem.width + PRECISION**2)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from staywise.models import blocks, boosting, bootstrap, families, forest, growing, held_out
+from staywise.models import blocks, boosting, bootstrap, families, forest, growing, held_out, newton
 from staywise.models.training import GridFit, TrainingSet
 from tests.support import session_setting
 
@@ -145,3 +145,17 @@ def test_average_precision_over_many_ranges_stores_no_scores(training, rows, mon
         scores, stayed = rows.inputs[rows.fold == fold, feature], rows.label[rows.fold == fold] == 1
         wanted = np.mean([stayed[scores >= own].mean() for own in scores[stayed]])
         assert score == pytest.approx(wanted, abs=1e-12)
+
+
+@pytest.mark.parametrize("fold", [2, 7])
+def test_a_linear_fit_works_only_on_the_rows_of_its_fold(fold):
+    block, visited = random_block(10_000, 3, 8, 5), []
+
+    def terms_of(inputs):
+        visited.append(inputs.shape[1])
+        return inputs
+
+    job = newton.Problem((fold,), (1.0, 1.0)), np.zeros(4)
+    sums = newton._loss_derivatives(terms_of, block, job)
+    assert sum(visited) == np.sum(block.fold == fold)
+    assert len(sums) == 2 + 4 + 16 and sums[0] == pytest.approx(sum(visited) * np.log(2))
