@@ -159,3 +159,15 @@ def test_a_linear_fit_works_only_on_the_rows_of_its_fold(fold):
     sums = newton._loss_derivatives(terms_of, block, job)
     assert sum(visited) == np.sum(block.fold == fold)
     assert len(sums) == 2 + 4 + 16 and sums[0] == pytest.approx(sum(visited) * np.log(2))
+
+
+def test_rows_are_converted_batch_by_batch_before_they_are_packed(wide):
+    def batch_sizes(inputs):
+        return np.full((1, inputs.shape[1]), inputs.shape[1])
+
+    def rows_and_excess(block, _):
+        return np.array([len(block.label), block.inputs.max() > 10_000])
+
+    with blocks.Blocks(wide, 1, batch_sizes) as packed:
+        found = packed.reduce({0: None}, rows_and_excess, lambda _, sums: tuple(sums), 16)
+    assert found == {0: (wide.size(), 0)}
