@@ -5,6 +5,7 @@ import pytest
 
 from staywise.models import blocks, boosting, bootstrap, families, forest, growing, held_out, newton
 from staywise.models.training import GridFit, TrainingSet
+from staywise.models.trees import LEAF, NODE, add_leaves
 from tests.support import session_setting
 
 
@@ -171,3 +172,17 @@ def test_rows_are_converted_batch_by_batch_before_they_are_packed(wide):
     with blocks.Blocks(wide, 1, batch_sizes) as packed:
         found = packed.reduce({0: None}, rows_and_excess, lambda _, sums: tuple(sums), 16)
     assert found == {0: (wide.size(), 0)}
+
+
+def test_trees_that_make_the_same_test_read_its_feature_once():
+    read = []
+
+    class Noting(np.ndarray):
+        def __getitem__(self, feature):
+            read.append(feature)
+            return np.asarray(self)[feature]
+
+    stump = [(1, 0, 0.5, 0), (2, LEAF, 0, 1), (3, LEAF, 0, 2)]
+    nodes = np.array([(tree, *node, 0, 0) for tree in range(50) for node in stump], dtype=NODE)
+    total = add_leaves(np.zeros(3), nodes, np.array([[0, 0.5, 1]]).view(Noting))
+    assert total.tolist() == [50, 50, 100] and read == [0]
