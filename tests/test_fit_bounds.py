@@ -120,6 +120,7 @@ def wide(spark):
     ("model_type", "params"),
     [
         ("Logistic", {"class_weight": "balanced"}),
+        ("Logistic", {}),
     ],
 )
 def test_a_linear_fit_gets_every_row_in_blocks_of_few_bytes(wide, monkeypatch, model_type, params):
