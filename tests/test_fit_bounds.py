@@ -187,3 +187,16 @@ def test_trees_that_make_the_same_test_read_its_feature_once():
     nodes = np.array([(tree, *node, 0, 0) for tree in range(50) for node in stump], dtype=NODE)
     total = add_leaves(np.zeros(3), nodes, np.array([[0, 0.5, 1]]).view(Noting))
     assert total.tolist() == [50, 50, 100] and read == [0]
+
+
+def test_python_gets_one_full_block_at_a_time(wide, monkeypatch):
+    def loaded(*arguments, load=blocks._loaded):
+        for batch in arguments[-1]:
+            if batch.nbytes > 6 * 2**20:
+                raise MemoryError("too many blocks are sent at once")
+            yield from load(*arguments[:-1], [batch])
+
+    monkeypatch.setattr(blocks, "_loaded", loaded)
+    with blocks.Blocks(wide, 1, np.asarray) as packed:
+        found = packed.reduce({0: None}, lambda block, _: len(block.label), lambda _, n: n, 8)
+    assert found == {0: wide.size()}
