@@ -121,6 +121,7 @@ def wide(spark):
     [
         ("Logistic", {"class_weight": "balanced"}),
         ("Logistic", {}),
+        ("SVM", {}),
     ],
 )
 def test_a_linear_fit_gets_every_row_in_blocks_of_few_bytes(wide, monkeypatch, model_type, params):
