@@ -27,7 +27,7 @@ from staywise.models.growing import (
 )
 from staywise.models.limits import MAX_BINS, check_settings
 from staywise.models.training import Folds, GridFit, TrainingSet
-from staywise.models.trees import Forest, leaves_by_tree
+from staywise.models.trees import Forest, exits_by_tree
 
 # The open nodes that make up one unit of work and of shuffling.
 _JOB_NODES = 2048
@@ -294,10 +294,10 @@ def _predict_parts(
     values = {depth: _values_cut_at(nodes, depth) for depth in {depth for _, depth in shapes}}
     totals = {depth: np.zeros(inputs.shape[1]) for depth in values}
     scores = {}
-    for n_trees, (span, leaves) in enumerate(leaves_by_tree(nodes, inputs), start=1):
-        positions = leaves.astype(np.intp)
+    for n_trees, (places, exits) in enumerate(exits_by_tree(nodes, inputs), start=1):
+        positions = exits.astype(np.intp)
         for depth, total in totals.items():
-            total += pick(values[depth][span], positions)
+            total += pick(values[depth][places], positions)
             if (n_trees, depth) in shapes:
                 scores[n_trees, depth] = total / n_trees
     return np.array([scores[shape] for shape in shapes])

@@ -39,6 +39,9 @@ MAX_NODES = 5_000_000
 # Trees repeat each other's tests, whose outcomes for a batch of rows are kept up to this size.
 _OUTCOME_BYTES = 16 * 2**20
 
+# This many trees are applied side by side, if none is deeper than this.
+_TREES_ABREAST, _DEPTH_ABREAST = 32, 6
+
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
@@ -147,6 +150,16 @@ def leaves_by_tree(nodes: np.ndarray, inputs: np.ndarray) -> Iterator[tuple[slic
         yield span, below[1]
 
 
+def exits_by_tree(
+    nodes: np.ndarray, inputs: np.ndarray
+) -> Iterator[tuple[slice | np.ndarray, np.ndarray]]:
+    """For each tree, some positions among the nodes, and for each row which of them is its leaf."""
+    depth = int(nodes["node_no"].max(initial=1)).bit_length() - 1
+    if 0 < depth <= _DEPTH_ABREAST and np.sum(nodes["node_no"] == 1) >= _TREES_ABREAST:
+        return _exits_abreast(nodes, depth, inputs)
+    return leaves_by_tree(nodes, inputs)
+
+
 def add_leaves(
     total: np.ndarray, nodes: np.ndarray, inputs: np.ndarray, rows: np.ndarray | None = None
 ) -> np.ndarray:
@@ -155,14 +168,59 @@ def add_leaves(
     They are added in tree order, so that equal rows get equal sums.
     """
     values = nodes["node_value"].astype(total.dtype)
-    for span, leaves in leaves_by_tree(nodes, inputs):
-        if span.stop - span.start == 1:
-            total += values[span.start]
+    for places, exits in exits_by_tree(nodes, inputs):
+        if len(own := values[places]) == 1:
+            total += own[0]
         else:
-            total += pick(values[span], leaves if rows is None else pick(leaves, rows))
+            total += pick(own, exits if rows is None else pick(exits, rows))
     return total
 
 
+def _exits_abreast(
+    nodes: np.ndarray, depth: int, inputs: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Send the rows down many trees at once, with one bit per row and test.
+
+    A row's turns so far choose which test of a level decides its next, and together they are the
+    binary digits of its exit.
+    """
+    n_rows = inputs.shape[1]
+
+    @lru_cache(8 * _OUTCOME_BYTES // max(1024, n_rows))
+    def goes_right(feature: int, threshold: float) -> bytes:
+        return np.packbits(inputs[feature] > threshold).tobytes()
+
+    heaps = _filled_heaps(nodes, depth)
+    for heap in np.split(heaps, range(_TREES_ABREAST, len(heaps), _TREES_ABREAST)):
+        tests = nodes.take(heap[:, 1 : 2**depth].T.ravel())
+        thresholds = tests["threshold"].astype(inputs.dtype).tolist()
+        packed = b"".join(map(goes_right, tests["feature"].tolist(), thresholds))
+        outcomes = np.frombuffer(packed, dtype=np.uint8).reshape(2**depth - 1, -1)
+        turns, exits = [], np.zeros(8 * outcomes.shape[1], dtype=np.uint8)
+        for level in range(depth):
+            options = outcomes[2**level - 1 : 2 ** (level + 1) - 1]
+            for turn in turns:
+                left, right = options[: len(options) // 2], options[len(options) // 2 :]
+                options = left ^ ((left ^ right) & turn)
+            turns.append(options)
+            exits += exits
+            exits += np.unpackbits(options)
+        yield from zip(heap[:, 2**depth :], exits.reshape(len(heap), -1)[:, :n_rows])
+
+
+def _filled_heaps(nodes: np.ndarray, depth: int) -> np.ndarray:
+    """The nodes' positions by tree and node number. A leaf also takes all the numbers below it."""
+    tree_at, is_leaf = np.cumsum(nodes["node_no"] == 1) - 1, nodes["feature"] == LEAF
+    heaps = np.full((tree_at[-1] + 1, 2 ** (depth + 1)), -1)
+    heaps[tree_at, nodes["node_no"]] = np.arange(len(nodes))
+    for number in range(2, heaps.shape[1]):
+        parents = heaps[:, number // 2]
+        heaps[:, number] = np.where(is_leaf[parents], parents, heaps[:, number])
+    if (heaps[:, 1:] < 0).any():
+        raise ValueError("a node that tests a feature must have two children")
+    return heaps
+
+
 def _mean_leaf(nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return add_leaves(np.zeros(inputs.shape[1]), nodes, inputs) / np.sum(nodes["node_no"] == 1)
 
