@@ -3,10 +3,13 @@
 MLlib's forest does not serve here. It merges sibling leaves that predict the same class, which
 flattens the probabilities and drops those splits from the importances, and it stores a bootstrap
 count per row and tree. Here the counts are recomputed from the row's token.
+
+Of two siblings, only the one with fewer rows need be counted. The other, the heir, has the rest of
+their parent's counts, provided that those were taken for the features tried further down.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import batched, pairwise, product
 from typing import NamedTuple, Self
@@ -27,7 +30,7 @@ from staywise.models.growing import (
 )
 from staywise.models.limits import MAX_BINS, check_settings
 from staywise.models.training import Folds, GridFit, TrainingSet
-from staywise.models.trees import Forest, exits_by_tree
+from staywise.models.trees import LEAF, Forest, exits_by_tree
 
 # The open nodes that make up one unit of work and of shuffling.
 _JOB_NODES = 2048
@@ -35,6 +38,16 @@ _JOB_NODES = 2048
 # Deep nodes hold few of a block's rows, so the blocks are this many times as long as usual.
 _BLOCK_SCALE = 3
 
+# Handing counts down pays off from this many rows, if a split tries this share of the features.
+_INHERITING_ROWS = 100_000
+_INHERITING_SHARE = 1 / 6
+
+# Forests that would hand down more than this from one level to the next count every node.
+_INHERITED_BYTES = 64 * 2**20
+
+# The parent's counts that each heir needs, by the heir's place in its forest.
+_Legacies = Mapping[int, bytes]
+
 
 class ForestSettings(NamedTuple):
     """``max_features`` are tried per split; by default the square root of their number. A feature
@@ -70,6 +83,12 @@ class _GiniImpurity(NamedTuple):
         share = np.divide(stayers, weight, out=np.full_like(weight, 0.5), where=weight > 0)
         return share, weight, 2 * share * (1 - share)
 
+    def larger_siblings(self, nodes: np.ndarray) -> np.ndarray:
+        """Of each two adjacent nodes, the position of the one that holds more sampled rows."""
+        shares = np.array([1 - nodes["node_value"], nodes["node_value"]])
+        n_rows = nodes["node_weight"] * (shares / self.class_weights[:, None]).sum(axis=0)
+        return np.arange(0, len(nodes), 2) + n_rows.reshape(-1, 2).argmax(axis=1)
+
     def _mass(self, sums: np.ndarray) -> np.ndarray:
         """Weight times impurity."""
         leavers, stayers = sums[0] * self.class_weights[0], sums[1] * self.class_weights[1]
@@ -80,13 +99,17 @@ class _Grove(NamedTuple):
     """Some open nodes of one forest, all equally deep.
 
     ``paths`` has a row per node: the sorted sides of the tests that lead to it, then their cuts. A
-    side is twice the feature, plus 1 if the rows lie above the cut.
+    side is twice the feature, plus 1 if the rows lie above the cut. If the forest ``hands_down``
+    counts, each node but a root has one of the ``heirs``, and ``inherited`` holds their legacies.
     """
 
     folds: Folds
     criterion: _GiniImpurity
     nodes: np.ndarray
     paths: np.ndarray
+    hands_down: bool = False
+    heirs: np.ndarray = roots([])
+    inherited: bytes = b""
 
     @classmethod
     def at_depth(
@@ -101,8 +124,24 @@ class _Grove(NamedTuple):
         paths = np.hstack(np.divmod(np.sort(sides * MAX_BINS + cuts), MAX_BINS), dtype=np.int32)
         return cls(folds, criterion, level, paths)
 
+    def deeper(self, nodes: np.ndarray, depth: int) -> Self:
+        """The level of the same forest that is to be counted next, given all its ``nodes``."""
+        level = self.at_depth(self.folds, self.criterion, nodes, depth)
+        return level.handing_down() if self.hands_down else level
+
     def part(self, positions: np.ndarray) -> Self:
-        return self._replace(nodes=self.nodes[positions], paths=self.paths[positions])
+        heirs = self.heirs[positions] if len(self.heirs) else self.heirs
+        return self._replace(nodes=self.nodes[positions], paths=self.paths[positions], heirs=heirs)
+
+    def handing_down(self) -> Self:
+        """Of a whole level, the roots or else the smaller of each two siblings, with its heir."""
+        if not self.paths.size:
+            return self._replace(hands_down=True)
+        larger = self.criterion.larger_siblings(self.nodes)
+        return self.part(larger ^ 1)._replace(hands_down=True, heirs=self.nodes[larger])
+
+    def inheriting(self, legacies: _Legacies) -> Self:
+        return self._replace(inherited=b"".join(map(legacies.get, _places(self.heirs).tolist())))
 
     def trees(self) -> np.ndarray:
         """The random bits of each node's tree."""
@@ -111,12 +150,27 @@ class _Grove(NamedTuple):
     def n_tried(self, n_features: int) -> int:
         return min(self.criterion.settings.max_features or math.isqrt(n_features), n_features)
 
-    def tried(self, n_features: int) -> np.ndarray:
-        """Each node's own random choice of features."""
-        nodes = self.nodes[:, None]
-        place = self.criterion.settings.seed, nodes["tree_no"], nodes["node_no"]
+    def tried(self, trees: np.ndarray, numbers: np.ndarray, n_features: int) -> np.ndarray:
+        """Each node's own random choice of features, which is known before the node exists."""
+        place = self.criterion.settings.seed, trees[..., None], numbers[..., None]
         lots = random_bits(*place, np.arange(n_features))
-        return lots.argsort(axis=1)[:, : self.n_tried(n_features)]
+        return lots.argsort()[..., : self.n_tried(n_features)]
+
+    def needed(self, nodes: np.ndarray, n_features: int) -> np.ndarray:
+        """By node and feature, whether the node tries it or may have to hand its counts down."""
+        needed, at = np.zeros((len(nodes), n_features), dtype=bool), np.arange(len(nodes))
+        trees, numbers = nodes["tree_no"][:, None], nodes["node_no"][:, None]
+        while not needed.all() and numbers.min() < 2**self.criterion.settings.max_depth:
+            needed[at[:, None, None], self.tried(trees, numbers, n_features)] = True
+            if not self.hands_down:
+                break
+            numbers = np.hstack([2 * numbers, 2 * numbers + 1])
+        return needed
+
+    def counted(self, n_features: int) -> np.ndarray:
+        """By node and feature, whether the node or its heir needs that histogram."""
+        own = self.needed(self.nodes, n_features)
+        return own | self.needed(self.heirs, n_features) if len(self.heirs) else own
 
 
 def fit(training: TrainingSet, settings: ForestSettings) -> Forest:
@@ -165,24 +219,57 @@ def _grow(
         (folds, _GiniImpurity(settings, training.class_weights(folds, settings.class_weight)))
         for folds, settings in forests
     ]
-    grown = [roots(range(1, settings.n_estimators + 1)) for _, settings in forests]
-    n_leaves = sum(settings.n_estimators * 2**settings.max_depth for _, settings in forests)
-
     sizes = binning.sizes
-    count, split = partial(_count, sizes), partial(_split, sizes)
+    trunks = [
+        _Grove.at_depth(*kind, roots(range(1, settings.n_estimators + 1)), 0)
+        for kind, (_, settings) in zip(kinds, forests)
+    ]
+    if training.size() >= _INHERITING_ROWS and _hand_down_little(trunks, sizes):
+        trunks = [grove.handing_down() for grove in trunks]
+
+    n_leaves = sum(settings.n_estimators * 2**settings.max_depth for _, settings in forests)
     n_jobs, convert = math.ceil(n_leaves / _JOB_NODES), partial(to_bins, binning.cuts)
     with Blocks(training, n_jobs, convert, _BLOCK_SCALE) as blocks:
-        for depth in range(max(settings.max_depth for _, settings in forests)):
-            level = [_Grove.at_depth(*kind, nodes, depth) for kind, nodes in zip(kinds, grown)]
-            if not any(len(grove.nodes) for grove in level):
-                break
-            jobs = _dealt_by_path(level, blocks.lanes)
-            most = max(int(sizes[_tried(groves, len(sizes))].sum()) for groves in jobs.values())
-            found = blocks.reduce(jobs, count, split, most * 8)
-            grown = [_updated(nodes, parts) for nodes, *parts in zip(grown, *found.values())]
+        grown = _grow_side_by_side(blocks, sizes, trunks)
     return [binning.with_thresholds(nodes) for nodes in grown]
 
 
+def _hand_down_little(trunks: Sequence[_Grove], sizes: np.ndarray) -> bool:
+    """Whether forests with these roots would count few further features, and keep few counts."""
+    least_tried = min(grove.n_tried(len(sizes)) for grove in trunks) / len(sizes)
+    n_bytes = sum(_legacy_bytes(grove, sizes) for grove in trunks)
+    return least_tried >= _INHERITING_SHARE and n_bytes <= _INHERITED_BYTES
+
+
+def _legacy_bytes(trunk: _Grove, sizes: np.ndarray) -> float:
+    """The most that a level is expected to inherit, if the roots grow into full trees."""
+    untried, depth = 1 - trunk.n_tried(len(sizes)) / len(sizes), trunk.criterion.settings.max_depth
+    shares = (2 ** (at - 1) * (1 - untried ** (2 ** (depth - at) - 1)) for at in range(1, depth))
+    return len(trunk.nodes) * max(shares, default=0) * int(sizes.sum()) * 8
+
+
+def _grow_side_by_side(
+    blocks: Blocks, sizes: np.ndarray, level: Sequence[_Grove]
+) -> list[np.ndarray]:
+    """Grow each grove's roots into trees, a level per scan."""
+    count, split = partial(_count, sizes), partial(_split, sizes)
+    grown, legacies, depth = [grove.nodes for grove in level], [{} for _ in level], 0
+    while any(len(grove.nodes) for grove in level):
+        jobs = {
+            job: [grove.inheriting(own) for grove, own in zip(groves, legacies)]
+            for job, groves in _dealt_by_path(level, blocks.lanes).items()
+        }
+        changes, legacies = [[] for _ in level], [{} for _ in level]
+        most = max(sum(_n_cells(grove, sizes) for grove in groves) for groves in jobs.values())
+        for found in blocks.reduce(jobs, count, split, most * 4).values():
+            for at, (nodes, handed_down) in enumerate(found):
+                changes[at].append(nodes)
+                legacies[at] |= handed_down
+        grown, depth = list(map(_updated, grown, changes)), depth + 1
+        level = [grove.deeper(nodes, depth) for grove, nodes in zip(level, grown)]
+    return grown
+
+
 def _dealt_by_path(level: Sequence[_Grove], lanes: int) -> dict[int, list[_Grove]]:
     """Cut a level into jobs, keeping together the nodes that hold much the same rows.
 
@@ -213,13 +300,8 @@ def _updated(nodes: np.ndarray, changes: Sequence[np.ndarray]) -> np.ndarray:
     return both[np.unique(_places(both), return_index=True)[1]]
 
 
-def _n_histograms(groves: Sequence[_Grove], n_features: int) -> list[int]:
-    return [len(grove.nodes) * grove.n_tried(n_features) for grove in groves]
-
-
-def _tried(groves: Sequence[_Grove], n_features: int) -> np.ndarray:
-    """The feature of each histogram, by grove and node."""
-    return np.concatenate([grove.tried(n_features) for grove in groves], axis=None)
+def _n_cells(grove: _Grove, sizes: np.ndarray) -> int:
+    return 2 * int(grove.counted(len(sizes)).sum(axis=0) @ sizes)
 
 
 def _existing(sizes: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -242,10 +324,9 @@ def _count(sizes: np.ndarray | int, block: Block, groves: Sequence[_Grove]) -> n
     _, distinct, node_at = np.unique(rows, axis=0, return_index=True, return_inverse=True)
     sides, cuts, trees = sides[distinct], cuts[distinct], trees[distinct].view(np.uint64)
 
-    tried = [grove.tried(n_features) for grove in groves]
-    n_tried = np.concatenate([np.full(*own.shape) for own in tried])
-    asked = node_at.repeat(n_tried) * n_features + np.concatenate(tried, axis=None)
-    asked, which = np.unique(asked, return_inverse=True)
+    counted = [grove.counted(n_features) for grove in groves]
+    askers, features = np.vstack(counted).nonzero()
+    asked, which = np.unique(node_at[askers] * n_features + features, return_inverse=True)
     node_at, features = np.divmod(asked, n_features)
 
     found = np.empty((len(asked), len(histograms.folds), 2, n_bins), dtype=np.int32)
@@ -257,7 +338,7 @@ def _count(sizes: np.ndarray | int, block: Block, groves: Sequence[_Grove]) -> n
         found[own] = histograms.count(nodes, node_at[own] - start, features[own])
 
     counts = np.zeros((len(which), 2, n_bins), dtype=np.int32)
-    ends = np.cumsum(_n_histograms(groves, n_features))
+    ends = np.cumsum([own.sum() for own in counted])
     for grove, own, sums in zip(groves, np.split(which, ends), np.split(counts, ends)):
         for at, fold in enumerate(histograms.folds):
             if fold in grove.folds:
@@ -265,20 +346,57 @@ def _count(sizes: np.ndarray | int, block: Block, groves: Sequence[_Grove]) -> n
     return counts[_existing(np.broadcast_to(sizes, n_features), features[which])]
 
 
-def _split(sizes: np.ndarray, groves: Sequence[_Grove], sums: np.ndarray) -> list[np.ndarray]:
-    """Each grove's nodes and their children."""
-    features = _tried(groves, len(sizes))
-    existing = _existing(sizes, features)
+def _split(
+    sizes: np.ndarray, groves: Sequence[_Grove], sums: np.ndarray
+) -> list[tuple[np.ndarray, _Legacies]]:
+    """Each grove's nodes and heirs with their children, and what those inherit in turn."""
+    ends = np.cumsum([_n_cells(grove, sizes) for grove in groves])
+    return [_split_grove(sizes, grove, own) for grove, own in zip(groves, np.split(sums, ends))]
+
+
+def _split_grove(
+    sizes: np.ndarray, grove: _Grove, sums: np.ndarray
+) -> tuple[np.ndarray, _Legacies]:
+    nodes, known = grove.nodes, grove.counted(len(sizes))
+    if len(grove.heirs):
+        needed = grove.needed(grove.heirs, len(sizes))
+        rest = np.frombuffer(grove.inherited, np.int32) - _narrowed(sizes, sums, known, needed)
+        nodes, known = np.concatenate([nodes, grove.heirs]), np.vstack([known, needed])
+        sums = np.concatenate([sums, rest])
+
+    tried = grove.tried(nodes["tree_no"], nodes["node_no"], len(sizes))
+    histograms = _histograms(sizes, sums, known, tried)
+    grown = grow_level(nodes, np.arange(len(nodes)), tried, histograms, grove.criterion)
+    if not grove.hands_down:
+        return grown, {}
+
+    is_child = grown["node_no"] > nodes["node_no"].max(initial=0)
+    heirs = grown[is_child][grove.criterion.larger_siblings(grown[is_child])]
+    parents = _places(nodes).argsort()[grown["feature"][~is_child] != LEAF]
+    needed = np.zeros_like(known)
+    needed[parents] = grove.needed(heirs, len(sizes))
+    kept = _narrowed(sizes, sums, known, needed).astype(np.int32)
+    by_node = np.split(kept, np.cumsum(2 * needed @ sizes))
+    return grown, dict(zip(_places(heirs).tolist(), (by_node[at].tobytes() for at in parents)))
+
+
+def _narrowed(
+    sizes: np.ndarray, sums: np.ndarray, known: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Of the sums for the ``known`` nodes and features, those for the ``wanted`` ones."""
+    return sums[wanted[known].repeat(2 * sizes[known.nonzero()[1]])]
+
+
+def _histograms(
+    sizes: np.ndarray, sums: np.ndarray, known: np.ndarray, tried: np.ndarray
+) -> np.ndarray:
+    """The sums by node, tried feature, class and bin. The order of ``tried`` breaks ties."""
+    at, wanted = np.arange(len(tried))[:, None], np.zeros_like(known)
+    wanted[at, tried] = True
+    existing = _existing(sizes, np.sort(tried))
     counts = np.zeros(existing.shape, dtype=sums.dtype)
-    counts[existing] = sums
-
-    grown, ends = [], np.cumsum(_n_histograms(groves, len(sizes)))
-    for grove, tried, own in zip(groves, np.split(features, ends), np.split(counts, ends)):
-        open_at = np.arange(len(grove.nodes))
-        tried = tried.reshape(len(open_at), grove.n_tried(len(sizes)))
-        histograms = own.reshape(*tried.shape, *counts.shape[1:])
-        grown.append(grow_level(grove.nodes, open_at, tried, histograms, grove.criterion))
-    return grown
+    counts[existing] = _narrowed(sizes, sums, known, wanted)
+    return counts[at, tried.argsort().argsort()]
 
 
 def _predict_lines(
