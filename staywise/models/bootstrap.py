@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -34,26 +35,43 @@ _SHARED_HISTOGRAMS = 4
 _SHARED_ROWS = 500
 
 
-def copies(tokens: np.ndarray, tree_bits: np.ndarray) -> np.ndarray:
+def copies(tokens: np.ndarray, tree_bits: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """How often each row is in a tree's bootstrap sample."""
-    return pick(_COPIES, row_draws(tokens, tree_bits))
+    return _COPIES.take(row_draws(tokens, tree_bits), out=out, mode="wrap")
 
 
 class _Batch(NamedTuple):
-    """Some nodes: their distinct ``trees``, and the ``tests`` that not all shared rows pass."""
+    """Some nodes: their distinct ``trees``, and the ``tests`` that not all shared rows pass.
+
+    Rows that fail a test of their ``reach`` are in none of these nodes, and are not drawn.
+    """
 
     trees: np.ndarray
     tree_at: np.ndarray
     tests: list[tuple[int, int, np.ndarray]]
+    reach: list[tuple[int, int, int]]
 
     def drawn(self, tokens: np.ndarray, bins: Mapping[int, np.ndarray], rows: slice) -> np.ndarray:
         """The copies by row and node, eight nodes to a number, and then a row of zeros."""
-        tokens, trees = tokens[rows], self.trees[:, None]
-        step = max(1, _DRAWS // len(tokens))
-        by_tree = [copies(tokens, trees[at : at + step]) for at in range(0, len(trees), step)]
-        by_node = pick(np.concatenate(by_tree), self.tree_at)
-        for feature, above, cuts in self.tests:
-            by_node *= _passes(bins[feature][rows], above, cuts).view(np.uint8)
+        tokens, tested = tokens[rows], [bins[feature][rows] for feature, _, _ in self.tests]
+        if not self.reach:
+            return self._of_all(tokens, tested)
+        passed = (_passes(bins[feature][rows], *test) for feature, *test in self.reach)
+        (within,) = reduce(np.logical_and, passed).nonzero()
+        places = np.full(len(tokens) + 1, len(within))
+        places[within] = np.arange(len(within))
+        drawn = self._of_all(pick(tokens, within), [pick(own, within) for own in tested])
+        return pick(drawn, places)
+
+    def _of_all(self, tokens: np.ndarray, tested: Sequence[np.ndarray]) -> np.ndarray:
+        by_node = np.empty((len(self.trees), len(tokens)), dtype=np.uint8)
+        step = max(1, _DRAWS // max(1, len(tokens)))
+        for at in range(0, len(self.trees), step):
+            copies(tokens, self.trees[at : at + step, None], by_node[at : at + step])
+        if len(self.trees) < len(self.tree_at):
+            by_node = pick(by_node, self.tree_at)
+        for own, (_, above, cuts) in zip(tested, self.tests):
+            by_node *= _passes(own, above, cuts).view(np.uint8)
         width = max(8, 2 ** (len(by_node) - 1).bit_length())
         drawn = np.zeros((len(tokens) + 1, width), dtype=np.uint8)
         drawn[:-1, : len(by_node)] = by_node.T
@@ -79,15 +97,19 @@ class Nodes(NamedTuple):
 
     def batches(self) -> Iterator[_Batch]:
         """The nodes in their order, a few at a time."""
-        loosest = self.loosest()
+        shared = self.loosest()
         for start in range(0, len(self.trees), _NODES):
             some = slice(start, start + _NODES)
+            loosest = Nodes(self.sides, self.cuts[some], self.trees[some]).loosest()
             tests = [
                 (feature, above, cuts[:, None].astype(np.uint8))
                 for (feature, above, cut), cuts in zip(loosest, self.cuts[some].T)
                 if (cuts != cut).any()
             ]
-            yield _Batch(*np.unique(self.trees[some], return_inverse=True), tests)
+            trees, tree_at = np.unique(self.trees[some], return_inverse=True)
+            if len(trees) == len(tree_at):
+                trees, tree_at = self.trees[some], np.arange(len(trees))
+            yield _Batch(trees, tree_at, tests, [test for test in loosest if test not in shared])
 
 
 class Histograms:

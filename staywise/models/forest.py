@@ -314,14 +314,14 @@ def _count(sizes: np.ndarray | int, block: Block, groves: Sequence[_Grove]) -> n
 
     Forests on overlapping folds, or that try more and fewer features, often split alike. Counting
     by fold lets them share such a node's histograms. A tree's nodes that differ only in their cuts
-    are put side by side, to share its draws.
+    are put side by side, to share its draws, and next to those of trees that cut alike.
     """
     n_features, n_bins = len(block.inputs), int(np.max(sizes))
     histograms = bootstrap.Histograms(block, n_bins)
     sides, cuts = np.hsplit(np.vstack([grove.paths for grove in groves]), 2)
     trees = np.concatenate([grove.trees() for grove in groves]).view(np.int64)
-    rows = np.column_stack([sides, trees, cuts])
-    _, distinct, node_at = np.unique(rows, axis=0, return_index=True, return_inverse=True)
+    first, kin = _distinct(sides, trees)
+    distinct, node_at = _distinct(sides, cuts[first][kin], trees, cuts)
     sides, cuts, trees = sides[distinct], cuts[distinct], trees[distinct].view(np.uint64)
 
     counted = [grove.counted(n_features) for grove in groves]
@@ -346,6 +346,11 @@ def _count(sizes: np.ndarray | int, block: Block, groves: Sequence[_Grove]) -> n
     return counts[_existing(np.broadcast_to(sizes, n_features), features[which])]
 
 
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row first occurs, in sorted order, and which of them each row is."""
+    return np.unique(np.column_stack(columns), axis=0, return_index=True, return_inverse=True)[1:]
+
+
 def _split(
     sizes: np.ndarray, groves: Sequence[_Grove], sums: np.ndarray
 ) -> list[tuple[np.ndarray, _Legacies]]:

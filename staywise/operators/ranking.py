@@ -7,21 +7,23 @@ tasks: any edges give the same result.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staywise.functions import sql
+from staywise.functions.arrays import doubles
 from staywise.functions.numbers import finite
 from staywise.operators.joins import shuffle_partitions
-from staywise.operators.reshaping import stack_numbers
 from staywise.sources.storage import checkpointed, small_frame
 
 BUCKET = "_bucket"
@@ -30,6 +32,9 @@ _BUCKETS_PER_TASK = 4
 _MAX_BUCKETS = 20_000
 _SAMPLES_PER_BUCKET = 100
 
+# A feature is given by its position among the columns.
+_CELL = f"feature bigint, {BUCKET} bigint"
+
 
 def bucket_edges(table: DataFrame, value: Column | str, n_rows: int | None = None) -> list[float]:
     """Edges that cut ``value`` into a few buckets per shuffle task, from a sample of fixed size.
@@ -148,10 +153,18 @@ def exact_quantiles(
 
     Counting the buckets shows which of them hold a cut, and only the values in those are shuffled.
     At most three buckets per cut are broadcast, and at most three values per cut come back.
+    Tasks count whole columns of a batch, which is far cheaper than making a row of every value.
     Giving the table's ``n_rows`` saves a scan.
     """
-    values = stack_numbers(table, columns).where(F.isnotnull("value"))
-    values = with_bucket(values, "value", bucket_edges(table, any_column(columns), n_rows))
+    columns = list(dict.fromkeys(columns))
+    if not columns:
+        return {}
+    numbers = table.select(doubles(columns))
+    edges = np.array(bucket_edges(table, any_column(columns), n_rows))
+
+    def summed(count: Callable, schema: str) -> DataFrame:
+        counts = numbers.mapInArrow(count, f"{schema}, count bigint")
+        return counts.groupBy(counts.columns[:-1]).agg(F.sum("count").alias("count"))
 
     def earlier(by: Sequence[str], order: str) -> Column:
         return F.sum("count").over(running(by, order)) - F.col("count")
@@ -161,18 +174,22 @@ def exact_quantiles(
     listed = f"array({', '.join(map(sql.number, shares))})"
     cell = ["feature", BUCKET]
     wanted = (
-        values.groupBy(cell)
-        .count()
+        summed(partial(_count_buckets, edges), _CELL)
         .withColumn("before", earlier(["feature"], BUCKET))
         .withColumn("n", F.sum("count").over(Window.partitionBy("feature")))
         .withColumn("shares", F.expr(f"filter({listed}, {bordered})"))
         .where("size(shares) > 0")
         .drop("count")
+        .collect()
     )
+    has_cut = np.zeros((len(columns), len(edges) + 1), dtype=bool)
+    for feature, bucket, *_ in wanted:
+        has_cut[feature, bucket] = True
+
+    schema = f"{_CELL}, before bigint, n bigint, shares array<double>"
     found = (
-        values.join(F.broadcast(wanted), cell)
-        .groupBy(*cell, "n", "before", "shares", "value")
-        .count()
+        summed(partial(_count_values, edges, has_cut), f"{_CELL}, value double")
+        .join(F.broadcast(small_frame(table.sparkSession, wanted, schema)), cell)
         .withColumn("before", F.col("before") + earlier(cell, "value"))
         .where(f"exists(shares, {bordered})")
     )
@@ -180,7 +197,43 @@ def exact_quantiles(
     runs = defaultdict(list)
     for feature, n, *run in found.select("feature", "n", "value", "before", "count").collect():
         runs[feature, n].append(Run(*run))
-    return {feature: Quantiles(n, near) for (feature, n), near in runs.items()}
+    return {columns[feature]: Quantiles(n, near) for (feature, n), near in runs.items()}
+
+
+def _present(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The values of each field of a batch of :func:`doubles`, without nulls and with -0.0 as 0."""
+    return (field.drop_null().to_numpy() + 0.0 for field in batch[0].flatten())
+
+
+def _count_buckets(
+    edges: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A partition's number of values by feature and bucket."""
+    totals = defaultdict(int)
+    for batch in batches:
+        for feature, values in enumerate(_present(batch)):
+            below = np.sort(values).searchsorted(edges)
+            totals[feature] += np.diff(below, prepend=0, append=len(values))
+    for feature, counts in totals.items():
+        (buckets,) = counts.nonzero()
+        yield _cells(feature, buckets, count=counts[buckets])
+
+
+def _count_values(
+    edges: np.ndarray, has_cut: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each batch's copies of the values in those buckets of a feature that hold a cut."""
+    for batch in batches:
+        for feature, values in enumerate(_present(batch)):
+            distinct, counts = np.unique(values, return_counts=True)
+            buckets = edges.searchsorted(distinct, "right")
+            kept = has_cut[feature, buckets]
+            if kept.any():
+                yield _cells(feature, buckets[kept], value=distinct[kept], count=counts[kept])
+
+
+def _cells(feature: int, buckets: np.ndarray, **figures: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"feature": np.full_like(buckets, feature), BUCKET: buckets, **figures})
 
 
 def quantile_bins(table: DataFrame, columns: Sequence[str], parts: int) -> dict[str, Column]:

@@ -54,3 +54,20 @@ def test_tasks_send_only_the_bins_that_a_feature_has(training, monkeypatch):
     forest.fit(training, forest.ForestSettings(3, 1, max_features=len(training.features)))
     cuts = growing.Binning.fit(training).cuts
     assert sum(sent) == 3 * 2 * (np.isfinite(cuts).sum() + len(cuts)) < 3 * 2 * cuts.size
+
+
+def test_nodes_with_a_tight_cut_draw_no_rows_for_those_with_a_loose_one(monkeypatch):
+    block, cuts, drawn = random_block(5_000, 4, 8, 1), np.tile([0, 2, 6], 32), []
+    block.inputs[0] = np.maximum(block.inputs[0], 1)
+    paths = np.column_stack([np.zeros_like(cuts), cuts])
+    grove = forest._Grove((0,), CRITERION, growing.roots(range(96)), paths)
+    apart = np.concatenate([forest._count(8, block, [grove.part([at])]) for at in range(96)])
+
+    def draw_and_note(tokens, tree_bits):
+        draws = growing.row_draws(tokens, tree_bits)
+        drawn.append(draws.size)
+        return draws
+
+    monkeypatch.setattr(bootstrap, "row_draws", draw_and_note)
+    np.testing.assert_array_equal(forest._count(8, block, [grove]), apart)
+    assert sum(drawn) == np.sum(block.inputs[0] <= cuts[:, None])
