@@ -159,7 +159,7 @@ def exact_quantiles(
     columns = list(dict.fromkeys(columns))
     if not columns:
         return {}
-    numbers = table.select(doubles(columns))
+    numbers = table.select(doubles(columns).alias("numbers"))
     edges = np.array(bucket_edges(table, any_column(columns), n_rows))
 
     def summed(count: Callable, schema: str) -> DataFrame:
